@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablecraft.errors import SchemaMismatchError, SettingError
 from tablecraft.functions.columns import find_name, missing_names, quote
