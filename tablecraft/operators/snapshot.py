@@ -80,6 +80,9 @@ class SnapshotRule:
 
 def as_open_versions(source: DataFrame, rule: SnapshotRule, run_at: datetime) -> DataFrame:
     """Every source row as an open version, whose id is the hash of its key and start."""
+    listed = () if rule.check_columns == "all" else rule.check_columns
+    if unknown := missing_names(listed, source.columns):
+        raise SchemaMismatchError(f"The source lacks checked columns {', '.join(unknown)}")
     start = moment(run_at) if rule.updated_at is None else as_column(rule.updated_at)
     start = start.cast("timestamp_ntz")
     return source.withColumns(
@@ -118,8 +121,6 @@ class SnapshotRun:
         checks_all = rule.check_columns == "all"
         self._checked = source.columns if checks_all else rule.check_columns
         self._all_changed = checks_all and bool(added)
-        if unknown := missing_names(self._checked, source.columns):
-            raise SchemaMismatchError(f"The source lacks checked columns {', '.join(unknown)}")
 
     def pending_changes(self) -> DataFrame:
         """One row per key that needs work: its new version, or only the key if it has left.
