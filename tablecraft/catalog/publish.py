@@ -29,6 +29,7 @@ from tablecraft.functions.columns import find_name, missing_names
 from tablecraft.functions.types import declared_types, unbounded
 from tablecraft.operators.evolve import conform, overridden
 from tablecraft.operators.strategies import append_by_name
+from tablecraft.session import estimated_bytes
 
 _REBUILD, _BACKUP, _STAGED, _PARTITIONS = _ROLES = ("tmp", "backup", "staged", "partitions")
 
@@ -187,13 +188,22 @@ def _recovering(target: Target) -> Iterator[None]:
 
 def _laid_out(target: Target, definition: Definition, types: Mapping[str, str]) -> Definition:
     """``definition`` with these columns and the target's partitioning and descriptions."""
-    wanted = target.partition_by or definition.partition_columns
+    wanted = definition.partition_columns
+    if target.partition_by and (wanted or _has_grown_to(target, target.partition_from)):
+        wanted = target.partition_by
     columns = tuple(find_name(name, types) or name for name in wanted)
     order = missing_names(types, columns) + [name for name in columns if name in types]
     ordered = {name: types[name] for name in order}
     return target.docs.applied_to(replace(definition, types=ordered, partition_columns=columns))
 
 
+def _has_grown_to(target: Target, size: int) -> bool:
+    if not size:
+        return True
+    stored = target.describe()
+    return bool(stored) and not stored.is_view and estimated_bytes(target.read()) >= size
+
+
 def _changes_in_place(stored: Relation, new: Definition) -> bool:
     old = stored.definition
     same_layout = (old.types, old.partition_columns) == (new.types, new.partition_columns)

@@ -15,6 +15,8 @@ from tablecraft.catalog.relations import Relation, describe
 from tablecraft.errors import RelationError, SettingError
 from tablecraft.session import shared_folder
 
+_IDENTIFIER = "[A-Za-z_][A-Za-z0-9_]*"
+
 
 @dataclass(frozen=True)
 class Hooks:
@@ -40,6 +42,8 @@ class Target:
         partition_by: Partition columns, each with the SQL expression that computes it from the
             other columns, or with its own name. A change then rewrites only the partitions that
             it touches.
+        partition_from: The size in bytes at which the stored table takes on that partitioning.
+            Until then it has the same columns, but is rewritten whole, which is then cheaper.
         schema_location: Where to put the schema if it has to be created.
         monitor: Given the name of each stage of a write ('build', 'publish', 'cleanup'), returns
             a context to run that stage in. Use it to time, log or interrupt a run.
@@ -48,13 +52,14 @@ class Target:
     spark: SparkSession = field(repr=False)
     name: str
     partition_by: Mapping[str, str] = field(default_factory=dict)
+    partition_from: int = 0
     docs: Docs = field(default_factory=Docs)
     hooks: Hooks = Hooks()
     schema_location: str | None = None
     monitor: Callable[[str], AbstractContextManager] = nullcontext
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z_]\w*\.[A-Za-z_]\w*", self.name, re.ASCII):
+        if not re.fullmatch(rf"{_IDENTIFIER}\.{_IDENTIFIER}", self.name):
             raise SettingError(f"Expected a name of the form schema.name, got {self.name!r}")
         object.__setattr__(self, "name", self.name.lower())
 
@@ -94,11 +99,16 @@ class Target:
 
 
 class Workspace:
-    """A schema and folder of its own for one run, under the cluster's shared folder."""
+    """A schema and a folder under the cluster's shared folder.
+
+    Without a ``name`` it is new. With one, a later run finds what an earlier run left there.
+    """
 
-    def __init__(self, spark: SparkSession, purpose: str = "work"):
+    def __init__(self, spark: SparkSession, name: str | None = None):
+        if name and not re.fullmatch(_IDENTIFIER, name):
+            raise SettingError(f"A workspace's name must be fit for a schema, got {name!r}")
         self.spark = spark
-        self.schema = f"{purpose}_{uuid.uuid4().hex[:12]}"
+        self.schema = name or f"work_{uuid.uuid4().hex[:12]}"
         self._root = f"{shared_folder(spark)}/{self.schema}"
         self.schema_location = f"{self._root}/tables"
 

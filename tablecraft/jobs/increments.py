@@ -16,6 +16,8 @@ from tablecraft.jobs.warehouse import (
     POSTING_COLUMNS,
     POSTING_DOCS,
     Warehouse,
+    contents,
+    labelled,
     newest_entries,
     total,
 )
@@ -26,7 +28,7 @@ from tablecraft.operators.quality import flags
 from tablecraft.plans.drills import stop_run
 from tablecraft.plans.incremental import Incremental, add_to_totals
 from tablecraft.plans.run import LoadMark
-from tablecraft.plans.table import create_table
+from tablecraft.plans.table import build_table
 from tablecraft.session import cut_lineage, report_rows
 
 _BALANCE_KEY = ("account_id", "booked_month")
@@ -39,12 +41,13 @@ _GATE_REPORT = """
 def merge_nightly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the postings table from the first batch and merge each later batch into it."""
     house = Warehouse(spark, data_dir)
-    postings = house.target("postings", docs=POSTING_DOCS, hooks=KEEP_STATISTICS)
+    layout = house.once_large(BY_MONTH)
+    postings = house.target("postings", docs=POSTING_DOCS, hooks=KEEP_STATISTICS, **layout)
     feed = house.read("ledger_feed").select("entry_id", "batch_no", *POSTING_COLUMNS)
     loader = Incremental(key="posting_id")
     for batch_no, entries in batches(feed, "batch_no") or [(0, feed)]:
         loader.load(postings, newest_entries(entries), mark=LoadMark("journal", batch_no))
-    return postings.read()
+    return contents(postings)
 
 
 def rebuild_from_journal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,21 +79,21 @@ def catch_up_through_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     has become visible. Each restart is offered the whole backlog and knows only what is stored.
     """
     house = Warehouse(spark, data_dir)
-    postings = house.target_from("ledger", "postings")
+    postings = house.target_from("ledger", "postings", **house.once_large(BY_MONTH))
     backlog = batches(house.read("ledger_feed"), "batch_no")
     if backlog:
         stop_run(postings, "build", partial(_replace_documents, backlog))
         _replace_documents(backlog[:-1], postings)
         stop_run(postings, "cleanup", partial(_replace_documents, backlog))
     _replace_documents(backlog, postings)
-    return postings.read()
+    return contents(postings)
 
 
 def update_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store balances per account and month, then move them by what the journal changes."""
     house = Warehouse(spark, data_dir)
     ledger, balances = house.read("ledger"), house.target("balances")
-    create_table(balances, _balances(ledger.withColumn("sign", F.lit(1))))
+    build_table(balances, _balances(labelled(ledger, sign=1)))
     entries = house.newest_postings().where("posting_id IS NOT NULL")
     deltas = _balances(signed_changes(ledger, entries, ["posting_id"]))
     add_to_totals(balances, deltas, _BALANCE_KEY, count="postings")
@@ -100,9 +103,8 @@ def update_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_into_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge into a ledger partitioned by month, and report each month before and after."""
     house = Warehouse(spark, data_dir)
-    postings = house.target("postings", partition_by=BY_MONTH)
-    stored = create_table(postings, house.read("ledger"))
-    entries = house.newest_postings().select(*POSTING_COLUMNS)
+    postings = house.target_with(house.read("ledger"), "postings", partition_by=BY_MONTH)
+    stored, entries = postings.read(), house.newest_postings().select(*POSTING_COLUMNS)
 
     left = having_keys(stored, house.read("ledger_feed"), ["posting_id"]).select("booked_month")
     touched = left.union(entries.selectExpr(BOOKED_MONTH)).withColumn("_touched", F.lit(True))
@@ -130,7 +132,7 @@ def merge_into_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_tested_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each batch unless over 3% of it lacks an account; over 1% draws a warning."""
     house = Warehouse(spark, data_dir)
-    postings = house.target_from("ledger", "postings")
+    postings = house.target_from("ledger", "postings", **house.once_large(BY_MONTH))
     loader = Incremental(key="posting_id")
 
     def has_accounts(increment: DataFrame) -> DataFrame:

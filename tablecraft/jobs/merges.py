@@ -5,16 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.jobs.warehouse import (
-    BOOKED_MONTH,
-    DOCUMENT_LINE,
-    POSTING_COLUMNS,
-    Warehouse,
-)
+from tablecraft.jobs.warehouse import BOOKED_MONTH, DOCUMENT_LINE, POSTING_COLUMNS, Warehouse
 from tablecraft.operators.feeds import newest_per_key
 from tablecraft.operators.merge_effects import dry_run, merge_conflicts
 from tablecraft.plans.incremental import Incremental
-from tablecraft.plans.table import create_table, insert_by_position
+from tablecraft.plans.table import insert_by_position
 
 OPEN_PERIOD_START = "DATE '2024-02-01'"
 
@@ -53,8 +48,7 @@ def merge_open_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the raw journal to a ledger without a key, by column name, rewriting nothing."""
     house = Warehouse(spark, data_dir)
-    postings = house.target("postings")
-    create_table(postings, house.read("ledger"))
+    postings = house.target_with(house.read("ledger"), "postings")
     Incremental().load(postings, house.read("ledger_feed"))
     return postings.read()
 
@@ -62,8 +56,7 @@ def append_journal(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_journal_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each entry as a posting of its own, with its channel as memo and landing time."""
     house = Warehouse(spark, data_dir)
-    postings = house.target("postings")
-    create_table(postings, house.read("ledger"))
+    postings = house.target_with(house.read("ledger"), "postings")
     stand_ins = {"posting_id": "entry_id", "memo": "channel", "updated_at": "loaded_at"}
     entries = house.read("ledger_feed").select([stand_ins.get(c, c) for c in POSTING_COLUMNS])
     insert_by_position(postings, entries)

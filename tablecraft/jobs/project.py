@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,18 +15,18 @@ from tablecraft.operators.snapshot import SnapshotRule
 from tablecraft.operators.strategies import Merge
 from tablecraft.plans.incremental import Incremental
 from tablecraft.plans.project import Project
+from tablecraft.session import cut_lineage
 
 
 def declare_nodes(project: Project, data_dir: str) -> None:
     """Add the warehouse's prices, postings, accounts, balances and their test to ``project``."""
     house = Warehouse(project.spark, data_dir)
 
-    def price_files():
-        return uploaded_files(Warehouse(project.spark, data_dir), "price_list", list(PRICE_TYPES))
-
     def postings(stored: DataFrame | None) -> DataFrame:
         entries = house.newest_postings().where("posting_id IS NOT NULL").select(*POSTING_COLUMNS)
-        return Merge("posting_id").apply(house.read("ledger"), entries) if stored is None else entries
+        if stored is None:
+            return Merge("posting_id").apply(house.read("ledger"), cut_lineage(entries))
+        return entries
 
     def latest_extract() -> DataFrame:
         _, extract = last_batch(house.read("account_extracts"), "extracted_at")
@@ -37,6 +39,7 @@ def declare_nodes(project: Project, data_dir: str) -> None:
     def without_account(rows: DataFrame) -> DataFrame:
         return orphans(rows, project.read("accounts"), ["account_id"])
 
+    price_files = partial(uploaded_files, house, "price_list", list(PRICE_TYPES))
     overdrawn = f"SELECT * FROM {project.schema}.balances WHERE balance < 0"
     known_account = DataTest("known_account", without_account, error_if=None)
 

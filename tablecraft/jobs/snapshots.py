@@ -17,12 +17,13 @@ from tablecraft.jobs.warehouse import (
     KEEP_STATISTICS,
     Warehouse,
     accounts_in,
+    contents,
 )
 from tablecraft.operators.feeds import batches, first_batch, last_batch
 from tablecraft.operators.history import movements
 from tablecraft.operators.snapshot import VALID_TO, SnapshotRule, SnapshotRun
-from tablecraft.plans.snapshot import apply_changes, take_snapshot
-from tablecraft.plans.table import build_table, create_table
+from tablecraft.plans.snapshot import BY_CLOSING_DAY, apply_changes, take_snapshot
+from tablecraft.plans.table import build_table
 
 _MASTER_DATA = ("account_name", "segment", "credit_limit", "parent_id")
 _TERMS = ("segment", "credit_limit")
@@ -89,19 +90,19 @@ def segment_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot amount and status of the document lines in every load of the journal."""
     house = Warehouse(spark, data_dir)
-    history, feed = house.target("document_lines"), house.read("ledger_feed")
+    history = house.target("document_lines", **house.once_large(BY_CLOSING_DAY))
+    feed = house.read("ledger_feed")
     rule = SnapshotRule("document_id || '-' || line_no", check_columns=["amount", "status"])
     for loaded_at, entries in batches(feed, "loaded_at") or [(None, feed)]:
         lines = entries.select("entry_id", *DOCUMENT_LINE, "amount", "status")
         take_snapshot(history, lines, rule, run_at=loaded_at, newest_by="entry_id")
-    return history.read()
+    return contents(history)
 
 
 def record_changed_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the existing history with the first extract, for changes of terms only."""
     house = Warehouse(spark, data_dir)
-    history = house.target("accounts")
-    create_table(history, house.read("account_history").drop("legacy_code"))
+    history = house.target_with(house.read("account_history").drop("legacy_code"), "accounts")
     extract = first_batch(house.read("account_extracts"), "extracted_at")
     _record(history, SnapshotRule("account_id", check_columns=_TERMS), *extract, ACCOUNT_COLUMNS)
     return history.read()
@@ -141,12 +142,13 @@ def _replay_extracts(
     columns_of_run: Callable[[int], Sequence[str]] = lambda _: ACCOUNT_COLUMNS,
     **settings,
 ) -> DataFrame:
-    """A new history after one run per extract. Without extracts, one run creates it empty."""
-    history = house.target("accounts", docs=_HISTORY_DOCS, **settings)
+    """The history after one run per extract. Without extracts, one run creates it empty."""
+    layout = house.once_large(BY_CLOSING_DAY)
+    history = house.target("accounts", docs=_HISTORY_DOCS, **layout, **settings)
     extracts = house.read("account_extracts")
     for run_no, extract in enumerate(batches(extracts, "extracted_at") or [(None, extracts)], 1):
         _record(history, rule, *extract, columns_of_run(run_no))
-    return history.read()
+    return contents(history)
 
 
 def _record(

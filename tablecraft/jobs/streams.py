@@ -8,8 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablecraft.catalog.target import Target
 from tablecraft.jobs.seeds import PRICE_TYPES, uploaded_files
-from tablecraft.jobs.warehouse import POSTING_COLUMNS, Warehouse
+from tablecraft.jobs.warehouse import BY_MONTH, POSTING_COLUMNS, Warehouse, contents
+from tablecraft.operators.snapshot import VALID_FROM
 from tablecraft.plans.loads import LOAD_ID
+from tablecraft.session import STATE_ON_DISK, default_settings
 from tablecraft.sources.uploads import upload_id
 from tablecraft.streaming import sinks
 from tablecraft.streaming.micro_batches import catch_up
@@ -19,21 +21,23 @@ def land_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every journal entry to an archive exactly once, whatever is redelivered."""
     house = Warehouse(spark, data_dir)
     archive = house.target("journal")
-    return _follow(house, archive, sinks.append_once(house.stream("ledger_feed"), archive, "entry_id"))
+    sink = sinks.append_once(house.stream("ledger_feed"), archive, "entry_id")
+    return _follow(house, archive, sink)
 
 
 def follow_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the journal into the ledger, so that no late entry overwrites a newer one."""
     house = Warehouse(spark, data_dir)
-    postings = house.target_from("ledger", "postings")
+    postings = house.target_from("ledger", "postings", **house.once_large(BY_MONTH))
     entries = house.stream("ledger_feed").select(*POSTING_COLUMNS, "entry_id")
-    return _follow(house, postings, sinks.merge_newest(entries, postings, ["posting_id"], "entry_id"))
+    sink = sinks.merge_newest(entries, postings, ["posting_id"], "entry_id")
+    return _follow(house, postings, sink)
 
 
 def follow_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the lines of each document's latest delivery."""
     house = Warehouse(spark, data_dir)
-    documents = house.target("documents")
+    documents = house.target("documents", **house.once_large(BY_MONTH))
     entries = house.stream("ledger_feed").select("entry_id", "batch_no", *POSTING_COLUMNS)
     sink = sinks.keep_latest_delivery(entries, documents, ["document_id"], "batch_no", "entry_id")
     return _follow(house, documents, sink)
@@ -42,7 +46,8 @@ def follow_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each posting's amounts and statuses over time, by the time of their edits."""
     house = Warehouse(spark, data_dir)
-    history = house.target("posting_history")
+    layout = house.once_large({"edit_month": f"trunc({VALID_FROM}, 'month')"})
+    history = house.target("posting_history", **layout)
     entries = house.stream("ledger_feed").select(
         "posting_id", "entry_id", "amount", "status", "updated_at"
     )
@@ -74,5 +79,6 @@ def land_new_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _follow(house: Warehouse, target: Target, sink: DataStreamWriter) -> DataFrame:
-    catch_up(sink, house.workspace.folder(f"{target.table}_checkpoint"))
-    return target.read().drop(LOAD_ID)
+    with default_settings(house.spark, STATE_ON_DISK):
+        catch_up(sink, house.workspace.folder(f"{target.table}_checkpoint"))
+    return contents(target).drop(LOAD_ID)

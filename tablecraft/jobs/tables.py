@@ -19,7 +19,9 @@ from tablecraft.plans.table import build_table, create_table, publish_view
 from tablecraft.session import report_rows, run_together
 
 _AUDIT_SCHEMA = "step_no int, hook string, row_count bigint, total decimal(38,2)"
-_DRILL_SCHEMA = "stop_point string, phase string, row_count bigint, total decimal(38,2), leftovers int"
+_DRILL_SCHEMA = """
+    stop_point string, phase string, row_count bigint, total decimal(38,2), leftovers int
+"""
 
 
 def create_named_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def rebuild_through_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def drill(stage: str) -> list[tuple]:
         postings = house.target(f"postings_{stage}", partition_by=BY_MONTH)
-        create_table(postings, ledger)
+        build_table(postings, ledger)
         stop_run(postings, stage, rebuild)
         recover(postings)
         recovered = inspect(postings)
@@ -85,8 +87,7 @@ def flatten_account_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a view of the open postings in place of a table, and read it after a further load."""
     house = Warehouse(spark, data_dir)
-    postings = house.target("postings")
-    create_table(postings, house.read("ledger"))
+    postings = house.target_with(house.read("ledger"), "postings")
     docs = Docs(
         Description("Open postings per account and currency, always current", "Open items"),
         {"oldest_booked_on": Description("The earliest booking that is still open", "Oldest")},
@@ -110,8 +111,7 @@ def publish_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def audited_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the ledger from the journal, with hooks that log its size at every step."""
     house = Warehouse(spark, data_dir)
-    audit = house.target("audit")
-    create_table(audit, report_rows(spark, [], _AUDIT_SCHEMA))
+    audit = house.target_with(report_rows(spark, [], _AUDIT_SCHEMA), "audit")
 
     def log(hook: str) -> str:
         return f"""

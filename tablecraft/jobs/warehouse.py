@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.catalog.docs import Description, Docs
+from tablecraft.catalog.publish import recover
 from tablecraft.catalog.target import Hooks, Target, Workspace
 from tablecraft.operators.feeds import last_batch, newest_per_key
-from tablecraft.plans.table import adopt_files
+from tablecraft.plans.table import adopt_files, create_table
 
 _POSTING = """
     posting_id bigint, document_id bigint, line_no int, account_id bigint, booked_on date,
@@ -85,6 +86,10 @@ POSTING_DOCS = Docs(
 # Records the table's size in the catalog, so that readers can plan without listing its files.
 KEEP_STATISTICS = Hooks(post=["ANALYZE TABLE {this} COMPUTE STATISTICS NOSCAN"])
 
+WORKSPACE_SETTING = "spark.tablecraft.workspace"
+LARGE_TABLE_SETTING = "spark.tablecraft.largeTableBytes"
+
+_LARGE_TABLE_BYTES = 2**30
 _BYTES_PER_MICRO_BATCH = 256 * 2**30
 
 
@@ -97,27 +102,40 @@ class Warehouse:
 
     @cached_property
     def workspace(self) -> Workspace:
-        """Where this job's tables and files go."""
-        return Workspace(self.spark, "accounting")
+        """Where the job's tables and files go: a new place, unless the session names one."""
+        return Workspace(self.spark, self.spark.conf.get(WORKSPACE_SETTING, None))
 
     def read(self, table: str) -> DataFrame:
         """One of the warehouse's tables."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
     def stream(self, table: str) -> DataFrame:
-        """One of the warehouse's tables as a stream of its files, in micro-batches of bounded size."""
+        """One of the warehouse's tables as a stream of its files, in batches of bounded size."""
         reader = self.spark.readStream.schema(SCHEMAS[table])
         # A pattern, since a plain path would have to be a folder and the table may be one file.
         pattern = f"{self._data_dir}/{{{table}}}.parquet"
         return reader.option("maxBytesPerTrigger", _BYTES_PER_MICRO_BATCH).parquet(pattern)
 
     def target(self, name: str, **settings) -> Target:
-        """A relation in the workspace that does not exist yet."""
+        """A relation in the workspace."""
         return self.workspace.target(name, **settings)
 
     def target_from(self, table: str, name: str, **settings) -> Target:
         """A table in the workspace that starts as one of the warehouse's, without a copy."""
-        return adopt_files(self.target(name, **settings), self._path(table), SCHEMAS[table])
+        target = self.target(name, **settings)
+        return target if recover(target) else adopt_files(target, self._path(table), SCHEMAS[table])
+
+    def target_with(self, rows: DataFrame, name: str, **settings) -> Target:
+        """A table in the workspace that starts with ``rows``, in files of its own."""
+        target = self.target(name, **settings)
+        if not recover(target):
+            create_table(target, rows)
+        return target
+
+    def once_large(self, partition_by: Mapping[str, str]) -> dict:
+        """Settings that partition an often loaded table when rewriting it whole becomes costly."""
+        size = int(self.spark.conf.get(LARGE_TABLE_SETTING, str(_LARGE_TABLE_BYTES)))
+        return {"partition_by": partition_by, "partition_from": size}
 
     def newest_postings(self) -> DataFrame:
         """The feed's newest entry for each posting, and each entry that has no posting id."""
@@ -143,6 +161,12 @@ def accounts_in(extract: DataFrame) -> DataFrame:
     return newest_per_key(identified, "account_id", "row_id").drop("row_id")
 
 
+def contents(target: Target) -> DataFrame:
+    """The target's rows without the columns that were derived only to partition it."""
+    derived = (name for name, value in target.partition_by.items() if name != value)
+    return target.read().drop(*derived)
+
+
 def total(amount: str = "amount") -> Column:
     """The exact sum of the non-null amounts, 0 if there are none."""
     return F.expr(f"CAST(coalesce(sum({amount}), 0) AS DECIMAL(38,2))")

@@ -8,32 +8,34 @@ ended, whichever older one was still running at the last end.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column, filled, nulls_last
-from tablecraft.functions.times import EPOCH, epoch_microseconds, moment
+from tablecraft.functions.times import epoch_microseconds
 from tablecraft.operators.history import EVER_HOLDS
-from tablecraft.operators.joins import distinct_keys, lookup
+from tablecraft.operators.joins import lookup
 from tablecraft.operators.snapshot import VALID_FROM, VALID_TO
 from tablecraft.operators.timeline import Timeline
+from tablecraft.session import cut_lineage
 
-# The aligned blocks of 2**level microseconds that exactly cover [_first, _last): on each level,
-# the first block inside the range if its number is odd and the last if its number is even.
+# Times are handled as microseconds, and this is the end of an open version.
+_NEVER = 1 << 62
+
+# The aligned blocks of 2**level microseconds that exactly cover [_at, _end): on each level, the
+# first block inside the range if its number is odd, and the last if its number is even.
 _COVERING_BLOCKS = """
     inline(filter(
         flatten(transform(sequence(0, 62), level -> array(
-            named_struct('_level', level, '_block', -shiftright(-_first, level), '_parity', 1),
-            named_struct('_level', level, '_block', shiftright(_last, level) - 1, '_parity', 0)
+            named_struct('_level', level, '_block', -shiftright(-_at, level), '_parity', 1),
+            named_struct('_level', level, '_block', shiftright(_end, level) - 1, '_parity', 0)
         ))),
         b -> (b._block & 1) = b._parity
-            AND b._block >= -shiftright(-_first, b._level)
-            AND b._block < shiftright(_last, b._level)
+            AND b._block >= -shiftright(-_at, b._level)
+            AND b._block < shiftright(_end, b._level)
     ))
 """
-_NEVER = 1 << 62
 
 
 def join_as_of(
@@ -43,91 +45,93 @@ def join_as_of(
 
     Where versions overlap, the one that started last rules, then the least by ``columns``.
     """
-    group = [column(key) for key in keys]
     point = [*keys, "_at"]
-    # Less is better: a later start first, then the columns in order, then a later end.
-    ranked = F.struct(
-        (moment(EPOCH) - F.col(VALID_FROM)).alias("age"),
+    timed = facts.withColumn("_at", epoch_microseconds(column(time)))
+    asked = timed.select(*map(column, point)).where(filled(point))
+    boundaries = cut_lineage(_boundaries(_ranked_versions(history, keys, columns), keys))
+    events = boundaries.unionByName(asked, allowMissingColumns=True)
+
+    points = events.groupBy(*map(column, point)).agg(
+        F.max("_started").alias("_started"), F.max("_ended").alias("_ended")
+    )
+    latest = {"_last_start": F.col("_started"), "_last_end": F.col("_ended")}
+    ruling = F.expr("IF(_last_start.end > _at, _last_start.shown, _last_end.shown)")
+    answers = (
+        Timeline(events, keys, "_at")
+        .with_running_maxima(points, latest)
+        .select(*map(column, point), ruling.alias("_shown"))
+    )
+    return lookup(timed, answers, point).select(*map(column, facts.columns), "_shown.*")
+
+
+def _ranked_versions(history: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The versions that ever hold, each as a ``_version`` value of which the least rules."""
+    start = epoch_microseconds(VALID_FROM)
+    end = F.coalesce(epoch_microseconds(VALID_TO), F.lit(_NEVER))
+    version = F.struct(
+        (-start).alias("minus_start"),
         nulls_last(columns).alias("tie"),
+        (-end).alias("minus_end"),
         F.struct(*map(column, columns)).alias("shown"),
-        F.coalesce(-epoch_microseconds(VALID_TO), F.lit(-_NEVER)).alias("minus_end"),
     )
-    versions = (
+    return (
         history.where(filled([*keys, VALID_FROM]))
         .where(EVER_HOLDS)
-        .select(
-            *group,
-            F.col(VALID_FROM).alias("_at"),
-            F.col(VALID_TO).alias("_end"),
-            ranked.alias("_version"),
-        )
-    )
-    timed = facts.withColumn("_at", column(time).cast("timestamp_ntz"))
-    asked = timed.select(*group, "_at").where(filled(point))
-    timeline = Timeline(asked.unionByName(versions.select(*group, "_at")), keys, "_at")
-
-    ends = versions.select(*group, F.col("_end").alias("_at")).where("_at IS NOT NULL")
-    resumed = _still_running(_overshadowed(versions, keys, timeline), ends, keys)
-    events = (
-        versions.select(*group, "_at", F.col("_version").alias("_starting")),
-        resumed.withColumnRenamed("_version", "_resuming"),
-        ends.withColumn("_ended_at", F.col("_at")),
-        asked,
+        .withColumns({"_at": start, "_end": end, "_version": version})
+        .select(*map(column, keys), "_at", "_end", "_version")
     )
-    points = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), events)
+
+
+def _boundaries(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each moment at which versions ``_started`` or ``_ended``, with the one that rules then."""
+    group = [column(key) for key in keys]
+    starts = versions.select(*group, "_at", F.col("_version").alias("_starting"))
+    ends = versions.where(F.col("_end") != _NEVER).select(*group, F.col("_end").alias("_at"))
+    resumed = _still_running(_overshadowed(versions, keys), ends.distinct(), keys)
+    started = "struct(_at, -min(_starting).minus_end AS end, min(_starting).shown AS shown)"
+    ended = "struct(_at, min(_version).shown AS shown)"
+    return (
+        starts.unionByName(ends, allowMissingColumns=True)
+        .unionByName(resumed, allowMissingColumns=True)
         .groupBy(*group, "_at")
-        .agg(*(F.min(name).alias(name) for name in ("_starting", "_resuming", "_ended_at")))
+        .agg(
+            F.expr(f"IF(count(_starting) > 0, {started}, NULL)").alias("_started"),
+            F.expr(f"IF(count(_starting) < count(*), {ended}, NULL)").alias("_ended"),
+        )
     )
-    latest = {
-        "_last_start": F.expr(
-            "IF(_starting IS NULL, NULL, struct(_at, -_starting.minus_end AS end, _starting.shown))"
-        ),
-        "_last_end": F.expr("struct(_ended_at, _resuming.shown)"),
-    }
-    still_holds = F.col("_last_start.end") > epoch_microseconds("_at")
-    ruling = F.when(still_holds, F.col("_last_start.shown")).otherwise(F.col("_last_end.shown"))
-    answers = timeline.with_running_maxima(points, latest).select(*group, "_at", ruling.alias("_shown"))
-    return lookup(timed, answers, point).select(*map(column, facts.columns), "_shown.*")
 
 
-def _overshadowed(versions: DataFrame, keys: Sequence[str], timeline: Timeline) -> DataFrame:
+def _overshadowed(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The versions that may outlast one that rules over them. A sound history has none."""
-    end = F.struct(F.col("_end").isNull().alias("open"), "_end")
     starts = versions.groupBy(*map(column, keys), "_at").agg(
-        F.min(end).alias("_shortest"), F.max(end).alias("_longest")
+        F.min("_end").alias("_first_end"), F.max("_end").alias("_last_end")
     )
-    tangled = timeline.with_next_time(starts, "_next").where(
-        "_shortest != _longest OR _longest._end > _next OR _longest.open AND _next IS NOT NULL"
+    tangled = (
+        Timeline(versions, keys, "_at")
+        .with_next_time(starts, "_next")
+        .where("_last_end > least(_first_end, _next)")
     )
     return lookup(versions, tangled, [*keys, "_at"], "left_semi")
 
 
 def _still_running(versions: DataFrame, moments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each moment, a few versions that hold then, the best one among them.
+    """For each moment, a few versions that hold then, the ruling one among them.
 
     Every interval is the union of at most two aligned blocks per power of two, and a moment lies
     in one block per power. Keeping the best version per block makes this an equi-join whose size
     is linear in its inputs, however many intervals overlap.
     """
     group = [column(key) for key in keys]
-    blocks = (
-        versions.withColumns(
-            {
-                "_first": epoch_microseconds("_at"),
-                "_last": F.coalesce(epoch_microseconds("_end"), F.lit(_NEVER)),
-            }
-        )
-        .select(*group, "_version", F.expr(_COVERING_BLOCKS))
+    blocks = cut_lineage(
+        versions.select(*group, "_version", F.expr(_COVERING_BLOCKS))
         .groupBy(*group, "_level", "_block")
         .agg(F.min("_version").alias("_version"))
     )
     levels = blocks.groupBy(*group).agg(F.collect_set("_level").alias("_levels"))
     probes = (
-        lookup(distinct_keys(moments, [*keys, "_at"]), levels, keys, "inner")
+        lookup(moments, levels, keys, "inner")
         .select(*group, "_at", F.explode("_levels").alias("_level"))
-        .withColumn("_micros", epoch_microseconds("_at"))
-        .withColumn("_block", F.expr("shiftright(_micros, _level)"))
+        .withColumn("_block", F.expr("shiftright(_at, _level)"))
     )
     found = lookup(probes, blocks, [*keys, "_level", "_block"], "inner")
     return found.select(*group, "_at", "_version")

@@ -66,16 +66,18 @@ def diff_summary(
 
 
 def diff_by_group(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, its ``rows_a``, its ``rows_b`` and the copies that are ``mismatched``."""
-    return (
-        row_counts(a, b)
-        .groupBy(*map(column, by))
-        .agg(
-            F.sum("rows_a").alias("rows_a"),
-            F.sum("rows_b").alias("rows_b"),
-            F.sum(F.expr(MODES["multiset"])).alias("mismatched"),
-        )
-    )
+    """Per group, the copies of rows that are ``mismatched``."""
+    mismatched = F.sum(F.expr(MODES["multiset"])).alias("mismatched")
+    return row_counts(a, b).groupBy(*map(column, by)).agg(mismatched)
+
+
+def checksums(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group, its ``row_count`` and a ``checksum`` of the columns, from a scan alone.
+
+    Equal groups have equal checksums in any row order; different ones with odds of 2**-64.
+    """
+    checksum = F.sum(row_hash(rows, columns).cast("decimal(28,0)")).alias("checksum")
+    return rows.groupBy(*map(column, by)).agg(F.count("*").alias("row_count"), checksum)
 
 
 def diff_by_column(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,9 +88,13 @@ def diff_by_column(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame
     compared = missing_names(a.columns, keys)
 
     def lone_rows(rows: DataFrame, side: str) -> DataFrame:
-        grouped = rows.where(filled(keys)).groupBy(*map(column, keys))
-        found = grouped.agg(F.count("*").alias("_n"), F.first(row_value(rows, compared)).alias(side))
-        return found.where("_n = 1").drop("_n")
+        return (
+            rows.where(filled(keys))
+            .groupBy(*map(column, keys))
+            .agg(F.count("*").alias("_copies"), F.first(row_value(rows, compared)).alias(side))
+            .where("_copies = 1")
+            .drop("_copies")
+        )
 
     def tally(index: int, name: str):
         left, right = F.col(f"_a._{index}"), F.col(f"_b._{index}")

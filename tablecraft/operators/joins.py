@@ -1,9 +1,7 @@
 """Joins that stay parallel when one key, or null, holds a large share of the rows.
 
-Adaptive execution splits an oversized join partition over many tasks, but only on the left of a
-left, semi or anti join, and only when both sides come straight from a shuffle. The library
-therefore keeps the side that may be skewed on the left, reduces the other to one row per key,
-and joins them through :func:`lookup`, which guarantees that shape.
+The library keeps the side that may be skewed on the left, reduces the other to one row per key,
+and joins them through :func:`lookup`. It never forces a broadcast.
 """
 
 from __future__ import annotations
@@ -14,6 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column, filled, quote
+from tablecraft.operators.hot_keys import HotKeys
+from tablecraft.session import estimated_bytes, fits_broadcast
+
+_BYTES_NOT_WORTH_SAMPLING = 2**19
 
 
 def lookup(
@@ -25,16 +27,24 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which keys may be hot, to ``entries``, in which they are not.
 
-    Null keys match nothing. The result has the key columns of ``rows`` only.
+    Null keys match nothing, and the result has the key columns of ``rows`` only. Spark broadcasts
+    the entries if they are within its size limit. Otherwise ``rows`` are sampled at once, and any
+    hot keys are salted. The join also keeps a shape in which adaptive execution can split
+    whatever skew remains.
     """
-    renamed = {key: f"_entry_key_{index}" for index, key in enumerate(keys)}
-    entries = entries.where(filled(keys)).withColumnsRenamed(renamed)
+    entries, on = entries.where(filled(keys)), list(keys)
+    if _may_need_salt(rows, entries, keys) and (hot := HotKeys(rows, keys)):
+        rows, entries = _salted(rows, entries, hot)
+        on.append("_salt")
+
+    renamed = {key: f"_entry_key_{index}" for index, key in enumerate(on)}
     # greatest(k, k) is k, but stops Spark from reusing the partitioning of an aggregate that
     # produced the entries. A join fused with that aggregate could not be split.
-    equalities = (f"{quote(key)} = greatest({own}, {own})" for key, own in renamed.items())
-    match = F.expr(" AND ".join(equalities))
-    joined = rows.join(entries, match if condition is None else match & condition, how)
-    return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
+    match = F.expr(" AND ".join(f"{quote(k)} = greatest({e}, {e})" for k, e in renamed.items()))
+    if condition is not None:
+        match &= condition
+    joined = rows.join(entries.withColumnsRenamed(renamed), match, how)
+    return joined.drop("_salt", *renamed.values())
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,3 +73,23 @@ def lacking_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 def not_yet_stored(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`lacking_keys` for the case that ``stored`` is much the larger side."""
     return lookup(arrivals, shared_keys(stored, arrivals, keys), keys, "left_anti")
+
+
+def _may_need_salt(rows: DataFrame, entries: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether many rows will be shuffled, on keys that hash alike whenever they are equal."""
+    if estimated_bytes(rows) < _BYTES_NOT_WORTH_SAMPLING or fits_broadcast(entries):
+        return False
+    own, other = (side.select(*map(column, keys)).schema.simpleString() for side in (rows, entries))
+    return own.lower() == other.lower() and " collate " not in own
+
+
+def _salted(rows: DataFrame, entries: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """Deal a hot key's rows over many salts, and repeat its entries for each.
+
+    The salt is the number of the partition that a row comes from. Unlike a hash of the row, that
+    also spreads exact copies; unlike a random number, it is the same when a task is run again.
+    """
+    return (
+        rows.withColumn("_salt", F.spark_partition_id() % hot.pieces),
+        entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1))),
+    )

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import column, filled, row_value
+from tablecraft.functions.columns import column, comparable, filled
 from tablecraft.functions.types import declared_types
 from tablecraft.operators.evolve import conform
 from tablecraft.operators.joins import lookup, not_yet_stored
+from tablecraft.session import cut_lineage
 
 EFFECTS = ("inserted", "changed", "unchanged", "untouched")
 
@@ -45,14 +46,11 @@ def row_effects(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     The source has all of the target's columns and at most one row per complete key.
     """
     source = conform(source, declared_types(target))
-    row, value = F.struct(*map(column, target.columns)), row_value(target, target.columns)
-    old = target.select(*map(column, keys), row.alias("before"), value.alias("_old"))
-    new = source.select(*map(column, keys), row.alias("after"), value.alias("_new"))
-    effect = (
-        F.when(F.col("_new").isNull(), "untouched")
-        .when(F.col("_old") == F.col("_new"), "unchanged")
-        .otherwise("changed")
-    )
+    row = F.struct(*map(column, target.columns))
+    old = target.select(*map(column, keys), row.alias("before"))
+    new = cut_lineage(source.select(*map(column, keys), row.alias("after")))
+    same = F.expr(" = ".join(comparable(side, target.schema) for side in ("before", "after")))
+    effect = F.when(F.isnull("after"), "untouched").when(same, "unchanged").otherwise("changed")
     existing = lookup(old, new, keys).select(
         effect.alias("effect"), "before", F.coalesce("after", "before").alias("after")
     )

@@ -7,29 +7,26 @@ value per slice forward into the next. Without hot keys it is a plain window.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tablecraft.functions.columns import column, quote
+from tablecraft.functions.columns import column
 from tablecraft.functions.times import epoch_microseconds
+from tablecraft.operators.hot_keys import HotKeys
 
-SLICE_ROWS_SETTING = "spark.tablecraft.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
-
-_BUCKETS = 65_536
-_HOT_FACTOR = 4
-_MAX_SLICES = 8_192
+_MAX_SLICES = 16_384
 _UNSLICED = -1
 
 
 class Timeline:
     """The way in which rows with these ``keys`` and ``time`` are ordered and divided.
 
-    ``rows`` are scanned once to find the hot keys, and once more if there are any. The methods
-    may then be given any rows with complete keys and at most a few rows per key and time.
+    Time is a timestamp or a whole number. ``rows`` are sampled for hot keys, and scanned for their
+    times if there are any. The methods then take any rows with complete keys and one row per key
+    and time.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], time: str):
@@ -89,28 +86,17 @@ class Timeline:
 
 
 def _slice_number(rows: DataFrame, keys: Sequence[str], time: str) -> Column | None:
-    """An expression that rises with time for hot keys; None if no key is hot.
-
-    Keys are counted in a fixed number of hash buckets, so the count needs no large shuffle. A key
-    that merely shares a hot bucket is sliced too, which does no harm. The buckets and cuts become
-    literals, so a task that is run again slices its rows in the same way.
-    """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    bucket = f"pmod(xxhash64({', '.join(map(quote, keys))}), {_BUCKETS})"
-    sizes = rows.groupBy(F.expr(bucket).alias("bucket")).count()
-    crowded = F.collect_list(F.when(F.col("count") > slice_rows, F.struct("bucket", "count")))
-    total, candidates = sizes.agg(F.sum("count"), crowded).first()
-    hot = {number: size for number, size in candidates if size > _HOT_FACTOR * total / _BUCKETS}
+    """An expression that rises with time for hot keys; None if no key is hot."""
+    hot = HotKeys(rows, keys)
     if not hot:
         return None
-
-    is_hot = F.expr(f"{bucket} IN ({', '.join(map(str, hot))})")
-    position = epoch_microseconds(column(time))
-    slices = min(math.ceil(sum(hot.values()) / slice_rows), _MAX_SLICES)
+    is_number = isinstance(rows.select(column(time)).schema[0].dataType, IntegralType)
+    position = column(time) if is_number else epoch_microseconds(column(time))
+    slices = min(hot.total_pieces, _MAX_SLICES)
     shares = [index / slices for index in range(1, slices)]
-    positions = rows.where(is_hot).select(position.alias("position"))
-    cuts = positions.approxQuantile("position", shares, 0.25 / slices)
-    return F.when(is_hot, _cuts_passed(position, sorted(set(map(int, cuts))))).otherwise(_UNSLICED)
+    positions = rows.where(hot.pieces > 1).select(position.alias("position"))
+    cuts = sorted({int(cut) for cut in positions.approxQuantile("position", shares, 0.25 / slices)})
+    return F.when(hot.pieces > 1, _cuts_passed(position, cuts)).otherwise(_UNSLICED)
 
 
 def _cuts_passed(position: Column, cuts: Sequence[int]) -> Column:

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.catalog.publish import change_table
+from tablecraft.catalog.publish import change_table, staged
 from tablecraft.catalog.target import Target
 from tablecraft.errors import TablecraftError
 from tablecraft.functions.columns import column, row_value
-from tablecraft.operators.diff import diff_by_group
+from tablecraft.operators.diff import checksums, diff_by_group
 from tablecraft.operators.joins import lookup
 from tablecraft.operators.strategies import append_by_name
 from tablecraft.plans.run import running
@@ -19,41 +19,60 @@ from tablecraft.session import cut_lineage
 
 
 def repair_copy(target: Target, original: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Replace the groups in which the stored copy differs from ``original``, then compare again.
+    """Replace the groups in which the stored copy differs from ``original``, and confirm it.
 
+    Checksums find those groups, so that only their rows are shuffled for the exact comparison.
     Returns one row per group: its ``mismatched`` copies, whether it was ``repaired``, and the
     stored ``rows_before`` and ``rows_after``. Null is a group like any other.
     """
+    group = [column(name) for name in by]
+
+    def summarise(rows: DataFrame, name: str) -> DataFrame:
+        summary = checksums(rows, by, original.columns)
+        return cut_lineage(summary.select(*group, F.struct("row_count", "checksum").alias(name)))
+
+    with running(target):
+        wanted = summarise(original, "wanted")
+        report = _side_by_side(wanted, summarise(target.read(), "before"), by)
+        differing = report.where("NOT wanted <=> before").select(row_value(report, by).alias("_group"))
+        with staged(target, differing) as drifted:
+            report = _side_by_side(report, _replace_groups(target, original, drifted, by), by)
+        report = cut_lineage(_side_by_side(report, summarise(target.read(), "after"), by))
+        if not report.where("NOT wanted <=> after").isEmpty():
+            raise TablecraftError(f"{target.name} still differs from its original")
+
+    return report.select(
+        *group,
+        F.expr("coalesce(mismatched, 0) AS mismatched"),
+        F.expr("mismatched IS NOT NULL AS repaired"),
+        F.expr("coalesce(before.row_count, 0) AS rows_before"),
+        F.expr("coalesce(after.row_count, 0) AS rows_after"),
+    )
 
-    def compare() -> DataFrame:
-        return cut_lineage(diff_by_group(original, target.read(), by))
 
-    def by_drift(rows: DataFrame, how: str) -> DataFrame:
+def _replace_groups(
+    target: Target, original: DataFrame, drifted: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """Replace the ``drifted`` groups, and return how many copies were ``mismatched`` in each."""
+
+    def by_drift(rows: DataFrame, how: str = "left_semi") -> DataFrame:
         grouped = rows.withColumn("_group", row_value(rows, by))
         return lookup(grouped, drifted, ["_group"], how).drop("_group")
 
-    with running(target):
-        before = after = compare()
-        drifted = before.where("mismatched > 0").select(row_value(before, by).alias("_group"))
+    with staged(target, by_drift(original)) as sound:
+        mismatches = cut_lineage(diff_by_group(sound, by_drift(target.read()), by))
         if not drifted.isEmpty():
-            sound = by_drift(original, "left_semi")
             change_table(
                 target,
                 target.stored_table(),
                 lambda copy: append_by_name(by_drift(copy, "left_anti"), sound),
-                lambda copy: by_drift(copy, "left_semi"),
+                by_drift,
             )
-            after = compare()
-            if not after.where("mismatched > 0").isEmpty():
-                raise TablecraftError(f"{target.name} still differs from its original")
+    return mismatches
 
-    group = [column(name) for name in by]
-    counts = before.select(*group, "mismatched", F.col("rows_b").alias("rows_before")).unionByName(
-        after.select(*group, F.col("rows_b").alias("rows_after")), allowMissingColumns=True
-    )
-    return counts.groupBy(*group).agg(
-        F.sum("mismatched").alias("mismatched"),
-        (F.sum("mismatched") > 0).alias("repaired"),
-        F.sum("rows_before").alias("rows_before"),
-        F.coalesce(F.sum("rows_after"), F.lit(0)).alias("rows_after"),
-    )
+
+def _side_by_side(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A full join of two summaries in which null groups meet too."""
+    both = left.unionByName(right, allowMissingColumns=True)
+    values = (F.max(column(name)).alias(name) for name in both.columns[len(by) :])
+    return both.groupBy(*map(column, by)).agg(*values)

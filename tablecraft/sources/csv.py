@@ -13,11 +13,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.errors import SchemaMismatchError
-from tablecraft.functions.columns import column
+from tablecraft.functions.columns import column, quote, sql_literal
 from tablecraft.sources.csv_types import parse_value
 
 WHOLE_LINE = "(line)"
@@ -25,8 +26,8 @@ WHOLE_LINE = "(line)"
 # Possessive throughout: matching never backtracks and needs no stack, however long the line.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-# Unicode noncharacters, which text does not hold, make the reader see each line as one field.
-_WHOLE_LINES = {"header": "true", "sep": "￿", "quote": "￾", "escape": "￾"}
+# Unicode noncharacters, which text does not hold, make Spark see each line as one field.
+AS_WHOLE_LINES = {"header": "true", "sep": "￿", "quote": "￾", "escape": "￾"}
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,15 @@ class CsvFiles:
         """:meth:`lines` as a stream of the files that land under the path."""
         return self._load(self.spark.readStream)
 
+    def any_present(self) -> bool:
+        """Whether the path exists and has a file."""
+        try:
+            return bool(self.lines().inputFiles())
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+
     def column_names(self) -> list[str]:
         """The fields' names, verbatim. One that the header leaves empty is ``column_<n>``."""
         if self.columns is not None:
@@ -64,22 +74,14 @@ class CsvFiles:
         return [name or f"column_{index}" for index, name in enumerate(header[0], start=1)]
 
     def _load(self, reader, path: str | None = None, **overrides: str) -> DataFrame:
-        options = {**self.options, **_WHOLE_LINES, "recursiveFileLookup": "true", **overrides}
+        options = {**self.options, **AS_WHOLE_LINES, "recursiveFileLookup": "true", **overrides}
         lines = reader.schema("line string").options(**options).csv(path or self.path)
         return lines.select(F.col("_metadata.file_path").alias("file"), "line")
 
 
 def split_fields(line: Column) -> Column:
     """The line's fields, unquoted; null if its quoting is broken."""
-
-    def unquoted(text: Column) -> Column:
-        inner = F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
-        return F.when(text.isin("", '""'), None).when(text.startswith('"'), inner).otherwise(text)
-
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    pieces = F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted)
-    return F.transform(pieces, unquoted)
+    return F.transform(_raw_fields(line), _unquoted)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -88,40 +90,64 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 
 class CheckedLines:
-    """CSV lines held against the types that their fields must have, by position."""
+    """CSV lines held against the types that their fields must have, by position.
+
+    Sound lines stay within generated code; faults are described only for the others.
+    """
 
     def __init__(self, lines: DataFrame, types: Mapping[str, str]):
+        self._names = list(types)
         self._context = [column(name) for name in lines.columns]
-        texts = {name: F.get("fields", index) for index, name in enumerate(types)}
-        self._values = {name: parse_value(text, types[name]) for name, text in texts.items()}
-
-        def fault(name: str, text: Column) -> Column:
-            return F.struct(F.lit(name).alias("column_name"), text.alias("bad_value"))
-
-        unfit = [
-            F.when(text.isNotNull() & self._values[name].isNull(), fault(name, text))
-            for name, text in texts.items()
-        ]
-        faults = F.when(F.size("fields") == len(types), F.array_compact(F.array(*unfit))).otherwise(
-            F.array(fault(WHOLE_LINE, F.col("line")))
-        )
-        self._checked = _computed_once(with_fields(lines), "faults", faults)
+        places = range(len(types))
+        texts = {f"_text_{n}": _unquoted(F.expr(f"get(_raw, {n})")) for n in places}
+        values = {
+            f"_value_{n}": parse_value(column(f"_text_{n}"), kind)
+            for n, kind in enumerate(types.values())
+        }
+        self._complete = f"array_size(_raw) <=> {len(types)}"
+        self._fits = [f"(_text_{n} IS NULL OR _value_{n} IS NOT NULL)" for n in places]
+        split = _computed_once(lines, "_raw", _raw_fields(F.col("line")))
+        sound = F.expr(" AND ".join([self._complete, *self._fits]))
+        parsed = split.withColumns(texts).withColumns(values)
+        self._checked = _computed_once(parsed, "_sound", sound)
 
     def sound(self, *context: Column) -> DataFrame:
         """The typed values of each line without a fault, after any ``context`` from its row."""
-        values = (value.alias(name) for name, value in self._values.items())
-        return self._checked.where(F.size("faults") == 0).select(*context, *values)
+        values = (F.expr(f"_value_{n} AS {quote(name)}") for n, name in enumerate(self._names))
+        return self._checked.where("_sound").select(*context, *values)
 
     def unsound(self) -> DataFrame:
         """Each other line, with the list of its ``faults``."""
-        return self._checked.where(F.size("faults") > 0).select(*self._context, "faults")
+
+        def fault(name: str, text: str) -> str:
+            return f"struct({sql_literal(name)} AS column_name, {text} AS bad_value)"
+
+        unfit = ", ".join(
+            f"IF({self._fits[n]}, NULL, {fault(name, f'_text_{n}')})"
+            for n, name in enumerate(self._names)
+        )
+        faults = f"IF({self._complete}, array({unfit}), array({fault(WHOLE_LINE, 'line')}))"
+        unsound = self._checked.where("NOT _sound")
+        return unsound.select(*self._context, F.array_compact(F.expr(faults)).alias("faults"))
 
     def faults(self) -> DataFrame:
         """One row per fault: its ``column_name`` and ``bad_value``.
 
         Broken quoting or a wrong number of fields is one fault of the column ``(line)``.
         """
-        return self._checked.select(*self._context, F.inline("faults"))
+        # With a plain inline, Spark would derive a filter that lists the faults of every line.
+        return self.unsound().select(*self._context, F.inline_outer("faults"))
+
+
+def _raw_fields(line: Column) -> Column:
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted)
+
+
+def _unquoted(raw: Column) -> Column:
+    inner = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.isin("", '""'), None).when(raw.startswith('"'), inner).otherwise(raw)
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

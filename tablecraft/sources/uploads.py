@@ -10,13 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.operators.joins import lookup
-from tablecraft.sources.csv import CsvFiles, split_fields, with_fields
+from tablecraft.operators.joins import lacking_keys
+from tablecraft.sources.csv import AS_WHOLE_LINES, CsvFiles, split_fields, with_fields
 from tablecraft.sources.csv_types import infer_types
 
-LINES_PER_FILE = 1_000_000
-
 _HEADER_LINE = 1
+_FOLDER_KEY = "from_upload"
+
+# Left to itself, the writer trims lines and quotes those that start with the comment character.
+_VERBATIM = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "comment": "\ufdd0",
+}
 
 
 def data_lines(uploads: DataFrame) -> DataFrame:
@@ -24,42 +30,30 @@ def data_lines(uploads: DataFrame) -> DataFrame:
     return uploads.where(F.col("line_no") != _HEADER_LINE)
 
 
-def unpack(
-    uploads: DataFrame,
-    path: str,
-    columns: Sequence[str] | None = None,
-    lines_per_file: int = LINES_PER_FILE,
-) -> CsvFiles:
-    """Write one data set's uploads as CSV files into the new folder ``path``.
+def unpack(uploads: DataFrame, path: str, columns: Sequence[str] | None = None) -> CsvFiles:
+    """Write those of one data set's uploads into the folder ``path`` that are not there yet.
 
-    A long upload becomes several files, so that no task has to write it all. Every file starts
-    with the data set's header, which is that of the upload with the least id.
+    Lines are written by the task that reads them, without a shuffle, so a long upload becomes
+    several CSV files. Each starts with the data set's header: that of the least ``file_id``.
     """
-    is_header = F.col("line_no") == _HEADER_LINE
-    header = uploads.where(is_header).agg(F.min_by("line", "file_id")).scalar()
-    placed = uploads.withColumn("piece", F.floor(F.col("line_no") / lines_per_file))
-    headers = (
-        placed.select("file_id", "piece").distinct().withColumn("line", F.coalesce(header, F.lit("")))
-    )
-    # Readers skip blank lines. In quotes such a line means the same, and is seen.
-    line = F.regexp_replace("line", r"\A([\x00-\x20]*)\z", '"$1"')
-    (
-        data_lines(placed)
-        .select("file_id", "piece", "line", "line_no")
-        .unionByName(headers, allowMissingColumns=True)
-        .repartition("file_id", "piece")
-        .sortWithinPartitions("file_id", "piece", F.asc_nulls_first("line_no"))
-        .select("file_id", "piece", line.alias("line"))
-        .write.partitionBy("file_id", "piece")
-        .option("maxRecordsPerFile", 0)
-        .text(path, lineSep="\n")
-    )
-    return CsvFiles(uploads.sparkSession, path, columns, {"lineSep": "\n"})
+    files = CsvFiles(uploads.sparkSession, path, columns, {"lineSep": "\n"})
+    headers = uploads.where(F.col("line_no") == _HEADER_LINE)
+    [header] = headers.agg(_visible(F.coalesce(F.min_by("line", "file_id"), F.lit("")))).first()
+    lines = data_lines(uploads)
+    if files.any_present():
+        landed = files.lines().select(upload_id(F.col("file")).alias("file_id"))
+        lines = lacking_keys(lines, landed, ["file_id"])
+
+    # The writer repeats its one column's name at the top of every file.
+    named = lines.select(F.col("file_id").alias(_FOLDER_KEY), _visible(F.col("line")).alias(header))
+    writer = named.write.mode("append").partitionBy(_FOLDER_KEY)
+    writer.options(**files.options, **AS_WHOLE_LINES, **_VERBATIM).csv(path)
+    return files
 
 
 def upload_id(file: Column) -> Column:
     """The ``file_id`` of the upload from which :func:`unpack` wrote ``file``."""
-    return F.regexp_extract(file, r"/file_id=(-?\d+)/piece=[^/]+/[^/]+$", 1).cast("bigint")
+    return F.regexp_extract(file, rf"/{_FOLDER_KEY}=(-?\d+)/[^/]+$", 1).try_cast("bigint")
 
 
 def infer_upload_types(uploads: DataFrame) -> DataFrame:
@@ -71,13 +65,20 @@ def infer_upload_types(uploads: DataFrame) -> DataFrame:
     names = (
         uploads.where(F.col("line_no") == _HEADER_LINE)
         .groupBy("folder")
-        .agg(split_fields(F.min_by("line", "file_id")).alias("names"))
-        .where("names IS NOT NULL")
+        .agg(split_fields(F.min_by("line", "file_id")).alias("fields"))
+    )
+    width = F.array_size("fields").alias("width")
+    blank_lines = names.selectExpr("folder", "array_repeat(NULL, size(fields)) AS fields")
+    lines = with_fields(data_lines(uploads)).select("folder", "fields")
+    summaries = infer_types(lines.unionByName(blank_lines).select("*", width), ["folder", "width"])
+    columns = names.select("folder", width, F.posexplode("fields").alias("place", "column_name"))
+    return (
+        columns.withColumn("column_index", F.col("place") + 1)
+        .join(summaries, ["folder", "width", "column_index"])
+        .drop("width", "place")
     )
-    without_values = names.select("folder", F.array_repeat(F.lit(None), F.size("names")).alias("fields"))
-    lines = with_fields(data_lines(uploads)).select("folder", "fields").unionByName(without_values)
-    summaries = infer_types(lines.withColumn("width", F.size("fields")), ["folder", "width"])
-    columns = names.select(
-        "folder", F.size("names").alias("width"), F.posexplode("names").alias("index", "column_name")
-    ).withColumn("column_index", F.col("index") + 1)
-    return lookup(columns, summaries, ["folder", "width", "column_index"]).drop("width", "index")
+
+
+def _visible(line: Column) -> Column:
+    """Readers skip a blank line. In quotes it means the same, and is seen."""
+    return F.regexp_replace(line, r"\A([\x00-\x20]*)\z", '"$1"')

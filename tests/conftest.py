@@ -34,7 +34,7 @@ def data_root():
 
 @pytest.fixture
 def workspace(spark):
-    return Workspace(spark, "test")
+    return Workspace(spark)
 
 
 @pytest.fixture

@@ -15,7 +15,7 @@ from tablecraft.operators.history import (
     removed_by_mending,
     versions_at,
 )
-from tablecraft.operators.timeline import SLICE_ROWS_SETTING
+from tablecraft.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from tests.helpers import assert_rows
 
 SCHEMA = "id int, scd_id string, v string, scd_valid_from timestamp_ntz, scd_valid_to timestamp_ntz"
@@ -41,7 +41,7 @@ def end_of(version):
 @pytest.fixture(params=["whole keys", "sliced hot keys"], autouse=True)
 def slicing(request, settings):
     if request.param == "sliced hot keys":
-        settings({SLICE_ROWS_SETTING: "8"})
+        settings({HOT_KEY_ROWS_SETTING: "8"})
 
 
 @pytest.fixture(scope="module")

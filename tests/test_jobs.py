@@ -37,7 +37,7 @@ def data_dir(duck, tmp_path_factory):
     assert {path: path.read_bytes() for path in folder.iterdir()} == before
 
 
-@pytest.mark.parametrize("job", filter(sql_of, available_jobs()))
+@pytest.mark.parametrize("job", list(filter(sql_of, available_jobs())))
 def test_job_equals_its_sql(spark, duck, data_dir, job):
     result = available_jobs()[job](spark, data_dir)
     answer = duck.execute(sql_of(job))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tablecraft.errors import SettingError
 from tablecraft.operators.feeds import newest_per_key
+from tablecraft.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from tablecraft.operators.joins import lookup
 from tablecraft.operators.strategies import DeleteInsert, Merge
-from tablecraft.operators.timeline import SLICE_ROWS_SETTING, Timeline
+from tablecraft.operators.timeline import Timeline
 from tablecraft.session import cut_lineage, shared_folder
 from tests.helpers import final_plan
 
@@ -18,22 +19,36 @@ ROWS = 120_000
 
 @pytest.fixture
 def as_if_large(settings):
-    """Makes Spark treat these few rows as it would many: no broadcasts, and small partitions."""
+    """Makes Spark treat these few rows as it would many: no broadcasts, and many partitions."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
 
 
+@pytest.fixture(params=["_salt", "skew=true"])
+def remedy(request, settings):
+    """Leaves only salting, or only adaptive execution, and returns its trace in a plan."""
+    if request.param == "_salt":
+        settings({HOT_KEY_ROWS_SETTING: "500", "spark.sql.adaptive.skewJoin.enabled": "false"})
+    else:
+        settings(
+            {
+                HOT_KEY_ROWS_SETTING: str(ROWS),
+                "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            }
+        )
+    return request.param
+
+
 def skewed(spark, hot="0"):
     """A third of the rows have the key ``hot``."""
-    rows = spark.range(ROWS, numPartitions=16)
+    rows = spark.range(ROWS, numPartitions=64)
     return rows.selectExpr(f"IF(id % 3 = 0, {hot}, id) AS k", "xxhash64(id) AS v")
 
 
@@ -54,11 +69,11 @@ def largest_task_share(rows):
     ],
     ids=["merge", "merge with predicates", "delete and insert", "lookup"],
 )
-def test_a_hot_key_is_joined_by_many_tasks(spark, combine, hot):
+def test_a_hot_key_is_joined_by_many_tasks(spark, combine, hot, remedy):
     entries = newest_per_key(spark.range(5000).selectExpr("id AS k", "id AS v"), "k", "v")
     result = combine(skewed(spark, hot), entries)
     plan = final_plan(result)
-    assert "skew=true" in plan
+    assert remedy in plan
     assert not any(node in plan for node in ("Cartesian", "Broadcast", "Python", "SinglePartition"))
     assert largest_task_share(result) < 0.06
 
@@ -73,7 +88,7 @@ def test_a_hot_timeline_is_scanned_by_many_tasks(spark, settings):
     rows = skewed(spark).selectExpr("k", "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 SECOND * (v % 1e8) AS at")
 
     def share(slice_rows):
-        settings({SLICE_ROWS_SETTING: str(slice_rows)})
+        settings({HOT_KEY_ROWS_SETTING: str(slice_rows)})
         return largest_task_share(Timeline(rows, ["k"], "at").with_next_time(rows, "next"))
 
     assert share(ROWS) > 1 / 3

@@ -126,10 +126,11 @@ def test_unusable_files_and_targets_are_refused(workspace, files):
         load_seed(target, files("a\n1\n"))
 
 
-def test_long_uploads_are_unpacked_into_several_files(workspace, frame):
+def test_uploads_are_unpacked_once_and_by_several_tasks(workspace, frame):
     lines = [(7, number, f"{number},x") for number in range(2, 50)] + [(-8, 0, "headerless,x")]
     uploads = frame("file_id bigint, line_no int, line string", *lines, (7, 1, "n,v"))
-    unpacked = unpack(uploads.repartition(5), workspace.folder("csv"), lines_per_file=10)
+    unpack(uploads.where("file_id = 7").repartition(5), workspace.folder("csv"))
+    unpacked = unpack(uploads, workspace.folder("csv"))
     assert unpacked.column_names() == ["n", "v"]
     assert len(unpacked.lines().inputFiles()) == 6
     found = unpacked.lines().select(upload_id(F.col("file")), "line")
