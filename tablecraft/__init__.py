@@ -2,6 +2,7 @@
 
 from tablecraft.catalog.docs import Description, Docs, live_catalog_report
 from tablecraft.catalog.publish import recover
+from tablecraft.catalog.relations import Buckets
 from tablecraft.catalog.target import Hooks, Target, Workspace
 from tablecraft.errors import TablecraftError
 from tablecraft.operators.quality import DataTest
@@ -26,6 +27,7 @@ from tablecraft.sources.csv import CsvFiles
 from tablecraft.sources.jdbc import Database
 
 __all__ = [
+    "Buckets",
     "CsvFiles",
     "DataTest",
     "Database",

@@ -56,7 +56,8 @@ class Docs:
 def live_catalog_report(spark: SparkSession, schemas: Sequence[str]) -> DataFrame:
     """One row per column of every table and view that Spark's catalog has in ``schemas``."""
     names = sorted(name for schema in schemas for name in list_relations(spark, schema))
-    return report_rows(spark, (row for name in names for row in _columns(spark, name)), _REPORT_SCHEMA)
+    columns = [row for name in names for row in _columns(spark, name)]
+    return report_rows(spark, columns, _REPORT_SCHEMA)
 
 
 def _columns(spark: SparkSession, name: str) -> Iterator[tuple]:

@@ -12,7 +12,10 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.catalog.relations import Definition
 from tablecraft.functions.columns import column, quote, sql_literal
+from tablecraft.functions.types import unbounded
+from tablecraft.operators.evolve import conform
 
 
 def with_partition_values(rows: DataFrame, partition_by: Mapping[str, str]) -> DataFrame:
@@ -22,15 +25,21 @@ def with_partition_values(rows: DataFrame, partition_by: Mapping[str, str]) -> D
     return rows.withColumns({name: F.expr(value) for name, value in partition_by.items()})
 
 
-def arrange_for_writing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together, splitting large partitions over several tasks."""
-    if not columns:
-        return rows
-    for name, kind in rows.select(*map(column, columns)).dtypes:
-        if kind == "string":
+def arrange_for_writing(rows: DataFrame, definition: Definition) -> DataFrame:
+    """``rows`` in the table's columns, with those of each partition and bucket brought together.
+
+    That avoids small files. Spark splits large partitions over several tasks.
+    """
+    rows = conform(rows, definition.types)
+    places = [column(name) for name in definition.partition_columns]
+    for name, value in zip(definition.partition_columns, places):
+        if unbounded(definition.types[name]) == "string":
             refusal = F.raise_error(f"Empty text in partition column {name} would become null")
-            rows = rows.withColumn(name, F.when(column(name) == "", refusal).otherwise(column(name)))
-    return rows.hint("rebalance", *map(column, columns))
+            rows = rows.withColumn(name, F.when(value == "", refusal).otherwise(value))
+    if buckets := definition.buckets:
+        bucket = F.pmod(F.hash(*map(column, buckets.columns)), F.lit(buckets.count))
+        rows, places = rows.withColumn("_bucket", bucket), [*places, "_bucket"]
+    return rows.hint("rebalance", *places).drop("_bucket") if places else rows
 
 
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> set[str]:

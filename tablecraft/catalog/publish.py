@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
+from operator import attrgetter
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -95,8 +96,8 @@ def replace_table(target: Target, rows: DataFrame, definition: Definition = Defi
         work = _work_name(target, _REBUILD)
         relations.declare_table(target.spark, work, definition)
         with target.monitor("build"):
-            _insert(work, rows, definition)
-        _swap_in(target, Relation(work, False, True, definition, None, None))
+            _fill(work, rows, definition)
+        _swap_in(target, Relation(work, is_view=False, is_managed=True, definition=definition))
 
 
 def replace_view(target: Target, query: str) -> None:
@@ -168,7 +169,7 @@ def append_rows(
         return
     with target.monitor("build"):
         placed = partitions.with_partition_values(conform(rows, new.types), target.partition_by)
-        _insert(target.name, placed, new)
+        relations.insert_into(target.name, partitions.arrange_for_writing(placed, new))
     relations.redescribe(target.spark, stored, new)
 
 
@@ -187,14 +188,17 @@ def _recovering(target: Target) -> Iterator[None]:
 
 
 def _laid_out(target: Target, definition: Definition, types: Mapping[str, str]) -> Definition:
-    """``definition`` with these columns and the target's partitioning and descriptions."""
+    """``definition`` with these columns and the target's layout and descriptions."""
     wanted = definition.partition_columns
     if target.partition_by and (wanted or _has_grown_to(target, target.partition_from)):
         wanted = target.partition_by
     columns = tuple(find_name(name, types) or name for name in wanted)
     order = missing_names(types, columns) + [name for name in columns if name in types]
     ordered = {name: types[name] for name in order}
-    return target.docs.applied_to(replace(definition, types=ordered, partition_columns=columns))
+    if buckets := target.buckets or definition.buckets:
+        buckets = replace(buckets, columns=tuple(find_name(c, types) or c for c in buckets.columns))
+    laid_out = replace(definition, types=ordered, partition_columns=columns, buckets=buckets)
+    return target.docs.applied_to(laid_out)
 
 
 def _has_grown_to(target: Target, size: int) -> bool:
@@ -205,14 +209,12 @@ def _has_grown_to(target: Target, size: int) -> bool:
 
 
 def _changes_in_place(stored: Relation, new: Definition) -> bool:
-    old = stored.definition
-    same_layout = (old.types, old.partition_columns) == (new.types, new.partition_columns)
-    return stored.is_managed and same_layout
+    layout = attrgetter("types", "partition_columns", "buckets")
+    return stored.is_managed and layout(stored.definition) == layout(new)
 
 
-def _insert(table: str, rows: DataFrame, definition: Definition) -> None:
-    fitted = conform(rows, definition.types)
-    partitions.arrange_for_writing(fitted, definition.partition_columns).write.insertInto(table)
+def _fill(work_table: str, rows: DataFrame, definition: Definition) -> None:
+    partitions.arrange_for_writing(rows, definition).write.insertInto(work_table)
 
 
 def _swap_in(target: Target, work: Relation) -> None:
@@ -259,7 +261,7 @@ def _stage_partitions(
     with target.monitor("build"):
         leaving = partitions.partitions_of(affected(current), columns)
         changed = transform(partitions.rows_in(current, columns, leaving))
-        _insert(work, partitions.with_partition_values(changed, target.partition_by), new)
+        _fill(work, partitions.with_partition_values(changed, target.partition_by), new)
         written = partitions.partitions_of(spark.table(work), columns)
         if joined := written - leaving:
             partitions.rows_in(current, columns, joined).write.insertInto(work)

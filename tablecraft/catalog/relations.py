@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.functions.columns import find_name, quote, sql_literal
 from tablecraft.functions.types import declared_types
@@ -16,6 +17,17 @@ _NOTE_PREFIX = "tablecraft."
 _MASKED = "(redacted)"
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A fixed number of hash buckets. Joins on exactly these columns do not shuffle the table.
+
+    One task reads each bucket, so this suits keys without hot values.
+    """
+
+    count: int
+    columns: Sequence[str]
+
+
 @dataclass(frozen=True)
 class Definition:
     """Everything about a relation but its name and rows.
@@ -28,11 +40,13 @@ class Definition:
 
     types: Mapping[str, str] = field(default_factory=dict)
     partition_columns: Sequence[str] = ()
+    buckets: Buckets | None = None
     comment: str | None = None
     column_comments: Mapping[str, str] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
     properties: Mapping[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
+    file_options: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -43,8 +57,8 @@ class Relation:
     is_view: bool
     is_managed: bool
     definition: Definition
-    owner: str | None
-    created_at: str | None
+    owner: str | None = None
+    created_at: str | None = None
 
     @property
     def kind(self) -> str:
@@ -66,24 +80,13 @@ def describe(spark: SparkSession, name: str) -> Relation | None:
         return None
     details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
     is_view = details["type"] == "VIEW"
-    notes, properties = {}, {}
-    for key, value in details.get("table_properties", {}).items():
-        if key.startswith(_NOTE_PREFIX):
-            notes[key.removeprefix(_NOTE_PREFIX)] = json.loads(bytes.fromhex(value))
-        elif not value.endswith(_MASKED):
-            properties[key] = value
-    definition = Definition(
-        types={} if is_view else declared_types(spark.table(name)),
-        partition_columns=tuple(details.get("partition_columns", ())),
-        comment=details.get("comment"),
-        column_comments={c["name"]: c["comment"] for c in details["columns"] if "comment" in c},
-        notes=notes,
-        properties=properties,
-        file_format=details.get("provider", "parquet"),
-    )
-    is_managed = details["type"] == "MANAGED"
     return Relation(
-        name, is_view, is_managed, definition, details.get("owner"), details.get("created_time")
+        name,
+        is_view,
+        is_managed=details["type"] == "MANAGED",
+        definition=_definition_from(details, {} if is_view else declared_types(spark.table(name))),
+        owner=details.get("owner"),
+        created_at=details.get("created_time"),
     )
 
 
@@ -103,8 +106,13 @@ def declare_table(
         for column, kind in definition.types.items()
     )
     clauses = [f"CREATE TABLE {name} ({columns}) USING {definition.file_format}"]
+    if definition.file_options:
+        clauses.append(f"OPTIONS {_assignments(definition.file_options)}")
     if definition.partition_columns:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quote, definition.partition_columns))})")
+    if buckets := definition.buckets:
+        keys = ", ".join(map(quote, buckets.columns))
+        clauses.append(f"CLUSTERED BY ({keys}) INTO {buckets.count} BUCKETS")
     if location:
         clauses.append(f"LOCATION {sql_literal(location)}")
     spark.sql(" ".join(clauses + _descriptive_clauses(definition)))
@@ -117,6 +125,17 @@ def declare_view(spark: SparkSession, name: str, definition: Definition, query:
     spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) {clauses} AS {query}")
 
 
+def insert_into(table: str, rows: DataFrame) -> None:
+    """Append rows, by position, to a table that is in use.
+
+    A killed write leaves its finished tasks' files in the table's folder, and by default the next
+    write would commit them along with its own. A distinct attempt number keeps the two apart.
+    """
+    attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
+    statement = f"INSERT INTO {table} WITH {_assignments(attempt)} SELECT * FROM {{rows}}"
+    rows.sparkSession.sql(statement, rows=rows)
+
+
 def redescribe(spark: SparkSession, table: Relation, wanted: Definition) -> None:
     """Give a table the comments and notes of ``wanted``, where it does not have them yet."""
     stored = table.definition
@@ -146,6 +165,31 @@ def drop(spark: SparkSession, relation: Relation) -> None:
     spark.sql(f"DROP {relation.kind} IF EXISTS {relation.name}")
 
 
+def _definition_from(details: Mapping[str, Any], types: Mapping[str, str]) -> Definition:
+    def readable(section: str) -> dict[str, str]:
+        return {k: v for k, v in details.get(section, {}).items() if not v.endswith(_MASKED)}
+
+    properties = readable("table_properties")
+    notes = {
+        key.removeprefix(_NOTE_PREFIX): json.loads(bytes.fromhex(properties.pop(key)))
+        for key in list(properties)
+        if key.startswith(_NOTE_PREFIX)
+    }
+    count = details.get("num_buckets")
+    is_native = details.get("provider", "hive") != "hive"
+    return Definition(
+        types,
+        partition_columns=tuple(details.get("partition_columns", ())),
+        buckets=Buckets(count, tuple(details["bucket_columns"])) if count else None,
+        comment=details.get("comment"),
+        column_comments={c["name"]: c["comment"] for c in details["columns"] if "comment" in c},
+        notes=notes,
+        properties=properties,
+        file_format=details["provider"] if is_native else "parquet",
+        file_options=readable("storage_properties") if is_native else {},
+    )
+
+
 def _column_comment(definition: Definition, column: str) -> str:
     comment = definition.column_comments.get(find_name(column, definition.column_comments))
     return f"COMMENT {sql_literal(comment)}" if comment else ""
@@ -162,5 +206,8 @@ def _properties_clause(notes: Mapping[str, Any], properties: Mapping[str, str])
     # Notes are stored in hex because Spark shows no property that holds a word such as "token"
     # or "url", and a label or column name may well do so.
     stored = {_NOTE_PREFIX + key: json.dumps(value).encode().hex() for key, value in notes.items()}
-    pairs = (f"{sql_literal(k)} = {sql_literal(v)}" for k, v in {**properties, **stored}.items())
-    return f"TBLPROPERTIES ({', '.join(pairs)})"
+    return f"TBLPROPERTIES {_assignments({**properties, **stored})}"
+
+
+def _assignments(settings: Mapping[str, str]) -> str:
+    return f"({', '.join(f'{sql_literal(k)} = {sql_literal(v)}' for k, v in settings.items())})"

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.catalog.docs import Docs
-from tablecraft.catalog.relations import Relation, describe
+from tablecraft.catalog.relations import Buckets, Relation, describe
 from tablecraft.errors import RelationError, SettingError
 from tablecraft.session import shared_folder
 
@@ -44,6 +44,7 @@ class Target:
             it touches.
         partition_from: The size in bytes at which the stored table takes on that partitioning.
             Until then it has the same columns, but is rewritten whole, which is then cheaper.
+        buckets: Hash buckets on the merge key, which spare each load the table's shuffle.
         schema_location: Where to put the schema if it has to be created.
         monitor: Given the name of each stage of a write ('build', 'publish', 'cleanup'), returns
             a context to run that stage in. Use it to time, log or interrupt a run.
@@ -53,6 +54,7 @@ class Target:
     name: str
     partition_by: Mapping[str, str] = field(default_factory=dict)
     partition_from: int = 0
+    buckets: Buckets | None = None
     docs: Docs = field(default_factory=Docs)
     hooks: Hooks = Hooks()
     schema_location: str | None = None

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, NullType
+from pyspark.sql.types import ArrayType, DataType, MapType
+
+from tablecraft.errors import SchemaMismatchError
 
 Expression = str | Column
 
@@ -47,6 +49,12 @@ def missing_names(wanted: Iterable[str], present: Iterable[str]) -> list[str]:
     return [name for name in wanted if name.lower() not in known]
 
 
+def require_columns(wanted: Iterable[str], present: Iterable[str], owner: str) -> None:
+    """Raise, naming them, if ``owner`` lacks any of the ``wanted`` columns."""
+    if missing := missing_names(wanted, present):
+        raise SchemaMismatchError(f"{owner} lacks the columns {', '.join(missing)}")
+
+
 def all_of(conditions: Iterable[Expression]) -> Column:
     """The conjunction of the conditions; true when there are none."""
     return reduce(operator.and_, [as_column(each) for each in conditions] or [F.lit(True)])
@@ -74,14 +82,15 @@ def comparable(value: str, data_type: DataType) -> str:
 
 
 def comparable_columns(
-    rows: DataFrame, names: Iterable[str], relation: str | None = None
+    rows: DataFrame, names: Sequence[str], relation: str | None = None
 ) -> list[str]:
     """:func:`comparable` for each of the named columns of ``rows``."""
     types = {field.name.lower(): field.dataType for field in rows.schema}
-    return [comparable(quote(name, relation), types.get(name.lower(), NullType())) for name in names]
+    require_columns(names, types, "The relation")
+    return [comparable(quote(name, relation), types[name.lower()]) for name in names]
 
 
-def row_value(rows: DataFrame, names: Iterable[str], relation: str | None = None) -> Column:
+def row_value(rows: DataFrame, names: Sequence[str], relation: str | None = None) -> Column:
     """The named columns of ``rows`` as one comparable value, in which null equals null."""
     values = comparable_columns(rows, names, relation)
     return F.expr(f"struct({', '.join(f'{v} AS _{index}' for index, v in enumerate(values))})")

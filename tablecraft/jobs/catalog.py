@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.jobs.warehouse import Warehouse
 from tablecraft.operators.catalog_dumps import (
+    broken_views,
     column_report,
     dependent_views,
     leftover_work_tables,
@@ -36,3 +37,9 @@ def views_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, for every table, the views that would have to be published again if it were dropped."""
     house = Warehouse(spark, data_dir)
     return dependent_views(house.read("info_tables"), house.read("view_deps"))
+
+
+def find_broken_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the views that can no longer be read, each with the nearest relation that it misses."""
+    house = Warehouse(spark, data_dir)
+    return broken_views(house.read("info_tables"), house.read("view_deps"))

@@ -50,11 +50,8 @@ PENDING_COLUMN_CHANGES = """
         SELECT table_schema, table_name, column_name, lower(trim(data_type, ' ')) AS base,
                if(base IN ('char', 'nchar', 'varchar', 'nvarchar'), character_maximum_length, NULL)
                    AS width,
-               coalesce(
-                   base || '(' || width || ')',
-                   if(base = 'decimal', format('decimal({},{})', numeric_precision, numeric_scale), NULL),
-                   base
-               ) AS declared
+               if(base = 'decimal', numeric_precision || ',' || numeric_scale, width::TEXT) AS size,
+               coalesce(base || '(' || size || ')', base) AS declared
         FROM info_columns
     ),
     s AS (
@@ -73,18 +70,38 @@ PENDING_COLUMN_CHANGES = """
     WHERE change_kind IS NOT NULL
 """
 
-VIEWS_AT_RISK = """
-    WITH RECURSIVE found(table_schema, table_name, view_schema, view_name, distance)
-    USING KEY (table_schema, table_name, view_schema, view_name) AS (
-        SELECT table_schema, table_name, table_schema, table_name, 0
-        FROM info_tables WHERE contains(table_type, 'TABLE')
-        UNION ALL
-        FROM (
-            SELECT table_schema, table_name, d.view_schema, d.view_name, distance + 1
-            FROM found f
-            JOIN view_deps d ON d.object_schema = f.view_schema AND d.object_name = f.view_name
+
+def _readers_of(relations: str) -> str:
+    return f"""
+        WITH RECURSIVE found(table_schema, table_name, view_schema, view_name, distance)
+        USING KEY (table_schema, table_name, view_schema, view_name) AS (
+            SELECT *, *, 0 FROM ({relations})
+            UNION ALL
+            FROM (
+                SELECT table_schema, table_name, d.view_schema, d.view_name, distance + 1
+                FROM found f
+                JOIN view_deps d ON d.object_schema = f.view_schema AND d.object_name = f.view_name
+            )
+            ANTI JOIN recurring.found USING (table_schema, table_name, view_schema, view_name)
         )
-        ANTI JOIN recurring.found USING (table_schema, table_name, view_schema, view_name)
-    )
-    FROM found WHERE distance > 0
+        FROM found WHERE distance > 0
+    """
+
+
+VIEWS_AT_RISK = _readers_of(
+    "SELECT table_schema, table_name FROM info_tables WHERE contains(table_type, 'TABLE')"
+)
+
+_GONE = """
+    SELECT object_schema, object_name FROM view_deps
+    EXCEPT SELECT table_schema, table_name FROM info_tables
+    EXCEPT SELECT view_schema, view_name FROM view_deps
+"""
+
+FIND_BROKEN_VIEWS = f"""
+    SELECT view_schema, view_name, count(*) OVER each_view AS missing_relations,
+           table_schema AS missing_schema, table_name AS missing_name, distance
+    FROM ({_readers_of(_GONE)})
+    WINDOW each_view AS (PARTITION BY view_schema, view_name)
+    QUALIFY row_number() OVER (each_view ORDER BY distance, table_schema, table_name) = 1
 """

@@ -46,9 +46,12 @@ def edit_cut_offs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mark_memos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each memo with the copy mark behind it and in front of it."""
-    memos = Warehouse(spark, data_dir).read("ledger").select("posting_id", "memo")
-    return memos.withColumns(
-        {"appended": add_text("memo", COPY_MARK), "prepended": add_text("memo", COPY_MARK, "prepend")}
+    ledger = Warehouse(spark, data_dir).read("ledger")
+    return ledger.select(
+        "posting_id",
+        "memo",
+        add_text("memo", COPY_MARK).alias("appended"),
+        add_text("memo", COPY_MARK, "prepend").alias("prepended"),
     )
 
 

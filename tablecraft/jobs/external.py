@@ -21,7 +21,7 @@ _SETTINGS = "spark.tablecraft.jdbc."
 
 
 def pull_recent_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the ledger to the database, and pull the postings from July 2023 on or without a date."""
+    """Send the ledger to the database, and pull back what is undated or from July 2023 on."""
     house = Warehouse(spark, data_dir)
     with _external_table(house) as (database, table):
         database.load(table, house.read("ledger"))

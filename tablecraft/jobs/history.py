@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.jobs.warehouse import ACCOUNT_COLUMNS, Warehouse
 from tablecraft.operators.as_of import join_as_of
-from tablecraft.operators.history import integrity_faults, versions_at
-from tablecraft.operators.snapshot import UPDATED_AT, VALID_FROM, VERSION_ID
+from tablecraft.operators.history import (
+    integrity_faults,
+    one_version_per_start,
+    spells,
+    versions_at,
+    without_overlaps,
+)
+from tablecraft.operators.snapshot import UPDATED_AT, VALID_FROM, VALID_TO, VERSION_ID
 from tablecraft.plans.snapshot import repair_history
 from tablecraft.plans.table import build_table
+from tablecraft.session import cut_lineage
 
 QUARTER_STARTS = (
     datetime(2023, 4, 1),
@@ -20,19 +27,23 @@ QUARTER_STARTS = (
     datetime(2024, 1, 1),
 )
 
+# The order in which columns decide between versions that start and end together.
+_TIE_BREAK = (VERSION_ID, *ACCOUNT_COLUMNS[1:], "legacy_code", UPDATED_AT)
+
 
 def accounts_at_quarter_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the account master as it stood at the start of each quarter."""
     versions = versions_at(Warehouse(spark, data_dir).read("account_history"), QUARTER_STARTS)
-    return versions.select("as_of", VERSION_ID, "account_id", "account_name", "segment", "credit_limit")
+    shown = ("account_id", "account_name", "segment", "credit_limit")
+    return versions.select("as_of", VERSION_ID, *shown)
 
 
 def postings_with_account_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each posting with the segment that its account had when it was last edited."""
     house = Warehouse(spark, data_dir)
     postings = house.read("ledger").select("posting_id", "account_id", "amount", "updated_at")
-    shown = [VERSION_ID, VALID_FROM, "segment"]
-    joined = join_as_of(postings, house.read("account_history"), ["account_id"], "updated_at", shown)
+    history, shown = house.read("account_history"), [VERSION_ID, VALID_FROM, "segment"]
+    joined = join_as_of(postings, history, ["account_id"], "updated_at", shown)
     return build_table(house.target("postings_by_segment"), joined)
 
 
@@ -46,6 +57,14 @@ def damaged_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend the stored history, so that at most one version of an account holds at any moment."""
     history = Warehouse(spark, data_dir).target_from("account_history", "accounts")
-    tie_break = [VERSION_ID, *ACCOUNT_COLUMNS[1:], "legacy_code", UPDATED_AT]
-    repair_history(history, ["account_id"], tie_break)
+    repair_history(history, ["account_id"], _TIE_BREAK)
     return history.read()
+
+
+def segment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each account's unbroken spells in a segment, a smaller table for reports to join."""
+    house = Warehouse(spark, data_dir)
+    versions = one_version_per_start(house.read("account_history"), ["account_id"], _TIE_BREAK)
+    segments = cut_lineage(versions.select("account_id", "segment", VALID_FROM, VALID_TO))
+    sound = without_overlaps(segments, ["account_id"])
+    return build_table(house.target("segment_spells"), spells(sound, ["account_id"], "segment"))

@@ -50,3 +50,18 @@ REPAIR_ACCOUNT_HISTORY = f"""
         ) = 1
     )
 """
+
+SEGMENT_SPELLS = f"""
+    WITH marked AS (
+        SELECT *, row(scd_valid_from, segment) IS DISTINCT FROM lag(row(scd_valid_to, segment))
+                  OVER (PARTITION BY account_id ORDER BY scd_valid_from) AS opens
+        FROM ({REPAIR_ACCOUNT_HISTORY})
+    ),
+    numbered AS (
+        SELECT *, sum(opens::INT) OVER (PARTITION BY account_id ORDER BY scd_valid_from) AS spell
+        FROM marked
+    )
+    SELECT account_id, segment, min(scd_valid_from) AS scd_valid_from,
+           nullif(max({_END}), 'infinity') AS scd_valid_to
+    FROM numbered GROUP BY account_id, segment, spell
+"""

@@ -22,14 +22,19 @@ REBUILD_FROM_JOURNAL = f"SELECT entry_id, {POSTING}, channel FROM {NEWEST_ENTRIE
 MERGE_RECENT_EDITS = merged_ledger(
     """(
         SELECT * FROM (SELECT DISTINCT * FROM ledger_feed)
-        WHERE updated_at > (SELECT coalesce(max(updated_at) - INTERVAL 3 DAY, '-infinity') FROM ledger)
+        WHERE updated_at > (
+            SELECT coalesce(max(updated_at) - INTERVAL 3 DAY, '-infinity') FROM ledger
+        )
         QUALIFY posting_id IS NULL OR entry_id = max(entry_id) OVER (PARTITION BY posting_id)
     )"""
 )
 
 CATCH_UP_THROUGH_STOPS = f"""
     SELECT {POSTING}
-    FROM (SELECT 0 AS era, * FROM ledger UNION ALL BY NAME SELECT 1 AS era, * FROM {NEWEST_ENTRIES_PER_BATCH})
+    FROM (
+        SELECT 0 AS era, * FROM ledger
+        UNION ALL BY NAME SELECT 1 AS era, * FROM {NEWEST_ENTRIES_PER_BATCH}
+    )
     QUALIFY document_id IS NULL
         OR rank() OVER (PARTITION BY document_id ORDER BY era DESC, batch_no DESC) = 1
 """

@@ -52,8 +52,8 @@ def implied_mart_types(spark: SparkSession, data_dir: str) -> DataFrame:
     hints = build_table(house.target("type_hints"), fitted)
 
     tested = columns.where(held_out).select("table_name", "column_name", "actual_type")
-    predictions = build_table(house.target("mart_types"), predict_types(tested, hints, "column_name"))
-    accuracy = build_table(house.target("accuracy"), prediction_accuracy(predictions, "actual_type"))
+    predicted = build_table(house.target("mart_types"), predict_types(tested, hints, "column_name"))
+    accuracy = build_table(house.target("accuracy"), prediction_accuracy(predicted, "actual_type"))
     if logger.isEnabledFor(logging.INFO):
         logger.info("Of %d columns the model got %s right and the baseline %s", *accuracy.first())
-    return predictions.drop("baseline_type")
+    return predicted.drop("baseline_type")

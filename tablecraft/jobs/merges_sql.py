@@ -53,7 +53,8 @@ OVERWRITE_OPEN_POSTINGS = f"""
 """
 
 CONFLICTING_ENTRIES = """
-    SELECT batch_no, posting_id, count(*) AS source_rows, count(DISTINCT entry_id) AS source_entries,
+    SELECT batch_no, posting_id, count(*) AS source_rows,
+           count(DISTINCT entry_id) AS source_entries,
            (SELECT count(*) FROM ledger t WHERE t.posting_id = s.posting_id) AS target_rows
     FROM ledger_feed s WHERE posting_id IN (SELECT posting_id FROM ledger)
     GROUP BY batch_no, posting_id HAVING count(*) > 1
@@ -69,7 +70,8 @@ PREVIEW_MERGE = f"""
         FROM (SELECT *, true AS stored FROM ledger) t
         FULL JOIN {NEWEST_ENTRIES} s ON t.posting_id = s.posting_id
     )
-    SELECT effect, count(added) AS row_count, coalesce(sum(added), 0)::DECIMAL(38,2) AS amount_change
+    SELECT effect, count(added) AS row_count,
+           coalesce(sum(added), 0)::DECIMAL(38,2) AS amount_change
     FROM unnest(['inserted', 'changed', 'unchanged', 'untouched']) e(effect)
     LEFT JOIN pairs USING (effect) GROUP BY effect
 """

@@ -143,7 +143,8 @@ def profile_ledger_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_amount_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest bounds for range tests from each currency's percentiles of amount."""
     ledger = Warehouse(spark, data_dir).read("ledger")
-    bounds = percentile_bounds(ledger, "amount", ["currency"], {"p01": 0.01, "p50": 0.5, "p99": 0.99})
+    percentiles = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+    bounds = percentile_bounds(ledger, "amount", ["currency"], percentiles)
     return bounds.withColumnRenamed("measured", "amounts")
 
 

@@ -91,7 +91,8 @@ UNKNOWN_CODES = f"""
 
 ACCOUNTS_WITHOUT_OPEN_VERSION = """
     SELECT account_id,
-           if(account_id IN (SELECT account_id FROM account_history), 'closed', 'unknown') AS reason,
+           if(account_id IN (SELECT account_id FROM account_history), 'closed', 'unknown')
+               AS reason,
            count(*) AS n_records
     FROM ledger ANTI JOIN (FROM account_history WHERE scd_valid_to IS NULL) USING (account_id)
     WHERE account_id IS NOT NULL GROUP BY account_id

@@ -10,22 +10,32 @@ from pyspark.sql import functions as F
 from tablecraft.errors import SchemaMismatchError
 from tablecraft.functions.types import text_width, with_declared_types
 from tablecraft.jobs.warehouse import POSTING_COLUMNS, Warehouse, labelled, stacked
-from tablecraft.operators.evolve import POLICIES
+from tablecraft.operators.evolve import POLICIES, conversion_losses
 from tablecraft.operators.profile import fitted_text_types
 from tablecraft.plans.incremental import Incremental
-from tablecraft.plans.table import alter_column_types, create_table
+from tablecraft.plans.table import alter_column_types, build_table
 
 logger = logging.getLogger(__name__)
 
+PROPOSED_TYPES = {
+    "posting_id": "int",
+    "line_no": "tinyint",
+    "amount": "decimal(9,0)",
+    "currency": "varchar(3)",
+    "memo": "varchar(255)",
+    "updated_at": "date",
+}
+
 _TEXT_COLUMNS = ("currency", "status", "memo")
 
 
 def widen_for_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the journal to a ledger with tight text columns, and report how these widened."""
     house = Warehouse(spark, data_dir)
-    ledger, feed, postings = house.read("ledger"), house.read("ledger_feed"), house.target("postings")
+    ledger, feed = house.read("ledger"), house.read("ledger_feed")
     old, offered = (fitted_text_types(rows, _TEXT_COLUMNS) for rows in (ledger, feed))
-    create_table(postings, ledger, old)
+    postings = house.target("postings")
+    build_table(postings, ledger, old)
     Incremental().load(postings, with_declared_types(feed, offered))
     new = postings.stored_table().definition.types
 
@@ -89,5 +99,10 @@ def retype_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.read()
 
 
+def preview_narrower_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the values that proposed narrower types would refuse or alter, before any rewrite."""
+    return conversion_losses(Warehouse(spark, data_dir).read("ledger"), PROPOSED_TYPES)
+
+
 def _drifted(house: Warehouse) -> DataFrame:
     return house.newest_postings().select(*POSTING_COLUMNS, "channel").drop("memo")

@@ -51,3 +51,23 @@ RETYPE_LEDGER = """
     )
     FROM ledger
 """
+
+# Each proposed type with the conditions under which a value is refused, or else altered.
+_LOSSES = (
+    ("posting_id", "int", "posting_id NOT BETWEEN -2147483648 AND 2147483647", "false"),
+    ("line_no", "tinyint", "line_no NOT BETWEEN -128 AND 127", "false"),
+    ("amount", "decimal(9,0)", "abs(amount) >= 999999999.5", "amount % 1 != 0"),
+    ("currency", "varchar(3)", "length(currency) > 3", "false"),
+    ("memo", "varchar(255)", "length(memo) > 255", "false"),
+    ("updated_at", "date", "false", "updated_at::TIME != '00:00:00'"),
+)
+
+PREVIEW_NARROWER_TYPES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, '{new_type}' AS new_type, count({name}) AS non_null,
+           count(*) FILTER ({refused}) AS refused,
+           count(*) FILTER (NOT ({refused}) AND {altered}) AS altered
+    FROM ledger
+    """
+    for name, new_type, refused, altered in _LOSSES
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,9 @@ def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the price list with inferred types, except that ``sku`` is text to keep its zeros."""
     house = Warehouse(spark, data_dir)
     prices = house.target("prices", docs=_PRICE_DOCS, hooks=KEEP_STATISTICS)
-    load_seed(prices, uploaded_files(house, "price_list", list(PRICE_TYPES)), {"sku": "string"})
+    files = uploaded_files(house, "price_list", list(PRICE_TYPES))
+    inferred = {name: _harmless_types(wanted) for name, wanted in PRICE_TYPES.items()}
+    load_seed(prices, files, inferred | {"sku": "string"})
     return _presented(prices.read(), PRICE_TYPES)
 
 
@@ -62,9 +65,13 @@ def load_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the branch register under its own awkward headers, with three declared types."""
     house = Warehouse(spark, data_dir)
     branches, files = house.target("branches"), uploaded_files(house, "branches")
-    header = dict(zip(BRANCH_TYPES, files.column_names(), strict=True))
-    declared = {header[name]: BRANCH_TYPES[name] for name in _DECLARED_BRANCH_FIELDS}
-    load_seed(branches, files, declared)
+    header = files.header()
+    names = header if len(header) == len(BRANCH_TYPES) else list(BRANCH_TYPES)
+    types = {
+        name: wanted if field in _DECLARED_BRANCH_FIELDS else _harmless_types(wanted)
+        for name, (field, wanted) in zip(names, BRANCH_TYPES.items())
+    }
+    load_seed(branches, replace(files, columns=names), types)
     return _presented(branches.read(), BRANCH_TYPES)
 
 
@@ -115,6 +122,12 @@ def _uploads(house: Warehouse, folder: str) -> DataFrame:
     return house.read("csv_lines").where(F.col("folder") == folder)
 
 
+def _harmless_types(wanted: str) -> list[str]:
+    """The types that inference may pick without losing what readers need, like zeros in text."""
+    whole = ["int", "bigint", "decimal(38,0)"]
+    return [*whole, wanted] if wanted in ("int", "bigint", "double") else [wanted]
+
+
 def _presented(stored: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """The stored columns under the names and types that readers rely on, whatever was inferred.
 
@@ -122,11 +135,7 @@ def _presented(stored: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """
 
     def shown(value: Column, stored_type: str, wanted: str) -> Column:
-        if stored_type == wanted:
-            return value
-        if stored_type == "double" and wanted in ("int", "bigint"):
-            return F.when(value == F.rint(value), value.try_cast(wanted))
-        return parse_value(value.cast("string"), wanted)
+        return value if stored_type == wanted else parse_value(value.cast("string"), wanted)
 
     pairs = zip(stored.dtypes, types.items(), strict=True)
     return stored.select(

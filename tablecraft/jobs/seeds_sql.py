@@ -80,7 +80,7 @@ _COLUMN_SUMMARIES = f"""(
     headers AS (
         SELECT folder, len(f) AS width, generate_subscripts(f, 1)::INT AS column_index,
                unnest(f) AS column_name
-        FROM (FROM lines WHERE line_no = 1 QUALIFY file_id = min(file_id) OVER (PARTITION BY folder))
+        FROM lines WHERE line_no = 1 QUALIFY file_id = min(file_id) OVER (PARTITION BY folder)
     ),
     texts AS (
         SELECT h.*, line_no, f[column_index] AS text

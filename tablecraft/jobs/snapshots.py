@@ -19,9 +19,15 @@ from tablecraft.jobs.warehouse import (
     accounts_in,
     contents,
 )
-from tablecraft.operators.feeds import batches, first_batch, last_batch
+from tablecraft.operators.feeds import batches, first_batch, last_batch, newest_per_key
 from tablecraft.operators.history import movements
-from tablecraft.operators.snapshot import VALID_TO, SnapshotRule, SnapshotRun
+from tablecraft.operators.snapshot import (
+    HISTORY_COLUMNS,
+    VALID_TO,
+    SnapshotRule,
+    SnapshotRun,
+    history_from_extracts,
+)
 from tablecraft.plans.snapshot import BY_CLOSING_DAY, apply_changes, take_snapshot
 from tablecraft.plans.table import build_table
 
@@ -57,7 +63,10 @@ def track_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     def columns(run_no: int) -> Sequence[str]:
         return _GRADED_COLUMNS if run_no >= _FIRST_GRADED_RUN else ACCOUNT_COLUMNS
 
-    return _replay_extracts(Warehouse(spark, data_dir), SnapshotRule("account_id"), columns)
+    history = _replay_extracts(Warehouse(spark, data_dir), SnapshotRule("account_id"), columns)
+    if "risk_grade" not in history.columns:
+        history = history.withColumn("risk_grade", F.lit(None).cast("string"))
+    return history.select(*_GRADED_COLUMNS, *HISTORY_COLUMNS)
 
 
 def track_saves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +81,22 @@ def track_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_extracts(Warehouse(spark, data_dir), rule)
 
 
+def backfill_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the history of master data and risk grades, with departures, from all extracts at once.
+
+    This is how to start from an archive: it writes the history once instead of once per extract.
+    """
+    house = Warehouse(spark, data_dir)
+    extracts = house.read("account_extracts")
+    runs = [extracted_at for extracted_at, _ in batches(extracts, "extracted_at")]
+    identified = extracts.where("account_id IS NOT NULL")
+    accounts = newest_per_key(identified, ["account_id", "extracted_at"], "row_id").drop("row_id")
+    watched = (*_MASTER_DATA, "risk_grade")
+    rule = SnapshotRule("account_id", check_columns=watched, close_missing=True)
+    history = history_from_extracts(accounts, rule, "extracted_at", runs)
+    return build_table(house.target("accounts", docs=_HISTORY_DOCS), history)
+
+
 def segment_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the accounts that arrived, left or changed segment with each extract but the first."""
     house = Warehouse(spark, data_dir)

@@ -48,6 +48,24 @@ def _history(
     """
 
 
+def _history_with_departures(columns: str, watched: str) -> str:
+    """A version for each unbroken spell of runs in which an account has the same values."""
+    in_order = "OVER (PARTITION BY account_id ORDER BY run_no)"
+    return f"""
+        WITH marked AS (
+            SELECT *, row(run_no - 1, {watched})
+                      IS DISTINCT FROM lag(row(run_no, {watched})) {in_order} AS opens
+            FROM {_SIGHTINGS}
+        ),
+        spells AS (SELECT *, sum(opens::INT) {in_order} AS spell FROM marked),
+        ended AS (
+            SELECT *, first(next_run) OVER latest_first AS ends FROM spells
+            WINDOW latest_first AS (PARTITION BY account_id, spell ORDER BY run_no DESC)
+        )
+        SELECT {columns}, {_version("account_id", "extracted_at", "ends")} FROM ended WHERE opens
+    """
+
+
 def _differs(columns: str) -> str:
     return f"({each('h.{0} IS DISTINCT FROM s.{0}', columns, ' OR ')})"
 
@@ -105,22 +123,11 @@ TRACK_SAVES = _history(
     "updated_at",
 )
 
-TRACK_DEPARTURES = f"""
-    WITH marked AS (
-        SELECT *, row(run_no - 1, segment, credit_limit)
-                  IS DISTINCT FROM lag(row(run_no, segment, credit_limit))
-                  OVER (PARTITION BY account_id ORDER BY run_no) AS opens
-        FROM {_SIGHTINGS}
-    ),
-    spells AS (
-        SELECT *, sum(opens::INT) OVER (PARTITION BY account_id ORDER BY run_no) AS spell FROM marked
-    ),
-    ended AS (
-        SELECT *, first(next_run) OVER (PARTITION BY account_id, spell ORDER BY run_no DESC) AS ends
-        FROM spells
-    )
-    SELECT {ACCOUNT}, {_version("account_id", "extracted_at", "ends")} FROM ended WHERE opens
-"""
+TRACK_DEPARTURES = _history_with_departures(ACCOUNT, "segment, credit_limit")
+
+BACKFILL_ACCOUNT_HISTORY = _history_with_departures(
+    f"{ACCOUNT}, risk_grade", f"{_MASTER_DATA}, risk_grade"
+)
 
 SEGMENT_MOVEMENTS = f"""
     SELECT coalesce(s.extracted_at, h.next_run) AS extracted_at,
@@ -152,10 +159,12 @@ RECORD_WITH_RISK_GRADE = _continued(
 )
 
 PLAN_HISTORY_CHANGES = f"""
+    WITH h AS (
+        SELECT *, (SELECT min(extracted_at) FROM account_extracts) AS run_at FROM account_history
+    )
     SELECT if(s.row_id IS NULL, 'delete', 'update') AS change_type, {each("s.{0}", ACCOUNT)},
            h.scd_id, run_at AS scd_updated_at, run_at AS scd_valid_from, run_at AS scd_valid_to
-    FROM (SELECT *, (SELECT min(extracted_at) FROM account_extracts) AS run_at FROM account_history) h
-    LEFT JOIN {FIRST_ACCOUNTS} s ON h.account_id = s.account_id
+    FROM h LEFT JOIN {FIRST_ACCOUNTS} s ON h.account_id = s.account_id
     WHERE h.scd_valid_to IS NULL AND (s.row_id IS NULL OR {_differs(_MASTER_DATA)})
     UNION ALL
     SELECT 'insert', {ACCOUNT}, {_HISTORY} FROM ({_new_versions(FIRST_ACCOUNTS, _MASTER_DATA)})

@@ -49,7 +49,8 @@ AUDITED_REBUILD = f"""
     SELECT unnest([1, 2, 3]) AS step_no, unnest(['pre_1', 'pre_2', 'header']) AS hook,
            count(*) AS row_count, {TOTAL} AS total
     FROM ledger
-    UNION ALL SELECT unnest([4, 5]), unnest(['post_1', 'post_2']), count(*), {TOTAL} FROM ledger_feed
+    UNION ALL
+    SELECT unnest([4, 5]), unnest(['post_1', 'post_2']), count(*), {TOTAL} FROM ledger_feed
 """
 
 PUBLISH_WITH_DESCRIPTIONS = """

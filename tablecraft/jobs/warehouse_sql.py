@@ -49,7 +49,8 @@ def merged_ledger(
 ) -> str:
     """The ledger (t) after merging journal entries (s) into it."""
     return f"""
-        SELECT t.* REPLACE ({each("s.{0} AS {0}", updated)}) FROM ledger t JOIN {source} s ON {match}
+        SELECT t.* REPLACE ({each("s.{0} AS {0}", updated)})
+        FROM ledger t JOIN {source} s ON {match}
         UNION ALL SELECT * FROM ledger t WHERE NOT EXISTS (FROM {source} s WHERE {match})
         UNION ALL SELECT {POSTING} FROM {source} s WHERE NOT EXISTS (FROM ledger t WHERE {match})
     """

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.operators.graph import reachable
-from tablecraft.operators.joins import distinct_keys, lookup
+from tablecraft.operators.joins import distinct_keys, lacking_keys, lookup
 
 RELATION = ["table_schema", "table_name"]
 
@@ -96,7 +96,8 @@ def leftover_work_tables(info_tables: DataFrame) -> DataFrame:
         work.where("_form IS NOT NULL")
         .select(*RELATION, "_form.*")
         .join(targets, ["table_schema", "target_name"], "left")
-        .select(*RELATION, "kind", "target_name", exists.alias("target_exists"), advice.alias("advice"))
+        .withColumns({"target_exists": exists, "advice": advice})
+        .select(*RELATION, "kind", "target_name", "target_exists", "advice")
     )
 
 
@@ -133,19 +134,47 @@ def staged_schema_drift(info_columns: DataFrame) -> DataFrame:
 
 def dependent_views(info_tables: DataFrame, view_deps: DataFrame) -> DataFrame:
     """Each table with every view that reads it, directly or not, and the least ``distance``."""
-
-    def relation(role: str) -> Column:
-        return F.struct(F.col(f"{role}_schema").alias("schema"), F.col(f"{role}_name").alias("name"))
-
-    tables = info_tables.where(_is_table()).select(relation("table").alias("origin"))
-    readers = view_deps.select(relation("object").alias("node"), relation("view").alias("successor"))
+    tables = info_tables.where(_is_table()).select(_relation("table").alias("origin"))
     return (
-        reachable(tables, readers)
+        _readers_of(tables, view_deps)
         .select("origin.*", "node.*", "distance")
         .toDF(*RELATION, "view_schema", "view_name", "distance")
     )
 
 
+def broken_views(info_tables: DataFrame, view_deps: DataFrame) -> DataFrame:
+    """The views that read a relation which is gone, directly or through other views.
+
+    A relation is gone if it is neither in ``info_tables`` nor a view in ``view_deps``. Each view
+    comes with its number of ``missing_relations``, and the nearest of them with its ``distance``.
+    """
+    present = info_tables.select(_relation("table")).union(view_deps.select(_relation("view")))
+    read = view_deps.select(_relation("object").alias("origin")).distinct()
+    gone = lacking_keys(read, present.toDF("origin"), ["origin"])
+    return (
+        _readers_of(gone, view_deps)
+        .groupBy("node")
+        .agg(F.count("*").alias("missing"), F.min(F.struct("distance", "origin")).alias("nearest"))
+        .selectExpr(
+            "node.schema AS view_schema",
+            "node.name AS view_name",
+            "missing AS missing_relations",
+            "nearest.origin.schema AS missing_schema",
+            "nearest.origin.name AS missing_name",
+            "nearest.distance",
+        )
+    )
+
+
+def _relation(role: str) -> Column:
+    return F.expr(f"struct({role}_schema AS schema, {role}_name AS name)")
+
+
+def _readers_of(origins: DataFrame, view_deps: DataFrame) -> DataFrame:
+    edges = view_deps.select(_relation("object"), _relation("view")).toDF("node", "successor")
+    return reachable(origins, edges)
+
+
 def _is_table() -> Column:
     return F.col("table_type").contains("TABLE")
 

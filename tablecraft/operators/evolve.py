@@ -7,8 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tablecraft.errors import SchemaMismatchError, SettingError
-from tablecraft.functions.columns import find_name, missing_names, quote
-from tablecraft.functions.types import conversion, declared_types, unbounded, wider_type
+from tablecraft.functions.columns import (
+    find_name,
+    missing_names,
+    quote,
+    require_columns,
+    sql_literal,
+)
+from tablecraft.functions.types import conversion, declared_types, text_width, unbounded, wider_type
 
 POLICIES = ("ignore", "fail", "append_new_columns", "sync_all_columns")
 
@@ -73,6 +79,30 @@ def retype(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return conform(rows, overridden(declared_types(rows), types))
 
 
+def conversion_losses(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """What :func:`retype` would do to each listed column, from one scan and without failing.
+
+    Of its ``non_null`` values, ``refused`` do not fit the ``new_type`` and would stop the change.
+    ``altered`` ones fit, but would not be the same if converted back, as when digits are cut.
+    """
+    stored = declared_types(rows)
+
+    def tally(name: str, new_type: str) -> str:
+        value, width = quote(name), text_width(new_type)
+        converted = f"TRY_CAST({value} AS {unbounded(new_type)})"
+        fits = f"{converted} IS NOT NULL" if width is None else f"length({converted}) <= {width}"
+        restored = f"TRY_CAST({converted} AS {unbounded(stored[find_name(name, stored)])})"
+        return f"""struct(
+            {sql_literal(name)} AS column_name, {sql_literal(new_type)} AS new_type,
+            count({value}) AS non_null, count({value}) - count_if({fits}) AS refused,
+            count_if({fits} AND NOT {restored} <=> {value}) AS altered
+        )"""
+
+    require_columns(types, stored, "The table")
+    tallies = ", ".join(tally(name, new_type) for name, new_type in types.items())
+    return rows.selectExpr(f"array({tallies}) AS tallies").selectExpr("inline(tallies)")
+
+
 def overridden(types: Mapping[str, str], overrides: Mapping[str, str]) -> dict[str, str]:
     """``types``, with the types of ``overrides`` for the columns that both have."""
     return {name: overrides.get(find_name(name, overrides), kind) for name, kind in types.items()}

@@ -59,8 +59,8 @@ def reachable(origins: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         known = reduce(DataFrame.unionByName, found)
         frontier = known.where(F.col("distance") > horizon - stride)
-        stepped = lookup(frontier, hops, ["node"], "inner").select(
-            "origin", F.col("successor").alias("node"), (F.col("distance") + stride).alias("distance")
+        stepped = lookup(frontier, hops, ["node"], "inner").selectExpr(
+            "origin", "successor AS node", f"distance + {stride} AS distance"
         )
         nearest = (
             stepped.unionByName(known)

@@ -8,12 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import column, filled, nulls_last, row_value
+from tablecraft.functions.columns import column, filled, nulls_last
 from tablecraft.functions.keys import surrogate_key
 from tablecraft.functions.times import moment
 from tablecraft.operators.feeds import newest_per_key
 from tablecraft.operators.snapshot import VALID_FROM, VALID_TO, VERSION_ID
 from tablecraft.operators.timeline import Timeline
+from tablecraft.session import cut_lineage
 
 EVER_HOLDS = f"({VALID_TO} IS NULL OR {VALID_TO} > {VALID_FROM})"
 
@@ -63,6 +64,18 @@ def movements(history: DataFrame, keys: Sequence[str], attribute: str) -> DataFr
     )
 
 
+def spells(history: DataFrame, keys: Sequence[str], attribute: str) -> DataFrame:
+    """A sound history narrowed to one attribute: adjoining versions that agree in it become one."""
+    changes = cut_lineage(movements(history, keys, attribute))
+    return (
+        Timeline(changes, keys, "moved_at")
+        .with_next_time(changes, VALID_TO)
+        .where("movement != 'left'")
+        .select(*map(column, keys), "new_value", "moved_at", VALID_TO)
+        .toDF(*keys, attribute, VALID_FROM, VALID_TO)
+    )
+
+
 def integrity_faults(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with several open versions, repeated ids, empty intervals or overlaps.
 
@@ -100,35 +113,31 @@ def integrity_faults(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def mend(history: DataFrame, keys: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
-    """A history in which at most one version of a key holds at any moment. Gaps stay.
+def one_version_per_start(
+    history: DataFrame, keys: Sequence[str], tie_break: Sequence[str]
+) -> DataFrame:
+    """Of a key's versions that start together the longest, then the least by ``tie_break``.
 
-    Versions without a key or that never hold are removed. Of those that start together the
-    longest stays, then the least by ``tie_break``. Each ends no later than the next one starts.
+    Versions without a key, and those that never hold, are left out.
     """
-    timeline = Timeline(history.where(filled(keys)), keys, VALID_FROM)
+    # Start minus end is least for the longest version, and null, which sorts first, if it is open.
+    preference = F.struct(F.col(VALID_FROM) - F.col(VALID_TO), nulls_last(tie_break))
     return (
-        timeline.with_next_time(_survivors(history, keys, tie_break), "_next")
-        .withColumn(VALID_TO, F.least(VALID_TO, "_next"))
-        .select(*map(column, history.columns))
+        history.where(filled(keys))
+        .where(EVER_HOLDS)
+        .groupBy(*map(column, keys), VALID_FROM)
+        .agg(F.min_by(F.struct("*"), preference).alias("_row"))
+        .select("_row.*")
     )
 
 
-def removed_by_mending(
-    history: DataFrame, keys: Sequence[str], tie_break: Sequence[str]
-) -> DataFrame:
-    """Each distinct row that :func:`mend` removes, with the number of ``removed_copies``."""
-    kept = _survivors(history, keys, tie_break)
+def without_overlaps(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Versions with distinct starts, each ended no later than the next one starts. Gaps stay."""
     return (
-        history.withColumn("_copies", F.lit(1))
-        .unionByName(kept.withColumn("_copies", F.lit(-1)))
-        .groupBy(row_value(history, history.columns))
-        .agg(
-            F.first(F.struct(*map(column, history.columns))).alias("_row"),
-            F.sum("_copies").alias("removed_copies"),
-        )
-        .where("removed_copies > 0")
-        .select("_row.*", "removed_copies")
+        Timeline(versions, keys, VALID_FROM)
+        .with_next_time(versions, "_next")
+        .withColumn(VALID_TO, F.least(VALID_TO, "_next"))
+        .select(*map(column, versions.columns))
     )
 
 
@@ -145,15 +154,3 @@ def chain_versions(entries: DataFrame, keys: Sequence[str], sequence: str) -> Da
         .with_next_time(versions, VALID_TO)
         .select(*payload, version_id, VALID_FROM, VALID_TO)
     )
-
-
-def _survivors(history: DataFrame, keys: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
-    # Start minus end is least for the longest version, and null, which sorts first, if it is open.
-    preference = F.struct(F.col(VALID_FROM) - F.col(VALID_TO), nulls_last(tie_break))
-    return (
-        history.where(filled(keys))
-        .where(EVER_HOLDS)
-        .groupBy(*map(column, keys), VALID_FROM)
-        .agg(F.min_by(F.struct("*"), preference).alias("_row"))
-        .select("_row.*")
-    )

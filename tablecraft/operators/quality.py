@@ -33,7 +33,7 @@ class DataTest:
     """
 
     name: str
-    failing: str | Callable[[DataFrame], DataFrame]
+    failing: Expression | Callable[[DataFrame], DataFrame]
     where: str = ""
     limit: int | None = None
     measure: str = "count(*)"
@@ -46,8 +46,8 @@ class DataTest:
 
     def failing_rows(self, rows: DataFrame) -> DataFrame:
         """The failures among ``rows``, up to the test's limit."""
-        tested = self.tested_rows(rows)
-        found = tested.where(self.failing) if isinstance(self.failing, str) else self.failing(tested)
+        tested, failing = self.tested_rows(rows), self.failing
+        found = tested.where(failing) if isinstance(failing, Expression) else failing(tested)
         return found if self.limit is None else found.limit(self.limit)
 
     def judge(self, failing: DataFrame, **other_measures: str) -> DataFrame:

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecraft.errors import SchemaMismatchError, SettingError
+from tablecraft.errors import SettingError
 from tablecraft.functions.columns import (
     Expression,
     all_of,
@@ -21,6 +21,7 @@ from tablecraft.functions.columns import (
     column,
     filled,
     missing_names,
+    require_columns,
     row_value,
 )
 from tablecraft.functions.keys import Key, key_columns, key_names, surrogate_key, with_key
@@ -72,6 +73,12 @@ class SnapshotRule:
         if not listed and self.check_columns != "all":
             raise SettingError("check_columns must be 'all' or a list of at least one column")
 
+    def checked_among(self, columns: Sequence[str]) -> Sequence[str]:
+        """Which of a source's ``columns`` are compared. Raises if it lacks a listed one."""
+        checked = columns if self.check_columns == "all" else self.check_columns
+        require_columns(checked, columns, "The source")
+        return checked
+
     def usable(self, source: DataFrame) -> Column:
         """True for the rows that have a complete key and, where one is needed, a change time."""
         needed = key_columns(source, self.key) + key_columns(source, self.updated_at)
@@ -80,19 +87,37 @@ class SnapshotRule:
 
 def as_open_versions(source: DataFrame, rule: SnapshotRule, run_at: datetime) -> DataFrame:
     """Every source row as an open version, whose id is the hash of its key and start."""
-    listed = () if rule.check_columns == "all" else rule.check_columns
-    if unknown := missing_names(listed, source.columns):
-        raise SchemaMismatchError(f"The source lacks checked columns {', '.join(unknown)}")
     start = moment(run_at) if rule.updated_at is None else as_column(rule.updated_at)
-    start = start.cast("timestamp_ntz")
-    return source.withColumns(
-        {
-            VERSION_ID: surrogate_key(*key_columns(source, rule.key), start),
-            UPDATED_AT: start,
-            VALID_FROM: start,
-            VALID_TO: F.lit(None).cast("timestamp_ntz"),
-        }
+    return _as_versions(source, rule.key, start, F.lit(None))
+
+
+def history_from_extracts(
+    extracts: DataFrame, rule: SnapshotRule, time: str, runs: Sequence[datetime]
+) -> DataFrame:
+    """The history that one run per extract would leave, in a single pass over all of them.
+
+    ``extracts`` has one usable row per key and ``time``. ``runs`` lists every extract's time,
+    including those that were empty. A key's window therefore holds at most one row per run.
+    """
+    if rule.updated_at is not None:
+        raise SettingError("Only histories by the runs' own times can be built in one pass")
+    checked = rule.checked_among(missing_names(extracts.columns, [time]))
+    value, seen_at = row_value(extracts, checked), column(time)
+    in_order = Window.partitionBy(*key_columns(extracts, rule.key)).orderBy(seen_at)
+    schedule = F.array(*map(moment, sorted(runs))).cast("array<timestamp_ntz>")
+    next_run = F.get(schedule, F.array_position(schedule, seen_at).cast("int"))
+
+    misses_next = ~F.lead(seen_at).over(in_order).eqNullSafe(next_run) & F.lit(rule.close_missing)
+    returns = F.lag("_left_at").over(in_order).isNotNull()
+    next_departure = F.min("_left_at").over(in_order.orderBy(seen_at.desc()))
+    openings = (
+        extracts.withColumn("_left_at", F.when(misses_next, next_run))
+        .withColumn("_opens", returns | ~value.eqNullSafe(F.lag(value).over(in_order)))
+        .withColumn("_left_at", next_departure)
+        .where("_opens")
     )
+    end = F.least(F.lead(seen_at).over(in_order), F.col("_left_at"))
+    return _as_versions(openings, rule.key, seen_at, end).drop(time, "_left_at", "_opens")
 
 
 class SnapshotRun:
@@ -117,10 +142,8 @@ class SnapshotRun:
         self._rule = rule
         self._keys = key_names(rule.key)
         self._run_at = moment(run_at)
-
-        checks_all = rule.check_columns == "all"
-        self._checked = source.columns if checks_all else rule.check_columns
-        self._all_changed = checks_all and bool(added)
+        self._checked = rule.checked_among(source.columns)
+        self._all_changed = rule.check_columns == "all" and bool(added)
 
     def pending_changes(self) -> DataFrame:
         """One row per key that needs work: its new version, or only the key if it has left.
@@ -228,3 +251,9 @@ def apply_change_set(
 def closings(changes: DataFrame) -> DataFrame:
     """The rows of a change set that end a version."""
     return changes.where(F.col(CHANGE_TYPE).isin("update", "delete"))
+
+
+def _as_versions(rows: DataFrame, key: Key, start: Column, end: Column) -> DataFrame:
+    start, end = start.cast("timestamp_ntz"), end.cast("timestamp_ntz")
+    version_id = surrogate_key(*key_columns(rows, key), start)
+    return rows.withColumns(dict(zip(HISTORY_COLUMNS, (version_id, start, start, end))))

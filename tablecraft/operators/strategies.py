@@ -12,7 +12,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.errors import DuplicateKeyError, SchemaMismatchError, SettingError
+from tablecraft.errors import DuplicateKeyError, SettingError
 from tablecraft.functions.columns import (
     Expression,
     all_of,
@@ -20,6 +20,7 @@ from tablecraft.functions.columns import (
     find_name,
     missing_names,
     quote,
+    require_columns,
     row_value,
 )
 from tablecraft.functions.keys import Key, key_names, with_key
@@ -102,9 +103,8 @@ class Merge:
     def _updated_columns(self, target: DataFrame, source: DataFrame) -> Sequence[str]:
         if self.update_columns is None:
             return source.columns
-        for side, rows in (("target", target), ("source", source)):
-            if unknown := missing_names(self.update_columns, rows.columns):
-                raise SchemaMismatchError(f"The {side} lacks update columns {', '.join(unknown)}")
+        require_columns(self.update_columns, target.columns, "The target")
+        require_columns(self.update_columns, source.columns, "The source")
         return self.update_columns
 
     def _pairs(self, old: DataFrame, new: DataFrame, how: str) -> DataFrame:
@@ -119,25 +119,26 @@ class Merge:
     def _refuse_conflicts(self, contested: DataFrame, candidates: DataFrame) -> None:
         """Raise if a ``contested`` target row, whose key repeats in the source, matches twice."""
         if self.predicates:
-            # Copies are folded on both sides, so only rows that differ are ever paired.
-            identified = contested.withColumn("_target_row", row_value(contested, contested.columns))
-            copies = candidates.groupBy("_source_row").agg(
-                F.first(F.struct("*")).alias("_row"), F.count("*").alias("_copies")
-            )
-            pairs = self._pairs(
-                identified.dropDuplicates(["_target_row"]),
-                copies.select("_row.*", "_copies"),
-                "inner",
-            )
-            hits = pairs.groupBy("_target_row").agg(
-                F.sum("_copies").alias("_hits"), *(F.first(key).alias(key) for key in self._keys)
-            )
-            contested = hits.where("_hits > 1")
+            contested = self._matched_repeatedly(contested, candidates)
         if example := contested.select(*self._keys).first():
             raise DuplicateKeyError(
                 f"Several source rows match one target row, for instance on key {list(example)}"
             )
 
+    def _matched_repeatedly(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        # Copies are folded on both sides first, so only rows that differ are ever compared.
+        identified = old.withColumn("_target_row", row_value(old, old.columns))
+        copies = new.groupBy("_source_row").agg(
+            F.first(F.struct("*")).alias("_row"), F.count("*").alias("_copies")
+        )
+        old, new = identified.dropDuplicates(["_target_row"]), copies.select("_row.*", "_copies")
+        return (
+            self._pairs(old, new, "inner")
+            .groupBy("_target_row", *self._keys)
+            .agg(F.sum("_copies").alias("_matches"))
+            .where("_matches > 1")
+        )
+
 
 @dataclass(frozen=True)
 class DeleteInsert:

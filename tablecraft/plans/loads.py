@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.catalog.partitions import drop_partitions
-from tablecraft.catalog.relations import Definition, create_schema, declare_table
+from tablecraft.catalog.relations import Definition, create_schema, declare_table, insert_into
 from tablecraft.catalog.target import Target
 from tablecraft.errors import RelationError
 from tablecraft.functions.columns import column, missing_names
@@ -42,7 +42,7 @@ def append_load(target: Target, rows: DataFrame, load_id: str) -> None:
     """Store ``rows`` as the partition ``load_id``, in place of an earlier attempt at that load."""
     definition = ensure_load_table(target, declared_types(rows))
     drop_partitions(target.spark, target.name, [LOAD_ID], [json.dumps([load_id])])
-    conform(rows.withColumn(LOAD_ID, F.lit(load_id)), definition.types).write.insertInto(target.name)
+    insert_into(target.name, conform(rows.withColumn(LOAD_ID, F.lit(load_id)), definition.types))
 
 
 def quarantine_of(target: Target) -> Target:
@@ -56,7 +56,7 @@ def quarantine_of(target: Target) -> Target:
 
 def quarantine(target: Target, rows: DataFrame, load_id: str, reason: str | None = None) -> None:
     """Set ``rows`` aside. Without a ``reason``, each has its own in ``reject_reason``."""
-    why: Column = F.col(REASON) if reason is None else F.lit(reason)
+    why = F.col(REASON) if reason is None else F.lit(reason)
     record = F.to_json(F.struct(*map(column, missing_names(rows.columns, [REASON]))), _EXACT_JSON)
     rejects = rows.select(why.alias(REASON), record.alias("record"))
     append_load(quarantine_of(target), rejects, load_id)

@@ -34,8 +34,8 @@ def repair_copy(target: Target, original: DataFrame, by: Sequence[str]) -> DataF
     with running(target):
         wanted = summarise(original, "wanted")
         report = _side_by_side(wanted, summarise(target.read(), "before"), by)
-        differing = report.where("NOT wanted <=> before").select(row_value(report, by).alias("_group"))
-        with staged(target, differing) as drifted:
+        differing = report.where("NOT wanted <=> before")
+        with staged(target, differing.select(row_value(report, by).alias("_group"))) as drifted:
             report = _side_by_side(report, _replace_groups(target, original, drifted, by), by)
         report = cut_lineage(_side_by_side(report, summarise(target.read(), "after"), by))
         if not report.where("NOT wanted <=> after").isEmpty():

@@ -21,7 +21,7 @@ from tablecraft.operators.quality import DataTest
 from tablecraft.operators.snapshot import SnapshotRule
 from tablecraft.plans.incremental import Incremental
 from tablecraft.plans.run import LoadMark, Model
-from tablecraft.plans.seed import load_seed
+from tablecraft.plans.seed import ColumnTypes, load_seed
 from tablecraft.plans.snapshot import take_snapshot
 from tablecraft.plans.table import build_table, publish_view
 from tablecraft.session import report_rows, run_together
@@ -76,7 +76,7 @@ class _Build:
     def record(self, *outcomes: _Outcome) -> None:
         with self._writing:
             numbered = enumerate(outcomes, start=len(self._entries))
-            entries = [(self.run_at, self.full_refresh, no, *astuple(each)) for no, each in numbered]
+            entries = [(self.run_at, self.full_refresh, n, *astuple(each)) for n, each in numbered]
             rows = report_rows(self._log.spark, entries, _LOG_SCHEMA).coalesce(1)
             if stored := self._log.describe():
                 append_rows(self._log, stored, rows)
@@ -108,7 +108,8 @@ class Project:
 
     def target(self, name: str, **settings) -> Target:
         """The relation of that name in the project's schema."""
-        return Target(self.spark, f"{self.schema}.{name}", schema_location=self._location, **settings)
+        qualified = f"{self.schema}.{name}"
+        return Target(self.spark, qualified, schema_location=self._location, **settings)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a node."""
@@ -118,7 +119,7 @@ class Project:
         self,
         name: str,
         files: Callable[[], CsvFiles],
-        column_types: Mapping[str, str] | None = None,
+        column_types: ColumnTypes | None = None,
         **settings,
     ) -> None:
         """Declare a table that is loaded from CSV files."""

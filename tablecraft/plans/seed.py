@@ -11,12 +11,14 @@ from tablecraft.catalog.publish import replace_table
 from tablecraft.catalog.relations import Definition
 from tablecraft.catalog.target import Target
 from tablecraft.errors import RelationError, SchemaMismatchError
-from tablecraft.functions.columns import column, missing_names
+from tablecraft.functions.columns import column, missing_names, require_columns
 from tablecraft.operators.evolve import conform, overridden
 from tablecraft.plans.loads import quarantine
 from tablecraft.plans.run import running
 from tablecraft.sources.csv import CheckedLines, CsvFiles
-from tablecraft.sources.csv_types import infer_types, stored_type
+from tablecraft.sources.csv_types import CANDIDATES, infer_types, stored_type
+
+ColumnTypes = Mapping[str, str | Sequence[str]]
 
 UNFIT_LINE = "line does not fit the table"
 
@@ -27,7 +29,7 @@ _TIME_COLUMNS = "time_columns"
 def load_seed(
     target: Target,
     files: CsvFiles,
-    column_types: Mapping[str, str] | None = None,
+    column_types: ColumnTypes | None = None,
     *,
     full_refresh: bool = False,
 ) -> int:
@@ -36,6 +38,9 @@ def load_seed(
     A new table, or any on ``full_refresh``, gets the declared ``column_types`` and infers the
     others from all lines. Otherwise the table keeps its types. Lines that do not fit are
     quarantined, in place of those of the load before. A failed load leaves the old table.
+
+    A column may also be declared with a list of types. It is then inferred, but kept as text if
+    the inferred type is not on the list.
     """
     with running(target) as stored:
         if stored and stored.is_view:
@@ -53,21 +58,21 @@ def load_seed(
     return loaded
 
 
-def _infer_definition(
-    lines: DataFrame, names: Sequence[str], declared: Mapping[str, str]
-) -> Definition:
-    if unknown := missing_names(declared, names):
-        raise SchemaMismatchError(f"The files lack the declared columns {', '.join(unknown)}")
+def _infer_definition(lines: DataFrame, names: Sequence[str], declared: ColumnTypes) -> Definition:
+    require_columns(declared, names, "The header")
     if len({name.lower() for name in names}) < len(names):
         raise SchemaMismatchError(f"The header repeats a name: {', '.join(names)}")
-    declared = {name: kind.lower() for name, kind in declared.items()}
-    types = overridden(dict.fromkeys(names, "string"), declared)
+    choices = overridden(dict.fromkeys(names, CANDIDATES), declared)
+    fixed = {name: kind.lower() for name, kind in choices.items() if isinstance(kind, str)}
+    types = dict.fromkeys(names, "string") | fixed
 
-    if open_names := missing_names(names, declared):
+    if open_names := missing_names(names, fixed):
         kept = CheckedLines(lines, types).sound()
         texts = kept.select(F.array(*map(column, open_names)).alias("fields"))
         for index, type_name in infer_types(texts).select("column_index", "type_name").collect():
-            types[open_names[index - 1]] = type_name
+            name = open_names[index - 1]
+            if type_name in choices[name]:
+                types[name] = type_name
     return Definition(
         {name: stored_type(kind) for name, kind in types.items()},
         notes={_TIME_COLUMNS: [name for name, kind in types.items() if kind == "time"]},
@@ -76,7 +81,6 @@ def _infer_definition(
 
 def _field_types(definition: Definition, names: Sequence[str]) -> dict[str, str]:
     """The type that each field must have to fit the table, in the files' order."""
-    if unknown := missing_names(names, definition.types):
-        raise SchemaMismatchError(f"The table lacks {', '.join(unknown)}; use a full refresh")
+    require_columns(names, definition.types, "Without a full refresh, the table")
     times = dict.fromkeys(definition.notes.get(_TIME_COLUMNS, ()), "time")
     return overridden(dict.fromkeys(names), {**definition.types, **times})

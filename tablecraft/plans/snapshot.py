@@ -16,8 +16,9 @@ from tablecraft.errors import DuplicateKeyError, RelationError
 from tablecraft.functions.columns import missing_names
 from tablecraft.functions.keys import key_names, with_key
 from tablecraft.functions.times import microseconds_of, run_time
+from tablecraft.operators.diff import differing_rows
 from tablecraft.operators.feeds import newest_per_key
-from tablecraft.operators.history import mend, removed_by_mending
+from tablecraft.operators.history import one_version_per_start, without_overlaps
 from tablecraft.operators.joins import having_keys
 from tablecraft.operators.quality import repeated_keys
 from tablecraft.operators.snapshot import (
@@ -63,6 +64,7 @@ def take_snapshot(
         if mark.reached_by(stored):
             return
         offered = rows_of(target, model)
+        rule.checked_among(offered.columns)
         usable = rule.usable(offered)
         reject = partial(quarantine, target, offered.where(~usable), mark.load_id, _UNUSABLE)
         source = _one_row_per_key(offered.where(usable), rule, newest_by)
@@ -100,12 +102,18 @@ def apply_changes(target: Target, changes: DataFrame) -> None:
 
 
 def repair_history(target: Target, keys: Sequence[str], tie_break: Sequence[str]) -> None:
-    """Replace a history by its :func:`mended <mend>` form, and quarantine what that removes."""
+    """Mend a history, so that at most one version of a key holds at any moment.
+
+    Each removed row is quarantined, with the number of its ``removed_copies``.
+    """
     with running(target):
-        stored = _require_history(target.stored_table())
-        removed = removed_by_mending(target.read(), keys, tie_break)
-        quarantine(target, removed, f"repair_{uuid.uuid4().hex}", "removed by a repair")
-        change_table(target, stored, lambda history: mend(history, keys, tie_break))
+        stored, history = _require_history(target.stored_table()), target.read()
+        with staged(target, one_version_per_start(history, keys, tie_break)) as kept:
+            removed = differing_rows(history, kept).selectExpr(
+                "* EXCEPT (rows_a, rows_b)", "rows_a - rows_b AS removed_copies"
+            )
+            quarantine(target, removed, f"repair_{uuid.uuid4().hex}", "removed by a repair")
+            replace_table(target, without_overlaps(kept, keys), stored.definition)
 
 
 def _require_history(stored: Relation) -> Relation:

@@ -10,7 +10,7 @@ from tablecraft.catalog.publish import append_rows, change_table, replace_table,
 from tablecraft.catalog.relations import Definition, create_schema, declare_table
 from tablecraft.catalog.target import Target
 from tablecraft.errors import RelationError, SchemaMismatchError
-from tablecraft.functions.columns import missing_names
+from tablecraft.functions.columns import require_columns
 from tablecraft.functions.types import declared_types
 from tablecraft.operators.evolve import overridden
 from tablecraft.plans.run import Model, rows_of, running
@@ -71,10 +71,9 @@ def insert_by_position(target: Target, model: Model) -> None:
 
 
 def alter_column_types(target: Target, types: Mapping[str, str]) -> None:
-    """Convert columns of a stored table in one rewrite. Any value that will not convert stops it."""
+    """Convert columns of a stored table in one rewrite. A value that will not convert stops it."""
     with running(target):
         stored = target.stored_table()
-        if unknown := missing_names(types, stored.definition.types):
-            raise SchemaMismatchError(f"{target.name} lacks columns {', '.join(unknown)}")
+        require_columns(types, stored.definition.types, target.name)
         altered = overridden(stored.definition.types, types)
         change_table(target, stored, lambda converted: converted, types=altered)

@@ -18,16 +18,7 @@ from tablecraft.errors import SettingError
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
-# Streaming state on local disk instead of in the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 RECOMMENDED_SETTINGS = {
-    **STATE_ON_DISK,
     # Without this, shuffles of over 2,000 partitions report averages, which hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.enabled": "true",
@@ -50,32 +41,17 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the context, apply those ``settings`` that the session has no value for."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    folder = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+    context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER, None)
+    if not context.getCheckpointDir():
+        if not named and not context.master.startswith("local"):
             raise SettingError(f"Set {SHARED_FOLDER} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tablecraft-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tablecraft-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

@@ -61,17 +61,22 @@ class CsvFiles:
                 raise
             return False
 
-    def column_names(self) -> list[str]:
-        """The fields' names, verbatim. One that the header leaves empty is ``column_<n>``."""
-        if self.columns is not None:
-            return list(self.columns)
-        header = None
+    def header(self) -> list[str]:
+        """The first file's field names, verbatim; none without a file or with broken quoting.
+
+        A name that the header leaves empty is ``column_<n>``.
+        """
+        names = None
         if files := self.lines().inputFiles():
             first_file = self._load(self.spark.read, _as_path(min(files)), header="false")
-            header = first_file.limit(1).select(split_fields(F.col("line"))).first()
-        if header is None or header[0] is None:
-            raise SchemaMismatchError(f"No readable header in {self.path}")
-        return [name or f"column_{index}" for index, name in enumerate(header[0], start=1)]
+            [names] = first_file.select(split_fields(F.col("line"))).first() or [None]
+        return [name or f"column_{index}" for index, name in enumerate(names or [], start=1)]
+
+    def column_names(self) -> list[str]:
+        """The given ``columns``, or else the :meth:`header`."""
+        if names := self.columns or self.header():
+            return list(names)
+        raise SchemaMismatchError(f"No readable header in {self.path}")
 
     def _load(self, reader, path: str | None = None, **overrides: str) -> DataFrame:
         options = {**self.options, **AS_WHOLE_LINES, "recursiveFileLookup": "true", **overrides}

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablecraft.plans.run import LoadMark
 
+Load = Callable[[DataFrame, LoadMark], None]
 
-def for_each_load(
-    stream: DataFrame, load: Callable[[DataFrame, LoadMark], None], output_mode: str = "append"
-) -> DataStreamWriter:
+
+def for_each_load(stream: DataFrame, load: Load) -> DataStreamWriter:
     """A writer that passes each micro-batch to ``load`` with its mark.
 
     After a stop, Spark offers the unfinished batch again under the same mark. Marks are tied to
@@ -23,7 +23,7 @@ def for_each_load(
     def handle(rows: DataFrame, batch_id: int) -> None:
         load(rows, LoadMark(context.getLocalProperty("sql.streaming.queryId"), batch_id))
 
-    return stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return stream.writeStream.foreachBatch(handle)
 
 
 def catch_up(sink: DataStreamWriter, checkpoint: str) -> None:

@@ -2,8 +2,8 @@
 
 Each returns a writer: give it a checkpoint and a trigger and start it, or pass it to
 :func:`~tablecraft.streaming.micro_batches.catch_up`. No sink has a watermark, so no entry is ever
-too late. The stored table is the state, except in :func:`monitor_failures`. In all of them,
-``sequence`` is the column that identifies an entry, greater for newer ones.
+too late, and all state is in stored tables, so no state store grows with the feed. ``sequence`` is
+always the column that identifies an entry, greater for newer ones.
 """
 
 from __future__ import annotations
@@ -38,20 +38,7 @@ def append_once(stream: DataFrame, target: Target, sequence: str) -> DataStreamW
     skip older files. The table is partitioned by ``load_id`` and is never rewritten.
     """
     ensure_load_table(target, declared_types(stream))
-    entry = column(sequence)
-
-    def load(rows: DataFrame, mark: LoadMark) -> None:
-        least, greatest, unnumbered = rows.agg(
-            F.min(entry), F.max(entry), F.count_if(entry.isNull())
-        ).first()
-        if unnumbered:
-            rows = _complete(rows, target, [sequence], mark)
-        earlier = target.read().where(F.col(LOAD_ID) != mark.load_id)
-        nearby = earlier.where(entry.between(least, greatest))
-        new = not_yet_stored(rows.dropDuplicates([sequence]), nearby, [sequence])
-        append_load(target, new, mark.load_id)
-
-    return for_each_load(stream, load)
+    return for_each_load(stream, lambda rows, mark: _append_unseen(rows, target, sequence, mark))
 
 
 def merge_newest(
@@ -59,9 +46,8 @@ def merge_newest(
 ) -> DataStreamWriter:
     """Upsert entries so that the newest of a key wins. The table gains ``sequence`` if need be."""
     stored, offered = column(sequence, "target"), column(sequence, "source")
-    loader = Incremental(
-        on_schema_change="append_new_columns", key=keys, update_if=stored.isNull() | (offered > stored)
-    )
+    is_newer = stored.isNull() | (offered > stored)
+    loader = Incremental(key=keys, update_if=is_newer, on_schema_change="append_new_columns")
 
     def load(rows: DataFrame, mark: LoadMark) -> None:
         entries = _complete(rows, target, keys, mark)
@@ -131,25 +117,28 @@ def monitor_failures(
 ) -> DataStreamWriter:
     """Keep ``entries``, ``failures`` and flags per ``hour_start``, counting each entry once.
 
-    Spark's state store remembers every entry's id and each hour's counts, and only the hours that
-    a batch changes are merged. For long feeds, configure the RocksDB state store.
+    Each entry's verdict is appended once to the table ``<target>__verdicts``, and a batch's new
+    verdicts are added to the hours that they fall in.
     """
-    hours = (
-        stream.where(filled([time]))
-        .select(
-            column(sequence),
-            start_of_hour(column(time)).alias("hour_start"),
-            as_column(fails).alias("_fails"),
-        )
-        .dropDuplicates([sequence])
-        .groupBy("hour_start")
-        .agg(F.count("*").alias("entries"), F.count_if("_fails").alias("failures"))
-        .withColumns(flags(warn_if, error_if))
+    verdicts = target.beside("verdicts")
+    judged = stream.where(filled([time])).select(
+        column(sequence),
+        start_of_hour(column(time)).alias("hour_start"),
+        as_column(fails).alias("failed"),
     )
-    loader = Incremental(key="hour_start")
-    # Merging the same totals twice is harmless, and a replayed batch has to be read in full for
-    # its state to be saved. So it is not skipped by its mark.
-    return for_each_load(hours, lambda changed, _: loader.load(target, changed), "update")
+    ensure_load_table(verdicts, declared_types(judged))
+
+    def totals(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("entries", "failures"))
+        return counts.groupBy("hour_start").agg(*sums).withColumns(flags(warn_if, error_if))
+
+    def load(rows: DataFrame, mark: LoadMark) -> None:
+        _append_unseen(rows, verdicts, sequence, mark)
+        new = verdicts.read().where(F.col(LOAD_ID) == mark.load_id).groupBy("hour_start")
+        counts = new.agg(F.count("*").alias("entries"), F.count_if("failed").alias("failures"))
+        _regroup(target, counts, ["hour_start"], totals, mark)
+
+    return for_each_load(judged, load)
 
 
 def _complete(rows: DataFrame, target: Target, needed: Sequence[str], mark: LoadMark) -> DataFrame:
@@ -158,6 +147,17 @@ def _complete(rows: DataFrame, target: Target, needed: Sequence[str], mark: Load
     return rows.where(filled(needed))
 
 
+def _append_unseen(rows: DataFrame, target: Target, sequence: str, mark: LoadMark) -> None:
+    entry = column(sequence)
+    least, greatest, nulls = rows.agg(F.min(entry), F.max(entry), F.some(entry.isNull())).first()
+    if nulls:
+        rows = _complete(rows, target, [sequence], mark)
+    earlier = target.read().where(F.col(LOAD_ID) != mark.load_id)
+    nearby = earlier.where(entry.between(least, greatest))
+    unseen = not_yet_stored(rows.dropDuplicates([sequence]), nearby, [sequence])
+    append_load(target, unseen, mark.load_id)
+
+
 def _regroup(
     target: Target,
     entries: DataFrame,
@@ -165,7 +165,7 @@ def _regroup(
     settle: Callable[[DataFrame], DataFrame],
     mark: LoadMark,
 ) -> None:
-    """Replace the groups that ``entries`` touch by ``settle`` of their old and new rows together."""
+    """Replace each group that ``entries`` touch by ``settle`` of its old and new rows."""
 
     def groups() -> DataFrame:
         if target.describe() is None:

@@ -60,6 +60,8 @@ _CHANGES = """
     INSERT INTO view_deps
         SELECT object_schema, object_name, view_schema, view_name FROM view_deps WHERE rowid % 3 = 0
         EXCEPT FROM view_deps;
+    INSERT INTO view_deps
+        SELECT view_schema, view_name, 'ODD', 'GONE' || rowid FROM view_deps WHERE rowid % 4 = 0;
     INSERT INTO info_tables (table_schema, table_name)
         SELECT 'ODD', unnest(['__BACKUP', 'TMP__', 'TMP____TMP', 'A__TMP__BACKUP', 'AXXTMP']);
     INSERT INTO csv_lines VALUES (1, 1, 'only_a_header', 'a,,"b,c"');

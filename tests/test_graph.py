@@ -61,12 +61,13 @@ def test_roots_equal_climbing_step_by_step(frame, checkpoint_sizes, parents):
         [],
         [(0, 0), (0, 5), (0, 5), (5, 6), (6, 5), (6, 0), (0, 6), (6, 1)],
         [(node, node + 1) for node in range(300)],
-        [(random.Random(n).randrange(80), random.Random(-n - 999).randrange(80)) for n in range(160)],
+        [tuple(random.Random(seed).choices(range(80), k=2)) for seed in range(160)],
     ],
     ids=["empty", "odd", "long chain", "random"],
 )
 def test_reach_equals_breadth_first_search(frame, checkpoint_sizes, edges):
-    found = graph.reachable(frame("origin int", (0,), (1,), (2,)), frame("node int, successor int", *edges))
+    origins = frame("origin int", (0,), (1,), (2,))
+    found = graph.reachable(origins, frame("node int, successor int", *edges))
     assert_rows(found, [row for origin in range(3) for row in search(edges, origin)])
     assert len(checkpoint_sizes) <= 22
 

@@ -6,16 +6,13 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from tablecraft import create_table, quarantine_of
 from tablecraft.operators.as_of import join_as_of
-from tablecraft.operators.history import (
-    chain_versions,
-    integrity_faults,
-    mend,
-    removed_by_mending,
-    versions_at,
-)
+from tablecraft.operators.history import chain_versions, integrity_faults, versions_at
 from tablecraft.operators.hot_keys import HOT_KEY_ROWS_SETTING
+from tablecraft.plans.snapshot import repair_history
 from tests.helpers import assert_rows
 
 SCHEMA = "id int, scd_id string, v string, scd_valid_from timestamp_ntz, scd_valid_to timestamp_ntz"
@@ -54,9 +51,8 @@ def history():
 
 def test_as_of_join(frame, history):
     def ruling(key, time):
-        holding = [
-            v for v in history if None not in (key, time) and v[0] == key and v[3] <= time < end_of(v)
-        ]
+        own = [version for version in history if None not in (key, time) and version[0] == key]
+        holding = [version for version in own if version[3] <= time < end_of(version)]
         holding.sort(key=lambda v: (time - v[3], nulls_last(v[1], v[2])))
         return holding[0][1:4] if holding else (None, None, None)
 
@@ -88,7 +84,7 @@ def test_integrity_faults(frame, history):
     assert_rows(integrity_faults(frame(SCHEMA, *history), ["id"]), expected)
 
 
-def test_mending(frame, history):
+def test_repair(workspace, frame, history):
     kept = {}
     for version in sorted(history, key=lambda v: (v[3] - end_of(v), nulls_last(v[1], v[2]))):
         if version[0] is not None and version[3] < end_of(version):
@@ -98,14 +94,16 @@ def test_mending(frame, history):
         ends = [other for owner, other in kept if owner == key and other > start]
         expected.append((*version[:4], min(filter(None, [version[4], *ends]), default=None)))
 
-    arguments = (["id"], ["scd_id", "v"])
-    assert_rows(mend(frame(SCHEMA, *history), *arguments), expected)
-    assert_rows(mend(frame(SCHEMA, *expected), *arguments), expected)
+    target = workspace.target("h")
+    create_table(target, frame(SCHEMA, *history).selectExpr("*", "0 AS scd_updated_at"))
+    for _ in ("repair", "repeat"):
+        repair_history(target, ["id"], ["scd_id", "v"])
+        assert_rows(target.read().drop("scd_updated_at"), expected)
+
     removed = Counter(history) - Counter(kept.values())
-    assert_rows(
-        removed_by_mending(frame(SCHEMA, *history), *arguments),
-        [(*version, copies) for version, copies in removed.items()],
-    )
+    record = F.from_json("record", f"{SCHEMA}, removed_copies int").alias("record")
+    quarantined = quarantine_of(target).read().select(record).select("record.*")
+    assert_rows(quarantined, [(*version, copies) for version, copies in removed.items()])
 
 
 def test_chained_versions(frame, history):

@@ -1,4 +1,6 @@
 import json
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -87,12 +89,23 @@ def test_only_touched_partitions_are_rewritten(spark, workspace, frame, loader):
     assert spark.sql(f"SHOW PARTITIONS {target.name}").count() == 3
 
 
-def test_a_table_takes_on_new_partitioning_with_its_next_load(workspace, frame):
+def test_a_table_is_partitioned_once_it_has_grown(spark, workspace):
+    target = workspace.target("t", partition_by={"odd": "id % 2"}, partition_from=20_000)
+    for rows, partition_columns in ((1, ()), (20_000, ()), (20_001, ("odd",))):
+        Incremental(key="id").load(target, spark.range(rows))
+        assert target.describe().definition.partition_columns == partition_columns
+        assert target.read().where("odd = id % 2").count() == rows
+
+
+def test_an_append_does_not_pick_up_the_files_of_a_killed_one(workspace, frame):
     target = workspace.target("t")
-    create_table(target, frame(SCHEMA, (1, 10)))
-    Incremental(key="id").load(target.using(partition_by={"tens": "v DIV 10"}), frame(SCHEMA, (2, 20)))
-    assert target.describe().definition.partition_columns == ("tens",)
-    assert_rows(target.read(), [(1, 10, 1), (2, 20, 2)])
+    create_table(target, frame(SCHEMA, (1, 1)).coalesce(1))
+    [stored] = (Path(urlparse(uri).path) for uri in files_in(target))
+    finished_task = stored.parent / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    (finished_task / "part-left-behind.parquet").write_bytes(stored.read_bytes())
+    Incremental().load(target, frame(SCHEMA, (2, 2)))
+    assert_rows(target.read(), [(1, 1), (2, 2)])
 
 
 @pytest.fixture
@@ -103,7 +116,7 @@ def drift(workspace, frame):
     create_table(target, stored, {"name": "varchar(4)"})
     source = frame("ID int, NAME string, extra double", (2, "much longer", 0.5), (3, "c", None))
     source = with_declared_types(source, {"NAME": "varchar(12)"})
-    return target, lambda policy: Incremental(key="id", on_schema_change=policy).load(target, source)
+    return target, lambda policy: Incremental("merge", policy, key="id").load(target, source)
 
 
 @pytest.mark.parametrize(
@@ -121,7 +134,8 @@ def test_refusals_name_the_columns(drift, policy, message):
 def test_new_columns_are_appended_and_lost_ones_kept(drift):
     target, load = drift
     load("append_new_columns")
-    assert_rows(target.read(), [(1, "a", 7, None), (2, "much longer", 8, 0.5), (3, "c", None, None)])
+    expected = [(1, "a", 7, None), (2, "much longer", 8, 0.5), (3, "c", None, None)]
+    assert_rows(target.read(), expected)
     assert target.describe().definition.types["name"] == "varchar(12)"
 
 

@@ -9,6 +9,7 @@ import pytest
 from tablecraft.cli import available_jobs
 from tablecraft.functions.times import run_time
 from tablecraft.jobs import derived_columns, learned, mirror, mirror_sql, quality
+from tablecraft.jobs.warehouse import LARGE_TABLE_SETTING, WORKSPACE_SETTING
 from tests.odd_warehouse import add_trouble, load_tables, save_tables
 
 
@@ -37,8 +38,7 @@ def data_dir(duck, tmp_path_factory):
     assert {path: path.read_bytes() for path in folder.iterdir()} == before
 
 
-@pytest.mark.parametrize("job", list(filter(sql_of, available_jobs())))
-def test_job_equals_its_sql(spark, duck, data_dir, job):
+def assert_equals_sql(spark, duck, data_dir, job):
     result = available_jobs()[job](spark, data_dir)
     answer = duck.execute(sql_of(job))
     assert result.columns == [column[0] for column in answer.description]
@@ -50,6 +50,34 @@ def test_job_equals_its_sql(spark, duck, data_dir, job):
         assert Counter(actual) == Counter(expected)
 
 
+@pytest.mark.parametrize("job", list(filter(sql_of, available_jobs())))
+def test_job_equals_its_sql(spark, duck, data_dir, job):
+    assert_equals_sql(spark, duck, data_dir, job)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "arrived_first"),
+    [
+        ("increments.merge_nightly_batches", "ledger_feed", "batch_no <= 3"),
+        ("snapshots.track_departures", "account_extracts", "extracted_at < '2024-03-04'"),
+        ("streams.follow_postings", "ledger_feed", "hash(rowid) % 2 = 0"),
+        ("streams.follow_posting_history", "ledger_feed", "hash(rowid) % 2 = 0"),
+        ("streams.land_new_prices", "csv_lines", "file_id > 100"),
+    ],
+)
+def test_job_goes_on_in_a_named_workspace_with_its_large_table_layout(
+    spark, duck, workspace, settings, tmp_path, job, table, arrived_first
+):
+    settings({WORKSPACE_SETTING: workspace.schema, LARGE_TABLE_SETTING: "0"})
+    duck.execute(f"COPY ledger TO '{tmp_path}/ledger.parquet'")
+    landing = tmp_path / f"{table}.parquet"
+    landing.mkdir()
+    duck.execute(f"COPY (FROM {table} WHERE {arrived_first}) TO '{landing}/1.parquet'")
+    available_jobs()[job](spark, str(tmp_path))
+    duck.execute(f"COPY (FROM {table} WHERE NOT ({arrived_first})) TO '{landing}/2.parquet'")
+    assert_equals_sql(spark, duck, str(tmp_path), job)
+
+
 def test_only_jobs_without_a_fixed_result_lack_sql():
     assert {job for job in available_jobs() if not sql_of(job)} == {
         "derived_columns.stamp_runs",
@@ -65,8 +93,8 @@ def test_each_run_leaves_one_stamp(spark, duck, data_dir):
     report = derived_columns.stamp_runs(spark, data_dir).collect()
     assert len(report) == 4
     for row in report:
-        assert row.stamps == 1
-        assert [(row.row_count,)] == duck.execute(f"SELECT count(*) FROM {row.table_name}").fetchall()
+        [(count,)] = duck.execute(f"SELECT count(*) FROM {row.table_name}").fetchall()
+        assert (row.row_count, row.stamps) == (count, 1)
         if row.run_name == "given":
             assert row.run_at == derived_columns.SCHEDULED_RUN
         else:

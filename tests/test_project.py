@@ -39,7 +39,8 @@ def test_selection_follows_dependencies(project):
 
 def test_a_failed_node_skips_its_dependants_until_resumed(spark, project):
     chain(project, f"SELECT * FROM {project.schema}.late")
-    assert statuses(project.build()) == {"a": "error", "b": "skipped", "c": "skipped", "alone": "success"}
+    expected = {"a": "error", "b": "skipped", "c": "skipped", "alone": "success"}
+    assert statuses(project.build()) == expected
     spark.sql(f"CREATE VIEW {project.schema}.late AS SELECT 1 AS id")
     assert set(statuses(project.build(resume=True)).values()) == {"success"}
     assert project.read("build_log").where("node = 'alone' AND status = 'success'").count() == 1

@@ -33,7 +33,8 @@ def test_verdicts(frame, options, expected):
 
 
 def test_a_suite_goes_on_past_a_broken_test_and_stores_failures(workspace, frame):
-    suite = [DataTest("broken", "typo > 0"), DataTest("unique", partial(repeated_keys, keys=["id"]))]
+    repeated_ids = partial(repeated_keys, keys=["id"])
+    suite = [DataTest("broken", "typo > 0"), DataTest("unique", repeated_ids)]
     target = workspace.target("t")
     report = run_tests(frame("id int", (1,), (1,), (None,), (None,)), suite, store_beside=target)
     assert_rows(
@@ -110,8 +111,9 @@ def test_volume_model_equals_least_squares(frame):
 
 
 def test_type_hints_fall_back_from_name_to_ending_to_commonest(frame):
-    training = [("DUE_DT", "DATE"), ("PAY_DT", "DATE"), ("ODD_DT", "CHAR"), ("TIE", "B"), ("tie ", "A")]
-    columns = frame("name string, kind string", *training, *[("N", "INT")] * 3)
+    dates = [("DUE_DT", "DATE"), ("PAY_DT", "DATE"), ("ODD_DT", "CHAR")]
+    tie = [("TIE", "B"), ("tie ", "A")]
+    columns = frame("name string, kind string", *dates, *tie, *[("N", "INT")] * 3)
     asked = frame("name string", (" odd_dt",), ("NEW_DT",), ("TIE",), ("OTHER",))
     predicted = predict_types(asked, fit_type_hints(columns, "name", "kind"), "name")
     assert_rows(

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tablecraft import Buckets, Incremental, create_table
 from tablecraft.errors import SettingError
 from tablecraft.operators.feeds import newest_per_key
 from tablecraft.operators.hot_keys import HOT_KEY_ROWS_SETTING
@@ -12,7 +13,7 @@ from tablecraft.operators.joins import lookup
 from tablecraft.operators.strategies import DeleteInsert, Merge
 from tablecraft.operators.timeline import Timeline
 from tablecraft.session import cut_lineage, shared_folder
-from tests.helpers import final_plan
+from tests.helpers import assert_rows, final_plan
 
 ROWS = 120_000
 
@@ -78,6 +79,22 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, combine, hot, remedy):
     assert largest_task_share(result) < 0.06
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_merge_does_not_shuffle_a_table_that_is_bucketed_by_its_key(spark, workspace):
+    def rows(start, end):
+        return spark.range(start, end).selectExpr("id AS k", f"{start} AS v")
+
+    target = workspace.target("t")
+    create_table(target.using(buckets=Buckets(4, ["K"])), rows(0, 100))
+    Incremental(key="k").load(target, rows(90, 110))
+    assert_rows(target.read(), rows(0, 90).union(rows(90, 110)).collect())
+    assert len(target.read().inputFiles()) == 4
+
+    merged = Merge("k").apply(target.read(), rows(5, 7))
+    scans = [line for line in final_plan(merged).splitlines() if "FileScan" in line]
+    assert scans and all("Bucketed: true" in line for line in scans)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_keyless_entries_are_spread_over_tasks(spark):
     assert largest_task_share(newest_per_key(skewed(spark, "NULL"), "k", "v")) < 0.06
@@ -85,7 +102,8 @@ def test_keyless_entries_are_spread_over_tasks(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_hot_timeline_is_scanned_by_many_tasks(spark, settings):
-    rows = skewed(spark).selectExpr("k", "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 SECOND * (v % 1e8) AS at")
+    time = "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 SECOND * (v % 1e8)"
+    rows = skewed(spark).withColumn("at", F.expr(time))
 
     def share(slice_rows):
         settings({HOT_KEY_ROWS_SETTING: str(slice_rows)})

@@ -114,7 +114,7 @@ def test_only_the_first_line_of_a_file_is_its_header(workspace, files, settings)
 def test_unusable_files_and_targets_are_refused(workspace, files):
     target = workspace.target("t")
     load_seed(target, files("a\n1\n"))
-    with pytest.raises(SchemaMismatchError, match="lacks b"):
+    with pytest.raises(SchemaMismatchError, match="lacks the columns b"):
         load_seed(target, files("a,b\n1,2\n"))
     for text, declared in (("", {}), ('"a\n1\n', {}), ("a,A\n1,2\n", {}), ("a\n1\n", {"b": "int"})):
         with pytest.raises(SchemaMismatchError):

@@ -11,6 +11,7 @@ from tablecraft.operators.snapshot import (
     SnapshotRun,
     apply_change_set,
     as_open_versions,
+    history_from_extracts,
 )
 from tablecraft.plans.drills import STAGES, stop_run
 from tablecraft.plans.snapshot import BY_CLOSING_DAY, apply_changes
@@ -35,18 +36,30 @@ def history_by_hand(extracts, close_missing):
     return closed + [(key, value, start, None) for key, (value, start) in current.items()]
 
 
+def random_extracts(*sizes):
+    rng, values = random.Random(2), [None, "a", "A", "a "]
+    return [{key: rng.choice(values) for key in rng.sample(range(60), size)} for size in sizes]
+
+
+@pytest.mark.parametrize("close_missing", [False, True])
+def test_a_history_built_in_one_pass_equals_one_kept_by_hand(frame, close_missing):
+    extracts = random_extracts(40, 45, 50, 0, 30, 55, 55, 20)
+    runs = [day(number + 1) for number in range(len(extracts))]
+    rows = [(*row, at) for at, extract in zip(runs, extracts) for row in extract.items()]
+    rule = SnapshotRule("id", close_missing=close_missing)
+    history = history_from_extracts(frame(f"{SCHEMA}, at timestamp_ntz", *rows), rule, "at", runs)
+    assert_rows(history.drop("scd_id", "scd_updated_at"), history_by_hand(extracts, close_missing))
+
+
 @pytest.mark.parametrize("partition_by", [{}, BY_CLOSING_DAY])
 @pytest.mark.parametrize("close_missing", [False, True])
 def test_history_equals_one_kept_by_hand(workspace, frame, close_missing, partition_by):
-    rng = random.Random(2)
-    extracts = [
-        {key: rng.choice([None, "a", "A", "a "]) for key in rng.sample(range(60), size)}
-        for size in (40, 45, 0, 50)
-    ]
+    extracts = random_extracts(40, 45, 0, 50)
     target = workspace.target("h", partition_by=partition_by)
     rule = SnapshotRule("id", check_columns=["v"], close_missing=close_missing)
     for number, extract in enumerate(extracts, start=1):
-        take_snapshot(target, frame(SCHEMA, *extract.items(), (None, "x")), rule, run_at=day(number))
+        source = frame(SCHEMA, *extract.items(), (None, "x"))
+        take_snapshot(target, source, rule, run_at=day(number))
     assert_rows(versions(target), history_by_hand(extracts, close_missing))
     assert target.read().columns == ["id", "v", *HISTORY_COLUMNS, *partition_by]
     assert quarantine_of(target).read().count() == len(extracts)
@@ -134,8 +147,9 @@ def test_repeated_source_keys_are_refused(workspace, frame):
 
 
 def test_unknown_checked_columns_are_refused_from_the_first_run(workspace, frame):
+    rule = SnapshotRule("id", check_columns=["typo"])
     with pytest.raises(SchemaMismatchError, match="typo"):
-        take_snapshot(workspace.target("h"), frame(SCHEMA), SnapshotRule("id", check_columns=["typo"]))
+        take_snapshot(workspace.target("h"), frame(SCHEMA), rule)
 
 
 @pytest.mark.parametrize(("publish", "message"), [(publish_view, "view"), (build_table, "scd_id")])

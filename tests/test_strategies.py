@@ -11,19 +11,20 @@ from tests.helpers import assert_rows, day
 
 SCHEMA = "id int, part int, v string, amt int"
 INSERT = "WHEN NOT MATCHED THEN INSERT"
+UPSERT = f"WHEN MATCHED THEN UPDATE {INSERT}"
 MERGE = "MERGE INTO target USING source ON target.id = source.id"
 
 # Each strategy with the statements that do the same in a database.
 EQUIVALENTS = [
-    (Merge("id"), f"{MERGE} WHEN MATCHED THEN UPDATE {INSERT}"),
-    (Merge(["part", "id"]), f"{MERGE} AND target.part = source.part WHEN MATCHED THEN UPDATE {INSERT}"),
+    (Merge("id"), f"{MERGE} {UPSERT}"),
+    (Merge(["part", "id"]), f"{MERGE} AND target.part = source.part {UPSERT}"),
     (
         Merge("ID", update_columns=["AMT"]),
         f"{MERGE} WHEN MATCHED THEN UPDATE SET amt = source.amt {INSERT}",
     ),
     (
         Merge("id", predicates=["target.amt >= 2", "source.amt >= target.amt"]),
-        f"{MERGE} AND target.amt >= 2 AND source.amt >= target.amt WHEN MATCHED THEN UPDATE {INSERT}",
+        f"{MERGE} AND target.amt >= 2 AND source.amt >= target.amt {UPSERT}",
     ),
     (
         Merge("id", update_if="source.amt > target.amt"),
@@ -105,7 +106,7 @@ def test_either_side_may_be_empty(frame, strategy):
 
 
 def test_unknown_update_columns_are_refused(frame):
-    with pytest.raises(SchemaMismatchError, match="target lacks update columns v"):
+    with pytest.raises(SchemaMismatchError, match="target lacks the columns v"):
         Merge("id", update_columns=["v"]).apply(frame("id int"), frame("id int, v int"))
 
 
@@ -117,7 +118,7 @@ def test_unknown_strategies_and_unused_options_are_refused():
 
 
 def test_newest_per_key_keeps_null_values_and_each_keyless_entry(frame):
-    entries = [(1, 7, "old"), (2, 7, None), (2, 7, None), (3, None, "a"), (3, None, "a"), (4, None, "a")]
+    entries = [(1, 7, "old"), (2, 7, None), (3, None, "a"), (4, None, "a")] * 2
     newest = newest_per_key(frame("no int, id int, v string", *entries), "id", "no")
     assert_rows(newest, [(2, 7, None), (3, None, "a"), (4, None, "a")])
 

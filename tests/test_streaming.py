@@ -24,13 +24,13 @@ def follow(workspace, monkeypatch):
     """Lands three pieces one by one. The second crashes the query after its rows were stored."""
     real, crashes = sinks.for_each_load, []
 
-    def crashing(stream, load, *mode):
+    def crashing(stream, load):
         def load_then_crash(rows, mark):
             load(rows, mark)
             if crashes:
                 raise RuntimeError(crashes.pop())
 
-        return real(stream, load_then_crash, *mode)
+        return real(stream, load_then_crash)
 
     monkeypatch.setattr(sinks, "for_each_load", crashing)
 
@@ -79,7 +79,7 @@ def test_the_newest_entry_wins(workspace, frame, follow_entries, partition_by):
 
 def test_the_latest_delivery_replaces_its_group(workspace, follow_entries):
     target = workspace.target("t")
-    follow_entries(lambda stream: sinks.keep_latest_delivery(stream, target, ["id"], "delivery", "no"))
+    follow_entries(lambda rows: sinks.keep_latest_delivery(rows, target, ["id"], "delivery", "no"))
     expected = [e for e in KEYED if e[2] == max(other[2] for other in KEYED if other[1] == e[1])]
     assert_rows(target.read(), expected)
 

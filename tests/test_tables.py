@@ -89,7 +89,8 @@ def test_a_failing_pre_hook_stops_the_build(workspace):
 def test_no_post_hook_follows_a_failed_build(workspace, frame):
     log = workspace.target("log")
     create_table(log, frame("hook string"))
-    pre, header, post = (f"INSERT INTO {log.name} VALUES ('{h}')" for h in ("pre", "header", "post"))
+    entry = f"INSERT INTO {log.name} VALUES ('{{}}')"
+    pre, header, post = map(entry.format, ("pre", "header", "post"))
     target = workspace.target("t", hooks=Hooks([pre], header, [post]))
     with pytest.raises(Exception, match="broken model"):
         build_table(target, failing(frame("a int", (1,))))
