@@ -13,6 +13,7 @@ The files of an external table are never changed or removed: its next edition is
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -32,6 +33,8 @@ from tablecraft.operators.evolve import conform, overridden
 from tablecraft.operators.strategies import append_by_name
 from tablecraft.session import estimated_bytes
 
+logger = logging.getLogger(__name__)
+
 _REBUILD, _BACKUP, _STAGED, _PARTITIONS = _ROLES = ("tmp", "backup", "staged", "partitions")
 
 # Notes: a table is being renamed; its partitions are complete; one of them is left without rows.
@@ -54,14 +57,20 @@ def recover(target: Target) -> Relation | None:
         work = relations.describe(spark, name)
         is_backup = name.startswith(f"{target.name}__{_BACKUP}")
         if is_backup and not spark.catalog.tableExists(target.name):
+            logger.warning("Restoring %s from %s", target.name, name)
             _rename(target, work, target.name)
         elif _COMMITTED in work.definition.notes:
+            logger.warning("Publishing the partitions in %s again", name)
             _publish_partitions(target, work)
         else:
+            logger.info("Dropping the leftover %s", name)
             relations.drop(spark, work)
 
     stored = target.describe()
-    if stored and _MOVING in stored.definition.notes:
+    if stored is None or stored.is_view:
+        return stored
+    spark.catalog.refreshTable(target.name)
+    if _MOVING in stored.definition.notes:
         _settle(target, target.name)
         return target.describe()
     return stored
@@ -169,7 +178,8 @@ def append_rows(
         return
     with target.monitor("build"):
         placed = partitions.with_partition_values(conform(rows, new.types), target.partition_by)
-        relations.insert_into(target.name, partitions.arrange_for_writing(placed, new))
+        arranged = partitions.arrange_for_writing(placed, new)
+        relations.insert_into(target.spark, target.name, arranged)
     relations.redescribe(target.spark, stored, new)
 
 

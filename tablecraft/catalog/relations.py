@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import secrets
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.functions.columns import find_name, quote, sql_literal
 from tablecraft.functions.types import declared_types
+from tablecraft.session import fresh_attempt
 
 _NOTE_PREFIX = "tablecraft."
 _MASKED = "(redacted)"
@@ -125,15 +125,11 @@ def declare_view(spark: SparkSession, name: str, definition: Definition, query:
     spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) {clauses} AS {query}")
 
 
-def insert_into(table: str, rows: DataFrame) -> None:
-    """Append rows, by position, to a table that is in use.
-
-    A killed write leaves its finished tasks' files in the table's folder, and by default the next
-    write would commit them along with its own. A distinct attempt number keeps the two apart.
-    """
-    attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
-    statement = f"INSERT INTO {table} WITH {_assignments(attempt)} SELECT * FROM {{rows}}"
+def insert_into(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Append rows by position to a table that is in use. They may be from another session."""
+    statement = f"INSERT INTO {table} WITH {_assignments(fresh_attempt())} SELECT * FROM {{rows}}"
     rows.sparkSession.sql(statement, rows=rows)
+    spark.catalog.refreshTable(table)
 
 
 def redescribe(spark: SparkSession, table: Relation, wanted: Definition) -> None:

@@ -96,7 +96,6 @@ class Target:
 
     def read(self) -> DataFrame:
         """The current rows. Read again after every change: older DataFrames list older files."""
-        self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
 

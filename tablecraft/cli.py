@@ -90,8 +90,8 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 
 def _list_jobs(_: argparse.Namespace) -> int:
-    for name, job in available_jobs().items():
-        print(f"{name}\n    {job.__doc__.splitlines()[0]}")
+    summaries = {name: job.__doc__.splitlines()[0] for name, job in available_jobs().items()}
+    sys.stdout.write("".join(f"{name}\n    {summary}\n" for name, summary in summaries.items()))
     return 0
 
 

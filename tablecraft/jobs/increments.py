@@ -92,10 +92,11 @@ def catch_up_through_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store balances per account and month, then move them by what the journal changes."""
     house = Warehouse(spark, data_dir)
-    ledger, balances = house.read("ledger"), house.target("balances")
+    counted = ("posting_id", "account_id", "booked_on", "amount")
+    ledger, balances = house.read("ledger").select(*counted), house.target("balances")
     build_table(balances, _balances(labelled(ledger, sign=1)))
-    entries = house.newest_postings().where("posting_id IS NOT NULL")
-    deltas = _balances(signed_changes(ledger, entries, ["posting_id"]))
+    feed = house.read("ledger_feed").where("posting_id IS NOT NULL").select("entry_id", *counted)
+    deltas = _balances(signed_changes(ledger, newest_entries(feed), ["posting_id"]))
     add_to_totals(balances, deltas, _BALANCE_KEY, count="postings")
     return balances.read()
 

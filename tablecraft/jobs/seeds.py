@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.catalog.docs import Description, Docs
-from tablecraft.functions.columns import column
+from tablecraft.functions.columns import column, sql_literal
 from tablecraft.jobs.warehouse import KEEP_STATISTICS, Warehouse
 from tablecraft.plans.seed import load_seed
 from tablecraft.plans.table import build_table
@@ -54,8 +54,9 @@ def uploaded_files(house: Warehouse, folder: str, columns: Sequence[str] | None
 def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the price list with inferred types, except that ``sku`` is text to keep its zeros."""
     house = Warehouse(spark, data_dir)
-    prices = house.target("prices", docs=_PRICE_DOCS, hooks=KEEP_STATISTICS)
     files = uploaded_files(house, "price_list", list(PRICE_TYPES))
+    hooks = replace(KEEP_STATISTICS, pre=[f"REFRESH {sql_literal(files.path)}"])
+    prices = house.target("prices", docs=_PRICE_DOCS, hooks=hooks)
     inferred = {name: _harmless_types(wanted) for name, wanted in PRICE_TYPES.items()}
     load_seed(prices, files, inferred | {"sku": "string"})
     return _presented(prices.read(), PRICE_TYPES)

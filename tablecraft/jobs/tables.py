@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablecraft.catalog.docs import Description, Docs, live_catalog_report
 from tablecraft.catalog.publish import leftovers, recover
 from tablecraft.catalog.target import Hooks, Target
-from tablecraft.jobs.warehouse import BOOKED_MONTH, BY_MONTH, KEEP_STATISTICS, Warehouse, total
+from tablecraft.jobs.warehouse import BY_MONTH, KEEP_STATISTICS, Warehouse, total
 from tablecraft.operators.graph import resolve_roots
 from tablecraft.operators.joins import lookup
 from tablecraft.plans.drills import STAGES, stop_run
@@ -39,17 +39,20 @@ def rebuild_as_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         Description("Postings per account, month and currency", "Monthly summary"),
         {"total": Description("The exact sum of the amounts; null if there are none", "Total")},
     )
-    summary = house.target_from("ledger", "summary", docs=docs, hooks=KEEP_STATISTICS)
-    model = (
-        house.read("ledger")
-        .groupBy("account_id", F.expr(BOOKED_MONTH).alias("booked_month"), "currency")
-        .agg(
-            F.count("*").alias("postings"),
-            F.sum("amount").cast("decimal(38,2)").alias("total"),
-            F.max("updated_at").alias("last_updated_at"),
-        )
+    postings = house.target_from("ledger", "postings")
+    hooks = Hooks(
+        pre=[f"REFRESH TABLE {postings.name}"],
+        header="DECLARE OR REPLACE VARIABLE summary_period = 'month'",
+        post=KEEP_STATISTICS.post,
     )
-    return build_table(summary, model)
+    model = f"""
+        SELECT account_id, trunc(booked_on, summary_period) AS booked_month, currency,
+               count(*) AS postings, CAST(sum(amount) AS DECIMAL(38,2)) AS total,
+               max(updated_at) AS last_updated_at
+        FROM {postings.name}
+        GROUP BY ALL
+    """
+    return build_table(house.target_from("ledger", "summary", docs=docs, hooks=hooks), model)
 
 
 def rebuild_through_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +95,11 @@ def publish_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
         Description("Open postings per account and currency, always current", "Open items"),
         {"oldest_booked_on": Description("The earliest booking that is still open", "Oldest")},
     )
-    hooks = Hooks(pre=[f"REFRESH TABLE {postings.name}"])
+    hooks = Hooks(
+        pre=[f"ANALYZE TABLE {postings.name} COMPUTE STATISTICS NOSCAN"],
+        header=f"REFRESH TABLE {postings.name}",
+        post=["ALTER VIEW {this} SET TBLPROPERTIES ('audience' = 'receivables')"],
+    )
     open_items = house.target_from("ledger", "open_items", docs=docs, hooks=hooks)
     publish_view(
         open_items,

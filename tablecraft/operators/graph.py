@@ -1,12 +1,12 @@
 """Recursive models: hierarchies and dependency graphs of any depth, with or without loops.
 
 Both searches double their stride, so a chain of n links takes about log2(n) passes. Each pass is
-checkpointed, which keeps plans short and lets the job outlive its executors.
+written to the shared folder, which keeps plans short and lets the job outlive its executors.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import itertools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tablecraft.functions.columns import column
 from tablecraft.operators.joins import lookup
 from tablecraft.session import cut_lineage
 
-_MAX_HOP_GROWTH = 4
+_PASSES_WITHOUT_SHORTCUTS = 6
 
 
 def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -23,20 +23,20 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 
     A root's parent is null or no node. Nodes on or below a loop have neither root nor depth.
     """
-    climbing = nodes.select(
-        column(node).alias("_node"),
-        column(node).alias("root"),
-        F.lit(0).cast("bigint").alias("depth"),
-        column(parent).alias("_above"),
+    # Each node knows the top of the stretch that it has climbed, and the node above that, if any.
+    state = cut_lineage(
+        nodes.select(
+            column(node).alias("_node"),
+            column(node).alias("root"),
+            F.lit(0).cast("bigint").alias("depth"),
+            column(parent).alias("_above"),
+        )
     )
-    # Each node knows the top of the stretch it has climbed, and the node above that, if any.
-    state = cut_lineage(climbing)
-    unresolved = state.where("_above IS NOT NULL").count()
-    while unresolved:
+    # Every pass brings some node to its root, until only those on or below a loop are climbing.
+    before, climbing = None, state.where("_above IS NOT NULL").count()
+    while climbing not in (0, before):
         state = cut_lineage(_climb(state))
-        before, unresolved = unresolved, state.where("_above IS NOT NULL").count()
-        if unresolved == before:
-            break
+        before, climbing = climbing, state.where("_above IS NOT NULL").count()
 
     resolved = F.col("_above").isNull()
     return state.select(
@@ -50,30 +50,20 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 def reachable(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``origin`` with every other ``node`` that it reaches, and the least ``distance``.
 
-    ``origins`` has the column ``origin``; ``edges`` lead from ``node`` to ``successor``.
+    ``origins`` has the column ``origin``; ``edges`` lead from ``node`` to ``successor``. Each pass
+    extends the paths that the one before improved by two hops. Once the graph proves deep, it
+    also adds shortcuts of twice the last length. These only save passes and change no result.
     """
-    hops, stride = cut_lineage(edges.select("node", "successor").distinct()), 1
-    start = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("distance"))
-    found, horizon = [cut_lineage(start.distinct())], 0
-    may_double = True
-    while True:
-        known = reduce(DataFrame.unionByName, found)
-        frontier = known.where(F.col("distance") > horizon - stride)
-        stepped = lookup(frontier, hops, ["node"], "inner").selectExpr(
-            "origin", "successor AS node", f"distance + {stride} AS distance"
-        )
-        nearest = (
-            stepped.unionByName(known)
-            .groupBy("origin", "node")
-            .agg(F.min("distance").alias("distance"))
-        )
-        found.append(cut_lineage(nearest.where(F.col("distance") > horizon)))
-        if found[-1].isEmpty():
-            return known.where("distance > 0")
-        horizon += stride
-        may_double = may_double and _doubling_is_cheap(hops)
-        if may_double:
-            hops, stride = cut_lineage(_doubled(hops)), stride * 2
+    hops = longest = edges.select("node", "successor", F.lit(1).cast("bigint").alias("length"))
+    paths = origins.selectExpr("origin", "origin AS node", "0L AS distance", "true AS improved")
+    for passes in itertools.count(1):
+        paths = cut_lineage(_extend(_extend(paths, hops), hops))
+        if paths.where("improved").isEmpty():
+            break
+        if passes >= _PASSES_WITHOUT_SHORTCUTS and not longest.isEmpty():
+            longest = cut_lineage(_doubled(longest))
+            hops = hops.unionByName(longest)
+    return paths.where("distance > 0").select("origin", "node", F.col("distance").cast("int"))
 
 
 def _climb(state: DataFrame) -> DataFrame:
@@ -90,17 +80,29 @@ def _climb(state: DataFrame) -> DataFrame:
     return state.where("_above IS NULL").unionByName(joined)
 
 
-def _doubling_is_cheap(hops: DataFrame) -> bool:
-    """Whether chaining hops stays linear. At a hub it would pair all ways in with all ways out."""
-    ends = hops.select(F.posexplode(F.array("node", "successor")).alias("_is_in", "_end"))
-    degrees = ends.groupBy("_end").agg(
-        F.sum("_is_in").alias("_in"), F.sum(1 - F.col("_is_in")).alias("_out")
+def _extend(paths: DataFrame, hops: DataFrame) -> DataFrame:
+    # A node may have very many readers, so the hops are the side whose hot keys are spread.
+    extended = lookup(hops, paths.where("improved"), ["node"], "inner").selectExpr(
+        "origin", "successor AS node", "distance + length AS offered"
+    )
+    return (
+        paths.unionByName(extended, allowMissingColumns=True)
+        .groupBy("origin", "node")
+        .agg(
+            F.expr("least(min(distance), min(offered)) AS distance"),
+            F.expr("min(distance) IS NULL OR min(offered) < min(distance) AS improved"),
+        )
     )
-    cheap = f"sum(double(_in) * _out) <= {_MAX_HOP_GROWTH} * sum(_out)"
-    return bool(degrees.selectExpr(cheap).first()[0])
 
 
 def _doubled(hops: DataFrame) -> DataFrame:
-    first_half = hops.select(F.col("node").alias("_from"), F.col("successor").alias("node"))
-    chained = lookup(first_half, hops, ["node"], "inner")
-    return chained.select(F.col("_from").alias("node"), "successor").distinct()
+    """Hops chained in twos, except at hubs, where every way in would pair with every way out."""
+    chainable = (
+        hops.select(F.posexplode(F.array("node", "successor")).alias("_inward", "node"))
+        .groupBy("node")
+        .agg(F.least(F.sum("_inward"), F.sum(1 - F.col("_inward"))).alias("_fewer"))
+        .where("_fewer = 1")
+    )
+    arriving = hops.selectExpr("node AS _start", "successor AS node")
+    chained = lookup(hops, lookup(arriving, chainable, ["node"], "left_semi"), ["node"], "inner")
+    return chained.selectExpr("_start AS node", "successor", "2 * length AS length").distinct()

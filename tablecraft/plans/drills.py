@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tablecraft.catalog.target import Target
@@ -49,22 +51,24 @@ def stop_run(target: Target, stage: str, run: Callable[[Target], object]) -> Non
 
 @contextmanager
 def _cancelled_once_running(spark: SparkSession) -> Iterator[None]:
-    context, tag, ended = spark.sparkContext, f"drill-{uuid.uuid4().hex}", threading.Event()
+    """Cancel the body's Spark jobs as soon as tasks are running, and absorb the resulting error."""
+    context, tag = spark.sparkContext, f"drill-{uuid.uuid4().hex}"
+    running, ended = threading.Event(), threading.Event()
 
     def cancel() -> None:
-        was_running = False
         while not ended.wait(_POLL_SECONDS):
-            if was_running:
+            if running.is_set():
                 context.cancelJobsWithTag(tag)
-            was_running = bool(context.statusTracker().getActiveStageIds())
+            elif context.statusTracker().getActiveStageIds():
+                running.set()
 
     watcher = threading.Thread(target=cancel, daemon=True)
     context.addJobTag(tag)
     watcher.start()
     try:
         yield
-    except Exception as error:
-        if tag not in str(error):
+    except (Py4JJavaError, PySparkException):
+        if not running.is_set():
             raise
     finally:
         ended.set()

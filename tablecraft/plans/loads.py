@@ -42,7 +42,8 @@ def append_load(target: Target, rows: DataFrame, load_id: str) -> None:
     """Store ``rows`` as the partition ``load_id``, in place of an earlier attempt at that load."""
     definition = ensure_load_table(target, declared_types(rows))
     drop_partitions(target.spark, target.name, [LOAD_ID], [json.dumps([load_id])])
-    insert_into(target.name, conform(rows.withColumn(LOAD_ID, F.lit(load_id)), definition.types))
+    load = conform(rows.withColumn(LOAD_ID, F.lit(load_id)), definition.types)
+    insert_into(target.spark, target.name, load)
 
 
 def quarantine_of(target: Target) -> Target:

@@ -29,15 +29,15 @@ def repair_copy(target: Target, original: DataFrame, by: Sequence[str]) -> DataF
 
     def summarise(rows: DataFrame, name: str) -> DataFrame:
         summary = checksums(rows, by, original.columns)
-        return cut_lineage(summary.select(*group, F.struct("row_count", "checksum").alias(name)))
+        return summary.select(*group, F.struct("row_count", "checksum").alias(name))
 
     with running(target):
         wanted = summarise(original, "wanted")
         report = _side_by_side(wanted, summarise(target.read(), "before"), by)
         differing = report.where("NOT wanted <=> before")
-        with staged(target, differing.select(row_value(report, by).alias("_group"))) as drifted:
-            report = _side_by_side(report, _replace_groups(target, original, drifted, by), by)
-        report = cut_lineage(_side_by_side(report, summarise(target.read(), "after"), by))
+        drifted = cut_lineage(differing.select(row_value(report, by).alias("_group")))
+        report = _side_by_side(report, _replace_groups(target, original, drifted, by), by)
+        report = _side_by_side(report, summarise(target.read(), "after"), by)
         if not report.where("NOT wanted <=> after").isEmpty():
             raise TablecraftError(f"{target.name} still differs from its original")
 
@@ -72,7 +72,7 @@ def _replace_groups(
 
 
 def _side_by_side(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A full join of two summaries in which null groups meet too."""
+    """A full join of two summaries in which null groups meet too, computed at once."""
     both = left.unionByName(right, allowMissingColumns=True)
     values = (F.max(column(name)).alias(name) for name in both.columns[len(by) :])
-    return both.groupBy(*map(column, by)).agg(*values)
+    return cut_lineage(both.groupBy(*map(column, by)).agg(*values))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from tablecraft.catalog.publish import recover
 from tablecraft.catalog.relations import Relation, create_schema
 from tablecraft.catalog.target import Target
 
+logger = logging.getLogger(__name__)
+
 Model = DataFrame | str | Callable[[], DataFrame]
 
 
@@ -63,7 +66,10 @@ class LoadMark:
     def reached_by(self, stored: Relation | None) -> bool:
         """Whether the table already holds this load or a later one from the same feed."""
         last = stored.definition.notes.get(f"loaded.{self._feed_id}") if stored else None
-        return last is not None and last >= self.position
+        if last is None or last < self.position:
+            return False
+        logger.info("%s already has load %d of %s", stored.name, self.position, self.feed)
+        return True
 
     @property
     def _feed_id(self) -> str:

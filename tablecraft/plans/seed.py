@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from tablecraft.plans.run import running
 from tablecraft.sources.csv import CheckedLines, CsvFiles
 from tablecraft.sources.csv_types import CANDIDATES, infer_types, stored_type
 
+logger = logging.getLogger(__name__)
+
 ColumnTypes = Mapping[str, str | Sequence[str]]
 
 UNFIT_LINE = "line does not fit the table"
@@ -55,6 +58,7 @@ def load_seed(
         quarantine(target, checked.unsound(), "latest", UNFIT_LINE)
         replace_table(target, conform(checked.sound(), definition.types), definition)
         loaded = target.read().count()
+        logger.info("Loaded %d rows into %s", loaded, target.name)
     return loaded
 
 

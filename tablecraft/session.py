@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import secrets
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -55,9 +57,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, the table has a true size for Spark to plan with, and prunable columns.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/steps_{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def fresh_attempt() -> dict[str, str]:
+    """Options for a write that adds files to a folder in which another may have been killed.
+
+    A killed write leaves its finished tasks' files behind, and by default the next write commits
+    them along with its own. A distinct attempt number keeps the two apart.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30))}
 
 
 def estimated_bytes(rows: DataFrame) -> int:

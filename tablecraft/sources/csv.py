@@ -27,7 +27,7 @@ WHOLE_LINE = "(line)"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 # Unicode noncharacters, which text does not hold, make Spark see each line as one field.
-AS_WHOLE_LINES = {"header": "true", "sep": "￿", "quote": "￾", "escape": "￾"}
+AS_WHOLE_LINES = {"header": "true", "sep": "\uffff", "quote": "\ufffe", "escape": "\ufffe"}
 
 
 @dataclass(frozen=True)

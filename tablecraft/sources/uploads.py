@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.operators.joins import lacking_keys
+from tablecraft.session import fresh_attempt
 from tablecraft.sources.csv import AS_WHOLE_LINES, CsvFiles, split_fields, with_fields
 from tablecraft.sources.csv_types import infer_types
 
@@ -47,7 +48,7 @@ def unpack(uploads: DataFrame, path: str, columns: Sequence[str] | None = None)
     # The writer repeats its one column's name at the top of every file.
     named = lines.select(F.col("file_id").alias(_FOLDER_KEY), _visible(F.col("line")).alias(header))
     writer = named.write.mode("append").partitionBy(_FOLDER_KEY)
-    writer.options(**files.options, **AS_WHOLE_LINES, **_VERBATIM).csv(path)
+    writer.options(**files.options, **AS_WHOLE_LINES, **_VERBATIM, **fresh_attempt()).csv(path)
     return files
 
 
