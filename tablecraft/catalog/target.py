@@ -41,9 +41,7 @@ class Target:
         name: ``schema.name`` in the session's catalog.
         partition_by: Partition columns, each with the SQL expression that computes it from the
             other columns, or with its own name. A change then rewrites only the partitions that
-            it touches.
-        partition_from: The size in bytes at which the stored table takes on that partitioning.
-            Until then it has the same columns, but is rewritten whole, which is then cheaper.
+            it touches. A stored table takes on a new partitioning with its next change.
         buckets: Hash buckets on the merge key, which spare each load the table's shuffle.
         schema_location: Where to put the schema if it has to be created.
         monitor: Given the name of each stage of a write ('build', 'publish', 'cleanup'), returns
@@ -53,7 +51,6 @@ class Target:
     spark: SparkSession = field(repr=False)
     name: str
     partition_by: Mapping[str, str] = field(default_factory=dict)
-    partition_from: int = 0
     buckets: Buckets | None = None
     docs: Docs = field(default_factory=Docs)
     hooks: Hooks = Hooks()

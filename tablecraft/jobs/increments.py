@@ -41,8 +41,12 @@ _GATE_REPORT = """
 def merge_nightly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the postings table from the first batch and merge each later batch into it."""
     house = Warehouse(spark, data_dir)
-    layout = house.once_large(BY_MONTH)
-    postings = house.target("postings", docs=POSTING_DOCS, hooks=KEEP_STATISTICS, **layout)
+    postings = house.target(
+        "postings",
+        partition_by=house.if_large("ledger_feed", BY_MONTH),
+        docs=POSTING_DOCS,
+        hooks=KEEP_STATISTICS,
+    )
     feed = house.read("ledger_feed").select("entry_id", "batch_no", *POSTING_COLUMNS)
     loader = Incremental(key="posting_id")
     for batch_no, entries in batches(feed, "batch_no") or [(0, feed)]:
@@ -79,7 +83,8 @@ def catch_up_through_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     has become visible. Each restart is offered the whole backlog and knows only what is stored.
     """
     house = Warehouse(spark, data_dir)
-    postings = house.target_from("ledger", "postings", **house.once_large(BY_MONTH))
+    months = house.if_large("ledger", BY_MONTH)
+    postings = house.target_from("ledger", "postings", partition_by=months)
     backlog = batches(house.read("ledger_feed"), "batch_no")
     if backlog:
         stop_run(postings, "build", partial(_replace_documents, backlog))
@@ -93,12 +98,14 @@ def update_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store balances per account and month, then move them by what the journal changes."""
     house = Warehouse(spark, data_dir)
     counted = ("posting_id", "account_id", "booked_on", "amount")
-    ledger, balances = house.read("ledger").select(*counted), house.target("balances")
+    ledger = house.read("ledger").select(*counted)
+    months = house.if_large("ledger", {"booked_month": "booked_month"})
+    balances = house.target("balances", partition_by=months)
     build_table(balances, _balances(labelled(ledger, sign=1)))
     feed = house.read("ledger_feed").where("posting_id IS NOT NULL").select("entry_id", *counted)
     deltas = _balances(signed_changes(ledger, newest_entries(feed), ["posting_id"]))
     add_to_totals(balances, deltas, _BALANCE_KEY, count="postings")
-    return balances.read()
+    return balances.read().select(*_BALANCE_KEY, "postings", "total")
 
 
 def merge_into_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +140,8 @@ def merge_into_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_tested_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each batch unless over 3% of it lacks an account; over 1% draws a warning."""
     house = Warehouse(spark, data_dir)
-    postings = house.target_from("ledger", "postings", **house.once_large(BY_MONTH))
+    months = house.if_large("ledger", BY_MONTH)
+    postings = house.target_from("ledger", "postings", partition_by=months)
     loader = Incremental(key="posting_id")
 
     def has_accounts(increment: DataFrame) -> DataFrame:

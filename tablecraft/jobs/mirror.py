@@ -13,7 +13,7 @@ from tablecraft.operators.diff import (
     estimate_diff,
 )
 from tablecraft.plans.mirror import repair_copy
-from tablecraft.plans.table import build_table, create_table
+from tablecraft.plans.table import build_table
 
 COLUMN_SETS = {"all": POSTING_COLUMNS, "money": ("posting_id", "amount", "currency")}
 
@@ -45,11 +45,14 @@ def estimate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_drifted_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the mirror's booking days that differ from the ledger's, and no others."""
+    """Replace the mirror's booking days that differ from the ledger's, and no others.
+
+    A large mirror is stored by day, so that the other days' files are not even rewritten.
+    """
     house = Warehouse(spark, data_dir)
     ledger, mirror = _both(house)
-    stored = house.target("mirror", partition_by={"booked_on": "booked_on"})
-    create_table(stored, mirror)
+    days = house.if_large("ledger_mirror", {"booked_on": "booked_on"})
+    stored = house.target_with(mirror, "mirror", partition_by=days)
     return repair_copy(stored, ledger, ["booked_on"])
 
 

@@ -115,7 +115,7 @@ def segment_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot amount and status of the document lines in every load of the journal."""
     house = Warehouse(spark, data_dir)
-    history = house.target("document_lines", **house.once_large(BY_CLOSING_DAY))
+    history = house.target("lines", partition_by=house.if_large("ledger_feed", BY_CLOSING_DAY))
     feed = house.read("ledger_feed")
     rule = SnapshotRule("document_id || '-' || line_no", check_columns=["amount", "status"])
     for loaded_at, entries in batches(feed, "loaded_at") or [(None, feed)]:
@@ -168,8 +168,8 @@ def _replay_extracts(
     **settings,
 ) -> DataFrame:
     """The history after one run per extract. Without extracts, one run creates it empty."""
-    layout = house.once_large(BY_CLOSING_DAY)
-    history = house.target("accounts", docs=_HISTORY_DOCS, **layout, **settings)
+    days = house.if_large("account_extracts", BY_CLOSING_DAY)
+    history = house.target("accounts", partition_by=days, docs=_HISTORY_DOCS, **settings)
     extracts = house.read("account_extracts")
     for run_no, extract in enumerate(batches(extracts, "extracted_at") or [(None, extracts)], 1):
         _record(history, rule, *extract, columns_of_run(run_no))

@@ -27,7 +27,8 @@ def land_journal(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the journal into the ledger, so that no late entry overwrites a newer one."""
     house = Warehouse(spark, data_dir)
-    postings = house.target_from("ledger", "postings", **house.once_large(BY_MONTH))
+    months = house.if_large("ledger", BY_MONTH)
+    postings = house.target_from("ledger", "postings", partition_by=months)
     entries = house.stream("ledger_feed").select(*POSTING_COLUMNS, "entry_id")
     sink = sinks.merge_newest(entries, postings, ["posting_id"], "entry_id")
     return _follow(house, postings, sink)
@@ -36,7 +37,7 @@ def follow_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the lines of each document's latest delivery."""
     house = Warehouse(spark, data_dir)
-    documents = house.target("documents", **house.once_large(BY_MONTH))
+    documents = house.target("documents", partition_by=house.if_large("ledger_feed", BY_MONTH))
     entries = house.stream("ledger_feed").select("entry_id", "batch_no", *POSTING_COLUMNS)
     sink = sinks.keep_latest_delivery(entries, documents, ["document_id"], "batch_no", "entry_id")
     return _follow(house, documents, sink)
@@ -45,8 +46,8 @@ def follow_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each posting's amounts and statuses over time, by the time of their edits."""
     house = Warehouse(spark, data_dir)
-    layout = house.once_large({"edit_month": f"trunc({VALID_FROM}, 'month')"})
-    history = house.target("posting_history", **layout)
+    months = house.if_large("ledger_feed", {"edit_month": f"trunc({VALID_FROM}, 'month')"})
+    history = house.target("posting_history", partition_by=months)
     entries = house.stream("ledger_feed").select(
         "posting_id", "entry_id", "amount", "status", "updated_at"
     )

@@ -13,6 +13,7 @@ from tablecraft.catalog.publish import recover
 from tablecraft.catalog.target import Hooks, Target, Workspace
 from tablecraft.operators.feeds import last_batch, newest_per_key
 from tablecraft.plans.table import adopt_files, create_table
+from tablecraft.session import estimated_bytes
 
 _POSTING = """
     posting_id bigint, document_id bigint, line_no int, account_id bigint, booked_on date,
@@ -132,10 +133,13 @@ class Warehouse:
             create_table(target, rows)
         return target
 
-    def once_large(self, partition_by: Mapping[str, str]) -> dict:
-        """Settings that partition an often loaded table when rewriting it whole becomes costly."""
-        size = int(self.spark.conf.get(LARGE_TABLE_SETTING, str(_LARGE_TABLE_BYTES)))
-        return {"partition_by": partition_by, "partition_from": size}
+    def if_large(self, table: str, partition_by: Mapping[str, str]) -> Mapping[str, str]:
+        """The partitioning for a table that is made from ``table`` and then changed in parts.
+
+        While ``table`` is small there is none: a whole rewrite costs less than many tiny files.
+        """
+        large = int(self.spark.conf.get(LARGE_TABLE_SETTING, str(_LARGE_TABLE_BYTES)))
+        return partition_by if estimated_bytes(self.read(table)) >= large else {}
 
     def newest_postings(self) -> DataFrame:
         """The feed's newest entry for each posting, and each entry that has no posting id."""

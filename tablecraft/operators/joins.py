@@ -15,6 +15,7 @@ from tablecraft.functions.columns import column, filled, quote
 from tablecraft.operators.hot_keys import HotKeys
 from tablecraft.session import estimated_bytes, fits_broadcast
 
+_SALT = "_lookup_salt"
 _BYTES_NOT_WORTH_SAMPLING = 2**19
 
 
@@ -35,7 +36,7 @@ def lookup(
     entries, on = entries.where(filled(keys)), list(keys)
     if _may_need_salt(rows, entries, keys) and (hot := HotKeys(rows, keys)):
         rows, entries = _salted(rows, entries, hot)
-        on.append("_salt")
+        on.append(_SALT)
 
     renamed = {key: f"_entry_key_{index}" for index, key in enumerate(on)}
     # greatest(k, k) is k, but stops Spark from reusing the partitioning of an aggregate that
@@ -44,7 +45,7 @@ def lookup(
     if condition is not None:
         match &= condition
     joined = rows.join(entries.withColumnsRenamed(renamed), match, how)
-    return joined.drop("_salt", *renamed.values())
+    return joined.drop(_SALT, *renamed.values())
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -90,6 +91,6 @@ def _salted(rows: DataFrame, entries: DataFrame, hot: HotKeys) -> tuple[DataFram
     also spreads exact copies; unlike a random number, it is the same when a task is run again.
     """
     return (
-        rows.withColumn("_salt", F.spark_partition_id() % hot.pieces),
-        entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1))),
+        rows.withColumn(_SALT, F.spark_partition_id() % hot.pieces),
+        entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces - 1))),
     )

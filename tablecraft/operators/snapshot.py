@@ -174,16 +174,16 @@ class SnapshotRun:
         An ``insert`` is a new version. An ``update`` has the source's values with the id and end
         of the version it replaces. A ``delete`` has only the id and end.
         """
-        closings = self._meet(self._history, pending).where("_closed_at IS NOT NULL")
+        outdated = self._meet(self._history, pending).where("_closed_at IS NOT NULL")
         kind = F.when(column(VALID_FROM, "new").isNull(), "delete").otherwise("update")
-        closings = closings.select(
+        endings = outdated.select(
             kind.alias(CHANGE_TYPE),
             *(column(name, "new") for name in self._source_columns),
             column(VERSION_ID, "old"),
             *(F.col("_closed_at").alias(name) for name in (UPDATED_AT, VALID_FROM, VALID_TO)),
         )
         inserts = pending.where(filled([VALID_FROM])).withColumn(CHANGE_TYPE, F.lit("insert"))
-        return append_by_name(closings, inserts)
+        return append_by_name(endings, inserts)
 
     def affected(self, versions: DataFrame, pending: DataFrame) -> DataFrame:
         """The ``versions`` that the ``pending`` changes close."""

@@ -11,7 +11,7 @@ from tablecraft.catalog.partitions import with_partition_values
 from tablecraft.catalog.publish import append_rows, change_table, replace_table, staged
 from tablecraft.catalog.relations import Definition, Relation
 from tablecraft.catalog.target import Target
-from tablecraft.functions.columns import column, row_value
+from tablecraft.functions.columns import column, missing_names, row_value
 from tablecraft.functions.types import declared_types
 from tablecraft.operators.evolve import check_policy, evolve_types, retype
 from tablecraft.operators.strategies import DeleteInsert, Strategy, strategy_named
@@ -82,7 +82,10 @@ class Incremental:
     ) -> tuple[DataFrame, dict[str, str]]:
         """The source in the table's next column types, and those types."""
         source = with_partition_values(source, target.partition_by)
-        types = evolve_types(stored.definition.types, declared_types(source), self._policy)
+        known, offered = stored.definition.types, declared_types(source)
+        # A partition column that the table is about to gain is not a change in the source.
+        gained = {name: offered[name] for name in missing_names(target.partition_by, known)}
+        types = evolve_types({**known, **gained}, offered, self._policy)
         return retype(source, types), types
 
 

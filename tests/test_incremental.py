@@ -89,12 +89,14 @@ def test_only_touched_partitions_are_rewritten(spark, workspace, frame, loader):
     assert spark.sql(f"SHOW PARTITIONS {target.name}").count() == 3
 
 
-def test_a_table_is_partitioned_once_it_has_grown(spark, workspace):
-    target = workspace.target("t", partition_by={"odd": "id % 2"}, partition_from=20_000)
-    for rows, partition_columns in ((1, ()), (20_000, ()), (20_001, ("odd",))):
-        Incremental(key="id").load(target, spark.range(rows))
-        assert target.describe().definition.partition_columns == partition_columns
-        assert target.read().where("odd = id % 2").count() == rows
+@pytest.mark.parametrize("policy", ["ignore", "fail", "append_new_columns", "sync_all_columns"])
+def test_a_table_takes_on_new_partitioning_with_its_next_load(workspace, frame, policy):
+    create_table(workspace.target("t"), frame(SCHEMA, (1, 10)))
+    target = workspace.target("t", partition_by={"tens": "v DIV 10"})
+    for row in ((2, 20), (1, 30)):
+        Incremental(key="id", on_schema_change=policy).load(target, frame(SCHEMA, row))
+    assert target.describe().definition.partition_columns == ("tens",)
+    assert_rows(target.read(), [(1, 30, 3), (2, 20, 2)])
 
 
 def test_an_append_does_not_pick_up_the_files_of_a_killed_one(workspace, frame):

@@ -55,6 +55,19 @@ def test_job_equals_its_sql(spark, duck, data_dir, job):
     assert_equals_sql(spark, duck, data_dir, job)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "increments.catch_up_through_stops",
+        "increments.update_monthly_balances",
+        "mirror.repair_drifted_days",
+    ],
+)
+def test_job_equals_its_sql_with_its_large_table_layout(spark, duck, data_dir, settings, job):
+    settings({LARGE_TABLE_SETTING: "0"})
+    assert_equals_sql(spark, duck, data_dir, job)
+
+
 @pytest.mark.parametrize(
     ("job", "table", "arrived_first"),
     [

@@ -54,7 +54,7 @@ def skewed(spark, hot="0"):
 
 
 def largest_task_share(rows):
-    sizes = [row[1] for row in cut_lineage(rows).groupBy(F.spark_partition_id()).count().collect()]
+    sizes = [row[1] for row in rows.checkpoint().groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -113,9 +113,10 @@ def test_a_hot_timeline_is_scanned_by_many_tasks(spark, settings):
     assert share(500) < 0.06
 
 
-def test_checkpoints_go_to_the_shared_folder(spark):
+def test_lineage_is_cut_in_the_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+    assert shared_folder(spark) in cut_lineage(spark.range(1)).inputFiles()[0]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -67,6 +67,15 @@ def test_history_equals_one_kept_by_hand(workspace, frame, close_missing, partit
     assert leftovers(target) == []
 
 
+def test_a_history_takes_on_partitioning_with_its_next_run(workspace, frame):
+    for number, partition_by in enumerate([{}, BY_CLOSING_DAY, BY_CLOSING_DAY], start=1):
+        target = workspace.target("h", partition_by=partition_by)
+        source = frame(SCHEMA, (1, str(number)))
+        take_snapshot(target, source, SnapshotRule("id"), run_at=day(number))
+    closed_on = [(day(2).date(),), (day(3).date(),), (None,)]
+    assert_rows(target.read().select(*BY_CLOSING_DAY), closed_on)
+
+
 def test_versions_closed_on_earlier_days_are_not_rewritten(workspace, frame):
     target, files = workspace.target("h", partition_by=BY_CLOSING_DAY), []
     for number, value in enumerate("abc", start=1):
