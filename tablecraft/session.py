@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tablecraft.errors import SettingError
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
     # Without this, shuffles of over 2,000 partitions report averages, which hide skew.
@@ -56,15 +57,69 @@ def shared_folder(spark: SparkSession) -> str:
     return (named or context.getCheckpointDir()).rstrip("/")
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, where they outlive any executor.
+def scratch_path(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing uses yet."""
+    return f"{shared_folder(spark)}/steps_{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that Spark's readers would use for ``path``, and its name for the path."""
+    named = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return named.getFileSystem(spark._jsc.hadoopConfiguration()), named
+
 
-    Unlike a checkpoint, the table has a true size for Spark to plan with, and prunable columns.
+class Steps:
+    """The intermediate tables of one computation. As a context, it removes them when it ends.
+
+    They lie in the shared folder, where they outlive any executor. Unlike a checkpoint, a table
+    has a true size for Spark to plan with, and prunable columns.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/steps_{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self) -> None:
+        self._stored: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Steps:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._stored)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and read them back. The shuffle files behind them are freed."""
+        spark = rows.sparkSession
+        path = scratch_path(spark)
+        with changed_setting(spark, _FREE_SHUFFLE_FILES, "true"):
+            rows.write.parquet(path)
+        files, folder = hadoop_path(spark, path)
+        files.deleteOnExit(folder)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        self._stored[stored] = path
+        return stored
+
+    def release(self, *superseded: DataFrame) -> None:
+        """Remove the tables that :meth:`store` wrote for these DataFrames. Others are ignored."""
+        for rows in superseded:
+            if path := self._stored.pop(rows, None):
+                files, folder = hadoop_path(rows.sparkSession, path)
+                files.cancelDeleteOnExit(folder)
+                files.delete(folder, True)
+
+
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Store a result that the caller goes on to read. It is removed when the application ends."""
+    return Steps().store(rows)
+
+
+@contextmanager
+def changed_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of the context."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(key, before)
 
 
 def fresh_attempt() -> dict[str, str]:
