@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.llm import pages
+from tablecraft.llm.chat import ChatTemplate, as_reply_chains, format_conversations
+from tablecraft.llm.embedding_dedup import near_duplicate_vectors
 from tablecraft.llm.exact_dedup import exact_duplicate_groups
 from tablecraft.llm.language_id import identify_languages
 from tablecraft.llm.language_model import TextModel
+from tablecraft.llm.line_dedup import drop_repeated_lines
 from tablecraft.llm.mixing import cyclic_weights, plan_mix
 from tablecraft.llm.packing import pack, packing_items
+from tablecraft.llm.quality import fit_quality_rules, score_quality
 from tablecraft.llm.simhash_dedup import near_duplicate_groups
+from tablecraft.llm.substring_dedup import remove_repeated_passages
 
 SHINGLE_WORDS = 4
 FINGERPRINT_DISTANCE = 4
 SEQUENCE_WORDS = 2048
 SOURCE_WEIGHTS = (3, 1, 2)
+LEAST_QUALITY = 0.3
+PASSAGE_BYTES = 200
+LEAST_COSINE = 0.93
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,6 +51,56 @@ def group_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return groups.selectExpr("doc_id", "keep_id", "group_size", "kept", "digest AS text_sha256")
 
 
+def drop_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that an earlier one, or it itself, has much the same."""
+    return drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses with the long passages that occur twice, and a digest of the rest."""
+    cut = remove_repeated_passages(read_table(spark, folder, "documents"), PASSAGE_BYTES)
+    return cut.selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, by rules that never saw the labels of a held-out fifth."""
+    docs, held_out = read_table(spark, folder, "documents"), F.expr("crc32(string(doc_id)) % 5 = 0")
+    labels = read_table(spark, folder, "labels").selectExpr("doc_id", "quality AS label")
+    scores = score_quality(docs, fit_quality_rules(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def group_close_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near copies under its label, and the least id of its group."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), LEAST_COSINE)
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format each conversation, and digest the turns and trained text that are read back from it."""
+    template, formatted = ChatTemplate(), F.col("formatted")
+    transcript = "array_join(transform(turns, t -> concat(t.role, '\\n', t.text, '\\n')), '')"
+    return (
+        format_conversations(as_reply_chains(conversations), template)
+        .withColumn("turns", template.parse(formatted))
+        .withColumn("trained", template.trained_text(formatted, F.col("loss_spans")))
+        .selectExpr(
+            "conv_id",
+            "bigint(size(turns)) AS n_turns",
+            f"sha2({transcript}, 256) AS turns_sha256",
+            "bigint(length(trained)) AS loss_chars",
+            "sha2(trained, 256) AS loss_sha256",
+            "bigint(length(formatted)) AS formatted_chars",
+        )
+    )
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, near copies apart."""
     docs = read_table(spark, folder, "documents")
