@@ -131,7 +131,8 @@ def _local_join(
 ) -> DataFrame:
     """Introduce the neighbours of each pivot to one another, ``size`` per direction and round.
 
-    New neighbours go first, and the others take turns. So a hub never makes a large group.
+    New neighbours go first, and the others take turns, so a hub never makes a large group. Two old
+    neighbours have met before and are skipped, unless one of them has an enlarged list to fill.
     """
     ends = graph.selectExpr(
         "fresh",
@@ -149,7 +150,8 @@ def _local_join(
     floor = F.least("floor", F.lit(np.nextafter(threshold, -2).item())).alias("floor")
     described = nodes.select("id", "vector").join(lists.select("id", floor, "capacity"), "id")
     members = lookup(around, described, ["id"], "inner")
-    return map_groups(members, ["pivot"], partial(_best_pairs, most=size), _PROPOSALS)
+    members = members.withColumn("fresh", F.col("fresh") | (F.col("capacity") > size))
+    return map_groups(members, ["pivot"], partial(_best_pairs, most=2 * size), _PROPOSALS)
 
 
 def _best_pairs(rows: pa.Table | pa.RecordBatch, bounds: np.ndarray, most: int) -> pa.RecordBatch:
@@ -178,9 +180,12 @@ def _updated(graph: DataFrame | None, offered: DataFrame, least: int, longest: i
     """Each node's closest neighbours, as many as its list holds. Those just taken are ``fresh``."""
     edges = offered.withColumn("fresh", F.lit(True))
     if graph is not None:
-        edges = edges.unionByName(graph).groupBy("id", "neighbour")
-        edges = edges.agg(*(F.max(c).alias(c) for c in ("cosine", "capacity")), F.min("fresh"))
-        edges = edges.toDF(*graph.columns)
+        edges = (
+            edges.unionByName(graph.withColumn("fresh", F.lit(False)))
+            .groupBy("id", "neighbour")
+            .agg(F.max("cosine"), F.max("capacity"), F.bool_and("fresh"))
+            .toDF(*graph.columns)
+        )
     node = Window.partitionBy("id")
     return (
         edges.withColumn("place", F.row_number().over(node.orderBy(F.desc("cosine"), "neighbour")))
