@@ -13,7 +13,7 @@ from tablecraft.plans.loads import quarantine_of
 from tablecraft.plans.project import Project
 from tablecraft.plans.run import LoadMark
 from tablecraft.plans.seed import load_seed
-from tablecraft.plans.snapshot import take_snapshot
+from tablecraft.plans.snapshot import insert_late_extract, take_snapshot
 from tablecraft.plans.table import (
     adopt_files,
     alter_column_types,
@@ -47,6 +47,7 @@ __all__ = [
     "build_table",
     "create_table",
     "insert_by_position",
+    "insert_late_extract",
     "live_catalog_report",
     "load_seed",
     "publish_view",

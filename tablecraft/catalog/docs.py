@@ -7,7 +7,8 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.catalog.relations import Definition, describe, list_relations
+from tablecraft.catalog.editions import Edition, describe
+from tablecraft.catalog.relations import Definition, Relation, list_relations
 from tablecraft.session import report_rows
 
 _LABEL = "label"
@@ -56,19 +57,21 @@ class Docs:
 def live_catalog_report(spark: SparkSession, schemas: Sequence[str]) -> DataFrame:
     """One row per column of every table and view that Spark's catalog has in ``schemas``."""
     names = sorted(name for schema in schemas for name in list_relations(spark, schema))
-    columns = [row for name in names for row in _columns(spark, name)]
+    found = [describe(spark, name) for name in names]
+    storages = {each.storage for each in found if isinstance(each, Edition)}
+    columns = [row for each in found if each.name not in storages for row in _columns(spark, each)]
     return report_rows(spark, columns, _REPORT_SCHEMA)
 
 
-def _columns(spark: SparkSession, name: str) -> Iterator[tuple]:
-    relation = describe(spark, name)
+def _columns(spark: SparkSession, relation: Relation) -> Iterator[tuple]:
+    name = relation.storage if isinstance(relation, Edition) else relation.name
     notes = relation.definition.notes
     columns = spark.sql(f"DESCRIBE TABLE {name}").collect()
     if not relation.is_view:
         columns = columns[: len(relation.definition.types)]
     for index, (column, data_type, comment) in enumerate(columns, start=1):
         yield (
-            *name.split("."),
+            *relation.name.split("."),
             relation.kind,
             relation.definition.comment,
             notes.get(_LABEL),

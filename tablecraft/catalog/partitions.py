@@ -1,13 +1,13 @@
-"""Computing, selecting and overwriting the partitions of a table.
+"""Computing, selecting and dropping the partitions of a table.
 
-A partition is identified by the JSON list of its values as text, so that it can be stored in a
-note. Lists of partitions are as large as the catalog's own, whatever the number of rows.
+A partition is identified by its values as text. Lists of partitions are at most as large as the
+catalog's own, whatever the number of rows.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,10 @@ from tablecraft.functions.columns import column, quote, sql_literal
 from tablecraft.functions.types import unbounded
 from tablecraft.operators.evolve import conform
 
+Partition = tuple[str | None, ...]
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def with_partition_values(rows: DataFrame, partition_by: Mapping[str, str]) -> DataFrame:
     """``rows`` with each partition column computed afresh, so a changed row finds its new place."""
@@ -42,42 +46,49 @@ def arrange_for_writing(rows: DataFrame, definition: Definition) -> DataFrame:
     return rows.hint("rebalance", *places).drop("_bucket") if places else rows
 
 
-def partitions_of(rows: DataFrame, columns: Sequence[str]) -> set[str]:
+def partitions_of(rows: DataFrame, columns: Sequence[str]) -> set[Partition]:
     """The partitions in which ``rows`` lie."""
     values = rows.select(*map(column, columns)).distinct()
-    return {row[0] for row in values.selectExpr(_identity(columns)).collect()}
+    return set(map(tuple, values.select([column(c).cast("string") for c in columns]).collect()))
 
 
-def rows_in(table: DataFrame, columns: Sequence[str], partitions: Collection[str]) -> DataFrame:
-    """The table's rows in ``partitions``. No file of any other partition is opened."""
-    if not partitions:
-        return table.limit(0)
-    return table.where(f"{_identity(columns)} IN ({', '.join(map(sql_literal, partitions))})")
+def stored_partitions(spark: SparkSession, table: str) -> list[Partition]:
+    """The partitions that the catalog has for a table."""
+
+    def value(step: str) -> str | None:
+        text = step.partition("=")[2]
+        return None if text == _NULL_PARTITION else unquote(text)
 
+    paths = spark.sql(f"SHOW PARTITIONS {table}").collect()
+    return [tuple(map(value, path.split("/"))) for (path,) in paths]
 
-def overwrite_partitions(spark: SparkSession, table: str, source_table: str) -> None:
-    """Replace those partitions of ``table`` for which ``source_table`` has rows."""
-    # In static mode this statement would empty all other partitions. A session of its own keeps
-    # the mode safe from other threads, and theirs from it.
-    session = spark.newSession()
-    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
-    session.sql(f"INSERT OVERWRITE TABLE {table} SELECT * FROM {source_table}")
-    spark.catalog.refreshTable(table)
+
+def within(definition: Definition, partitions: Collection[Partition]) -> str:
+    """A SQL condition that is true just in ``partitions``, in a form that a metastore prunes on."""
+    if not partitions:
+        return "false"
+    columns, conditions = definition.partition_columns, []
+    for name, texts in zip(columns, zip(*partitions), strict=True):
+        kind = unbounded(definition.types[name])
+        values = [f"CAST({sql_literal(text)} AS {kind})" for text in sorted(set(texts) - {None})]
+        choices = [f"{quote(name)} IN ({', '.join(values)})"] if values else []
+        choices += [f"{quote(name)} IS NULL"] if None in texts else []
+        conditions.append(f"({' OR '.join(choices)})")
+    if len(columns) > 1:
+        own = ", ".join(f"string({quote(name)})" for name in columns)
+        listed = sorted(f"array({', '.join(map(sql_literal, each))})" for each in partitions)
+        conditions.append(f"array({own}) IN ({', '.join(listed)})")
+    return " AND ".join(conditions)
 
 
 def drop_partitions(
-    spark: SparkSession, table: str, columns: Sequence[str], partitions: Collection[str]
+    spark: SparkSession, table: str, columns: Sequence[str], partitions: Collection[Partition]
 ) -> None:
     """Drop those of ``partitions`` that the table has."""
 
-    def specification(partition: str) -> str:
-        pairs = zip(columns, json.loads(partition), strict=True)
+    def specification(partition: Partition) -> str:
+        pairs = zip(columns, partition, strict=True)
         return f"PARTITION ({', '.join(f'{quote(k)} = {sql_literal(v)}' for k, v in pairs)})"
 
     if partitions:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(specification, partitions))}")
-
-
-def _identity(columns: Sequence[str]) -> str:
-    return f"to_json(array({', '.join(f'string({quote(name)})' for name in columns)}))"

@@ -1,14 +1,15 @@
 """Changing a file-based table so that a run may stop at any point without losing rows.
 
-Such tables have no transactions, so new rows are always complete in a work table before the
-target is touched. From there, :func:`recover` needs nothing but the catalog:
+Such tables have no transactions. So new rows are always complete before the target is touched, and
+one statement then publishes them together with their notes:
 
-- A whole table is published by two renames. Until the second, the old rows are restored.
-- Partitions are published by copying them over the target's. The work table is marked as
-  committed first, and from then on the copy is repeated until it has succeeded.
+- A partitioned table moves on to its next edition, which holds only the partitions that change.
+- Any other table is replaced by two renames. Until the second, the old rows are restored.
 
-Work tables are named ``<target>__<role>_<8 hex digits>``; no other relation is ever dropped.
-The files of an external table are never changed or removed: its next edition is a managed table.
+A run that fails before that statement leaves the old rows. After it, the run has succeeded, and
+what is left to tidy falls to the next :func:`recover`. Work tables are named
+``<target>__<role>_<8 hex digits>``; no other relation is ever dropped. The files of an external
+table are never changed or removed: its successor is a managed table.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
 from operator import attrgetter
@@ -24,54 +25,61 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tablecraft.catalog import partitions, relations
+from tablecraft.catalog import editions, partitions, relations
+from tablecraft.catalog.editions import Edition
+from tablecraft.catalog.partitions import Partition
 from tablecraft.catalog.relations import Definition, Relation
 from tablecraft.catalog.target import Target
 from tablecraft.functions.columns import find_name, missing_names
 from tablecraft.functions.types import declared_types, unbounded
 from tablecraft.operators.evolve import conform, overridden
 from tablecraft.operators.strategies import append_by_name
+from tablecraft.session import hadoop_path, names_in
 
 logger = logging.getLogger(__name__)
 
-_REBUILD, _BACKUP, _STAGED, _PARTITIONS = _ROLES = ("tmp", "backup", "staged", "partitions")
+_REBUILD, _BACKUP, _STAGED, _STORAGE = _ROLES = ("tmp", "backup", "staged", "rows")
 
-# Notes: a table is being renamed; its partitions are complete; one of them is left without rows.
-_MOVING, _COMMITTED, _EMPTIED = "moving", "committed", "emptied."
+# Notes: a table is being renamed; the files of the named work table belong to this one.
+_MOVING, _APPENDED = "moving", "appended"
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 def leftovers(target: Target) -> list[str]:
-    """The names of the target's work tables."""
-    pattern = re.compile(rf"{re.escape(target.name)}__({'|'.join(_ROLES)})_[0-9a-f]{{8}}")
-    names = relations.list_relations(target.spark, target.schema, f"{target.table}__*")
-    return [name for name in names if pattern.fullmatch(name)]
+    """The names of the tables that hold unfinished or superseded work on the target."""
+    stored = target.describe()
+    in_use = stored.storage if isinstance(stored, Edition) and not stored.interrupted else None
+    return [name for name in _work_tables(target) if name != in_use]
 
 
 def recover(target: Target) -> Relation | None:
-    """Undo or finish what a stopped run left, clear its work tables, and describe the target."""
-    spark = target.spark
-    for name in leftovers(target):
-        work = relations.describe(spark, name)
-        is_backup = name.startswith(f"{target.name}__{_BACKUP}")
-        if is_backup and not spark.catalog.tableExists(target.name):
-            logger.warning("Restoring %s from %s", target.name, name)
-            _rename(target, work, target.name)
-        elif _COMMITTED in work.definition.notes:
-            logger.warning("Publishing the partitions in %s again", name)
-            _publish_partitions(target, work)
-        else:
-            logger.info("Dropping the leftover %s", name)
-            relations.drop(spark, work)
+    """Undo or finish what a stopped run left, clear its work tables, and describe the target.
 
-    stored = target.describe()
-    if stored is None or stored.is_view:
-        return stored
-    spark.catalog.refreshTable(target.name)
-    if _MOVING in stored.definition.notes:
+    This also drops the partitions that the last change replaced. They are kept until now, so that
+    queries which began before that change can finish.
+    """
+    spark, stored = target.spark, target.describe()
+    work_tables = _work_tables(target)
+    backups = [name for name in work_tables if name.startswith(f"{target.name}__{_BACKUP}")]
+    if backups and stored is None:
+        logger.warning("Restoring %s from %s", target.name, backups[0])
+        _rename(target, backups[0], target.name)
+        return recover(target)
+    if stored and _MOVING in stored.definition.notes:
         _settle(target, target.name)
-        return target.describe()
+        return recover(target)
+
+    if isinstance(stored, Edition):
+        editions.drop_hidden(spark, stored)
+        work_tables = missing_names(work_tables, [stored.storage])
+    elif stored and not stored.is_view:
+        if (appended := stored.definition.notes.get(_APPENDED)) in work_tables:
+            _move_files_in(target, appended)
+        spark.catalog.refreshTable(target.name)
+    for name in work_tables:
+        logger.info("Dropping the leftover %s", name)
+        relations.drop(spark, name)
     return stored
 
 
@@ -90,7 +98,17 @@ def staged(target: Target, rows: DataFrame) -> Iterator[DataFrame]:
     except Exception:
         target.spark.sql(f"DROP TABLE IF EXISTS {name}")
         raise
-    target.spark.sql(f"DROP TABLE IF EXISTS {name}")
+    with tidying(target):
+        target.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+@contextmanager
+def tidying(target: Target) -> Iterator[None]:
+    """Frame work that follows a publication. An error in it cannot fail the run any more."""
+    try:
+        yield
+    except Exception:
+        logger.exception("%s is published, but the next run must tidy up after it", target.name)
 
 
 def replace_table(target: Target, rows: DataFrame, definition: Definition = Definition()) -> None:
@@ -98,28 +116,25 @@ def replace_table(target: Target, rows: DataFrame, definition: Definition = Defi
 
     Columns take their types from ``definition`` where it has them, otherwise from ``rows``.
     """
+    spark, old = target.spark, target.describe()
     rows = partitions.with_partition_values(rows, target.partition_by)
     definition = _laid_out(target, definition, overridden(declared_types(rows), definition.types))
     with _recovering(target):
-        work = _work_name(target, _REBUILD)
-        relations.declare_table(target.spark, work, definition)
-        with target.monitor("build"):
-            _fill(work, rows, definition)
-        _swap_in(target, Relation(work, is_view=False, is_managed=True, definition=definition))
+        if definition.partition_columns:
+            storage = _work_name(target, _STORAGE)
+            first = Edition(name=target.name, definition=definition, storage=storage)
+            with target.monitor("build"):
+                editions.write(spark, first, rows)
+            _show(target, old, replace(definition, notes={}), editions.query_of(first))
+        else:
+            _swap_in(target, old, _filled_work_table(target, rows, definition))
 
 
 def replace_view(target: Target, query: str) -> None:
     """Publish ``query`` as a view in place of whatever has the target's name."""
-    spark = target.spark
-    definition = target.docs.applied_to(Definition(declared_types(spark.sql(f"({query}\n)"))))
-    stored = target.describe()
+    types = declared_types(target.spark.sql(f"({query}\n)"))
     with _recovering(target):
-        work = _work_name(target, _REBUILD)
-        if stored is None or stored.is_view:
-            relations.declare_view(spark, target.name, definition, query)
-        else:
-            relations.declare_view(spark, work, definition, query)
-            _swap_in(target, relations.describe(spark, work))
+        _show(target, target.describe(), target.docs.applied_to(Definition(types)), query)
 
 
 def change_table(
@@ -131,22 +146,21 @@ def change_table(
     types: Mapping[str, str] | None = None,
     notes: Mapping[str, Any] | None = None,
 ) -> None:
-    """Replace the ``stored`` table's rows by ``transform`` of them.
+    """Replace the rows of the ``stored`` table, which is recovered, by ``transform`` of them.
 
     Args:
-        affected: Selects the rows that ``transform`` may change or remove. If it is given, only
-            their partitions are passed to ``transform``, and only those and the partitions that
-            rows arrive in are rewritten.
+        affected: Selects rows from each partition that ``transform`` may change. If it is given,
+            only those partitions are passed to ``transform`` and rewritten. Others that rows
+            arrive in keep their files and gain new ones.
         types: The table's columns from now on.
         notes: Stored so that they take effect if and only if the new rows do.
     """
-    old = stored.definition
-    new = _laid_out(target, replace(old, notes={**old.notes, **(notes or {})}), types or old.types)
-    current = conform(target.read(), types or old.types)
-    if affected and old.partition_columns and _changes_in_place(stored, new):
-        with _recovering(target):
-            work = _stage_partitions(target, current, transform, affected, new)
-            _publish_partitions(target, work)
+    new = _next_definition(target, stored, types, notes)
+    current = conform(target.read(), types or stored.definition.types)
+    if affected and isinstance(stored, Edition) and _keeps_layout(stored, new):
+        touched = partitions.partitions_of(affected(current), new.partition_columns)
+        changed = transform(current.where(partitions.within(new, touched)))
+        _publish_edition(target, stored, new, changed, touched)
     else:
         replace_table(target, transform(current), new)
 
@@ -159,31 +173,40 @@ def append_rows(
     types: Mapping[str, str] | None = None,
     notes: Mapping[str, Any] | None = None,
 ) -> None:
-    """Add ``rows`` to the ``stored`` table by column name.
+    """Add ``rows`` by column name to the ``stored`` table, which is recovered.
 
-    Unless types change or ``notes`` must take effect with the rows, no stored row is read or
-    rewritten: Spark's commit protocol adds the new files only if the whole write succeeds.
+    Unless types or layout change, no stored row is read or rewritten. An unpartitioned table gains
+    the new files one by one once all are written; with ``notes``, recovery moves in any remainder.
     """
-    new = _laid_out(target, stored.definition, types or stored.definition.types)
-    if notes or not _changes_in_place(stored, new):
-        change_table(
-            target,
-            stored,
-            lambda current: append_by_name(current, rows),
-            lambda current: current.limit(0),
-            types=types,
-            notes=notes,
-        )
-        return
-    with target.monitor("build"):
-        placed = partitions.with_partition_values(conform(rows, new.types), target.partition_by)
-        arranged = partitions.arrange_for_writing(placed, new)
-        relations.insert_into(target.spark, target.name, arranged)
-    relations.redescribe(target.spark, stored, new)
+    spark, new = target.spark, _next_definition(target, stored, types, notes)
+    placed = partitions.with_partition_values(conform(rows, new.types), target.partition_by)
+    plainly_partitioned = new.partition_columns and not isinstance(stored, Edition)
+    if not _keeps_layout(stored, new) or (notes and plainly_partitioned):
+        replace_table(target, append_by_name(conform(target.read(), new.types), rows), new)
+    elif isinstance(stored, Edition):
+        _publish_edition(target, stored, new, placed, ())
+    elif notes:
+        with _recovering(target):
+            work = _filled_work_table(target, placed, new)
+            with target.monitor("publish"):
+                relations.redescribe(spark, stored, replace(new, notes=new.notes | {_APPENDED: work}))
+        with tidying(target), target.monitor("cleanup"), _recovering(target):
+            _move_files_in(target, work)
+            relations.drop(spark, work)
+    else:
+        relations.redescribe(spark, stored, new)
+        with target.monitor("build"):
+            relations.insert_into(spark, target.name, partitions.arrange_for_writing(placed, new))
+
+
+def _work_tables(target: Target) -> list[str]:
+    pattern = re.compile(rf"{re.escape(target.name)}__({'|'.join(_ROLES)})_[0-9a-f]{{8}}")
+    names = relations.list_relations(target.spark, target.schema, f"{target.table}__*")
+    return [name for name in names if pattern.fullmatch(name)]
 
 
 def _work_name(target: Target, role: str) -> str:
-    relations.create_schema(target.spark, target.schema, target.schema_location)
+    target.open_schema()
     return f"{target.name}__{role}_{uuid.uuid4().hex[:8]}"
 
 
@@ -196,6 +219,13 @@ def _recovering(target: Target) -> Iterator[None]:
         raise
 
 
+def _next_definition(
+    target: Target, stored: Relation, types: Mapping[str, str] | None, notes: Mapping | None
+) -> Definition:
+    old = stored.definition
+    return _laid_out(target, replace(old, notes={**old.notes, **(notes or {})}), types or old.types)
+
+
 def _laid_out(target: Target, definition: Definition, types: Mapping[str, str]) -> Definition:
     """``definition`` with these columns and the target's layout and descriptions."""
     wanted = target.partition_by or definition.partition_columns
@@ -208,40 +238,79 @@ def _laid_out(target: Target, definition: Definition, types: Mapping[str, str])
     return target.docs.applied_to(laid_out)
 
 
-def _changes_in_place(stored: Relation, new: Definition) -> bool:
+def _keeps_layout(stored: Relation, new: Definition) -> bool:
     layout = attrgetter("types", "partition_columns", "buckets")
     return stored.is_managed and layout(stored.definition) == layout(new)
 
 
-def _fill(work_table: str, rows: DataFrame, definition: Definition) -> None:
-    partitions.arrange_for_writing(rows, definition).write.insertInto(work_table)
+def _filled_work_table(target: Target, rows: DataFrame, definition: Definition) -> str:
+    work = _work_name(target, _REBUILD)
+    relations.declare_table(target.spark, work, definition)
+    with target.monitor("build"):
+        partitions.arrange_for_writing(rows, definition).write.insertInto(work)
+    return work
+
+
+def _publish_edition(
+    target: Target, old: Edition, new: Definition, rows: DataFrame, replaced: Collection[Partition]
+) -> None:
+    spark, edition = target.spark, replace(old, definition=new, number=old.number + 1)
+    with _recovering(target):
+        with target.monitor("build"):
+            editions.write(spark, edition, partitions.with_partition_values(rows, target.partition_by))
+        with target.monitor("publish"):
+            relations.redescribe(spark, replace(old, name=old.storage), replace(new, notes={}))
+            query = editions.query_of(replace(edition, replaced=replaced))
+            relations.alter_view(spark, target.name, query)
+    _clean_up(target, None)
 
 
-def _swap_in(target: Target, work: Relation) -> None:
-    old = target.describe()
+def _show(target: Target, old: Relation | None, definition: Definition, query: str) -> None:
+    """Make the target's name a view, in one step unless it is the name of a plain table."""
+    spark = target.spark
+    if old and not (old.is_view or isinstance(old, Edition)):
+        work = _work_name(target, _REBUILD)
+        relations.declare_view(spark, work, definition, query)
+        _swap_in(target, old, work)
+        return
+    with target.monitor("publish"):
+        if isinstance(old, Edition) and definition.partition_columns:
+            relations.alter_view(spark, target.name, query)
+        else:
+            relations.declare_view(spark, target.name, definition, query)
+    _clean_up(target, old)
+
+
+def _swap_in(target: Target, old: Relation | None, work: str) -> None:
     backup = _work_name(target, _BACKUP)
-    if old:
-        _rename(target, old, backup)
     with target.monitor("publish"):
-        if work.is_view:
+        if old:
+            _rename(target, target.name, backup)
             # A view that reads the table it replaces fails here, while that can be restored.
-            target.spark.table(work.name)
+            target.spark.table(work)
         _rename(target, work, target.name)
-    with target.monitor("cleanup"):
-        if old:
-            relations.drop(target.spark, replace(old, name=backup))
+    _clean_up(target, old, backup if old else None)
+
 
+def _clean_up(target: Target, old: Relation | None, backup: str | None = None) -> None:
+    with tidying(target), target.monitor("cleanup"):
+        if backup:
+            relations.drop(target.spark, backup)
+        if isinstance(old, Edition):
+            relations.drop(target.spark, old.storage)
 
-def _rename(target: Target, relation: Relation, new_name: str) -> None:
+
+def _rename(target: Target, name: str, new_name: str) -> None:
     """Rename a relation.
 
     Renaming a managed table moves its folder, but a catalog may go on looking for the partitions
     at their old place, and the table then reads as empty. It is marked until they are found again.
     """
+    relation = relations.describe(target.spark, name)
     moves_partitions = relation.is_managed and relation.definition.partition_columns
     if moves_partitions:
-        relations.set_notes(target.spark, relation.name, {_MOVING: True})
-    target.spark.sql(f"ALTER {relation.kind} {relation.name} RENAME TO {new_name}")
+        relations.set_notes(target.spark, name, {_MOVING: True})
+    relations.rename(target.spark, relation, new_name)
     if moves_partitions:
         _settle(target, new_name)
 
@@ -251,32 +320,11 @@ def _settle(target: Target, name: str) -> None:
     relations.remove_note(target.spark, name, _MOVING)
 
 
-def _stage_partitions(
-    target: Target, current: DataFrame, transform: Transform, affected: Transform, new: Definition
-) -> Relation:
-    """Write the complete new contents of every touched partition, and mark them as committed."""
-    spark, columns = target.spark, new.partition_columns
-    work = _work_name(target, _PARTITIONS)
-    relations.declare_table(spark, work, new)
-    with target.monitor("build"):
-        leaving = partitions.partitions_of(affected(current), columns)
-        changed = transform(partitions.rows_in(current, columns, leaving))
-        _fill(work, partitions.with_partition_values(changed, target.partition_by), new)
-        written = partitions.partitions_of(spark.table(work), columns)
-        if joined := written - leaving:
-            partitions.rows_in(current, columns, joined).write.insertInto(work)
-    emptied = {f"{_EMPTIED}{index}": name for index, name in enumerate(leaving - written)}
-    relations.set_notes(spark, work, {_COMMITTED: True, **emptied})
-    return relations.describe(spark, work)
-
-
-def _publish_partitions(target: Target, work: Relation) -> None:
-    spark, notes = target.spark, work.definition.notes
-    emptied = [value for key, value in notes.items() if key.startswith(_EMPTIED)]
-    lasting = {k: v for k, v in notes.items() if not k.startswith((_EMPTIED, _COMMITTED))}
-    with target.monitor("publish"):
-        partitions.overwrite_partitions(spark, target.name, work.name)
-        partitions.drop_partitions(spark, target.name, work.definition.partition_columns, emptied)
-        relations.redescribe(spark, target.stored_table(), replace(work.definition, notes=lasting))
-    with target.monitor("cleanup"):
-        relations.drop(spark, work)
+def _move_files_in(target: Target, work: str) -> None:
+    spark = target.spark
+    source, folder = (relations.describe(spark, name).location for name in (work, target.name))
+    for name in names_in(spark, source, "part-*"):
+        files, path = hadoop_path(spark, f"{source}/{name}")
+        if not files.rename(path, hadoop_path(spark, f"{folder}/{name}")[1]):
+            raise OSError(f"Could not move {name} into {folder}")
+    spark.catalog.refreshTable(target.name)

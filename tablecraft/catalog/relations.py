@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablecraft.catalog import records
 from tablecraft.functions.columns import find_name, quote, sql_literal
 from tablecraft.functions.types import declared_types
 from tablecraft.session import fresh_attempt
@@ -59,6 +60,15 @@ class Relation:
     definition: Definition
     owner: str | None = None
     created_at: str | None = None
+    location: str | None = None
+    query: str | None = None
+
+    @classmethod
+    def from_record(cls, record: Mapping[str, Any]) -> Relation:
+        """A relation as it was recorded beside the tables."""
+        buckets = record["definition"]["buckets"]
+        definition = Definition(**record["definition"] | {"buckets": buckets and Buckets(**buckets)})
+        return cls(**record | {"definition": definition})
 
     @property
     def kind(self) -> str:
@@ -75,32 +85,31 @@ def list_relations(spark: SparkSession, schema: str, pattern: str = "*") -> list
 
 
 def describe(spark: SparkSession, name: str) -> Relation | None:
-    """The relation of that name, if any. A view's types are left out, as it may be broken."""
+    """The relation of that name, if any. A view's types are left blank, as it may be broken."""
     if not spark.catalog.tableExists(name):
         return None
     details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
     is_view = details["type"] == "VIEW"
+    blank = {column["name"]: "" for column in details["columns"]}
     return Relation(
         name,
         is_view,
         is_managed=details["type"] == "MANAGED",
-        definition=_definition_from(details, {} if is_view else declared_types(spark.table(name))),
+        definition=_definition_from(details, blank if is_view else declared_types(spark.table(name))),
         owner=details.get("owner"),
         created_at=details.get("created_time"),
+        location=details.get("location"),
+        query=details.get("view_text"),
     )
 
 
-def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> None:
-    """Create the schema unless it exists."""
-    if not spark.catalog.databaseExists(quote(schema)):
-        place = f"LOCATION {sql_literal(location)}" if location else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(schema)} {place}")
+def schema_location(spark: SparkSession, schema: str) -> str:
+    """The folder that holds a schema's managed tables."""
+    return spark.catalog.getDatabase(quote(schema)).locationUri
 
 
-def declare_table(
-    spark: SparkSession, name: str, definition: Definition, location: str | None = None
-) -> None:
-    """Create an empty table, or an external one over the files at ``location``."""
+def table_statement(name: str, definition: Definition, location: str | None = None) -> str:
+    """The SQL that creates an empty table, or an external one over the files at ``location``."""
     columns = ", ".join(
         f"{quote(column)} {kind} {_column_comment(definition, column)}"
         for column, kind in definition.types.items()
@@ -115,14 +124,39 @@ def declare_table(
         clauses.append(f"CLUSTERED BY ({keys}) INTO {buckets.count} BUCKETS")
     if location:
         clauses.append(f"LOCATION {sql_literal(location)}")
-    spark.sql(" ".join(clauses + _descriptive_clauses(definition)))
+    return " ".join(clauses + _descriptive_clauses(definition))
 
 
-def declare_view(spark: SparkSession, name: str, definition: Definition, query: str) -> None:
-    """Create a view, or replace one in a single step."""
+def view_statement(name: str, definition: Definition, query: str) -> str:
+    """The SQL that creates or replaces a view."""
     columns = ", ".join(f"{quote(c)} {_column_comment(definition, c)}" for c in definition.types)
     clauses = " ".join(_descriptive_clauses(definition))
-    spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) {clauses} AS {query}")
+    return f"CREATE OR REPLACE VIEW {name} ({columns}) {clauses} AS {query}"
+
+
+def declare_table(
+    spark: SparkSession, name: str, definition: Definition, location: str | None = None
+) -> None:
+    """Create an empty table, or an external one over the files at ``location``."""
+    _change(spark, name, table_statement(name, definition, location))
+
+
+def declare_view(spark: SparkSession, name: str, definition: Definition, query: str) -> None:
+    """Create a view, or replace one together with its descriptions."""
+    _change(spark, name, view_statement(name, definition, query))
+
+
+def alter_view(spark: SparkSession, name: str, query: str) -> None:
+    """Give a view another query. Unlike replacing it, this never leaves the name without one."""
+    _change(spark, name, f"ALTER VIEW {name} AS {query}")
+
+
+def rename(spark: SparkSession, relation: Relation, new_name: str) -> None:
+    """Rename a table or view."""
+    spark.sql(f"ALTER {relation.kind} {relation.name} RENAME TO {new_name}")
+    if not relation.is_managed:
+        _record(spark, new_name)
+        _record(spark, relation.name)
 
 
 def insert_into(spark: SparkSession, table: str, rows: DataFrame) -> None:
@@ -136,11 +170,12 @@ def redescribe(spark: SparkSession, table: Relation, wanted: Definition) -> None
     """Give a table the comments and notes of ``wanted``, where it does not have them yet."""
     stored = table.definition
     if wanted.comment != stored.comment:
-        spark.sql(f"COMMENT ON TABLE {table.name} IS {sql_literal(wanted.comment)}")
+        _change(spark, table.name, f"COMMENT ON TABLE {table.name} IS {sql_literal(wanted.comment)}")
     for column in stored.types:
         comment = _column_comment(wanted, column)
         if comment and comment != _column_comment(stored, column):
-            spark.sql(f"ALTER TABLE {table.name} ALTER COLUMN {quote(column)} {comment}")
+            statement = f"ALTER TABLE {table.name} ALTER COLUMN {quote(column)} {comment}"
+            _change(spark, table.name, statement)
     changed = {key: value for key, value in wanted.notes.items() if stored.notes.get(key) != value}
     set_notes(spark, table.name, changed)
 
@@ -148,17 +183,38 @@ def redescribe(spark: SparkSession, table: Relation, wanted: Definition) -> None
 def set_notes(spark: SparkSession, table: str, notes: Mapping[str, Any]) -> None:
     """Store notes on a table, all in one step."""
     if notes:
-        spark.sql(f"ALTER TABLE {table} SET {_properties_clause(notes, {})}")
+        _change(spark, table, f"ALTER TABLE {table} SET {_properties_clause(notes, {})}")
 
 
 def remove_note(spark: SparkSession, table: str, key: str) -> None:
     """Remove a note from a table."""
-    spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES ({sql_literal(_NOTE_PREFIX + key)})")
+    name = sql_literal(_NOTE_PREFIX + key)
+    _change(spark, table, f"ALTER TABLE {table} UNSET TBLPROPERTIES ({name})")
+
+
+def drop(spark: SparkSession, name: str) -> None:
+    """Drop the table or view of that name, if any."""
+    if relation := describe(spark, name):
+        spark.sql(f"DROP {relation.kind} {name}")
+        if not relation.is_managed:
+            _record(spark, name)
+
+
+def _change(spark: SparkSession, name: str, statement: str) -> None:
+    spark.sql(statement)
+    _record(spark, name)
 
 
-def drop(spark: SparkSession, relation: Relation) -> None:
-    """Drop a table or view."""
-    spark.sql(f"DROP {relation.kind} IF EXISTS {relation.name}")
+def _record(spark: SparkSession, name: str) -> None:
+    """Keep what the catalog has under this name for later processes, if it would forget it."""
+    if not records.needed(spark):
+        return
+    relation, (schema, _, own_name) = describe(spark, name), name.partition(".")
+    if relation and relation.is_managed:
+        folder = relation.location
+    else:
+        folder = records.folder_for_others(schema_location(spark, schema), own_name)
+    records.write(spark, folder, asdict(relation) if relation else {})
 
 
 def _definition_from(details: Mapping[str, Any], types: Mapping[str, str]) -> Definition:

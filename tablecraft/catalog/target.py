@@ -11,7 +11,9 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.catalog.docs import Docs
-from tablecraft.catalog.relations import Buckets, Relation, describe
+from tablecraft.catalog.editions import describe
+from tablecraft.catalog.relations import Buckets, Relation
+from tablecraft.catalog.schemas import open_schema
 from tablecraft.errors import RelationError, SettingError
 from tablecraft.session import shared_folder
 
@@ -22,6 +24,9 @@ _IDENTIFIER = "[A-Za-z_][A-Za-z0-9_]*"
 class Hooks:
     """SQL statements around a build. ``{this}`` in them stands for the target's name.
 
+    ``{storage}`` stands for the table that holds the target's files. That is another one if the
+    target is partitioned, and statements such as ``ANALYZE TABLE`` must name it.
+
     Attributes:
         pre: Run first, in order. A failure stops the build.
         header: Run after those and right before the model, for instance to set options.
@@ -41,7 +46,8 @@ class Target:
         name: ``schema.name`` in the session's catalog.
         partition_by: Partition columns, each with the SQL expression that computes it from the
             other columns, or with its own name. A change then rewrites only the partitions that
-            it touches. A stored table takes on a new partitioning with its next change.
+            it touches, and readers see all of it or none. A stored table takes on a new
+            partitioning with its next change.
         buckets: Hash buckets on the merge key, which spare each load the table's shuffle.
         schema_location: Where to put the schema if it has to be created.
         monitor: Given the name of each stage of a write ('build', 'publish', 'cleanup'), returns
@@ -80,8 +86,13 @@ class Target:
         """A plain target in the same schema, named after this one."""
         return Target(self.spark, f"{self.name}__{suffix}", schema_location=self.schema_location)
 
+    def open_schema(self) -> None:
+        """Make sure that the catalog has the schema, with all that earlier processes left in it."""
+        open_schema(self.spark, self.schema, self.schema_location)
+
     def describe(self) -> Relation | None:
         """What the catalog has under this name, if anything."""
+        self.open_schema()
         return describe(self.spark, self.name)
 
     def stored_table(self) -> Relation:
@@ -93,6 +104,7 @@ class Target:
 
     def read(self) -> DataFrame:
         """The current rows. Read again after every change: older DataFrames list older files."""
+        self.open_schema()
         return self.spark.table(self.name)
 
 
@@ -111,7 +123,7 @@ class Workspace:
         self.schema_location = f"{self._root}/tables"
 
     def target(self, name: str, **settings) -> Target:
-        """A target in this workspace. The schema is created with its first relation."""
+        """A target in this workspace. The schema is created when it is first used."""
         name = f"{self.schema}.{name}"
         return Target(self.spark, name, schema_location=self.schema_location, **settings)
 

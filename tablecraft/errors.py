@@ -23,3 +23,7 @@ class DuplicateKeyError(TablecraftError):
 
 class TransferError(TablecraftError):
     """An external database did not receive exactly the rows that were sent."""
+
+
+class LateLoadError(TablecraftError):
+    """A load belongs before others that the table already has, and cannot be put there."""

@@ -48,6 +48,11 @@ def epoch_microseconds(value: Expression) -> Column:
     return (elapsed.cast("decimal(20,6)") * 1_000_000).cast("bigint")
 
 
+def time_after(microseconds: int) -> datetime:
+    """The inverse of :func:`microseconds_of`."""
+    return EPOCH + timedelta(microseconds=microseconds)
+
+
 def microseconds_of(value: datetime) -> int:
     """Microseconds from the start of 1970 to ``value``."""
     return (value - EPOCH) // timedelta(microseconds=1)

@@ -12,8 +12,10 @@ from tablecraft.operators.catalog_dumps import (
     leftover_work_tables,
     staged_schema_drift,
 )
+from tablecraft.operators.grants import grant_changes
 
 DOCUMENTED_SCHEMAS = ("finance", "marts")
+RUNNING_USER_SETTING = "spark.tablecraft.runningUser"
 
 
 def document_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +45,9 @@ def find_broken_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the views that can no longer be read, each with the nearest relation that it misses."""
     house = Warehouse(spark, data_dir)
     return broken_views(house.read("info_tables"), house.read("view_deps"))
+
+
+def plan_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the grants and revokes that the relations' settings call for, without making any."""
+    house, user = Warehouse(spark, data_dir), spark.conf.get(RUNNING_USER_SETTING, "LOADER")
+    return grant_changes(house.read("sys_privileges"), house.read("grant_settings"), user)

@@ -105,3 +105,26 @@ FIND_BROKEN_VIEWS = f"""
     WINDOW each_view AS (PARTITION BY view_schema, view_name)
     QUALIFY row_number() OVER (each_view ORDER BY distance, table_schema, table_name) = 1
 """
+
+PLAN_GRANTS = """
+    WITH wanted AS (
+        SELECT if(quoted, trim(table_schema, ' '), upper(trim(table_schema, ' '))) AS table_schema,
+               if(quoted, trim(table_name, ' '), upper(trim(table_name, ' '))) AS table_name,
+               upper(trim(privilege_type, ' ')) AS privilege_type,
+               upper(trim(grantee, ' ')) AS grantee
+        FROM grant_settings
+    ),
+    held AS (
+        FROM (
+            SELECT trim(table_schema, ' ') AS table_schema, trim(table_name, ' ') AS table_name,
+                   upper(trim(privilege_type, ' ')), upper(trim(grantee, ' ')) AS holder
+            FROM sys_privileges
+        ) SEMI JOIN wanted USING (table_schema, table_name)
+        WHERE holder != 'LOADER'
+    )
+    FROM (
+        SELECT *, 'grant' AS change_kind FROM (FROM wanted EXCEPT FROM held)
+        UNION ALL SELECT *, 'revoke' FROM (FROM held EXCEPT FROM wanted)
+    )
+    WHERE privilege_type != '' AND grantee != ''
+"""

@@ -1,19 +1,22 @@
 """Exchanging tables with an external database.
 
-The session setting ``spark.tablecraft.jdbc.url`` names the database, and any other
-``spark.tablecraft.jdbc.<name>`` becomes a connection property. Without a URL the jobs use a
-stand-in inside their own process, which works only in a local session.
+The session setting ``spark.tablecraft.jdbc.url`` names the database. ``.readers`` and ``.writers``
+say how many connections it can serve, and any other ``spark.tablecraft.jdbc.<name>`` becomes a
+connection property. Without a URL the jobs use a stand-in inside their own process, which works
+only in a local session.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.jobs.warehouse import Warehouse, accounts_in
 from tablecraft.operators.feeds import first_batch
+from tablecraft.operators.snapshot import VALID_FROM
 from tablecraft.plans.table import build_table
 from tablecraft.sources.jdbc import Database, embedded_database
 
@@ -37,8 +40,14 @@ def export_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     with _external_table(house) as (database, table):
         for _ in ("create", "reload"):
             database.load(table, house.read("account_history"))
-        exported = database.read(f"SELECT * FROM {table}", split_by=["account_id", "parent_id"])
-        return build_table(house.target("exported_history"), exported)
+        # The versions of a hot account differ in their start, so that divides its reads.
+        minute = (
+            "{fn TIMESTAMPDIFF(SQL_TSI_MINUTE, {ts '2000-01-01 00:00:00'}, "
+            f"{database.quote(VALID_FROM)})}}"
+        )
+        query = f"SELECT v.*, {minute} AS {database.quote('start_minute')} FROM {table} v"
+        exported = database.read(query, split_by=["account_id", "start_minute"])
+        return build_table(house.target("exported_history"), exported.drop("start_minute"))
 
 
 def merge_accounts_externally(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +69,9 @@ def _external_table(house: Warehouse) -> Iterator[tuple[Database, str]]:
     spark, table = house.spark, house.workspace.schema
     settings = spark.conf.getAll.items()
     properties = {k.removeprefix(_SETTINGS): v for k, v in settings if k.startswith(_SETTINGS)}
+    limits = {name: int(properties.pop(name)) for name in {"readers", "writers"} & set(properties)}
     if url := properties.pop("url", None):
-        yield Database(spark, url, properties), table
+        yield Database(spark, url, properties, **limits), table
     else:
         with embedded_database(spark) as database:
-            yield database, table
+            yield replace(database, **limits), table

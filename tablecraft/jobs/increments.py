@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.catalog.publish import recover
 from tablecraft.catalog.target import Target
 from tablecraft.functions.columns import filled
 from tablecraft.jobs.warehouse import (
@@ -19,6 +20,7 @@ from tablecraft.jobs.warehouse import (
     contents,
     labelled,
     newest_entries,
+    stacked,
     total,
 )
 from tablecraft.operators.feeds import after_high_water_mark, batches, late_overwrites
@@ -32,6 +34,8 @@ from tablecraft.plans.table import build_table
 from tablecraft.session import cut_lineage, report_rows
 
 _BALANCE_KEY = ("account_id", "booked_month")
+_WHOLE_JOURNAL = LoadMark("whole journal", 0)
+_STOPPED_PHASES = {"build": "writing", "publish": "written", "cleanup": "published"}
 _GATE_REPORT = """
     batch_no int, source_rows bigint, failures bigint, should_warn int, should_error int,
     published boolean, rows_after bigint
@@ -42,10 +46,7 @@ def merge_nightly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the postings table from the first batch and merge each later batch into it."""
     house = Warehouse(spark, data_dir)
     postings = house.target(
-        "postings",
-        partition_by=house.if_large("ledger_feed", BY_MONTH),
-        docs=POSTING_DOCS,
-        hooks=KEEP_STATISTICS,
+        "postings", partition_by=BY_MONTH, docs=POSTING_DOCS, hooks=KEEP_STATISTICS
     )
     feed = house.read("ledger_feed").select("entry_id", "batch_no", *POSTING_COLUMNS)
     loader = Incremental(key="posting_id")
@@ -66,14 +67,14 @@ def rebuild_from_journal(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_recent_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge only entries edited since three days before the ledger's latest edit."""
     house = Warehouse(spark, data_dir)
-    postings = house.target_from("ledger", "postings")
+    postings = house.monthly_ledger()
 
     def recent() -> DataFrame:
         feed = house.read("ledger_feed").select("entry_id", *POSTING_COLUMNS)
         return newest_entries(after_high_water_mark(feed, postings.read(), "updated_at", 3, "day"))
 
     Incremental(key="posting_id").load(postings, recent)
-    return postings.read()
+    return contents(postings)
 
 
 def catch_up_through_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +84,7 @@ def catch_up_through_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     has become visible. Each restart is offered the whole backlog and knows only what is stored.
     """
     house = Warehouse(spark, data_dir)
-    months = house.if_large("ledger", BY_MONTH)
-    postings = house.target_from("ledger", "postings", partition_by=months)
+    postings = house.monthly_ledger()
     backlog = batches(house.read("ledger_feed"), "batch_no")
     if backlog:
         stop_run(postings, "build", partial(_replace_documents, backlog))
@@ -99,8 +99,7 @@ def update_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     house = Warehouse(spark, data_dir)
     counted = ("posting_id", "account_id", "booked_on", "amount")
     ledger = house.read("ledger").select(*counted)
-    months = house.if_large("ledger", {"booked_month": "booked_month"})
-    balances = house.target("balances", partition_by=months)
+    balances = house.target("balances", partition_by={"booked_month": "booked_month"})
     build_table(balances, _balances(labelled(ledger, sign=1)))
     feed = house.read("ledger_feed").where("posting_id IS NOT NULL").select("entry_id", *counted)
     deltas = _balances(signed_changes(ledger, newest_entries(feed), ["posting_id"]))
@@ -111,7 +110,7 @@ def update_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_into_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge into a ledger partitioned by month, and report each month before and after."""
     house = Warehouse(spark, data_dir)
-    postings = house.target_with(house.read("ledger"), "postings", partition_by=BY_MONTH)
+    postings = house.monthly_ledger()
     stored, entries = postings.read(), house.newest_postings().select(*POSTING_COLUMNS)
 
     left = having_keys(stored, house.read("ledger_feed"), ["posting_id"]).select("booked_month")
@@ -123,7 +122,8 @@ def merge_into_months(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_if(~F.col("_touched")).alias("_rows"), F.bool_or("_touched").alias("_touched"))
     )
 
-    Incremental(key="posting_id").load(postings, entries)
+    Incremental(key="posting_id").load(postings, entries, mark=_WHOLE_JOURNAL)
+    recover(postings)
     after = postings.read().select("booked_month", "amount")
     return (
         before.unionByName(after, allowMissingColumns=True)
@@ -137,11 +137,33 @@ def merge_into_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_through_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drill: stop one merge into this year's months at each stage, and report what readers see.
+
+    After each stop, and before any recovery, another session reads the table by its name.
+    """
+    house = Warehouse(spark, data_dir)
+    postings, entries = house.monthly_ledger(), house.newest_postings().select(*POSTING_COLUMNS)
+    loader = Incremental(key="posting_id", predicates="target.booked_month >= DATE '2024-01-01'")
+    merge = partial(loader.load, model=entries, mark=_WHOLE_JOURNAL)
+
+    def seen(phase: str) -> DataFrame:
+        months = spark.newSession().table(postings.name).groupBy("booked_month")
+        counted = months.agg(F.count("*").alias("row_count"), total().alias("total"))
+        return spark.createDataFrame(labelled(counted, phase=phase).toArrow())
+
+    findings = []
+    for stage, phase in _STOPPED_PHASES.items():
+        stop_run(postings, stage, merge)
+        findings.append(seen(phase))
+    merge(postings)
+    return stacked([*findings, seen("finished")])
+
+
 def merge_tested_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each batch unless over 3% of it lacks an account; over 1% draws a warning."""
     house = Warehouse(spark, data_dir)
-    months = house.if_large("ledger", BY_MONTH)
-    postings = house.target_from("ledger", "postings", partition_by=months)
+    postings = house.monthly_ledger()
     loader = Incremental(key="posting_id")
 
     def has_accounts(increment: DataFrame) -> DataFrame:
@@ -156,7 +178,7 @@ def merge_tested_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch_no, entries in batches(house.read("ledger_feed"), "batch_no"):
         mark = LoadMark("journal", batch_no)
         verdict = loader.load_if_sound(postings, newest_entries(entries), has_accounts, mark)
-        report.append((batch_no, *verdict, not verdict.should_error, postings.read().count()))
+        report.append((batch_no, *verdict, postings.read().count()))
     return report_rows(spark, report, _GATE_REPORT)
 
 

@@ -87,3 +87,17 @@ POSTINGS_OVERWRITTEN_BY_LATE_ENTRIES = f"""
     FROM ({MERGE_NIGHTLY_BATCHES}) merged JOIN {NEWEST_ENTRIES} fresh USING (posting_id)
     WHERE changed_columns != ''
 """
+
+_THIS_YEAR_MERGED = merged_ledger(
+    match="t.posting_id = s.posting_id AND t.booked_on >= '2024-01-01'"
+)
+
+MERGE_THROUGH_STOPS = f"""
+    SELECT phase, {MONTH} AS booked_month, count(*) AS row_count, {TOTAL} AS total
+    FROM (
+        SELECT unnest(['writing', 'written']) AS phase, booked_on, amount FROM ledger
+        UNION ALL
+        SELECT unnest(['published', 'finished']), booked_on, amount FROM ({_THIS_YEAR_MERGED})
+    )
+    GROUP BY ALL
+"""

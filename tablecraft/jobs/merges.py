@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.jobs.warehouse import BOOKED_MONTH, DOCUMENT_LINE, POSTING_COLUMNS, Warehouse
+from tablecraft.jobs.warehouse import (
+    BOOKED_MONTH,
+    DOCUMENT_LINE,
+    POSTING_COLUMNS,
+    Warehouse,
+    contents,
+)
 from tablecraft.operators.feeds import newest_per_key
 from tablecraft.operators.merge_effects import dry_run, merge_conflicts
 from tablecraft.plans.incremental import Incremental
 from tablecraft.plans.table import insert_by_position
 
-OPEN_PERIOD_START = "DATE '2024-02-01'"
+# The period starts on the first of a month, so the partition column can state it.
+IN_OPEN_PERIOD = "target.booked_month >= DATE '2024-02-01'"
 
 
 def merge_by_posting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +44,7 @@ def merge_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_open_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update only postings of the open period, and never with an older edit; insert the rest."""
     house = Warehouse(spark, data_dir)
-    predicates = [
-        f"target.booked_on >= {OPEN_PERIOD_START}",
-        "source.updated_at >= target.updated_at",
-    ]
+    predicates = [IN_OPEN_PERIOD, "source.updated_at >= target.updated_at"]
     loader = Incremental(key="posting_id", predicates=predicates)
     return _ledger_after(house, loader, house.newest_postings())
 
@@ -80,18 +84,18 @@ def replace_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_mirror_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the mirror's months from October 2023 on by the ledger's unreversed postings."""
     house = Warehouse(spark, data_dir)
-    mirror = house.target_from("ledger_mirror", "mirror")
+    mirror = house.monthly_ledger("ledger_mirror", "mirror")
     recent = house.read("ledger").where(
         "booked_on >= DATE '2023-10-01' AND status IS DISTINCT FROM 'REVERSED'"
     )
     Incremental("delete_insert", key=BOOKED_MONTH).load(mirror, recent)
-    return mirror.read()
+    return contents(mirror)
 
 
 def overwrite_open_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discard the open period's open postings and insert the journal's newest entries."""
     house = Warehouse(spark, data_dir)
-    predicates = [f"booked_on >= {OPEN_PERIOD_START}", "status = 'OPEN'"]
+    predicates = [IN_OPEN_PERIOD, "status = 'OPEN'"]
     loader = Incremental("insert_overwrite", predicates=predicates)
     return _ledger_after(house, loader, house.newest_postings())
 
@@ -111,6 +115,6 @@ def preview_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ledger_after(house: Warehouse, loader: Incremental, entries: DataFrame) -> DataFrame:
-    postings = house.target_from("ledger", "postings")
+    postings = house.monthly_ledger()
     loader.load(postings, entries.select(*POSTING_COLUMNS))
-    return postings.read()
+    return contents(postings)

@@ -47,12 +47,11 @@ def estimate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_drifted_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the mirror's booking days that differ from the ledger's, and no others.
 
-    A large mirror is stored by day, so that the other days' files are not even rewritten.
+    The mirror is stored by day, so that the other days' files are not even rewritten.
     """
     house = Warehouse(spark, data_dir)
     ledger, mirror = _both(house)
-    days = house.if_large("ledger_mirror", {"booked_on": "booked_on"})
-    stored = house.target_with(mirror, "mirror", partition_by=days)
+    stored = house.target_with(mirror, "mirror", partition_by={"booked_on": "booked_on"})
     return repair_copy(stored, ledger, ["booked_on"])
 
 

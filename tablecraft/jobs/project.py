@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.jobs.seeds import PRICE_TYPES, uploaded_files
-from tablecraft.jobs.warehouse import POSTING_COLUMNS, POSTING_DOCS, Warehouse
+from tablecraft.jobs.warehouse import BY_MONTH, POSTING_COLUMNS, POSTING_DOCS, Warehouse
 from tablecraft.operators.feeds import last_batch
 from tablecraft.operators.quality import DataTest, orphans
 from tablecraft.operators.snapshot import SnapshotRule
 from tablecraft.operators.strategies import Merge
 from tablecraft.plans.incremental import Incremental
 from tablecraft.plans.project import Project
+from tablecraft.plans.snapshot import BY_CLOSING_DAY
 from tablecraft.session import cut_lineage
 
 
@@ -44,8 +45,11 @@ def declare_nodes(project: Project, data_dir: str) -> None:
     known_account = DataTest("known_account", without_account, error_if=None)
 
     project.seed("prices", price_files, {"sku": "string"})
-    project.incremental("postings", postings, Incremental(key="posting_id"), docs=POSTING_DOCS)
-    project.snapshot("accounts", latest_extract, SnapshotRule("account_id"), newest_by="row_id")
+    upsert, rule = Incremental(key="posting_id"), SnapshotRule("account_id")
+    project.incremental("postings", postings, upsert, partition_by=BY_MONTH, docs=POSTING_DOCS)
+    project.snapshot(
+        "accounts", latest_extract, rule, newest_by="row_id", partition_by=BY_CLOSING_DAY
+    )
     project.table("balances", balances, reads=["postings"])
     project.view("overdrawn", overdrawn, reads=["balances"])
     project.test(known_account, of="balances", reads=["accounts"])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -20,6 +19,7 @@ from tablecraft.operators.quality import (
     null_counts,
     orphans,
     repeated_keys,
+    repeated_keys_by_scope,
     unaccepted_values,
 )
 from tablecraft.operators.snapshot import IS_OPEN
@@ -30,7 +30,6 @@ STATUSES = ("OPEN", "POSTED", "CLEARED", "REVERSED")
 CURRENCIES = ("EUR", "USD", "GBP", "CHF", "SEK", "PLN", "JPY")
 
 _ledger_test = partial(DataTest, warn_if="> 0", error_if="> 100")
-_UNIQUE_POSTING_ID = _ledger_test("unique_posting_id", partial(repeated_keys, keys=["posting_id"]))
 
 
 def run_ledger_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def run_ledger_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = house.read("account_history")
     suite = [
         _ledger_test("not_null_posting_id", "posting_id IS NULL"),
-        _UNIQUE_POSTING_ID,
+        _ledger_test("unique_posting_id", partial(repeated_keys, keys=["posting_id"])),
         _ledger_test("accepted_status", partial(unaccepted_values, accepted={"status": STATUSES})),
         _ledger_test("known_account", partial(orphans, parents=accounts, keys=["account_id"])),
         _ledger_test("positive_line_no", "line_no < 1"),
@@ -69,13 +68,8 @@ def judge_uniqueness_by_scope(spark: SparkSession, data_dir: str) -> DataFrame:
         "live": "status != 'REVERSED'",
         "recent": "booked_on >= DATE '2024-02-01'",
     }
-
-    def judge(name: str) -> DataFrame:
-        test = replace(_UNIQUE_POSTING_ID, where=scopes[name])
-        tested = test.tested_rows(ledger).agg(F.count("*")).scalar()
-        return labelled(test.verdict(ledger), filter_name=name, tested_rows=tested)
-
-    return stacked(map(judge, scopes))
+    verdicts = repeated_keys_by_scope(ledger, ["posting_id"], scopes)
+    return verdicts.withColumns(flags("failures > 0", "failures > 100"))
 
 
 def judge_missing_memos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.catalog.docs import Description, Docs
+from tablecraft.catalog.target import Target
 from tablecraft.functions.columns import column, sql_literal
 from tablecraft.jobs.warehouse import KEEP_STATISTICS, Warehouse
-from tablecraft.plans.seed import load_seed
+from tablecraft.plans.loads import quarantine_of
+from tablecraft.plans.seed import FITTED_TEXT, load_seed
 from tablecraft.plans.table import build_table
-from tablecraft.sources.csv import CheckedLines, CsvFiles
+from tablecraft.session import report_rows
+from tablecraft.sources.csv import CheckedLines, CsvFiles, with_fields
 from tablecraft.sources.csv_types import parse_value
-from tablecraft.sources.uploads import data_lines, infer_upload_types, unpack
+from tablecraft.sources.uploads import (
+    data_lines,
+    header_names,
+    infer_upload_types,
+    unpack,
+    unpack_whole,
+    upload_id,
+)
 
 PRICE_TYPES = {
     "sku": "string",
@@ -38,7 +48,22 @@ BRANCH_TYPES = {
     "opened_on": "date",
     "staffed": "boolean",
 }
+NOTE_TYPES = {
+    "note_id": "bigint",
+    "account_id": "bigint",
+    "noted_on": "date",
+    "address": "string",
+    "body": "string",
+}
 
+_FITTED_PRICE_FIELDS = ("sku", "title", "note")
+_COLUMN_REPORT = """
+    column_index int, column_name string, stored_type string, row_count bigint, non_null bigint
+"""
+_WIDTH_REPORT = """
+    phase string, column_name string, stored_type string, too_long bigint, row_count bigint,
+    non_null bigint
+"""
 _DECLARED_BRANCH_FIELDS = ("branch_no", "postal_code", "rent")
 _PRICE_DOCS = Docs(
     Description("The uploaded price list, one row per line", "Prices"),
@@ -66,7 +91,7 @@ def load_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the branch register under its own awkward headers, with three declared types."""
     house = Warehouse(spark, data_dir)
     branches, files = house.target("branches"), uploaded_files(house, "branches")
-    header = files.header()
+    header = header_names(_uploads(house, "branches"))
     names = header if len(header) == len(BRANCH_TYPES) else list(BRANCH_TYPES)
     types = {
         name: wanted if field in _DECLARED_BRANCH_FIELDS else _harmless_types(wanted)
@@ -86,11 +111,16 @@ def reload_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored prices and their types by the new edition's, and describe the table."""
+    """Replace the stored prices and their types by the new edition's, and describe the table.
+
+    Without a readable header there is no new edition, and nothing to describe.
+    """
     house = Warehouse(spark, data_dir)
     prices = house.target("prices")
     load_seed(prices, uploaded_files(house, "price_list", list(PRICE_TYPES)), PRICE_TYPES)
-    load_seed(prices, uploaded_files(house, "price_list_new"), full_refresh=True)
+    if not (names := header_names(_uploads(house, "price_list_new"))):
+        return report_rows(spark, [], _COLUMN_REPORT)
+    load_seed(prices, uploaded_files(house, "price_list_new", names), full_refresh=True)
     stored = prices.read()
     columns = [
         F.struct(
@@ -105,6 +135,27 @@ def refresh_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def hold_prices_to_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the price list's texts as wide as they are, and hold the new edition to those widths."""
+    house = Warehouse(spark, data_dir)
+    prices, names = house.target("prices"), list(PRICE_TYPES)
+    types = dict.fromkeys(names, "string") | dict.fromkeys(_FITTED_PRICE_FIELDS, FITTED_TEXT)
+    report = []
+    for phase, folder in {"load": "price_list", "reload": "price_list_new"}.items():
+        load_seed(prices, uploaded_files(house, folder, names), types)
+        report += [(phase, *line) for line in _describe_widths(prices)]
+    return report_rows(spark, report, _WIDTH_REPORT)
+
+
+def load_account_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the notes on accounts, whose texts span lines and whose files order columns freely."""
+    house = Warehouse(spark, data_dir)
+    files = unpack_whole(house.read("csv_files"), house.workspace.folder("notes"), list(NOTE_TYPES))
+    notes = house.target("account_notes")
+    load_seed(notes, files, NOTE_TYPES, context=[upload_id(F.col("file")).alias("file_id")])
+    return notes.read()
+
+
 def suggest_upload_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose a database type for every column of every uploaded data set, from all its values."""
     inferred = infer_upload_types(Warehouse(spark, data_dir).read("csv_lines"))
@@ -114,7 +165,7 @@ def suggest_upload_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_price_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every fault that would keep a line of the new price list out, with its place."""
     house = Warehouse(spark, data_dir)
-    checked = CheckedLines(data_lines(_uploads(house, "price_list_new")), PRICE_TYPES)
+    checked = CheckedLines(with_fields(data_lines(_uploads(house, "price_list_new"))), PRICE_TYPES)
     faults = checked.faults().select("file_id", "line_no", "column_name", "bad_value")
     return build_table(house.target("price_faults"), faults)
 
@@ -123,6 +174,18 @@ def _uploads(house: Warehouse, folder: str) -> DataFrame:
     return house.read("csv_lines").where(F.col("folder") == folder)
 
 
+def _describe_widths(prices: Target) -> list[tuple]:
+    """Each fitted column's stored type, overlong rejects, rows and values."""
+    faults = "inline(from_json(record, 'faults array<struct<column_name: string>>').faults)"
+    rejected = quarantine_of(prices).read().selectExpr(faults).groupBy("column_name").count()
+    too_long, types = dict(rejected.collect()), prices.stored_table().definition.types
+    rows, *values = prices.read().agg(*map(F.count, ["*", *_FITTED_PRICE_FIELDS])).first()
+    return [
+        (name, types[name], too_long.get(name, 0), rows, non_null)
+        for name, non_null in zip(_FITTED_PRICE_FIELDS, values)
+    ]
+
+
 def _harmless_types(wanted: str) -> list[str]:
     """The types that inference may pick without losing what readers need, like zeros in text."""
     whole = ["int", "bigint", "decimal(38,0)"]

@@ -113,3 +113,27 @@ REFRESH_PRICES = f"""
            row_count, non_null
     FROM {_COLUMN_SUMMARIES} WHERE folder = 'price_list_new'
 """
+
+HOLD_PRICES_TO_WIDTHS = f"""
+    WITH lines AS (
+        SELECT folder, [strlen(f[1]), strlen(f[2]), strlen(f[10])] AS bytes
+        FROM {SPLIT_LINES} WHERE line_no != 1 AND len(f) = 10
+    ),
+    widths AS (
+        SELECT [greatest(coalesce(most, 64), 16)
+                FOR most IN [max(bytes[1]), max(bytes[2]), max(bytes[3])]] AS width
+        FROM lines WHERE folder = 'price_list'
+    ),
+    judged AS (
+        SELECT folder, bytes,
+               list_bool_and([coalesce(bytes[n], 0) <= width[n] FOR n IN [1, 2, 3]]) AS fits
+        FROM lines, widths
+    )
+    SELECT phase, column_name, 'varchar(' || width[place] || ')' AS stored_type,
+           count(*) FILTER (bytes[place] > width[place]) AS too_long,
+           count(*) FILTER (fits) AS row_count, count(bytes[place]) FILTER (fits) AS non_null
+    FROM (VALUES ('load', 'price_list'), ('reload', 'price_list_new')) phases(phase, folder)
+    LEFT JOIN judged USING (folder),
+         (VALUES ('sku', 1), ('title', 2), ('note', 3)) fields(column_name, place), widths
+    GROUP BY ALL
+"""

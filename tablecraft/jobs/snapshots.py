@@ -21,20 +21,30 @@ from tablecraft.jobs.warehouse import (
 )
 from tablecraft.operators.feeds import batches, first_batch, last_batch, newest_per_key
 from tablecraft.operators.history import movements
+from tablecraft.operators.joins import lookup
 from tablecraft.operators.snapshot import (
     HISTORY_COLUMNS,
     VALID_TO,
+    VERSION_ID,
     SnapshotRule,
     SnapshotRun,
     history_from_extracts,
 )
-from tablecraft.plans.snapshot import BY_CLOSING_DAY, apply_changes, take_snapshot
+from tablecraft.plans.snapshot import (
+    BY_CLOSING_DAY,
+    BY_CLOSING_MONTH,
+    apply_changes,
+    insert_late_extract,
+    take_snapshot,
+)
 from tablecraft.plans.table import build_table
+from tablecraft.session import cut_lineage
 
 _MASTER_DATA = ("account_name", "segment", "credit_limit", "parent_id")
 _TERMS = ("segment", "credit_limit")
 _GRADED_COLUMNS = (*ACCOUNT_COLUMNS, "risk_grade")
 _FIRST_GRADED_RUN = 4
+_LATE_RUN = 3
 
 _HISTORY_DOCS = Docs(
     Description("Every version of every account", "Account history"),
@@ -115,7 +125,7 @@ def segment_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot amount and status of the document lines in every load of the journal."""
     house = Warehouse(spark, data_dir)
-    history = house.target("lines", partition_by=house.if_large("ledger_feed", BY_CLOSING_DAY))
+    history = house.target("lines", partition_by=BY_CLOSING_DAY)
     feed = house.read("ledger_feed")
     rule = SnapshotRule("document_id || '-' || line_no", check_columns=["amount", "status"])
     for loaded_at, entries in batches(feed, "loaded_at") or [(None, feed)]:
@@ -127,10 +137,10 @@ def track_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_changed_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the existing history with the first extract, for changes of terms only."""
     house = Warehouse(spark, data_dir)
-    history = house.target_with(house.read("account_history").drop("legacy_code"), "accounts")
+    history = _stored(house, house.read("account_history").drop("legacy_code"))
     extract = first_batch(house.read("account_extracts"), "extracted_at")
     _record(history, SnapshotRule("account_id", check_columns=_TERMS), *extract, ACCOUNT_COLUMNS)
-    return history.read()
+    return contents(history)
 
 
 def record_with_risk_grade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +166,32 @@ def plan_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def finish_stopped_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the changes that a stopped run staged, some of which may have landed already."""
     house = Warehouse(spark, data_dir)
-    history = house.target_from("account_history", "accounts")
+    history = _stored(house, house.read("account_history"))
     apply_changes(history, house.read("staged_changes"))
-    return history.read()
+    return contents(history)
+
+
+def mend_with_late_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the history without the third extract, put that in afterwards, and show its effect."""
+    house = Warehouse(spark, data_dir)
+    history = house.target("accounts", partition_by=BY_CLOSING_DAY, docs=_HISTORY_DOCS)
+    rule = SnapshotRule("account_id", check_columns=_MASTER_DATA, close_missing=True)
+    columns, extracts = ("account_id", *_MASTER_DATA), house.read("account_extracts")
+    runs = batches(extracts, "extracted_at") or [(None, extracts)]
+    for run in runs[: _LATE_RUN - 1] + runs[_LATE_RUN:]:
+        _record(history, rule, *run, columns)
+
+    before = cut_lineage(history.read().select(VERSION_ID, F.struct(VALID_TO).alias("_before")))
+    for extracted_at, extract in runs[_LATE_RUN - 1 : _LATE_RUN]:
+        model = extract.select("row_id", *columns)
+        insert_late_extract(history, model, rule, run_at=extracted_at, newest_by="row_id")
+    effect = f"""CASE WHEN _before IS NULL THEN 'added'
+        WHEN _before.{VALID_TO} <=> {VALID_TO} THEN 'kept' ELSE 'shortened' END AS effect"""
+    return lookup(contents(history), before, [VERSION_ID]).selectExpr("* EXCEPT (_before)", effect)
+
+
+def _stored(house: Warehouse, versions: DataFrame) -> Target:
+    return house.target_with(versions, "accounts", partition_by=BY_CLOSING_MONTH)
 
 
 def _replay_extracts(
@@ -168,8 +201,7 @@ def _replay_extracts(
     **settings,
 ) -> DataFrame:
     """The history after one run per extract. Without extracts, one run creates it empty."""
-    days = house.if_large("account_extracts", BY_CLOSING_DAY)
-    history = house.target("accounts", partition_by=days, docs=_HISTORY_DOCS, **settings)
+    history = house.target("accounts", partition_by=BY_CLOSING_DAY, docs=_HISTORY_DOCS, **settings)
     extracts = house.read("account_extracts")
     for run_no, extract in enumerate(batches(extracts, "extracted_at") or [(None, extracts)], 1):
         _record(history, rule, *extract, columns_of_run(run_no))

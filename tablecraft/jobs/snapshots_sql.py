@@ -182,3 +182,16 @@ FINISH_STOPPED_SNAPSHOT = f"""
         WHERE change_type = 'insert'
     )
 """
+
+_MASTER_HISTORY = _history_with_departures(f"account_id, {_MASTER_DATA}", _MASTER_DATA)
+
+MEND_WITH_LATE_EXTRACT = f"""
+    WITH on_time AS (FROM account_extracts QUALIFY dense_rank() OVER (ORDER BY extracted_at) != 3)
+    SELECT mended.*,
+           CASE WHEN earlier.scd_id IS NULL THEN 'added'
+                WHEN earlier.scd_valid_to IS DISTINCT FROM mended.scd_valid_to THEN 'shortened'
+                ELSE 'kept' END AS effect
+    FROM ({_MASTER_HISTORY}) mended
+    LEFT JOIN ({_MASTER_HISTORY.replace("account_extracts", "on_time")}) earlier
+        ON earlier.scd_id = mended.scd_id
+"""

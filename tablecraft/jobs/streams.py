@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tablecraft.catalog.target import Target
 from tablecraft.jobs.seeds import PRICE_TYPES, uploaded_files
@@ -13,7 +12,7 @@ from tablecraft.operators.snapshot import VALID_FROM
 from tablecraft.plans.loads import LOAD_ID
 from tablecraft.sources.uploads import upload_id
 from tablecraft.streaming import sinks
-from tablecraft.streaming.micro_batches import catch_up
+from tablecraft.streaming.micro_batches import Sink, catch_up
 
 
 def land_journal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +26,7 @@ def land_journal(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the journal into the ledger, so that no late entry overwrites a newer one."""
     house = Warehouse(spark, data_dir)
-    months = house.if_large("ledger", BY_MONTH)
-    postings = house.target_from("ledger", "postings", partition_by=months)
+    postings = house.monthly_ledger()
     entries = house.stream("ledger_feed").select(*POSTING_COLUMNS, "entry_id")
     sink = sinks.merge_newest(entries, postings, ["posting_id"], "entry_id")
     return _follow(house, postings, sink)
@@ -37,7 +35,7 @@ def follow_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the lines of each document's latest delivery."""
     house = Warehouse(spark, data_dir)
-    documents = house.target("documents", partition_by=house.if_large("ledger_feed", BY_MONTH))
+    documents = house.target("documents", partition_by=BY_MONTH)
     entries = house.stream("ledger_feed").select("entry_id", "batch_no", *POSTING_COLUMNS)
     sink = sinks.keep_latest_delivery(entries, documents, ["document_id"], "batch_no", "entry_id")
     return _follow(house, documents, sink)
@@ -46,7 +44,7 @@ def follow_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each posting's amounts and statuses over time, by the time of their edits."""
     house = Warehouse(spark, data_dir)
-    months = house.if_large("ledger_feed", {"edit_month": f"trunc({VALID_FROM}, 'month')"})
+    months = {"edit_month": f"trunc({VALID_FROM}, 'month')"}
     history = house.target("posting_history", partition_by=months)
     entries = house.stream("ledger_feed").select(
         "posting_id", "entry_id", "amount", "status", "updated_at"
@@ -78,6 +76,6 @@ def land_new_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow(house, prices, sinks.load_files(files, prices, PRICE_TYPES, file_id))
 
 
-def _follow(house: Warehouse, target: Target, sink: DataStreamWriter) -> DataFrame:
+def _follow(house: Warehouse, target: Target, sink: Sink) -> DataFrame:
     catch_up(sink, house.workspace.folder(f"{target.table}_checkpoint"))
     return contents(target).drop(LOAD_ID)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from tablecraft.catalog.publish import recover
 from tablecraft.catalog.target import Hooks, Target, Workspace
 from tablecraft.operators.feeds import last_batch, newest_per_key
 from tablecraft.plans.table import adopt_files, create_table
-from tablecraft.session import estimated_bytes
+from tablecraft.streaming.micro_batches import BYTES_PER_MICRO_BATCH
 
 _POSTING = """
     posting_id bigint, document_id bigint, line_no int, account_id bigint, booked_on date,
@@ -39,6 +39,7 @@ SCHEMAS = {
     "account_history": _VERSION,
     "staged_changes": f"change_type string, {_VERSION}",
     "csv_lines": "file_id bigint, line_no int, folder string, line string",
+    "csv_files": "file_id bigint, content string",
     "sys_tables": f"""
         {_RELATION}, table_definer string, column_count int, table_text string,
         system_table_name string, file_type string, last_altered_timestamp timestamp_ntz
@@ -53,6 +54,8 @@ SCHEMAS = {
         data_type string, character_maximum_length int, numeric_precision int, numeric_scale int
     """,
     "view_deps": "view_schema string, view_name string, object_schema string, object_name string",
+    "sys_privileges": f"{_RELATION}, grantee string, privilege_type string, grantor string",
+    "grant_settings": f"{_RELATION}, quoted boolean, privilege_type string, grantee string",
 }
 
 POSTING_COLUMNS = (
@@ -85,13 +88,9 @@ POSTING_DOCS = Docs(
 )
 
 # Records the table's size in the catalog, so that readers can plan without listing its files.
-KEEP_STATISTICS = Hooks(post=["ANALYZE TABLE {this} COMPUTE STATISTICS NOSCAN"])
+KEEP_STATISTICS = Hooks(post=["ANALYZE TABLE {storage} COMPUTE STATISTICS NOSCAN"])
 
 WORKSPACE_SETTING = "spark.tablecraft.workspace"
-LARGE_TABLE_SETTING = "spark.tablecraft.largeTableBytes"
-
-_LARGE_TABLE_BYTES = 2**30
-_BYTES_PER_MICRO_BATCH = 256 * 2**30
 
 
 class Warehouse:
@@ -115,7 +114,7 @@ class Warehouse:
         reader = self.spark.readStream.schema(SCHEMAS[table])
         # A pattern, since a plain path would have to be a folder and the table may be one file.
         pattern = f"{self._data_dir}/{{{table}}}.parquet"
-        return reader.option("maxBytesPerTrigger", _BYTES_PER_MICRO_BATCH).parquet(pattern)
+        return reader.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH).parquet(pattern)
 
     def target(self, name: str, **settings) -> Target:
         """A relation in the workspace."""
@@ -133,13 +132,9 @@ class Warehouse:
             create_table(target, rows)
         return target
 
-    def if_large(self, table: str, partition_by: Mapping[str, str]) -> Mapping[str, str]:
-        """The partitioning for a table that is made from ``table`` and then changed in parts.
-
-        While ``table`` is small there is none: a whole rewrite costs less than many tiny files.
-        """
-        large = int(self.spark.conf.get(LARGE_TABLE_SETTING, str(_LARGE_TABLE_BYTES)))
-        return partition_by if estimated_bytes(self.read(table)) >= large else {}
+    def monthly_ledger(self, table: str = "ledger", name: str = "postings") -> Target:
+        """A table in the workspace that starts as the ledger or its mirror, stored by month."""
+        return self.target_with(self.read(table), name, partition_by=BY_MONTH)
 
     def newest_postings(self) -> DataFrame:
         """The feed's newest entry for each posting, and each entry that has no posting id."""

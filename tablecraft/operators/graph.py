@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import column
 from tablecraft.operators.joins import lookup
-from tablecraft.session import cut_lineage
+from tablecraft.session import Steps, cut_lineage
 
 _PASSES_WITHOUT_SHORTCUTS = 6
 
@@ -24,7 +24,8 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     A root's parent is null or no node. Nodes on or below a loop have neither root nor depth.
     """
     # Each node knows the top of the stretch that it has climbed, and the node above that, if any.
-    state = cut_lineage(
+    steps = Steps()
+    state = steps.store(
         nodes.select(
             column(node).alias("_node"),
             column(node).alias("root"),
@@ -35,7 +36,8 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     # Every pass brings some node to its root, until only those on or below a loop are climbing.
     before, climbing = None, state.where("_above IS NOT NULL").count()
     while climbing not in (0, before):
-        state = cut_lineage(_climb(state))
+        superseded, state = state, steps.store(_climb(state))
+        steps.release(superseded)
         before, climbing = climbing, state.where("_above IS NOT NULL").count()
 
     resolved = F.col("_above").isNull()
@@ -51,19 +53,26 @@ def reachable(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``origin`` with every other ``node`` that it reaches, and the least ``distance``.
 
     ``origins`` has the column ``origin``; ``edges`` lead from ``node`` to ``successor``. Each pass
-    extends the paths that the one before improved by two hops. Once the graph proves deep, it
-    also adds shortcuts of twice the last length. These only save passes and change no result.
+    extends by two hops the paths that the one before found or shortened, and writes only those:
+    settled paths are never written again. Once the graph proves deep, the search also adds
+    shortcuts of twice the last length. These only save passes and change no result.
     """
     hops = longest = edges.select("node", "successor", F.lit(1).cast("bigint").alias("length"))
-    paths = origins.selectExpr("origin", "origin AS node", "0L AS distance", "true AS improved")
-    for passes in itertools.count(1):
-        paths = cut_lineage(_extend(_extend(paths, hops), hops))
-        if paths.where("improved").isEmpty():
-            break
-        if passes >= _PASSES_WITHOUT_SHORTCUTS and not longest.isEmpty():
-            longest = cut_lineage(_doubled(longest))
-            hops = hops.unionByName(longest)
-    return paths.where("distance > 0").select("origin", "node", F.col("distance").cast("int"))
+    with Steps() as steps:
+        known = frontier = origins.selectExpr("origin", "origin AS node", "0L AS distance")
+        for passes in itertools.count(1):
+            nearer = _extend(frontier, hops)
+            offers = steps.store(_shortest(nearer.unionByName(_extend(nearer, hops))))
+            frontier = steps.store(_improvements(offers, known))
+            steps.release(offers)
+            if frontier.isEmpty():
+                break
+            known = known.unionByName(frontier)
+            if passes >= _PASSES_WITHOUT_SHORTCUTS and not longest.isEmpty():
+                longest = steps.store(_doubled(longest))
+                hops = hops.unionByName(longest)
+        paths = cut_lineage(_shortest(known.where("distance > 0")))
+    return paths.withColumn("distance", F.col("distance").cast("int"))
 
 
 def _climb(state: DataFrame) -> DataFrame:
@@ -82,17 +91,19 @@ def _climb(state: DataFrame) -> DataFrame:
 
 def _extend(paths: DataFrame, hops: DataFrame) -> DataFrame:
     # A node may have very many readers, so the hops are the side whose hot keys are spread.
-    extended = lookup(hops, paths.where("improved"), ["node"], "inner").selectExpr(
-        "origin", "successor AS node", "distance + length AS offered"
-    )
-    return (
-        paths.unionByName(extended, allowMissingColumns=True)
-        .groupBy("origin", "node")
-        .agg(
-            F.expr("least(min(distance), min(offered)) AS distance"),
-            F.expr("min(distance) IS NULL OR min(offered) < min(distance) AS improved"),
-        )
-    )
+    extended = lookup(hops, paths, ["node"], "inner")
+    return _shortest(extended.selectExpr("origin", "successor AS node", "distance + length AS distance"))
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("origin", "node").agg(F.min("distance").alias("distance"))
+
+
+def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """The offers that beat every known path. A few offers filter those without a shuffle."""
+    ends = ["origin", "node"]
+    rivals = _shortest(known.join(offers, ends, "left_semi")).withColumnRenamed("distance", "best")
+    return offers.join(rivals, ends, "left").where("best IS NULL OR distance < best").drop("best")
 
 
 def _doubled(hops: DataFrame) -> DataFrame:

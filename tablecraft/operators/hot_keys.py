@@ -24,15 +24,16 @@ class HotKeys:
     A key is hot if it has more rows than half an average shuffle partition, and more than
     ``spark.tablecraft.hotKeyRows``. So there are at most twice as many as there are partitions.
     The estimate decides only how work is divided, never a result. It is kept as literals, so a
-    task that is run again divides its rows in the same way.
+    task that is run again divides its rows in the same way. Keys are hashed as ``types``, if given.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], types: Sequence[str] = ()):
         settings = rows.sparkSession.conf
         most_keys = 2 * int(settings.get("spark.sql.shuffle.partitions"))
         least_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         least_sampled = min(least_rows, _SAMPLED_ROWS_PER_HOT_KEY)
-        self._hash = f"xxhash64({', '.join(map(quote, keys))})"
+        values = [f"CAST({quote(key)} AS {kind})" for key, kind in zip(keys, types)]
+        self._hash = f"xxhash64({', '.join(values or map(quote, keys))})"
 
         counts = dict(
             rows.sample(least_sampled / least_rows, seed=0)

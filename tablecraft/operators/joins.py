@@ -34,7 +34,7 @@ def lookup(
     whatever skew remains.
     """
     entries, on = entries.where(filled(keys)), list(keys)
-    if _may_need_salt(rows, entries, keys) and (hot := HotKeys(rows, keys)):
+    if hot := _hot_keys(rows, entries, keys):
         rows, entries = _salted(rows, entries, hot)
         on.append(_SALT)
 
@@ -76,12 +76,22 @@ def not_yet_stored(arrivals: DataFrame, stored: DataFrame, keys: Sequence[str])
     return lookup(arrivals, shared_keys(stored, arrivals, keys), keys, "left_anti")
 
 
-def _may_need_salt(rows: DataFrame, entries: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether many rows will be shuffled, on keys that hash alike whenever they are equal."""
+def _hot_keys(rows: DataFrame, entries: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys to salt, if many rows will be shuffled.
+
+    Both sides hash a key in the type in which Spark compares it. Collated text can be equal without
+    hashing alike, so its skew is left to adaptive execution.
+    """
     if estimated_bytes(rows) < _BYTES_NOT_WORTH_SAMPLING or fits_broadcast(entries):
-        return False
-    own, other = (side.select(*map(column, keys)).schema.simpleString() for side in (rows, entries))
-    return own.lower() == other.lower() and " collate " not in own
+        return None
+
+    def compared_as(key: str) -> str:
+        own, other = rows.select(column(key).alias("a")), entries.select(column(key).alias("b"))
+        join = own.join(other, F.expr("a = b"))._jdf.queryExecution().analyzed()
+        return join.condition().get().left().dataType().asNullable().sql()
+
+    types = list(map(compared_as, keys))
+    return None if "COLLATE" in "".join(types) else HotKeys(rows, keys, types)
 
 
 def _salted(rows: DataFrame, entries: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:

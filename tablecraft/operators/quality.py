@@ -68,6 +68,30 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.agg(F.count("*").alias("n_records")).where("n_records > 1")
 
 
+def repeated_keys_by_scope(
+    rows: DataFrame, keys: Sequence[str], scopes: Mapping[str, str]
+) -> DataFrame:
+    """Per ``filter_name``: its ``tested_rows``, and as ``failures`` the keys repeated among them.
+
+    An empty filter keeps every row. All filters share one scan and one shuffle of the keys.
+    """
+    counts = {name: F.col(f"_rows_{index}") for index, name in enumerate(scopes)}
+    counting = (
+        F.count_if(F.expr(where or "true")).alias(f"_rows_{index}")
+        for index, where in enumerate(scopes.values())
+    )
+    verdicts = (
+        F.struct(
+            F.lit(name).alias("filter_name"),
+            F.coalesce(F.sum(count), F.lit(0)).alias("tested_rows"),
+            F.count_if(filled(keys) & (count > 1)).alias("failures"),
+        )
+        for name, count in counts.items()
+    )
+    per_key = rows.groupBy(*map(column, keys)).agg(*counting)
+    return per_key.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+
+
 def conflicting_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """:func:`repeated_keys` with ``n_distinct`` different rows; 1 means only exact copies."""
     return (

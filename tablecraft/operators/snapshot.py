@@ -88,7 +88,7 @@ class SnapshotRule:
 def as_open_versions(source: DataFrame, rule: SnapshotRule, run_at: datetime) -> DataFrame:
     """Every source row as an open version, whose id is the hash of its key and start."""
     start = moment(run_at) if rule.updated_at is None else as_column(rule.updated_at)
-    return _as_versions(source, rule.key, start, F.lit(None))
+    return as_versions(source, rule.key, start, F.lit(None))
 
 
 def history_from_extracts(
@@ -117,7 +117,7 @@ def history_from_extracts(
         .where("_opens")
     )
     end = F.least(F.lead(seen_at).over(in_order), F.col("_left_at"))
-    return _as_versions(openings, rule.key, seen_at, end).drop(time, "_left_at", "_opens")
+    return as_versions(openings, rule.key, seen_at, end).drop(time, "_left_at", "_opens")
 
 
 class SnapshotRun:
@@ -253,7 +253,8 @@ def closings(changes: DataFrame) -> DataFrame:
     return changes.where(F.col(CHANGE_TYPE).isin("update", "delete"))
 
 
-def _as_versions(rows: DataFrame, key: Key, start: Column, end: Column) -> DataFrame:
+def as_versions(rows: DataFrame, key: Key, start: Column, end: Column) -> DataFrame:
+    """``rows`` as versions that hold from ``start`` to ``end``."""
     start, end = start.cast("timestamp_ntz"), end.cast("timestamp_ntz")
     version_id = surrogate_key(*key_columns(rows, key), start)
     return rows.withColumns(dict(zip(HISTORY_COLUMNS, (version_id, start, start, end))))

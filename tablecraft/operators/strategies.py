@@ -6,8 +6,10 @@ matches nothing. Source columns pair with target columns by name; others are not
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tablecraft.errors import DuplicateKeyError, SettingError
 from tablecraft.functions.columns import (
     Expression,
     all_of,
+    column,
     filled,
     find_name,
     missing_names,
@@ -27,12 +30,26 @@ from tablecraft.functions.keys import Key, key_names, with_key
 from tablecraft.functions.types import declared_types
 from tablecraft.operators.evolve import conform
 from tablecraft.operators.joins import (
+    distinct_keys,
     having_keys,
     lacking_keys,
     lookup,
     not_yet_stored,
     shared_keys,
 )
+from tablecraft.session import Steps
+
+
+class Change(NamedTuple):
+    """What one increment does to a table.
+
+    Attributes:
+        apply: Gives the new rows for the stored ones, or for those of the touched partitions.
+        touched: Gives rows that name each partition in which stored rows may change.
+    """
+
+    apply: Callable[[DataFrame], DataFrame]
+    touched: Callable[[DataFrame], DataFrame]
 
 
 def append_by_name(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -47,7 +64,9 @@ class Merge:
     Attributes:
         key: Columns or expressions that must be equal. Without a key every row is inserted.
         predicates: Further match conditions on ``target.<column>`` and ``source.<column>``.
-            A source row that fails them is inserted even if its key is already there.
+            A source row that fails them is inserted even if its key is already there. Those on
+            the target alone keep its other rows out of the join; on a partition column, they
+            keep whole partitions from being read.
         update_columns: The columns that a match changes; by default all that the source has.
         update_if: A condition without which a matched row is neither changed nor inserted.
     """
@@ -62,14 +81,37 @@ class Merge:
         """Whether the strategy leaves every target row alone."""
         return not self._keys
 
-    def affected(self, target: DataFrame, source: DataFrame) -> DataFrame:
-        """The target rows that the increment may change."""
-        return having_keys(with_key(target, self.key), with_key(source, self.key), self._keys)
+    def change(self, source: DataFrame, partitioned_by: Sequence[str], steps: Steps) -> Change:
+        """The merge of ``source``. Touched partitions are found from the key columns alone."""
+
+        def touched(target: DataFrame) -> DataFrame:
+            eligible = target.alias("target").where(all_of(self._scope(target, source)))
+            keys = distinct_keys(with_key(source, self.key), self._keys)
+            return _partitions_with(with_key(eligible, self.key), keys, partitioned_by)
+
+        return Change(partial(self.apply, source=source), touched)
 
     def apply(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """The merged rows. Raises at once if several source rows match one target row."""
         if self.only_inserts:
             return append_by_name(target, source)
+        if not (scope := self._scope(target, source)):
+            return self._merged(target, source)
+        eligible, named = all_of(scope), target.alias("target")
+        bypassing = named.where(~F.coalesce(eligible, F.lit(False)))
+        return bypassing.unionByName(self._merged(named.where(eligible), source))
+
+    def _scope(self, target: DataFrame, source: DataFrame) -> list[Expression]:
+        """The predicates that read nothing but the target's columns."""
+
+        def on_target_alone(predicate: Expression) -> bool:
+            pairs = target.alias("target").join(source.alias("source"), all_of([predicate]))
+            join = pairs._jdf.queryExecution().analyzed()
+            return join.references().subsetOf(join.left().outputSet())
+
+        return list(filter(on_target_alone, self.predicates))
+
+    def _merged(self, target: DataFrame, source: DataFrame) -> DataFrame:
         updated = self._updated_columns(target, source)
         old, new = with_key(target, self.key), with_key(source, self.key)
 
@@ -167,6 +209,21 @@ class DeleteInsert:
             target = lacking_keys(old, new, keys).drop(*keys)
         return append_by_name(target, source)
 
+    def change(self, source: DataFrame, partitioned_by: Sequence[str], steps: Steps) -> Change:
+        """The replacement by ``source``.
+
+        Its distinct keys are stored first. They may be few for many rows, and only their true size
+        tells Spark that it can broadcast them instead of shuffling the target.
+        """
+        names = key_names(self.key)
+        keys = steps.store(distinct_keys(with_key(source, self.key), names))
+
+        def apply(target: DataFrame) -> DataFrame:
+            survivors = lookup(with_key(target, self.key), keys, names, "left_anti")
+            return append_by_name(survivors.drop(*names), source)
+
+        return Change(apply, lambda t: _partitions_with(with_key(t, self.key), keys, partitioned_by))
+
 
 @dataclass(frozen=True)
 class InsertOverwrite:
@@ -190,6 +247,10 @@ class InsertOverwrite:
         survivors = target.alias("target").where(~all_of(self.predicates).eqNullSafe(True))
         return append_by_name(survivors, source)
 
+    def change(self, source: DataFrame, partitioned_by: Sequence[str], steps: Steps) -> Change:
+        """The overwrite by ``source``."""
+        return Change(partial(self.apply, source=source), partial(self.affected, source=source))
+
 
 Strategy = Merge | DeleteInsert | InsertOverwrite
 STRATEGIES = {"merge": Merge, "delete_insert": DeleteInsert, "insert_overwrite": InsertOverwrite}
@@ -204,3 +265,9 @@ def strategy_named(name: str, **options) -> Strategy:
     if isinstance(options.get("predicates"), Expression):
         options["predicates"] = [options["predicates"]]
     return STRATEGIES[name](**options)
+
+
+def _partitions_with(rows: DataFrame, keys: DataFrame, partitioned_by: Sequence[str]) -> DataFrame:
+    """The partition values of the rows that have one of the ``keys``. Hot keys are folded first."""
+    placed = rows.select(*keys.columns, *map(column, partitioned_by)).distinct()
+    return placed.join(keys, keys.columns, "left_semi")

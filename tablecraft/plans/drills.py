@@ -51,7 +51,7 @@ def stop_run(target: Target, stage: str, run: Callable[[Target], object]) -> Non
 
 @contextmanager
 def _cancelled_once_running(spark: SparkSession) -> Iterator[None]:
-    """Cancel the body's Spark jobs as soon as tasks are running, and absorb the resulting error."""
+    """Cancel the body's Spark jobs as soon as tasks are running, and absorb just that error."""
     context, tag = spark.sparkContext, f"drill-{uuid.uuid4().hex}"
     running, ended = threading.Event(), threading.Event()
 
@@ -67,8 +67,8 @@ def _cancelled_once_running(spark: SparkSession) -> Iterator[None]:
     watcher.start()
     try:
         yield
-    except (Py4JJavaError, PySparkException):
-        if not running.is_set():
+    except (Py4JJavaError, PySparkException) as error:
+        if tag not in str(error):
             raise
     finally:
         ended.set()

@@ -17,6 +17,7 @@ from tablecraft.operators.evolve import check_policy, evolve_types, retype
 from tablecraft.operators.strategies import DeleteInsert, Strategy, strategy_named
 from tablecraft.plans.loads import quarantine
 from tablecraft.plans.run import LoadMark, Model, rows_of, running
+from tablecraft.session import Steps
 
 
 class Incremental:
@@ -46,12 +47,12 @@ class Incremental:
         """Bring the model's rows into the target. A failed load leaves the target unchanged.
 
         The model becomes the whole table on the first run, on ``full_refresh`` and if the target
-        is a view. A load whose ``mark`` the table has reached is skipped.
+        is a view. A load whose ``mark`` the table already holds is skipped.
         """
         with running(target) as stored:
             if full_refresh or stored is None or stored.is_view:
                 replace_table(target, rows_of(target, model), _first_edition(mark))
-            elif not (mark and mark.reached_by(stored)):
+            elif not (mark and mark.held_by(stored)):
                 source, types = self._fitted(target, stored, rows_of(target, model))
                 if self._strategy.only_inserts:
                     _apply(target, stored, self._strategy, source, types, mark)
@@ -64,18 +65,21 @@ class Incremental:
     ) -> Row:
         """Test the increment, then :meth:`load` it, or quarantine it whole on ``should_error``.
 
-        ``test`` returns one row, which is passed back. It sees exactly the rows to be loaded.
+        ``test`` sees exactly the rows to be loaded, and returns one row. That is passed back with
+        ``published``: whether the table now holds this load, from this run or an earlier one. A
+        load that was held back may be offered again, corrected, at any later time.
         """
         with running(target) as stored, staged(target, rows_of(target, model)) as increment:
             verdict = test(increment).first()
-            if verdict.should_error:
-                quarantine(target, increment, mark.load_id, "increment failed its test")
-            elif stored is None or stored.is_view:
-                replace_table(target, increment, _first_edition(mark))
-            elif not mark.reached_by(stored):
-                source, types = self._fitted(target, stored, increment)
-                _apply(target, stored, self._strategy, source, types, mark)
-        return verdict
+            if not mark.held_by(stored):
+                if verdict.should_error:
+                    quarantine(target, increment, mark.load_id, "increment failed its test")
+                elif stored is None or stored.is_view:
+                    replace_table(target, increment, _first_edition(mark))
+                else:
+                    source, types = self._fitted(target, stored, increment)
+                    _apply(target, stored, self._strategy, source, types, mark)
+        return Row(**verdict.asDict(), published=mark.held_by(target.describe()))
 
     def _fitted(
         self, target: Target, stored: Relation, source: DataFrame
@@ -99,7 +103,7 @@ def add_to_totals(
     """
     with running(target):
         stored = target.stored_table()
-        if mark and mark.reached_by(stored):
+        if mark and mark.held_by(stored):
             return
         with staged(target, rows_of(target, deltas)) as changes:
             groups = DeleteInsert(row_value(changes, by))
@@ -115,12 +119,12 @@ def add_to_totals(
                 stored,
                 updated,
                 lambda totals: groups.affected(totals, changes),
-                notes=mark and mark.notes,
+                notes=mark and mark.notes_for(stored),
             )
 
 
 def _first_edition(mark: LoadMark | None) -> Definition:
-    return Definition(notes=mark.notes if mark else {})
+    return Definition(notes=mark.notes_for(None) if mark else {})
 
 
 def _apply(
@@ -131,15 +135,10 @@ def _apply(
     types: Mapping[str, str],
     mark: LoadMark | None,
 ) -> None:
-    notes = mark and mark.notes
+    notes = mark and mark.notes_for(stored)
     if strategy.only_inserts:
         append_rows(target, stored, increment, types=types, notes=notes)
-    else:
-        change_table(
-            target,
-            stored,
-            lambda rows: strategy.apply(rows, increment),
-            lambda rows: strategy.affected(rows, increment),
-            types=types,
-            notes=notes,
-        )
+        return
+    with Steps() as steps:
+        change = strategy.change(increment, stored.definition.partition_columns, steps)
+        change_table(target, stored, change.apply, change.touched, types=types, notes=notes)

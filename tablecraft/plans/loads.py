@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.catalog.partitions import drop_partitions
-from tablecraft.catalog.relations import Definition, create_schema, declare_table, insert_into
+from tablecraft.catalog.partitions import drop_partitions, stored_partitions
+from tablecraft.catalog.relations import Definition, declare_table, insert_into
 from tablecraft.catalog.target import Target
 from tablecraft.errors import RelationError
 from tablecraft.functions.columns import column, missing_names
@@ -33,7 +32,6 @@ def ensure_load_table(target: Target, types: Mapping[str, str]) -> Definition:
             raise RelationError(f"{target.name} is not a managed table partitioned by {LOAD_ID}")
         return stored.definition
     definition = target.docs.applied_to(Definition({**types, LOAD_ID: "string"}, (LOAD_ID,)))
-    create_schema(target.spark, target.schema, target.schema_location)
     declare_table(target.spark, target.name, definition)
     return definition
 
@@ -41,11 +39,17 @@ def ensure_load_table(target: Target, types: Mapping[str, str]) -> Definition:
 def append_load(target: Target, rows: DataFrame, load_id: str) -> None:
     """Store ``rows`` as the partition ``load_id``, in place of an earlier attempt at that load."""
     definition = ensure_load_table(target, declared_types(rows))
-    drop_partitions(target.spark, target.name, [LOAD_ID], [json.dumps([load_id])])
+    drop_partitions(target.spark, target.name, [LOAD_ID], [(load_id,)])
     load = conform(rows.withColumn(LOAD_ID, F.lit(load_id)), definition.types)
     insert_into(target.spark, target.name, load)
 
 
+def drop_loads(target: Target, unwanted: Callable[[str], bool]) -> None:
+    """Drop each load whose id is ``unwanted``."""
+    loads = [load for load in stored_partitions(target.spark, target.name) if unwanted(*load)]
+    drop_partitions(target.spark, target.name, [LOAD_ID], loads)
+
+
 def quarantine_of(target: Target) -> Target:
     """The table of rows that were kept out of ``target``.
 

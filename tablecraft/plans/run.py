@@ -10,8 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tablecraft.catalog.editions import Edition
 from tablecraft.catalog.publish import recover
-from tablecraft.catalog.relations import Relation, create_schema
+from tablecraft.catalog.relations import Relation
 from tablecraft.catalog.target import Target
 
 logger = logging.getLogger(__name__)
@@ -22,7 +23,6 @@ Model = DataFrame | str | Callable[[], DataFrame]
 @contextmanager
 def running(target: Target) -> Iterator[Relation | None]:
     """Frame a build: recover, run the pre-hooks, yield what is stored, then run the post-hooks."""
-    create_schema(target.spark, target.schema, target.schema_location)
     stored = recover(target)
     if opening := [*target.hooks.pre, *filter(None, [target.hooks.header])]:
         _execute(target, opening)
@@ -44,10 +44,11 @@ def rows_of(target: Target, model: Model) -> DataFrame:
 
 @dataclass(frozen=True)
 class LoadMark:
-    """A load's ``position`` in the ascending series of loads from one ``feed``.
+    """A load's ``position`` in the series of loads from one ``feed``.
 
     The mark is stored on the table in the same step as the load's rows. A restarted job can
-    therefore offer its whole backlog again, and each load takes effect exactly once.
+    therefore offer its whole backlog again, and each load takes effect exactly once. The table
+    knows just which loads it has, so one that was held back can still follow later ones.
     """
 
     feed: str
@@ -58,18 +59,22 @@ class LoadMark:
         """A name for this load that is safe in paths and the same in every attempt."""
         return f"{self._feed_id}_{self.position}"
 
-    @property
-    def notes(self) -> dict[str, int]:
-        """The note that records this load."""
-        return {f"loaded.{self._feed_id}": self.position}
-
-    def reached_by(self, stored: Relation | None) -> bool:
-        """Whether the table already holds this load or a later one from the same feed."""
-        last = stored.definition.notes.get(f"loaded.{self._feed_id}") if stored else None
-        if last is None or last < self.position:
-            return False
-        logger.info("%s already has load %d of %s", stored.name, self.position, self.feed)
-        return True
+    def notes_for(self, stored: Relation | None) -> dict[str, int]:
+        """The note that adds this load to a table's. Consecutive loads share one note."""
+        continued = (run.start for run in self.applied_to(stored) if run.stop == self.position)
+        return {f"loaded.{self._feed_id}.{next(continued, self.position)}": self.position}
+
+    def applied_to(self, stored: Relation | None) -> list[range]:
+        """The positions of all loads from this feed that the table holds."""
+        notes, prefix = stored.definition.notes if stored else {}, f"loaded.{self._feed_id}."
+        firsts = (key for key in notes if key.startswith(prefix))
+        return [range(int(key.removeprefix(prefix)), notes[key] + 1) for key in firsts]
+
+    def held_by(self, stored: Relation | None) -> bool:
+        """Whether the table already holds this very load."""
+        if held := any(self.position in run for run in self.applied_to(stored)):
+            logger.info("%s already has load %d of %s", stored.name, self.position, self.feed)
+        return held
 
     @property
     def _feed_id(self) -> str:
@@ -78,6 +83,10 @@ class LoadMark:
 
 def _execute(target: Target, statements: Iterable[str]) -> None:
     for statement in statements:
+        if "{storage}" in statement:
+            stored = target.describe()
+            storage = stored.storage if isinstance(stored, Edition) else target.name
+            statement = statement.replace("{storage}", storage)
         result = rows_of(target, statement)
         # Commands have run by now. A query, such as an assertion, still has to be evaluated.
         if not result.isLocal():

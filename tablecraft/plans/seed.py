@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecraft.catalog.publish import replace_table
+from tablecraft.catalog.publish import replace_table, tidying
 from tablecraft.catalog.relations import Definition
 from tablecraft.catalog.target import Target
 from tablecraft.errors import RelationError, SchemaMismatchError
 from tablecraft.functions.columns import column, missing_names, require_columns
+from tablecraft.functions.types import declared_types
 from tablecraft.operators.evolve import conform, overridden
-from tablecraft.plans.loads import quarantine
+from tablecraft.plans.loads import drop_loads, quarantine, quarantine_of
 from tablecraft.plans.run import running
+from tablecraft.session import Steps
 from tablecraft.sources.csv import CheckedLines, CsvFiles
-from tablecraft.sources.csv_types import CANDIDATES, infer_types, stored_type
+from tablecraft.sources.csv_types import CANDIDATES, IN_BYTES, infer_types, stored_type
 
 logger = logging.getLogger(__name__)
 
@@ -25,8 +28,11 @@ ColumnTypes = Mapping[str, str | Sequence[str]]
 
 UNFIT_LINE = "line does not fit the table"
 
-# The note that lists the text columns which hold times of day.
-_TIME_COLUMNS = "time_columns"
+# Declares a text column that is as wide as its longest value in the first load, in bytes.
+FITTED_TEXT = "varchar"
+
+# The note of the field types that say more than their column's, such as a time of day.
+_FIELD_TYPES = "field_types"
 
 
 def load_seed(
@@ -35,28 +41,38 @@ def load_seed(
     column_types: ColumnTypes | None = None,
     *,
     full_refresh: bool = False,
+    context: Sequence[Column] = (),
 ) -> int:
     """Replace the target's rows by those in ``files``, and return their number.
 
     A new table, or any on ``full_refresh``, gets the declared ``column_types`` and infers the
     others from all lines. Otherwise the table keeps its types. Lines that do not fit are
-    quarantined, in place of those of the load before. A failed load leaves the old table.
+    quarantined, in place of those of the load before. A failed load leaves the old table and
+    its rejects.
 
-    A column may also be declared with a list of types. It is then inferred, but kept as text if
-    the inferred type is not on the list.
+    A column may be declared as ``FITTED_TEXT``, or with a list of types. It is then inferred, but
+    kept as text if the inferred type is not on the list. ``context`` are further columns, computed
+    from a record's ``file``.
     """
-    with running(target) as stored:
+    with running(target) as stored, Steps() as steps:
         if stored and stored.is_view:
             raise RelationError(f"{target.name} is a view and cannot be loaded from files")
-        names, lines = files.column_names(), files.lines()
+        names, lines = files.records(files.texts(), steps)
         if stored and not full_refresh:
             definition = stored.definition
         else:
             definition = _infer_definition(lines, names, column_types or {})
 
-        checked = CheckedLines(lines, _field_types(definition, names))
-        quarantine(target, checked.unsound(), "latest", UNFIT_LINE)
-        replace_table(target, conform(checked.sound(), definition.types), definition)
+        checked, load_id = CheckedLines(lines, _field_types(definition, names)), uuid.uuid4().hex
+        quarantine(target, checked.unsound(), load_id, UNFIT_LINE)
+        try:
+            types = declared_types(lines.select(*context)) | dict(definition.types)
+            replace_table(target, conform(checked.sound(*context), types), definition)
+        except Exception:
+            drop_loads(quarantine_of(target), lambda other: other == load_id)
+            raise
+        with tidying(target):
+            drop_loads(quarantine_of(target), lambda other: other != load_id)
         loaded = target.read().count()
         logger.info("Loaded %d rows into %s", loaded, target.name)
     return loaded
@@ -67,24 +83,28 @@ def _infer_definition(lines: DataFrame, names: Sequence[str], declared: ColumnTy
     if len({name.lower() for name in names}) < len(names):
         raise SchemaMismatchError(f"The header repeats a name: {', '.join(names)}")
     choices = overridden(dict.fromkeys(names, CANDIDATES), declared)
-    fixed = {name: kind.lower() for name, kind in choices.items() if isinstance(kind, str)}
+    named = {name: kind.lower() for name, kind in choices.items() if isinstance(kind, str)}
+    fixed = {name: kind for name, kind in named.items() if kind != FITTED_TEXT}
     types = dict.fromkeys(names, "string") | fixed
 
     if open_names := missing_names(names, fixed):
         kept = CheckedLines(lines, types).sound()
         texts = kept.select(F.array(*map(column, open_names)).alias("fields"))
-        for index, type_name in infer_types(texts).select("column_index", "type_name").collect():
-            name = open_names[index - 1]
-            if type_name in choices[name]:
-                types[name] = type_name
+        for found in infer_types(texts).collect():
+            name = open_names[found.column_index - 1]
+            if name in named:
+                types[name] = f"varchar({found.text_width}){IN_BYTES}"
+            elif found.type_name in choices[name]:
+                types[name] = found.type_name
+    stricter = {name: kind for name, kind in types.items() if kind != stored_type(kind)}
     return Definition(
-        {name: stored_type(kind) for name, kind in types.items()},
-        notes={_TIME_COLUMNS: [name for name, kind in types.items() if kind == "time"]},
+        {name: stored_type(kind) for name, kind in types.items()}, notes={_FIELD_TYPES: stricter}
     )
 
 
 def _field_types(definition: Definition, names: Sequence[str]) -> dict[str, str]:
     """The type that each field must have to fit the table, in the files' order."""
     require_columns(names, definition.types, "Without a full refresh, the table")
-    times = dict.fromkeys(definition.notes.get(_TIME_COLUMNS, ()), "time")
-    return overridden(dict.fromkeys(names), {**definition.types, **times})
+    stricter = definition.notes.get(_FIELD_TYPES, {})
+    still_apt = {n: kind for n, kind in stricter.items() if stored_type(kind) == definition.types.get(n)}
+    return overridden(dict.fromkeys(names), {**definition.types, **still_apt})

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tablecraft.catalog.publish import change_table, replace_table, staged
+from tablecraft.catalog.publish import change_table, recover, replace_table, staged
 from tablecraft.catalog.relations import Definition, Relation
 from tablecraft.catalog.target import Target
-from tablecraft.errors import DuplicateKeyError, RelationError
-from tablecraft.functions.columns import missing_names
+from tablecraft.errors import DuplicateKeyError, LateLoadError, RelationError, SettingError
+from tablecraft.functions.columns import missing_names, require_columns
 from tablecraft.functions.keys import key_names, with_key
-from tablecraft.functions.times import microseconds_of, run_time
+from tablecraft.functions.times import microseconds_of, run_time, time_after
 from tablecraft.operators.diff import differing_rows
 from tablecraft.operators.feeds import newest_per_key
 from tablecraft.operators.history import one_version_per_start, without_overlaps
 from tablecraft.operators.joins import having_keys
+from tablecraft.operators.late_extract import LateExtract
 from tablecraft.operators.quality import repeated_keys
 from tablecraft.operators.snapshot import (
     HISTORY_COLUMNS,
@@ -36,11 +37,15 @@ from tablecraft.plans.loads import quarantine
 from tablecraft.plans.run import LoadMark, Model, rows_of, running
 from tablecraft.session import in_background
 
-# A partitioning for long histories: a run rewrites only the open versions and those closed today.
+# Partitionings for histories: a run rewrites only the open versions, and adds those it closes.
 BY_CLOSING_DAY = {"scd_closed_on": f"CAST({VALID_TO} AS DATE)"}
+BY_CLOSING_MONTH = {"scd_closed_in": f"trunc({VALID_TO}, 'month')"}
 
 _UNUSABLE = "no key or change time"
 
+# The note that counts a history's finished repairs.
+_REPAIRS = "repairs"
+
 
 def take_snapshot(
     target: Target,
@@ -54,15 +59,18 @@ def take_snapshot(
 
     Rows without a key or change time are quarantined. A key that repeats is refused, unless
     ``newest_by`` names a column whose greatest value picks the row; that column is not stored.
-    A run no later than the last recorded one is skipped, so a backlog can be restarted freely.
+    A run that is recorded already is skipped, so a backlog can be restarted freely. Any other that
+    is earlier than a recorded one is refused; see :func:`insert_late_extract`.
     """
     run_at = run_time(target.spark, run_at)
-    mark = LoadMark("snapshot", microseconds_of(run_at))
+    mark = _mark_of(run_at)
     with running(target) as stored:
         if stored:
             _require_history(stored)
-        if mark.reached_by(stored):
+        if mark.held_by(stored):
             return
+        if following := _next_run(stored, mark):
+            raise LateLoadError(f"{target.name} has the run of {following}, after that of {run_at}")
         offered = rows_of(target, model)
         rule.checked_among(offered.columns)
         usable = rule.usable(offered)
@@ -71,7 +79,7 @@ def take_snapshot(
         if stored is None:
             reject()
             versions = as_open_versions(source, rule, run_at)
-            replace_table(target, versions, Definition(notes=mark.notes))
+            replace_table(target, versions, Definition(notes=mark.notes_for(None)))
             return
 
         with in_background(target.spark, reject) as rejection:
@@ -84,10 +92,42 @@ def take_snapshot(
                     lambda versions: run.apply(versions, pending),
                     lambda versions: run.affected(versions, pending),
                     types=run.types,
-                    notes=mark.notes,
+                    notes=mark.notes_for(stored),
                 )
 
 
+def insert_late_extract(
+    target: Target,
+    model: Model,
+    rule: SnapshotRule,
+    *,
+    run_at: datetime,
+    newest_by: str | None = None,
+) -> None:
+    """Like :func:`take_snapshot`, but the history may have later runs, and is mended around them.
+
+    That needs a history which tells how every key stood at each run: one of full extracts, by the
+    runs' own times. In columns that are not checked, a version that has to resume at the next run
+    repeats the values with which it first began.
+    """
+    if not rule.close_missing or rule.updated_at is not None:
+        raise SettingError("Only a rule with close_missing and without updated_at can go back")
+    mark = _mark_of(run_at := run_time(target.spark, run_at))
+    if not (following := _next_run(recover(target), mark)):
+        take_snapshot(target, model, rule, run_at=run_at, newest_by=newest_by)
+        return
+    with running(target) as stored:
+        if mark.held_by(stored):
+            return
+        offered = rows_of(target, model)
+        usable = rule.usable(offered)
+        quarantine(target, offered.where(~usable), mark.load_id, _UNUSABLE)
+        with staged(target, _one_row_per_key(offered.where(usable), rule, newest_by)) as source:
+            require_columns(source.columns, stored.definition.types, target.name)
+            late = LateExtract(source, rule, run_at, following)
+            change_table(target, stored, late.apply, late.affected, notes=mark.notes_for(stored))
+
+
 def apply_changes(target: Target, changes: DataFrame) -> None:
     """Apply a stored change set to a history, whether or not some of it has already landed."""
     with running(target):
@@ -104,7 +144,8 @@ def apply_changes(target: Target, changes: DataFrame) -> None:
 def repair_history(target: Target, keys: Sequence[str], tie_break: Sequence[str]) -> None:
     """Mend a history, so that at most one version of a key holds at any moment.
 
-    Each removed row is quarantined, with the number of its ``removed_copies``.
+    Each removed row is quarantined, with the number of its ``removed_copies``. A repair that
+    is tried again replaces the rejects of its earlier attempt.
     """
     with running(target):
         stored, history = _require_history(target.stored_table()), target.read()
@@ -112,8 +153,21 @@ def repair_history(target: Target, keys: Sequence[str], tie_break: Sequence[str]
             removed = differing_rows(history, kept).selectExpr(
                 "* EXCEPT (rows_a, rows_b)", "rows_a - rows_b AS removed_copies"
             )
-            quarantine(target, removed, f"repair_{uuid.uuid4().hex}", "removed by a repair")
-            replace_table(target, without_overlaps(kept, keys), stored.definition)
+            notes = stored.definition.notes
+            number = notes.get(_REPAIRS, 0) + 1
+            quarantine(target, removed, f"repair_{number}", "removed by a repair")
+            repaired = replace(stored.definition, notes={**notes, _REPAIRS: number})
+            replace_table(target, without_overlaps(kept, keys), repaired)
+
+
+def _mark_of(run_at: datetime) -> LoadMark:
+    return LoadMark("snapshot", microseconds_of(run_at))
+
+
+def _next_run(stored: Relation | None, mark: LoadMark) -> datetime | None:
+    """The time of the first recorded run after the marked one, if any."""
+    later = [runs.start for runs in mark.applied_to(stored) if runs.start > mark.position]
+    return time_after(min(later)) if later else None
 
 
 def _require_history(stored: Relation) -> Relation:

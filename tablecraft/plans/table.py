@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tablecraft.catalog.publish import append_rows, change_table, replace_table, replace_view
-from tablecraft.catalog.relations import Definition, create_schema, declare_table
+from tablecraft.catalog.relations import Definition, declare_table
 from tablecraft.catalog.target import Target
 from tablecraft.errors import RelationError, SchemaMismatchError
 from tablecraft.functions.columns import require_columns
@@ -53,7 +53,7 @@ def adopt_files(target: Target, path: str, schema: str | None = None) -> Target:
     spark = target.spark
     files = spark.read.load(path, "parquet", schema)
     definition = target.docs.applied_to(Definition(declared_types(files)))
-    create_schema(spark, target.schema, target.schema_location)
+    target.open_schema()
     declare_table(spark, target.name, definition, path)
     return target
 

@@ -64,10 +64,29 @@ def scratch_path(spark: SparkSession) -> str:
 
 def hadoop_path(spark: SparkSession, path: str):
     """The file system that Spark's readers would use for ``path``, and its name for the path."""
-    named = spark._jvm.org.apache.hadoop.fs.Path(path)
+    named = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return named.getFileSystem(spark._jsc.hadoopConfiguration()), named
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in a folder that match a glob pattern; none if there is no such folder."""
+    files, path = hadoop_path(spark, folder)
+    if not files.isDirectory(path):
+        return []
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return [status.getPath().getName() for status in files.listStatus(path, matching)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file of metadata."""
+    files, named = hadoop_path(spark, path)
+    stream = files.open(named)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 class Steps:
     """The intermediate tables of one computation. As a context, it removes them when it ends.
 

@@ -1,92 +1,122 @@
-"""Strict CSV with one record per line.
+"""Strict CSV that loses no record.
 
 Commas separate fields; double quotes enclose a field and are doubled inside it; any other
-quoting is broken. Empty fields, quoted or not, are null and nothing is trimmed. Spark's reader
-finds the files, splits them and drops their headers. It would repair broken quoting silently,
-so the fields are taken from each whole line with built-in expressions.
+quoting is broken. Empty fields, quoted or not, are null and nothing is trimmed. Spark's CSV reader
+would skip blank lines and repair broken quoting silently. So the files are read as text, and
+records and fields are taken from that with built-in expressions.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.errors import SchemaMismatchError
-from tablecraft.functions.columns import column, quote, sql_literal
+from tablecraft.functions.columns import column, missing_names, quote, sql_literal
+from tablecraft.operators.joins import lookup
+from tablecraft.session import Steps
 from tablecraft.sources.csv_types import parse_value
 
 WHOLE_LINE = "(line)"
 
-# Possessive throughout: matching never backtracks and needs no stack, however long the line.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-
-# Unicode noncharacters, which text does not hold, make Spark see each line as one field.
-AS_WHOLE_LINES = {"header": "true", "sep": "\uffff", "quote": "\ufffe", "escape": "\ufffe"}
+# Possessive throughout: matching never backtracks and needs no stack, however long the text.
+_ENCLOSED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{_ENCLOSED}|[^",]*+)'
+# For finding a record's end: an unclosed field runs on, and a stray quote encloses nothing.
+_LOOSE_FIELD = rf"(?:{_ENCLOSED}?+)?+[^,\n]*+"
+_RECORD = rf"(?!\z){_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+\n?"
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The CSV files under ``path``, each starting with a header. Blank lines are skipped.
+    """The CSV files under ``path``, each starting with a header. A blank line is a record too.
 
     Attributes:
-        columns: The fields' names by position. By default, those in the first file's header.
-        options: Further options for Spark's reader, such as ``encoding`` or ``lineSep``.
+        columns: The fields' names. By default, those in the first file's header.
+        by_position: Whether fields count by their place, whatever the headers say. Otherwise each
+            file's header must name exactly the columns, in any order, or its records are unsound.
+        multiline: Whether enclosed fields may hold line breaks. A record's start then depends on
+            all before it, so one task reads each file, which must be under 2 GB.
+        keep_carriage_returns: Whether a carriage return before a line's line feed is data.
+        encoding: Any in which a line feed is the byte 10.
     """
 
     spark: SparkSession = field(repr=False)
     path: str
     columns: Sequence[str] | None = None
-    options: Mapping[str, str] = field(default_factory=dict)
+    by_position: bool = False
+    multiline: bool = False
+    keep_carriage_returns: bool = False
+    encoding: str = "UTF-8"
 
-    def lines(self) -> DataFrame:
-        """Every ``line`` below a header, with the ``file`` that it is in."""
+    def texts(self) -> DataFrame:
+        """The files' contents in the form that :meth:`records` takes."""
         return self._load(self.spark.read)
 
-    def arriving_lines(self) -> DataFrame:
-        """:meth:`lines` as a stream of the files that land under the path."""
-        return self._load(self.spark.readStream)
-
-    def any_present(self) -> bool:
-        """Whether the path exists and has a file."""
-        try:
-            return bool(self.lines().inputFiles())
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
+    def arriving_texts(self, batch_bytes: int) -> DataFrame:
+        """:meth:`texts` as a stream of the files that land under the path, in bounded batches."""
+        return self._load(self.spark.readStream.option("maxBytesPerTrigger", batch_bytes))
 
-    def header(self) -> list[str]:
-        """The first file's field names, verbatim; none without a file or with broken quoting.
+    def records(self, texts: DataFrame, steps: Steps) -> tuple[list[str], DataFrame]:
+        """The columns' names, and each record below a header as ``file``, ``line`` and ``fields``.
 
-        A name that the header leaves empty is ``column_<n>``.
+        The fields are in the order of the names, or null if quoting or the header is broken. Every
+        record is split once, into a table in ``steps``.
         """
-        names = None
-        if files := self.lines().inputFiles():
-            first_file = self._load(self.spark.read, _as_path(min(files)), header="false")
-            [names] = first_file.select(split_fields(F.col("line"))).first() or [None]
-        return [name or f"column_{index}" for index, name in enumerate(names or [], start=1)]
-
-    def column_names(self) -> list[str]:
-        """The given ``columns``, or else the :meth:`header`."""
-        if names := self.columns or self.header():
-            return list(names)
-        raise SchemaMismatchError(f"No readable header in {self.path}")
+        # A task reads its part of a file in order, so this orders all records of a file.
+        place = F.struct("part", F.monotonically_increasing_id()).alias("place")
+        split = steps.store(with_fields(self._lines(texts).select("file", place, "line")))
+        headers = steps.store(
+            split.groupBy("file")
+            .agg(F.min("place").alias("top"), F.min_by("fields", "place").alias("header"))
+            .withColumn("header", field_names(F.col("header")))
+        )
+        if not (names := list(self.columns or headers.agg(F.min_by("header", "file")).first()[0] or ())):
+            raise SchemaMismatchError(f"No readable header in {self.path}")
+
+        own_places = [F.array_position("header", name).cast("int") - 1 for name in names]
+        named = (F.sort_array("header") == F.sort_array(F.lit(names))).alias("named")
+        orders = headers.select("file", "top", named, F.array(*own_places).alias("order"))
+        usable = F.col("named") & (F.array_size("fields") == len(names))
+        reordered = F.array(*(F.get("fields", F.col("order")[n]) for n in range(len(names))))
+        fields = F.col("fields") if self.by_position else F.when(usable, reordered)
+        below = lookup(split, orders, ["file"], "inner").where("place != top")
+        return names, below.select("file", "line", fields.alias("fields"))
+
+    def _load(self, reader) -> DataFrame:
+        texts = reader.text(self.path, self.multiline, "\n", recursiveFileLookup=True)
+        return texts.selectExpr(
+            "_metadata.file_path AS file", "_metadata.file_block_start AS part", "value AS line"
+        )
 
-    def _load(self, reader, path: str | None = None, **overrides: str) -> DataFrame:
-        options = {**self.options, **AS_WHOLE_LINES, "recursiveFileLookup": "true", **overrides}
-        lines = reader.schema("line string").options(**options).csv(path or self.path)
-        return lines.select(F.col("_metadata.file_path").alias("file"), "line")
+    def _lines(self, texts: DataFrame) -> DataFrame:
+        """One ``line`` per record, without its line end."""
+        if self.encoding.upper() != "UTF-8":
+            texts = texts.withColumn("line", F.decode(F.col("line").cast("binary"), self.encoding))
+        line, end = F.col("line"), "\n" if self.multiline else ""
+        if self.multiline:
+            unmarked = F.when(line.startswith("\ufeff"), F.substr(line, F.lit(2))).otherwise(line)
+            records = F.regexp_extract_all(unmarked, F.lit(_RECORD), F.lit(0))
+            texts = texts.withColumn("line", F.explode(records))
+        returns = line.endswith(f"\r{end}") & F.lit(not self.keep_carriage_returns)
+        surplus = F.when(returns, len(end) + 1).when(line.endswith("\n"), 1)
+        return texts.withColumn("line", F.coalesce(F.left(line, -surplus + F.length(line)), line))
 
 
 def split_fields(line: Column) -> Column:
     """The line's fields, unquoted; null if its quoting is broken."""
-    return F.transform(_raw_fields(line), _unquoted)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    raw = F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted)
+    return F.transform(raw, _unquoted)
+
+
+def field_names(header: Column) -> Column:
+    """A header's fields, with ``column_<n>`` for any that is empty."""
+    return F.transform(header, lambda name, n: F.coalesce(name, F.format_string("column_%d", n + 1)))
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -95,26 +125,24 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 
 class CheckedLines:
-    """CSV lines held against the types that their fields must have, by position.
+    """Rows with a ``line`` and its ``fields``, held against the types that those must have.
 
     Sound lines stay within generated code; faults are described only for the others.
     """
 
     def __init__(self, lines: DataFrame, types: Mapping[str, str]):
         self._names = list(types)
-        self._context = [column(name) for name in lines.columns]
+        self._context = [column(name) for name in missing_names(lines.columns, ["fields"])]
         places = range(len(types))
-        texts = {f"_text_{n}": _unquoted(F.expr(f"get(_raw, {n})")) for n in places}
+        texts = {f"_text_{n}": F.get("fields", n) for n in places}
         values = {
             f"_value_{n}": parse_value(column(f"_text_{n}"), kind)
             for n, kind in enumerate(types.values())
         }
-        self._complete = f"array_size(_raw) <=> {len(types)}"
+        self._complete = f"array_size(fields) <=> {len(types)}"
         self._fits = [f"(_text_{n} IS NULL OR _value_{n} IS NOT NULL)" for n in places]
-        split = _computed_once(lines, "_raw", _raw_fields(F.col("line")))
         sound = F.expr(" AND ".join([self._complete, *self._fits]))
-        parsed = split.withColumns(texts).withColumns(values)
-        self._checked = _computed_once(parsed, "_sound", sound)
+        self._checked = _computed_once(lines.withColumns(texts).withColumns(values), "_sound", sound)
 
     def sound(self, *context: Column) -> DataFrame:
         """The typed values of each line without a fault, after any ``context`` from its row."""
@@ -144,12 +172,6 @@ class CheckedLines:
         return self.unsound().select(*self._context, F.inline_outer("faults"))
 
 
-def _raw_fields(line: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted)
-
-
 def _unquoted(raw: Column) -> Column:
     inner = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     return F.when(raw.isin("", '""'), None).when(raw.startswith('"'), inner).otherwise(raw)
@@ -158,8 +180,3 @@ def _unquoted(raw: Column) -> Column:
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     # A plain projection would be inlined, and so repeated, in every filter that mentions it.
     return rows.select("*", F.explode(F.array(value)).alias(name))
-
-
-def _as_path(uri: str) -> str:
-    """A file's URI as a path pattern that matches only that file."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))

@@ -42,18 +42,22 @@ CANDIDATES = {
 MIN_TEXT_WIDTH = 16
 UNKNOWN_TEXT_WIDTH = 64
 
+# After varchar(n), this says that n counts UTF-8 bytes rather than characters.
+IN_BYTES = " bytes"
+
 _BIT = {name: 1 << index for index, name in enumerate(CANDIDATES)}
 
 
 def stored_type(type_name: str) -> str:
     """The column type that holds values of ``type_name``. Times of day are kept as text."""
-    return "string" if type_name == "time" else type_name
+    return "string" if type_name == "time" else type_name.removesuffix(IN_BYTES)
 
 
 def parse_value(text: Column, type_name: str) -> Column:
     """``text`` as a value of the type; null if it lacks the type's form or is out of its range."""
-    if (width := text_width(type_name)) is not None:
-        return F.when(F.length(text) <= width, text)
+    if (width := text_width(stored_type(type_name))) is not None:
+        length = F.octet_length if type_name.endswith(IN_BYTES) else F.length
+        return F.when(length(text) <= width, text)
     value = text.try_cast(stored_type(type_name))
     form = _form_of(type_name)
     return F.when(_has_form(text, form), value) if form else value
@@ -63,8 +67,9 @@ def infer_types(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Choose a type for each position of the rows' ``fields`` arrays, from all values.
 
     One row per group and ``column_index`` (from 1): the first candidate that fits every value as
-    ``type_name``, its ``sql_type`` in a database, and the ``non_null`` values. Each value is
-    reduced to a bit set of fitting types, so a task sends one small row per column.
+    ``type_name``, its ``sql_type`` in a database, its ``text_width`` there as text, and the
+    ``non_null`` values. Each value is reduced to a bit set of fitting types, so a task sends one
+    small row per column.
     """
     text = F.col("_text")
     fitting = {name: F.col("_fits").bitwiseAND(bit) != 0 for name, bit in _BIT.items()}
@@ -82,7 +87,7 @@ def infer_types(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.max(F.octet_length(text)).alias("_bytes"),
             F.count(text).alias("non_null"),
         )
-        .withColumns({"type_name": type_name, "sql_type": sql_type})
+        .withColumns({"type_name": type_name, "sql_type": sql_type, "text_width": width})
         .drop("_fits", "_bytes")
     )
 

@@ -1,6 +1,7 @@
-"""CSV uploads that are archived in a table, one row per line.
+"""CSV uploads that are archived in a table, and the files that they unpack to.
 
-Such a table has ``folder`` (the data set), ``file_id``, ``line_no`` (1 is the header) and ``line``.
+An archive by line has ``folder`` (the data set), ``file_id``, ``line_no`` (1 is the header) and
+``line``. An archive of whole files has ``file_id`` and ``content``.
 """
 
 from __future__ import annotations
@@ -11,50 +12,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.operators.joins import lacking_keys
-from tablecraft.session import fresh_attempt
-from tablecraft.sources.csv import AS_WHOLE_LINES, CsvFiles, split_fields, with_fields
+from tablecraft.session import fresh_attempt, hadoop_path
+from tablecraft.sources.csv import CsvFiles, field_names, split_fields, with_fields
 from tablecraft.sources.csv_types import infer_types
 
 _HEADER_LINE = 1
+_LINES_PER_FILE = 2**18
 _FOLDER_KEY = "from_upload"
 
-# Left to itself, the writer trims lines and quotes those that start with the comment character.
-_VERBATIM = {
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "comment": "\ufdd0",
-}
-
 
 def data_lines(uploads: DataFrame) -> DataFrame:
     """The lines that are not headers."""
     return uploads.where(F.col("line_no") != _HEADER_LINE)
 
 
+def header_names(uploads: DataFrame) -> list[str]:
+    """The names in one data set's header; none if it has none, or one with broken quoting."""
+    return _header(uploads).select(field_names(split_fields(F.col("line")))).first()[0] or []
+
+
 def unpack(uploads: DataFrame, path: str, columns: Sequence[str] | None = None) -> CsvFiles:
     """Write those of one data set's uploads into the folder ``path`` that are not there yet.
 
-    Lines are written by the task that reads them, without a shuffle, so a long upload becomes
-    several CSV files. Each starts with the data set's header: that of the least ``file_id``.
+    A long upload becomes several files, so that no task has to write it all. Each file starts with
+    the data set's header: that of the least ``file_id``. Their fields count by position.
     """
-    files = CsvFiles(uploads.sparkSession, path, columns, {"lineSep": "\n"})
-    headers = uploads.where(F.col("line_no") == _HEADER_LINE)
-    [header] = headers.agg(_visible(F.coalesce(F.min_by("line", "file_id"), F.lit("")))).first()
-    lines = data_lines(uploads)
-    if files.any_present():
-        landed = files.lines().select(upload_id(F.col("file")).alias("file_id"))
-        lines = lacking_keys(lines, landed, ["file_id"])
-
-    # The writer repeats its one column's name at the top of every file.
-    named = lines.select(F.col("file_id").alias(_FOLDER_KEY), _visible(F.col("line")).alias(header))
-    writer = named.write.mode("append").partitionBy(_FOLDER_KEY)
-    writer.options(**files.options, **AS_WHOLE_LINES, **_VERBATIM, **fresh_attempt()).csv(path)
-    return files
+    name = F.format_string("%d_%d", "file_id", F.expr(f"line_no DIV {_LINES_PER_FILE}"))
+    lines = uploads.withColumn(_FOLDER_KEY, name)
+    header = F.coalesce(_header(uploads).scalar(), F.lit(""))
+    tops = lines.select(_FOLDER_KEY).distinct().withColumn("line", header)
+    below = data_lines(lines).select(_FOLDER_KEY, "line_no", "line")
+    new = _not_landed(below.unionByName(tops, allowMissingColumns=True), path)
+    _land(new.repartition(_FOLDER_KEY).sortWithinPartitions(_FOLDER_KEY, "line_no"), path)
+    spark = uploads.sparkSession
+    return CsvFiles(spark, path, columns, by_position=True, keep_carriage_returns=True)
+
+
+def unpack_whole(uploads: DataFrame, path: str, columns: Sequence[str]) -> CsvFiles:
+    """Write those archived files into the folder ``path`` that are not there yet."""
+    # The writer ends each file with a line feed, which must not turn a last CR into a line end.
+    content = F.col("content")
+    unended = F.when(content.endswith("\n"), F.left(content, F.length(content) - 1))
+    text = unended.when(content.endswith("\r"), F.concat(content, F.lit("\r"))).otherwise(content)
+    files = uploads.select(F.col("file_id").cast("string").alias(_FOLDER_KEY), text.alias("line"))
+    _land(_not_landed(files, path), path)
+    return CsvFiles(uploads.sparkSession, path, columns, multiline=True)
 
 
 def upload_id(file: Column) -> Column:
-    """The ``file_id`` of the upload from which :func:`unpack` wrote ``file``."""
-    return F.regexp_extract(file, rf"/{_FOLDER_KEY}=(-?\d+)/[^/]+$", 1).try_cast("bigint")
+    """The ``file_id`` of the upload from which ``file`` was unpacked."""
+    return F.substring_index(_folder_of(file), "_", 1).try_cast("bigint")
 
 
 def infer_upload_types(uploads: DataFrame) -> DataFrame:
@@ -80,6 +87,23 @@ def infer_upload_types(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _visible(line: Column) -> Column:
-    """Readers skip a blank line. In quotes it means the same, and is seen."""
-    return F.regexp_replace(line, r"\A([\x00-\x20]*)\z", '"$1"')
+def _header(uploads: DataFrame) -> DataFrame:
+    headers = uploads.where(F.col("line_no") == _HEADER_LINE)
+    return headers.agg(F.min_by("line", "file_id").alias("line"))
+
+
+def _folder_of(file: Column) -> Column:
+    return F.regexp_extract(file, rf"/{_FOLDER_KEY}=([^/]+)/[^/]+$", 1)
+
+
+def _not_landed(lines: DataFrame, path: str) -> DataFrame:
+    files, folder = hadoop_path(lines.sparkSession, path)
+    if not files.exists(folder):
+        return lines
+    landed = CsvFiles(lines.sparkSession, path).texts()
+    return lacking_keys(lines, landed.withColumn(_FOLDER_KEY, _folder_of(F.col("file"))), [_FOLDER_KEY])
+
+
+def _land(lines: DataFrame, path: str) -> None:
+    writer = lines.select(_FOLDER_KEY, "line").write.mode("append").partitionBy(_FOLDER_KEY)
+    writer.options(**fresh_attempt()).text(path, lineSep="\n")

@@ -2,33 +2,63 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tablecraft.catalog.publish import recover
+from tablecraft.catalog.target import Target
+from tablecraft.errors import RelationError
 from tablecraft.plans.run import LoadMark
+from tablecraft.session import names_in, read_text
 
-Load = Callable[[DataFrame, LoadMark], None]
+BYTES_PER_MICRO_BATCH = 256 * 2**30
 
 
-def for_each_load(stream: DataFrame, load: Load) -> DataStreamWriter:
-    """A writer that passes each micro-batch to ``load`` with its mark.
+@dataclass(frozen=True)
+class Sink:
+    """A stream, and the ``load`` that stores each micro-batch and its mark in the ``target``.
 
     After a stop, Spark offers the unfinished batch again under the same mark. Marks are tied to
     the query's checkpoint, so a new query's batch 0 is not mistaken for an old one's.
     """
-    context = stream.sparkSession.sparkContext
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        load(rows, LoadMark(context.getLocalProperty("sql.streaming.queryId"), batch_id))
+    stream: DataFrame
+    target: Target
+    load: Callable[[DataFrame, LoadMark], None]
 
-    return stream.writeStream.foreachBatch(handle)
+    def writer(self, checkpoint: str) -> DataStreamWriter:
+        """A writer to give a trigger and start.
 
+        It is refused if the target lacks a batch that the checkpoint has finished, since Spark
+        would never offer that batch again.
+        """
+        if (finished := self._last_finished(checkpoint)) and not finished.held_by(recover(self.target)):
+            raise RelationError(
+                f"{self.target.name} lacks batch {finished.position} of the checkpoint {checkpoint};"
+                " restore the table or start with a new checkpoint"
+            )
+        context = self.stream.sparkSession.sparkContext
 
-def catch_up(sink: DataStreamWriter, checkpoint: str) -> None:
+        def handle(rows: DataFrame, batch_id: int) -> None:
+            self.load(rows, LoadMark(context.getLocalProperty("sql.streaming.queryId"), batch_id))
+
+        return self.stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+
+    def _last_finished(self, checkpoint: str) -> LoadMark | None:
+        spark = self.stream.sparkSession
+        if not (batches := list(filter(str.isdigit, names_in(spark, f"{checkpoint}/commits")))):
+            return None
+        query_id = json.loads(read_text(spark, f"{checkpoint}/metadata"))["id"]
+        return LoadMark(query_id, max(map(int, batches)))
+
+
+def catch_up(sink: Sink, checkpoint: str) -> None:
     """Process all that has arrived since the last run with this ``checkpoint``, then return."""
-    query = sink.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query = sink.writer(checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

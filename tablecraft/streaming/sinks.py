@@ -1,6 +1,6 @@
 """Sinks whose final table depends neither on arrival order nor on batch sizes or restarts.
 
-Each returns a writer: give it a checkpoint and a trigger and start it, or pass it to
+Each returns a ``Sink``: start its ``writer`` with a trigger of your choice, or pass it to
 :func:`~tablecraft.streaming.micro_batches.catch_up`. No sink has a watermark, so no entry is ever
 too late, and all state is in stored tables, so no state store grows with the feed. ``sequence`` is
 always the column that identifies an entry, greater for newer ones.
@@ -9,11 +9,12 @@ always the column that identifies an entry, greater for newer ones.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from tablecraft.catalog.relations import set_notes
 from tablecraft.catalog.target import Target
 from tablecraft.functions.columns import Expression, as_column, column, filled, missing_names
 from tablecraft.functions.times import start_of_hour
@@ -27,23 +28,22 @@ from tablecraft.plans.incremental import Incremental
 from tablecraft.plans.loads import LOAD_ID, append_load, ensure_load_table, quarantine
 from tablecraft.plans.run import LoadMark
 from tablecraft.plans.seed import UNFIT_LINE
-from tablecraft.sources.csv import CheckedLines, CsvFiles
-from tablecraft.streaming.micro_batches import for_each_load
+from tablecraft.session import Steps
+from tablecraft.sources.csv import CheckedLines, CsvFiles, with_fields
+from tablecraft.streaming.micro_batches import BYTES_PER_MICRO_BATCH, Sink
 
 
-def append_once(stream: DataFrame, target: Target, sequence: str) -> DataStreamWriter:
+def append_once(stream: DataFrame, target: Target, sequence: str) -> Sink:
     """Append each entry once, however long afterwards it is delivered again.
 
     A batch is held only against the stored ids within its own range of ids, which lets the scan
     skip older files. The table is partitioned by ``load_id`` and is never rewritten.
     """
     ensure_load_table(target, declared_types(stream))
-    return for_each_load(stream, lambda rows, mark: _append_unseen(rows, target, sequence, mark))
+    return Sink(stream, target, lambda rows, mark: _append_unseen(rows, target, sequence, mark))
 
 
-def merge_newest(
-    stream: DataFrame, target: Target, keys: Sequence[str], sequence: str
-) -> DataStreamWriter:
+def merge_newest(stream: DataFrame, target: Target, keys: Sequence[str], sequence: str) -> Sink:
     """Upsert entries so that the newest of a key wins. The table gains ``sequence`` if need be."""
     stored, offered = column(sequence, "target"), column(sequence, "source")
     is_newer = stored.isNull() | (offered > stored)
@@ -53,12 +53,12 @@ def merge_newest(
         entries = _complete(rows, target, keys, mark)
         loader.load(target, newest_per_key(entries, keys, sequence), mark=mark)
 
-    return for_each_load(stream, load)
+    return Sink(stream, target, load)
 
 
 def keep_latest_delivery(
     stream: DataFrame, target: Target, keys: Sequence[str], delivery: str, sequence: str
-) -> DataStreamWriter:
+) -> Sink:
     """Keep, for each key, every entry of its greatest ``delivery`` and none of earlier ones."""
 
     def latest(entries: DataFrame) -> DataFrame:
@@ -69,12 +69,12 @@ def keep_latest_delivery(
         entries = _complete(rows, target, [*keys, delivery], mark)
         _regroup(target, entries, keys, latest, mark)
 
-    return for_each_load(stream, load)
+    return Sink(stream, target, load)
 
 
 def keep_history(
     stream: DataFrame, target: Target, keys: Sequence[str], time: str, sequence: str
-) -> DataStreamWriter:
+) -> Sink:
     """Keep one version per key and ``time``. A late entry shortens the version before it."""
     payload = [column(name) for name in missing_names(stream.columns, [time])]
 
@@ -83,26 +83,27 @@ def keep_history(
         starts = entries.select(*payload, column(time).alias(VALID_FROM))
         _regroup(target, starts, keys, lambda group: chain_versions(group, keys, sequence), mark)
 
-    return for_each_load(stream, load)
+    return Sink(stream, target, load)
 
 
-def load_files(
-    files: CsvFiles, target: Target, types: Mapping[str, str], *context: Column
-) -> DataStreamWriter:
+def load_files(files: CsvFiles, target: Target, types: Mapping[str, str], *context: Column) -> Sink:
     """Append the sound lines of each arriving file once, and quarantine the others.
 
     ``context`` are further columns, computed from a line's ``file``. The table is partitioned by
     ``load_id``.
     """
-    stream = files.arriving_lines()
-    ensure_load_table(target, declared_types(CheckedLines(stream, types).sound(*context)))
+    files = replace(files, columns=list(types))
+    stream = files.arriving_texts(BYTES_PER_MICRO_BATCH)
+    ensure_load_table(target, declared_types(CheckedLines(with_fields(stream), types).sound(*context)))
 
-    def load(lines: DataFrame, mark: LoadMark) -> None:
-        checked = CheckedLines(lines, types)
-        quarantine(target, checked.unsound(), mark.load_id, UNFIT_LINE)
-        append_load(target, checked.sound(*context), mark.load_id)
+    def load(texts: DataFrame, mark: LoadMark) -> None:
+        with Steps() as steps:
+            _, lines = files.records(texts, steps)
+            checked = CheckedLines(lines, types)
+            quarantine(target, checked.unsound(), mark.load_id, UNFIT_LINE)
+            _append(target, checked.sound(*context), mark)
 
-    return for_each_load(stream, load)
+    return Sink(stream, target, load)
 
 
 def monitor_failures(
@@ -114,7 +115,7 @@ def monitor_failures(
     *,
     warn_if: Expression = "failures > 0",
     error_if: Expression = "failures > 0",
-) -> DataStreamWriter:
+) -> Sink:
     """Keep ``entries``, ``failures`` and flags per ``hour_start``, counting each entry once.
 
     Each entry's verdict is appended once to the table ``<target>__verdicts``, and a batch's new
@@ -138,7 +139,7 @@ def monitor_failures(
         counts = new.agg(F.count("*").alias("entries"), F.count_if("failed").alias("failures"))
         _regroup(target, counts, ["hour_start"], totals, mark)
 
-    return for_each_load(judged, load)
+    return Sink(judged, target, load)
 
 
 def _complete(rows: DataFrame, target: Target, needed: Sequence[str], mark: LoadMark) -> DataFrame:
@@ -155,7 +156,12 @@ def _append_unseen(rows: DataFrame, target: Target, sequence: str, mark: LoadMar
     earlier = target.read().where(F.col(LOAD_ID) != mark.load_id)
     nearby = earlier.where(entry.between(least, greatest))
     unseen = not_yet_stored(rows.dropDuplicates([sequence]), nearby, [sequence])
-    append_load(target, unseen, mark.load_id)
+    _append(target, unseen, mark)
+
+
+def _append(target: Target, rows: DataFrame, mark: LoadMark) -> None:
+    append_load(target, rows, mark.load_id)
+    set_notes(target.spark, target.name, mark.notes_for(target.describe()))
 
 
 def _regroup(

@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tablecraft import DataTest, Incremental, LoadMark, create_table, publish_view, quarantine_of
-from tablecraft.catalog.publish import leftovers
+from tablecraft.catalog.publish import leftovers, recover
 from tablecraft.errors import DuplicateKeyError, SchemaMismatchError, SettingError
 from tablecraft.functions.types import with_declared_types
 from tablecraft.plans.incremental import add_to_totals
@@ -16,7 +16,8 @@ SCHEMA = "id int, v int"
 
 
 def files_in(target, partition=""):
-    return {path for path in target.read().inputFiles() if partition in path}
+    paths = target.read().selectExpr("input_file_name()").collect()
+    return {path for (path,) in paths if partition in path}
 
 
 def test_the_first_load_creates_and_later_ones_merge(workspace, frame):
@@ -56,11 +57,13 @@ def test_a_refused_merge_leaves_the_target(workspace, frame):
     assert leftovers(target) == []
 
 
-def test_an_append_rewrites_no_file(workspace, frame):
-    target = workspace.target("t")
+@pytest.mark.parametrize("partition_by", [{}, {"v": "v"}])
+@pytest.mark.parametrize("mark", [None, LoadMark("feed", 1)])
+def test_an_append_rewrites_no_file(workspace, frame, mark, partition_by):
+    target = workspace.target("t", partition_by=partition_by)
     create_table(target, frame(SCHEMA, (1, 1)))
     before = files_in(target)
-    Incremental().load(target, frame(SCHEMA, (1, 1)))
+    Incremental().load(target, frame(SCHEMA, (1, 1)), mark=mark)
     assert before < files_in(target)
 
 
@@ -79,14 +82,16 @@ def test_marks_make_each_feeds_loads_count_once(workspace, frame):
         Incremental("insert_overwrite", predicates="id <= 2"),
     ],
 )
-def test_only_touched_partitions_are_rewritten(spark, workspace, frame, loader):
+def test_only_touched_partitions_are_rewritten(workspace, frame, loader):
     target = workspace.target("t", partition_by={"tens": "v DIV 10", "tag": "'a/b c=\"'"})
     create_table(target, frame(SCHEMA, (1, 10), (2, None), (3, 30), (4, 40)))
-    untouched = files_in(target, "tens=3")
+    untouched, joined = files_in(target, "tens=3"), files_in(target, "tens=4")
     loader.load(target, frame(SCHEMA, (1, 41), (2, 50)))
     assert_rows(target.read().drop("tag"), [(1, 41, 4), (2, 50, 5), (3, 30, 3), (4, 40, 4)])
     assert untouched and files_in(target, "tens=3") == untouched
-    assert spark.sql(f"SHOW PARTITIONS {target.name}").count() == 3
+    assert joined < files_in(target, "tens=4")
+    storage = target.spark.table(recover(target).storage)
+    assert len(storage.inputFiles()) == len(files_in(target)) == 4
 
 
 @pytest.mark.parametrize("policy", ["ignore", "fail", "append_new_columns", "sync_all_columns"])
@@ -177,6 +182,17 @@ def test_unsound_increments_are_held_back_whole(workspace, frame):
     assert list(map(json.loads, held)) == [{"id": 1, "v": 2}, {"id": 2, "v": None}]
 
 
+def test_a_corrected_increment_follows_later_ones_once(workspace, frame):
+    target, test = workspace.target("t"), DataTest("filled", "v IS NULL").verdict
+    offers = [(1, 1), (2, None), (3, 3), (2, 2), (2, 2), (2, None), (4, 4), (3, 3)]
+    verdicts = [
+        Incremental().load_if_sound(target, frame(SCHEMA, row), test, LoadMark("feed", row[0]))
+        for row in offers
+    ]
+    assert [verdict.published for verdict in verdicts] == [True, False, *[True] * 6]
+    assert_rows(target.read(), [(1, 1), (2, 2), (3, 3), (4, 4)])
+
+
 @pytest.mark.parametrize("partition_by", [{}, {"k": "k"}])
 def test_totals_move_by_their_deltas(workspace, frame, partition_by):
     schema = "n bigint, total bigint, k int"

@@ -9,7 +9,7 @@ import pytest
 from tablecraft.cli import available_jobs
 from tablecraft.functions.times import run_time
 from tablecraft.jobs import derived_columns, learned, mirror, mirror_sql, quality
-from tablecraft.jobs.warehouse import LARGE_TABLE_SETTING, WORKSPACE_SETTING
+from tablecraft.jobs.warehouse import WORKSPACE_SETTING
 from tests.odd_warehouse import add_trouble, load_tables, save_tables
 
 
@@ -55,19 +55,6 @@ def test_job_equals_its_sql(spark, duck, data_dir, job):
     assert_equals_sql(spark, duck, data_dir, job)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        "increments.catch_up_through_stops",
-        "increments.update_monthly_balances",
-        "mirror.repair_drifted_days",
-    ],
-)
-def test_job_equals_its_sql_with_its_large_table_layout(spark, duck, data_dir, settings, job):
-    settings({LARGE_TABLE_SETTING: "0"})
-    assert_equals_sql(spark, duck, data_dir, job)
-
-
 @pytest.mark.parametrize(
     ("job", "table", "arrived_first"),
     [
@@ -78,10 +65,10 @@ def test_job_equals_its_sql_with_its_large_table_layout(spark, duck, data_dir, s
         ("streams.land_new_prices", "csv_lines", "file_id > 100"),
     ],
 )
-def test_job_goes_on_in_a_named_workspace_with_its_large_table_layout(
+def test_job_goes_on_in_a_named_workspace(
     spark, duck, workspace, settings, tmp_path, job, table, arrived_first
 ):
-    settings({WORKSPACE_SETTING: workspace.schema, LARGE_TABLE_SETTING: "0"})
+    settings({WORKSPACE_SETTING: workspace.schema})
     duck.execute(f"COPY ledger TO '{tmp_path}/ledger.parquet'")
     landing = tmp_path / f"{table}.parquet"
     landing.mkdir()
@@ -91,13 +78,14 @@ def test_job_goes_on_in_a_named_workspace_with_its_large_table_layout(
     assert_equals_sql(spark, duck, str(tmp_path), job)
 
 
-def test_only_jobs_without_a_fixed_result_lack_sql():
+def test_only_jobs_that_sql_cannot_state_lack_it():
     assert {job for job in available_jobs() if not sql_of(job)} == {
         "derived_columns.stamp_runs",
         "learned.implied_mart_types",
         "mirror.estimate_drift",
         "quality.profile_ledger_keys",
         "quality.suggest_amount_bounds",
+        "seeds.load_account_notes",
     }
 
 

@@ -22,14 +22,14 @@ class Killed(BaseException):
     pass
 
 
-def kill_before_statement(patch, number):
+def kill_before_statement(patch, number, error=Killed):
     """Make the given one of the statements that change the catalog the end of the process."""
     real, counter = SparkSession.sql, itertools.count()
 
     def sql(session, text, *args, **kwargs):
         changes_catalog = not text.startswith(("SHOW", "DESCRIBE", "SELECT", "("))
         if changes_catalog and next(counter) == number:
-            raise Killed
+            raise error
         return real(session, text, *args, **kwargs)
 
     patch.setattr(SparkSession, "sql", sql)
@@ -39,15 +39,25 @@ def merge(target, rows):
     Incremental(key="id").load(target, rows, mark=LoadMark("feed", 1))
 
 
+def append(target, rows):
+    Incremental().load(target, rows, mark=LoadMark("feed", 1))
+
+
+def rows_of(table):
+    return sorted(map(tuple, table.collect()), key=repr)
+
+
 def as_view(target, _):
     publish_view(target, "SELECT 9 AS id, 'view' AS place")
 
 
 @pytest.mark.parametrize("partition_by", LAYOUTS)
 @pytest.mark.parametrize(
-    ("run", "new"), [(build_table, INCREMENT), (merge, MERGED), (as_view, [(9, "view")])]
+    ("run", "new"),
+    [(build_table, INCREMENT), (merge, MERGED), (append, OLD + INCREMENT), (as_view, [(9, "view")])],
 )
-def test_a_kill_before_any_statement_loses_nothing(workspace, frame, partition_by, run, new):
+def test_a_kill_before_any_statement_loses_nothing(spark, workspace, frame, partition_by, run, new):
+    whole_states = (sorted(OLD, key=repr), sorted(new, key=repr))
     for step in itertools.count():
         target = workspace.target(f"t{step}", partition_by=partition_by)
         build_table(target, frame(SCHEMA, *OLD).coalesce(1))
@@ -58,31 +68,57 @@ def test_a_kill_before_any_statement_loses_nothing(workspace, frame, partition_b
                 break
             except Killed:
                 pass
+        if partition_by:
+            assert rows_of(spark.newSession().table(target.name)) in whole_states
         recover(target)
         assert leftovers(target) == []
-        found = sorted(map(tuple, target.read().collect()), key=repr)
-        assert found in (sorted(OLD, key=repr), sorted(new, key=repr))
+        assert rows_of(target.read()) in whole_states
         run(target, frame(SCHEMA, *INCREMENT))
         assert_rows(target.read(), new)
-    assert step >= 4
+    assert step >= (2 if partition_by and run is as_view else 3)
+
+
+@pytest.mark.parametrize("partition_by", LAYOUTS)
+def test_a_load_raises_if_and_only_if_it_leaves_the_old_rows(workspace, frame, partition_by):
+    outcomes = []
+    for step in range(6):
+        target = workspace.target(f"t{step}", partition_by=partition_by)
+        build_table(target, frame(SCHEMA, *OLD).coalesce(1))
+        with pytest.MonkeyPatch.context() as patch:
+            kill_before_statement(patch, step, OSError)
+            try:
+                Incremental(key="id").load(target, frame(SCHEMA, *INCREMENT))
+                outcomes.append(MERGED)
+            except OSError:
+                outcomes.append(OLD)
+        assert_rows(target.read(), outcomes[-1])
+    assert (outcomes[2], outcomes[-1]) == (OLD, MERGED)
+
+
+def test_a_query_that_began_before_a_change_sees_none_of_it(workspace, frame):
+    target = workspace.target("t", partition_by=LAYOUTS[1])
+    earlier = build_table(target, frame(SCHEMA, *OLD))
+    merge(target, frame(SCHEMA, *INCREMENT))
+    assert_rows(earlier, OLD)
 
 
 def test_a_first_build_that_is_killed_never_reads_as_empty(workspace, frame):
     build_table(workspace.target("other"), "SELECT 1 AS a")
-    for step in range(5):
+    for step in range(3):
         target = workspace.target(f"t{step}", partition_by=LAYOUTS[1])
         with pytest.MonkeyPatch.context() as patch, pytest.raises(Killed):
             kill_before_statement(patch, step)
             build_table(target, frame(SCHEMA, *OLD))
-        if recover(target):
-            assert_rows(target.read(), OLD)
+        assert recover(target) is None
 
 
-def test_recovery_itself_may_be_killed(workspace, frame):
+def test_recovery_of_a_plainly_partitioned_table_may_itself_be_killed(spark, workspace, frame):
     for step in range(5):
-        target = workspace.target(f"t{step}", partition_by=LAYOUTS[1])
-        build_table(target, frame(SCHEMA, *OLD))
-        stop_run(target, "publish", lambda to: build_table(to, frame(SCHEMA, *INCREMENT)))
+        target = workspace.target(f"t{step}")
+        target.open_schema()
+        backup = f"{target.name}__backup_0123abcd"
+        frame(SCHEMA, *OLD).write.partitionBy("place").saveAsTable(backup)
+        spark.sql(f"CREATE TABLE {target.name}__tmp_0123abcd (a int) USING parquet")
         with pytest.MonkeyPatch.context() as patch, pytest.raises(Killed):
             kill_before_statement(patch, step)
             recover(target)
@@ -110,6 +146,13 @@ def test_a_drill_interrupts_the_write_itself(spark, workspace):
     assert recover(target) is None
 
 
+def test_a_drill_passes_on_real_errors(spark, workspace, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "cancelJobsWithTag", lambda tag: None)
+    slow = spark.range(10**8, numPartitions=2).where("assert_true(id < 4e7, 'broken model') IS NULL")
+    with pytest.raises(Exception, match="broken model"):
+        stop_run(workspace.target("t"), "build", lambda to: build_table(to, slow.groupBy().count()))
+
+
 def test_a_drill_that_stops_nothing_says_so(workspace):
     with pytest.raises(TablecraftError, match="never reached"):
         stop_run(workspace.target("t"), "publish", recover)

@@ -2,6 +2,7 @@ import csv
 import io
 import json
 import random
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tablecraft import CsvFiles, load_seed, publish_view, quarantine_of
 from tablecraft.errors import RelationError, SchemaMismatchError
+from tablecraft.jobs import seeds
+from tablecraft.session import Steps
 from tablecraft.sources.csv import split_fields
 from tablecraft.sources.csv_types import infer_types
-from tablecraft.sources.uploads import unpack, upload_id
+from tablecraft.sources.uploads import unpack, unpack_whole, upload_id
 from tests.helpers import assert_rows
 
 
@@ -107,8 +110,9 @@ def test_a_reload_keeps_types_and_a_full_refresh_does_not(workspace, files, part
 
 
 def test_only_the_first_line_of_a_file_is_its_header(workspace, files, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "64"})
-    assert load_seed(workspace.target("t"), files("a,b\n" * 200, "a,b\n")) == 199
+    settings({"spark.sql.files.maxPartitionBytes": "4096"})
+    header = f"{'a' * 200},b\n"
+    assert load_seed(workspace.target("t"), files(header * 200, header)) == 199
 
 
 def test_unusable_files_and_targets_are_refused(workspace, files):
@@ -126,12 +130,87 @@ def test_unusable_files_and_targets_are_refused(workspace, files):
         load_seed(target, files("a\n1\n"))
 
 
-def test_uploads_are_unpacked_once_and_by_several_tasks(workspace, frame):
-    lines = [(7, number, f"{number},x") for number in range(2, 50)] + [(-8, 0, "headerless,x")]
+def test_uploads_are_unpacked_once_and_long_ones_in_pieces(workspace, frame):
+    lines = [(7, number * 20_000, f"{number},\uffff\r") for number in range(2, 50)]
+    lines += [(-8, 0, "headerless,x"), (-8, 2, "")]
     uploads = frame("file_id bigint, line_no int, line string", *lines, (7, 1, "n,v"))
-    unpack(uploads.where("file_id = 7").repartition(5), workspace.folder("csv"))
+    unpack(uploads.where("file_id = 7"), workspace.folder("csv"))
     unpacked = unpack(uploads, workspace.folder("csv"))
-    assert unpacked.column_names() == ["n", "v"]
-    assert len(unpacked.lines().inputFiles()) == 6
-    found = unpacked.lines().select(upload_id(F.col("file")), "line")
-    assert_rows(found, [(file_id, line) for file_id, _, line in lines])
+    with Steps() as steps:
+        names, found = unpacked.records(unpacked.texts(), steps)
+        assert (names, found.select("file").distinct().count()) == (["n", "v"], 5)
+        expected = [(file_id, line) for file_id, _, line in lines]
+        assert_rows(found.select(upload_id(F.col("file")), "line"), expected)
+
+
+def test_every_line_is_loaded_whole_or_quarantined(workspace, files):
+    target = workspace.target("t")
+    load_seed(target, files("n,v\n1,x\uffffTAIL\n\n   \n2,\ufffe\ry\n"))
+    assert_rows(target.read(), [(1, "x\uffffTAIL"), (2, "\ufffe\ry")])
+    assert rejected_lines(target) == ["", "   "]
+
+
+def test_fields_follow_their_own_files_header(workspace, files):
+    given = files("debit,credit\n1,2\n", "credit,debit\n4,3\n", "debit,other\n5,6\n")
+    target = workspace.target("t")
+    load_seed(target, given)
+    assert_rows(target.read(), [(1, 2), (3, 4)])
+    assert rejected_lines(target) == ["5,6"]
+    load_seed(target, replace(given, by_position=True))
+    assert_rows(target.read(), [(1, 2), (4, 3), (5, 6)])
+
+
+def test_a_failed_reload_keeps_the_old_rejects(workspace, files):
+    target = workspace.target("t")
+    load_seed(target, files("n\n1\nold,reject\n"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        load_seed(target.using(partition_by={"p": "1 DIV n"}), files("n\n0\nnew,reject\n"))
+    assert_rows(target.read(), [(1,)])
+    assert rejected_lines(target) == ["old,reject"]
+
+
+def test_fitted_text_keeps_its_width_in_bytes(workspace, files):
+    target = workspace.target("t")
+    load_seed(target, files(f"a,b,c\n{'é' * 9},x,\n"), dict.fromkeys("abc", "varchar"))
+    widths = {"a": "varchar(18)", "b": "varchar(16)", "c": "varchar(64)"}
+    assert load_seed(target, files(f"a,b,c\n{'x' * 18},,\n{'é' * 10},,\n")) == 1
+    assert target.describe().definition.types == widths
+    assert rejected_lines(target) == [f"{'é' * 10},,"]
+
+
+def test_an_edition_with_only_a_header_gives_an_empty_table_of_text(spark, frame, tmp_path):
+    lines = frame(
+        "file_id bigint, line_no int, folder string, line string", (1, 1, "price_list_new", "a,b")
+    )
+    lines.write.parquet(str(tmp_path / "csv_lines.parquet"))
+    found = seeds.refresh_prices(spark, str(tmp_path))
+    assert_rows(found, [(1, "a", "string", 0, 0), (2, "b", "string", 0, 0)])
+
+
+def test_the_ledgers_memos_survive_multiline_files(spark, workspace, files, data_root):
+    ledger = spark.read.parquet(str(data_root / "sf0.01" / "ledger.parquet"))
+    memos = [(number, row.memo or None) for number, row in enumerate(ledger.collect())]
+    assert any("\n" in (memo or "") for _, memo in memos)
+    text, target = io.StringIO(), workspace.target("t")
+    csv.writer(text).writerows([("n", "memo"), *memos])
+    load_seed(target, replace(files(text.getvalue()), multiline=True))
+    assert_rows(target.read(), memos)
+
+
+def test_multiline_records_are_neither_split_nor_lost_nor_invented(workspace, frame):
+    # Deliberately corrupted files, made up for this test.
+    contents = [
+        '\ufeffn,v\r\n1,"first\n7,middle\r\nn,v\n"\r\n\r\n2,"say ""hi"""\r\n3,last\r',
+        '"v","n"\nstray"quote,4\nNULL,5\n"closed\nhere"late,6\n"",7\n\n',
+        'n,v\n8,kept\n9,"cut off\n10,swallowed\n',
+        "n,v,more\n11,x,y\n",
+        "n,v",
+        "",
+    ]
+    uploads = frame("file_id bigint, content string", *enumerate(contents))
+    given, target = unpack_whole(uploads, workspace.folder("csv"), ["n", "v"]), workspace.target("t")
+    load_seed(target, given, {"n": "int"}, context=[upload_id(F.col("file")).alias("file_id")])
+    first = [(0, 1, "first\n7,middle\r\nn,v\n"), (0, 2, 'say "hi"'), (0, 3, "last\r")]
+    assert_rows(target.read(), [*first, (1, 5, "NULL"), (1, 7, None), (2, 8, "kept")])
+    broken = ['"closed\nhere"late,6', "11,x,y", '9,"cut off\n10,swallowed', 'stray"quote,4']
+    assert rejected_lines(target) == ["", "", *broken]

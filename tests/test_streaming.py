@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -20,27 +21,22 @@ KEYED = [entry for entry in ENTRIES if entry[1] is not None]
 
 
 @pytest.fixture
-def follow(workspace, monkeypatch):
+def follow(workspace):
     """Lands three pieces one by one. The second crashes the query after its rows were stored."""
-    real, crashes = sinks.for_each_load, []
 
-    def crashing(stream, load):
+    def crashing(sink):
         def load_then_crash(rows, mark):
-            load(rows, mark)
-            if crashes:
-                raise RuntimeError(crashes.pop())
+            sink.load(rows, mark)
+            raise RuntimeError("made-up crash")
 
-        return real(stream, load_then_crash)
-
-    monkeypatch.setattr(sinks, "for_each_load", crashing)
+        return replace(sink, load=load_then_crash)
 
     def run(land, sink):
         for piece in range(3):
             land(piece)
             if piece == 1:
-                crashes.append("made-up crash")
                 with pytest.raises(Exception, match="made-up crash"):
-                    catch_up(sink(), workspace.folder("checkpoint"))
+                    catch_up(crashing(sink()), workspace.folder("checkpoint"))
             catch_up(sink(), workspace.folder("checkpoint"))
 
     return run
