@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from operator import attrgetter
 
@@ -23,6 +24,9 @@ from tablecraft.functions.columns import Expression, as_column
 from tablecraft.llm.corpus import identity, whole_text, word_count, word_runs
 from tablecraft.session import Steps, cut_lineage
 
+# A length, the bit of a source and the bit of a duplicate cluster. Zero is no bit.
+Piece = tuple[int, int, int]
+
 _BINS_PER_SHARD = 2**24
 _residual = attrgetter("residual")
 
@@ -47,10 +51,20 @@ class Bin:
         self.sources[sum(bool(bitmap & source) for bitmap in self.sources)] |= source
 
 
-def best_fit(
-    pieces: Iterable[tuple[int, int, int]], capacity: int, per_source: int
-) -> list[tuple[int, int]]:
-    """The bin and offset of each (length, source bit, cluster bit), in the tightest bin for it."""
+def hardest_first(pieces: Sequence[Piece], capacity: int, per_source: int) -> list[int]:
+    """The order in which to pack: by a piece's share of a bin plus its kin's share of all bins.
+
+    By length alone, the short pieces of a large source would come when every bin with room has had
+    its quota, and would open bins that nothing fills.
+    """
+    sources, clusters = (Counter(filter(None, bits)) for bits in list(zip(*pieces))[1:])
+    spreads = [max(sources[source] / per_source, clusters[cluster]) for _, source, cluster in pieces]
+    bins = max(sum(length for length, _, _ in pieces) / capacity, *spreads, 1)
+    return sorted(range(len(pieces)), key=lambda n: -pieces[n][0] / capacity - spreads[n] / bins)
+
+
+def best_fit(pieces: Iterable[Piece], capacity: int, per_source: int) -> list[tuple[int, int]]:
+    """The bin and offset of each piece in turn: in the tightest bin that admits it."""
     by_residual: list[Bin] = []
     places, opened = [], 0
     for length, source, cluster in pieces:
@@ -76,23 +90,25 @@ def packing_items(docs: DataFrame, cluster: Expression = "doc_id") -> DataFrame:
 def pack(
     items: DataFrame, capacity: int = 2048, per_source: int = 2, shard_pieces: int = 4096
 ) -> DataFrame:
-    """Place every piece of the :func:`packing_items`, longest first, in the tightest bin for it.
+    """Place every piece of the :func:`packing_items`, hardest first, in the tightest bin for it.
 
     A bin holds at most ``capacity`` tokens, one piece of a duplicate cluster and ``per_source``
     pieces of a source. A null source or cluster conflicts with nothing. A null or zero size is one
     piece of length zero. Repeated rows are all packed, told apart by ``copy``. Ties go by a hash,
     so reruns agree.
 
-    The result has a row per piece: ``bin_id``, its ``offset`` there, ``doc``, ``doc_id``,
+    The result has a row per piece: ``bin_id``, its ``offset`` there, ``doc_id``, ``doc``,
     ``copy``, its ``start`` in the document, ``length``, ``source`` and ``cluster``.
     """
     if min(capacity, per_source, shard_pieces) < 1:
         raise SettingError("The capacity, the pieces per source and per shard must be positive")
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "descending"), ("lot", "ascending")])
-        pieces = zip(shard["length"].to_pylist(), _bits(shard["source"]), _bits(shard["cluster"]))
-        numbers, offsets = np.array(best_fit(pieces, capacity, per_source), np.int64).T
+        shard = shard.sort_by("lot")
+        lengths = shard["length"].to_pylist()
+        pieces = list(zip(lengths, _bits(shard["source"]), _bits(shard["cluster"])))
+        shard = shard.take(order := hardest_first(pieces, capacity, per_source))
+        numbers, offsets = np.array(best_fit((pieces[n] for n in order), capacity, per_source)).T
         ids = shard["shard"].to_numpy() * _BINS_PER_SHARD + numbers
         return shard.append_column("bin_id", [ids]).append_column("offset", [offsets])
 
@@ -114,9 +130,7 @@ def pack(
         return cut_lineage(
             pieces.groupBy("shard")
             .applyInArrow(pack_shard, schema)
-            .select(
-                "bin_id", "offset", "doc", "doc.doc_id", "copy", "start", "length", "source", "cluster"
-            )
+            .select("bin_id", "offset", "doc.doc_id", *pieces.drop("lot", "shard").columns)
         )
 
 

@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tablecraft.llm.packing import best_fit, pack, packed_sequences, packing_items
+from tablecraft.llm.packing import best_fit, hardest_first, pack, packed_sequences, packing_items
 from tests.llm.texts import prose, words_of
 
 
@@ -26,6 +26,14 @@ def test_each_piece_takes_the_tightest_compatible_bin(per_source):
         bins[number].append(piece)
 
 
+def test_bins_are_filled_although_one_source_has_a_third_of_the_pieces():
+    draw = random.Random(0)
+    lengths = [min(2048, int(draw.lognormvariate(5.7, 1))) for _ in range(4000)]
+    pieces = [(length, 1 << (n % 3 and n % 20), 1 << n) for n, length in enumerate(lengths)]
+    places = best_fit((pieces[n] for n in hardest_first(pieces, 2048, 2)), 2048, 2)
+    assert sum(lengths) > 0.98 * 2048 * len({number for number, _ in places})
+
+
 def test_odd_rows_are_packed_whole_and_without_conflicts(documents):
     rows = [(n, prose(n, n % 47), None, f"s{n % 3 and n % 11}") for n in range(10, 600)]
     rows += [(1, None), (2, " " * 300), (None, " lead\n\ntrail "), (3, prose(3, 20_001, "de"))]
@@ -39,7 +47,8 @@ def test_odd_rows_are_packed_whole_and_without_conflicts(documents):
     for held in bins.values():
         assert max(Counter(p.cluster for p in held if p.cluster).values(), default=0) <= 1
         assert max(Counter(p.source for p in held if p.source).values(), default=0) <= 2
-    assert sum(piece.length for piece in placed) > 0.93 * 100 * len(bins)
+    full, of_hot_source = 200, sum(piece.source == "s0" for piece in placed)
+    assert len(bins) < 1.2 * (full + of_hot_source / 2)
     assert {piece.copy for piece in placed if piece.doc_id == 4} == set(range(90))
     again = pack(packing_items(docs.repartition(5)), capacity=100, shard_pieces=80)
     assert Counter(again.collect()) == Counter(placed)
