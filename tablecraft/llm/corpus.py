@@ -20,7 +20,9 @@ def whole_text() -> Column:
 
 def identity() -> Column:
     """``doc``: the id and a hash of the text, so that joins work when ids are null or repeat."""
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("doc")
+    # Nullable, as it is once stored. Otherwise a join would cast the key and shuffle texts again.
+    text_hash = F.try_add(F.xxhash64(whole_text()), F.lit(0))
+    return F.struct("doc_id", text_hash.alias("text_hash")).alias("doc")
 
 
 def id_order(doc: Column) -> Column:

@@ -12,8 +12,11 @@ with a million variants therefore costs about a million comparisons, and no link
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +30,14 @@ from tablecraft.llm.line_similarity import (
     edit_budget,
     edit_similar,
     normal_words,
-    word_simhash,
+    with_simhash,
 )
+from tablecraft.operators.hot_keys import HotKeys
 from tablecraft.operators.joins import lookup
 from tablecraft.session import Steps, cut_lineage
 
+_LINES_PER_KEY = 8
+
 
 @dataclass(frozen=True)
 class LineRule:
@@ -54,9 +60,22 @@ class LineRule:
     @property
     def masks(self) -> list[int]:
         """The bits of each choice of blocks on which candidates may agree."""
+        return self._choices(self.blocks - self.distance)
+
+    def join_masks(self, lines: int) -> list[int]:
+        """Few masks, wide enough to tell so many lines apart. Each of :attr:`masks` holds one."""
+        needed = math.ceil(math.log2(max(lines / _LINES_PER_KEY, 2)) / (BITS // self.blocks))
+        parts = self._choices(min(needed, self.blocks - self.distance))
+        chosen, uncovered = [], self.masks
+        while uncovered:
+            chosen.append(max(parts, key=lambda part: sum(not part & ~each for each in uncovered)))
+            uncovered = [each for each in uncovered if chosen[-1] & ~each]
+        return chosen
+
+    def _choices(self, count: int) -> list[int]:
         edges = [block * BITS // self.blocks for block in range(self.blocks + 1)]
         blocks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
-        return [sum(chosen) for chosen in combinations(blocks, self.blocks - self.distance)]
+        return [sum(chosen) for chosen in combinations(blocks, count)]
 
     def may_link(self, a: Column, b: Column) -> Column:
         """What fingerprints and lengths can tell about two lines of one bucket."""
@@ -66,7 +85,7 @@ class LineRule:
 
 
 def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
-    """Per document: ``doc_id``, its ``text`` without repeated lines, ``n_lines``, ``removed_lines``.
+    """Per document: ``doc_id``, its remaining ``text``, ``n_lines``, ``removed_lines``.
 
     Of each connected group of lines, the first occurrence by id and line number stays. Lines end
     at line feeds and are numbered from zero. Those without a letter or digit always stay, so a null
@@ -92,14 +111,15 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """Each ``doc`` that loses lines, with the numbers of its ``removed_lines``."""
     texts = docs.select(identity(), whole_text().alias("text"))
     with Steps() as steps:
-        occurrences = steps.store(_hashed_lines(texts)).where("line.length > 0")
+        occurrences = steps.store(_hashed_lines(texts))
         place = F.struct(id_order(F.col("doc")).alias("doc"), "number")
         lines = steps.store(
             occurrences.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("seen"))
         )
         members = connected_components(_links(texts, lines, rule, steps), steps)
         members = members.withColumnRenamed("node", "line")
-        leaders = members.join(lines, "line").groupBy("component").agg(F.min("first").alias("leader"))
+        groups = members.join(lines, "line").groupBy("component")
+        leaders = groups.agg(F.min("first").alias("leader"))
         keepers = steps.store(
             lines.join(lookup(members, leaders, ["component"]), "line", "left")
             .where("seen > 1 OR leader IS NOT NULL")
@@ -115,24 +135,29 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
     """``doc``, ``number`` and ``line``: 128 bits of hashes and the length of the normal form."""
-    line = F.struct(
-        word_simhash(F.col("words")).alias("simhash"),
-        F.xxhash64("normal").alias("hash"),
-        F.length("normal").alias("length"),
-    )
-    return (
-        texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+    lines = (
+        texts.select("doc.*", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
         .withColumn("words", normal_words(F.col("raw")))
-        .withColumn("normal", F.array_join("words", " "))
-        .select("doc", "number", line.alias("line"))
+        .withColumn("normal", F.concat_ws(" ", "words"))
+        .withColumns({"hash": F.xxhash64("normal"), "length": F.length("normal")})
+        .drop("raw", "normal")
+    )
+    return with_simhash(lines).selectExpr(
+        "struct(doc_id, text_hash) AS doc", "number", "struct(simhash, hash, length) AS line"
     )
 
 
 def _links(texts: DataFrame, lines: DataFrame, rule: LineRule, steps: Steps) -> DataFrame:
     """Enough verified links between ``a`` and ``b`` to connect all that the rule connects."""
-    members = _bucket_members(lines, rule, steps)
-    pivots = members.groupBy("bucket").agg(F.min_by("line", F.xxhash64("line", "bucket")).alias("b"))
-    spokes = steps.store(lookup(members.withColumnRenamed("line", "a"), pivots, ["bucket"]))
+    suspects = steps.store(_with_partners(lines, rule))
+    members = suspects.select(F.col("line").alias("a"), _keys(rule.masks).alias("bucket"))
+    pivots = steps.store(
+        members.groupBy("bucket")
+        .agg(F.min_by("a", F.xxhash64("a.hash")).alias("b"), F.count("*").alias("members"))
+        .where("members > 1")
+        .drop("members")
+    )
+    spokes = steps.store(lookup(members, pivots, ["bucket"], "inner"))
     a, b = F.col("a"), F.col("b")
     to_pivots = _verified(spokes.where(rule.may_link(a, b)), texts, lines, rule, steps)
 
@@ -143,20 +168,27 @@ def _links(texts: DataFrame, lines: DataFrame, rule: LineRule, steps: Steps) ->
     return to_pivots.unionByName(_verified(remaining, texts, lines, rule, steps))
 
 
-def _bucket_members(lines: DataFrame, rule: LineRule, steps: Steps) -> DataFrame:
-    """``bucket`` and ``line`` wherever a bucket has several. Only fingerprints are multiplied."""
-    buckets = F.array(
-        *(
-            F.xxhash64(F.col("simhash").bitwiseAND(bit_pattern(mask)), bit_pattern(mask))
-            for mask in rule.masks
-        )
-    )
-    hashed = lines.select("line", "line.simhash")
-    entries = hashed.select("simhash", F.explode(buckets).alias("bucket"))
-    with Steps() as own:
-        shared = own.store(entries.groupBy("bucket").count().where("count > 1").drop("count"))
-        wanted = own.store(lookup(entries, shared, ["bucket"], "left_semi").distinct())
-        return steps.store(lookup(hashed, wanted, ["simhash"], "inner").drop("simhash"))
+def _with_partners(lines: DataFrame, rule: LineRule) -> DataFrame:
+    """The lines that may link to any other. The search for a line's partner stops at the first.
+
+    Lines under a hot key pass without that search, which one task would have to make.
+    """
+    entries = lines.select("line.*", _keys(rule.join_masks(lines.count())).alias("key"))
+    hot = HotKeys(entries, ["key"])
+    passing = hot.pieces > 1 if hot else F.lit(False)
+    a, b = (F.struct(f"{side}.simhash", f"{side}.hash", f"{side}.length") for side in "ab")
+    differing = a["simhash"].bitwiseXOR(b["simhash"])
+    shares_bucket = reduce(or_, (differing.bitwiseAND(bit_pattern(m)) == 0 for m in rule.masks))
+    matching = F.expr("a.key = b.key") & rule.may_link(a, b) & shares_bucket
+    searched = entries.where(~passing)
+    found = searched.alias("a").join(searched.alias("b"), matching, "left_semi")
+    return found.union(entries.where(passing)).alias("a").select(a.alias("line")).distinct()
+
+
+def _keys(masks: list[int]) -> Column:
+    """A row per mask, with a number for the mask and the bits of ``line`` under it."""
+    bits = F.col("line.simhash")
+    return F.explode(F.array(*(F.xxhash64(bits.bitwiseAND(m), m) for m in map(bit_pattern, masks))))
 
 
 def _verified(
@@ -164,7 +196,8 @@ def _verified(
 ) -> DataFrame:
     """Store the pairs that are similar. Only the lines that they name are read again."""
     with Steps() as own:
-        pairs = own.store(candidates.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        ordered = candidates.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        pairs = own.store(ordered.distinct())
         if pairs.isEmpty():
             return steps.store(pairs)
         named = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()

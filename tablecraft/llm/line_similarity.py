@@ -1,16 +1,19 @@
-"""Column expressions that compare lines: normal form, SimHash and edit similarity."""
+"""Comparing lines with built-in functions: normal form, SimHash and edit similarity."""
 
 from __future__ import annotations
 
-from functools import reduce
+from string import ascii_lowercase, digits
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.llm.corpus import bind
 
 BITS = 64
 
+# Words with the spaces between them. Listed characters are matched far faster than classes.
+_PHRASE = rf"(?:[{ascii_lowercase}{digits} ]++|[\p{{L}}\p{{M}}\p{{N}}])++"
+_LOOKAHEAD = 4
 _SIGN = 1 << (BITS - 1)
 
 
@@ -20,33 +23,52 @@ def bit_pattern(bits: int) -> Column:
 
 
 def normal_words(line: Column) -> Column:
-    """A line's runs of letters, marks and digits in lower case. Spaced, they are its normal form."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    """A line's runs of letters, marks and digits in lower case: spaced, its normal form."""
+    phrases = F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), F.lit(0))
+    return F.array_remove(F.split(F.concat_ws(" ", phrases), " "), "")
 
 
-def word_simhash(words: Column) -> Column:
-    """The bits that over half of the hashes of the distinct ``words`` have."""
+def with_simhash(rows: DataFrame) -> DataFrame:
+    """``rows`` with a ``simhash`` for their ``words``, in which each distinct word has a vote.
 
-    def by_size(hashes: Column) -> Column:
-        return F.when(F.size(hashes) < 2**8, _majority(hashes, 8)).otherwise(_majority(hashes, 32))
-
-    return bind(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))), by_size)
+    Rows without words are left out. A row's words never leave its task, which counts their bits in
+    generated code, two to a sum.
+    """
+    others = [name for name in rows.columns if name != "words"]
+    hashed = rows.withColumn("serial", F.monotonically_increasing_id()).select(
+        *others, "serial", F.explode(F.array_distinct("words")).alias("word")
+    )
+    half = BITS // 2
+    tallies = (
+        F.expr(f"sum(shiftright(bits, {bit}) & {1 | 1 << half}L) AS tally_{bit}")
+        for bit in range(half)
+    )
+    # With this added, a half of a tally has its top bit set just if it counts over half the words.
+    bias = f"({2**30 - 1}L - voters DIV 2) * {1 | 1 << half}L"
+    majorities = (
+        f"shiftleft(shiftright(tally_{bit} + bias, 30) & {1 | 1 << half}L, {bit})"
+        for bit in range(half)
+    )
+    return (
+        hashed.withColumn("bits", F.xxhash64("word"))
+        .groupBy("serial", *others)
+        .agg(F.count("*").alias("voters"), *tallies)
+        .withColumn("bias", F.expr(bias))
+        .select(*others, F.expr(" | ".join(majorities)).alias("simhash"))
+    )
 
 
 def edit_similar(first: Column, second: Column, similarity: float) -> Column:
     """Whether one minus the edit distance of two normal forms, over the longer, is high enough.
 
-    The quadratic comparison runs only if replacing the words that differ in place costs too much,
+    The quadratic comparison runs only if a greedy alignment of the words leaves too much unmatched,
     and then only between the first and the last difference. Neither shortcut changes the answer.
     """
     budget = edit_budget(F.length(first), F.length(second), similarity)
 
     def within_budget(a: Column, b: Column) -> Column:
-        costs = F.zip_with(
-            a, b, lambda x, y: F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)) + 1)
-        )
-        replacing = F.aggregate(costs, F.lit(0), lambda total, cost: total + cost)
-        return F.when(replacing <= budget, True).otherwise(_middles_within(a, b, budget))
+        unmatched = F.length(first) + F.length(second) + 2 - 2 * _aligned_length(a, b)
+        return F.when(unmatched <= budget, True).otherwise(_middles_within(a, b, budget))
 
     return bind(
         F.split(first, " "), lambda a: bind(F.split(second, " "), lambda b: within_budget(a, b))
@@ -58,24 +80,19 @@ def edit_budget(first_length: Column, second_length: Column, similarity: float)
     return F.floor(F.greatest(first_length, second_length) * (1 - similarity) + 1e-9).cast("int")
 
 
-def _majority(hashes: Column, lane_bits: int) -> Column:
-    """Count several bits per addition, each in a lane of one 64-bit number.
+def _aligned_length(a: Column, b: Column) -> Column:
+    """The length, with a space each, of some words that both lists have in the same order."""
 
-    Each lane starts so high that its top bit turns on just when it has counted over half of the
-    hashes. The sign is flipped while counting, so that the top lane cannot overflow.
-    """
-    ones = bit_pattern(sum(1 << bit for bit in range(0, BITS, lane_bits)))
-    sign = bit_pattern(_SIGN)
-    start = ((2 ** (lane_bits - 1) - 1 - F.shiftright(F.size(hashes), 1)) * ones).bitwiseXOR(sign)
-
-    def winners(shift: int) -> Column:
-        lanes = F.aggregate(
-            hashes, start, lambda counts, each: counts + F.shiftright(each, shift).bitwiseAND(ones)
-        )
-        tops = F.shiftright(lanes.bitwiseXOR(sign), lane_bits - 1).bitwiseAND(ones)
-        return F.shiftleft(tops, shift)
-
-    return reduce(lambda bits, more: bits.bitwiseOR(more), map(winners, range(lane_bits)))
+    def step(state: Column, word: Column) -> Column:
+        def matched(ahead: Column) -> Column:
+            place, length = state["place"] + ahead, state["length"] + F.length(word) + 1
+            moved = F.struct(place.alias("place"), length.alias("length"))
+            return F.when(ahead > 0, moved).otherwise(state)
+
+        coming = F.slice(b, state["place"], _LOOKAHEAD)
+        return bind(F.array_position(coming, word).cast("int"), matched)
+
+    return F.aggregate(a, F.expr("struct(1 AS place, 0 AS length)"), step)["length"]
 
 
 def _middles_within(a: Column, b: Column, budget: Column) -> Column:

@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tablecraft.llm.line_dedup import LineRule, drop_repeated_lines
-from tablecraft.llm.line_similarity import edit_similar, normal_words, word_simhash
+from tablecraft.llm.line_similarity import edit_similar, normal_words, with_simhash
 from tests.helpers import assert_rows, final_plan
 from tests.llm.texts import groups_of, prose
 
@@ -29,9 +29,10 @@ def similar(a, b):
 
 
 def test_simhash_counts_every_bit_at_any_length(frame):
-    lines = [" ".join(f"W{n}" for n in range(size)) for size in (0, 1, 2, 127, 255, 256, 70_000)]
-    found = frame("l string", *zip(lines)).select(word_simhash(normal_words(F.col("l")))).collect()
-    assert [value % 2**64 for (value,) in found] == [simhash(normal(line)) for line in lines]
+    lines = [" ".join(f"W{n} w0" for n in range(size)) for size in (0, 1, 2, 2, 255, 256, 70_000)]
+    rows = frame("l string", *zip(lines)).select(normal_words(F.col("l")).alias("words"))
+    found = sorted(value % 2**64 for (value,) in with_simhash(rows).collect())
+    assert found == sorted(simhash(normal(line)) for line in lines[1:])
 
 
 def test_the_shortcuts_do_not_change_edit_similarity(frame):
@@ -43,7 +44,8 @@ def test_the_shortcuts_do_not_change_edit_similarity(frame):
             place = draw.randint(0, len(edited))
             edited[place : place + draw.randint(0, 1)] = draw.choices(words, k=draw.randint(0, 1))
         pairs.append((" ".join(words), " ".join(edited) or "x"))
-    found = frame("a string, b string", *pairs).select("*", edit_similar(F.col("a"), F.col("b"), 0.8))
+    verdict = edit_similar(F.col("a"), F.col("b"), 0.8)
+    found = frame("a string, b string", *pairs).select("*", verdict)
     assert_rows(found, [(a, b, similar(a, b)) for a, b in pairs])
 
 
@@ -57,7 +59,7 @@ def test_the_first_of_each_connected_group_stays(documents):
 
     # The same words in three orders share their buckets, so no one pivot links with them all.
     orders = [template, template[::-1], sorted(template)]
-    rows = [(n, f"{variant(orders[n % 3])}\n{prose(n, 9)}\n---\nHome | ABOUT") for n in range(5, 50)]
+    rows = [(n, f"{variant(orders[n % 3])}\n{prose(n, 9)}\n--\nHome | ABOUT") for n in range(5, 50)]
     rows += [(1, None), (2, ""), (3, "home, about!\n\n\nhome about\r"), (None, "Home about\nown")]
     rows += [(4, f"{prose(4, 30_000)}\n{prose(4, 30_000)}.")]
     ordered = sorted(rows, key=lambda row: (row[0] is None, row[0]))
@@ -89,6 +91,8 @@ def test_close_fingerprints_always_share_a_bucket():
     for _ in range(1000):
         differing = sum(1 << bit for bit in draw.sample(range(64), rule.distance))
         assert any(not differing & mask for mask in rule.masks)
+    for lines in (0, 10**6, 10**12):
+        assert all(any(not part & ~mask for part in rule.join_masks(lines)) for mask in rule.masks)
 
 
 def test_an_empty_table_stays_empty(documents):
