@@ -49,7 +49,8 @@ def _segments(text: bytes, window: int, anchor_bytes: int) -> np.ndarray:
     starts = runs[joined]
     lengths = np.concatenate([starts[1:], [len(lowest)]]) - starts + window - 1
     minimizers = np.concatenate([joined[1:], [len(runs)]]) - joined
-    phases = np.bitwise_or.reduceat(1 << (starts.repeat(minimizers) - places) % SYMBOL_BYTES, joined)
+    pads = (starts.repeat(minimizers) - places) % SYMBOL_BYTES
+    phases = np.bitwise_or.reduceat(1 << pads, joined)
     return np.array([starts, lengths, anchors[joined], minimizers, phases])
 
 

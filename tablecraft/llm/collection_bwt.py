@@ -46,7 +46,11 @@ class CollectionIndex:
 
 
 def build_index(
-    strings: np.ndarray, lengths: np.ndarray, prefix_limit: int, folder: str, block_rows: int = 2**16
+    strings: np.ndarray,
+    lengths: np.ndarray,
+    prefix_limit: int,
+    folder: str,
+    block_rows: int = 2**16,
 ) -> CollectionIndex:
     """Index the rows of a padded matrix of small symbols, which come longest first.
 
@@ -124,7 +128,8 @@ def _write_block(file: NativeFile, block: _Block) -> None:
 
 def _read_blocks(file: NativeFile, kind: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     while rows := int.from_bytes(file.read(4)):
-        yield tuple(np.frombuffer(file.read(rows * each.itemsize), each) for each in (_SYMBOL, kind))
+        symbols = np.frombuffer(file.read(rows * _SYMBOL.itemsize), _SYMBOL)
+        yield symbols, np.frombuffer(file.read(rows * kind.itemsize), kind)
 
 
 def _merged(

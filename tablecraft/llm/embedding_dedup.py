@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: groups that the threshold edges of an NN-descent graph connect.
 
 Identical vectors enter the search once, with their count. The search finds the groups, and an
-exact count inside each group follows, because no neighbour list should have to hold a whole crowd of
+exact count inside each group follows, because no neighbour list could hold a very large crowd of
 near copies. Vectors within half the threshold's angle of their group's mean are all linked, by the
 triangle inequality. Only the others are compared, in tiles, and only counts leave a task.
 """
@@ -67,7 +67,7 @@ def near_duplicate_vectors(
         )
         alone = rows.where("point IS NULL").selectExpr("vec_id", "0L", "vec_id AS component_id")
         linked = lookup(rows.where("point IS NOT NULL"), verdicts, ["point"]).drop("point")
-        return cut_lineage(linked.union(alone).withColumn("kept", F.expr("vec_id <=> component_id")))
+        return cut_lineage(linked.union(alone).selectExpr("*", "vec_id <=> component_id AS kept"))
 
 
 def _nodes(rows: DataFrame, steps: Steps) -> DataFrame:
@@ -114,7 +114,8 @@ def _reached_rows(grouped: DataFrame, threshold: float, tile_rows: int, steps: S
         "*", "false AS asking", "explode(sequence(0, down - 1)) AS y", "pmod(hash(id), across) AS x"
     )
     count = partial(_count_in_tiles, threshold=threshold)
-    tiled = map_groups(asking.union(asked), ["component", "y", "x"], count, "id bigint, rows bigint")
+    tiles = asking.union(asked)
+    tiled = map_groups(tiles, ["component", "y", "x"], count, "id bigint, rows bigint")
     in_core = sized.where("central").selectExpr("id", "core AS rows")
     return tiled.union(in_core).groupBy("id").agg(F.sum("rows").alias("reached"))
 
@@ -127,7 +128,8 @@ def _count_in_tiles(rows: pa.Table, bounds: np.ndarray, threshold: float) -> pa.
     for start, end in pairwise(bounds):
         tile = np.arange(start, end)
         outer, others = tile[asking[tile]], tile[~asking[tile]]
-        linked = (vectors[outer] @ vectors[others].T >= threshold) | (ids[outer, None] == ids[others])
+        linked = vectors[outer] @ vectors[others].T >= threshold
+        linked |= ids[outer, None] == ids[others]
         reached[outer] = linked @ copies[others]
         reached[others] = copies[outer] @ linked * central[others]
     return pa.record_batch({"id": ids[reached > 0], "rows": reached[reached > 0]})

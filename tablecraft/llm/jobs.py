@@ -57,7 +57,7 @@ def drop_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses with the long passages that occur twice, and a digest of the rest."""
+    """What each document loses in long passages that occur twice, and a digest of the rest."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents"), PASSAGE_BYTES)
     return cut.selectExpr(
         "doc_id",
@@ -83,7 +83,7 @@ def group_close_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Format each conversation, and digest the turns and trained text that are read back from it."""
+    """Format each conversation, and digest the turns and trained text read back from it."""
     template, formatted = ChatTemplate(), F.col("formatted")
     transcript = "array_join(transform(turns, t -> concat(t.role, '\\n', t.text, '\\n')), '')"
     return (

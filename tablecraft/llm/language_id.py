@@ -59,7 +59,7 @@ def identify_languages(
     smoothing: float = 10.0,
     suffix_languages: Mapping[str, str] = SUFFIX_LANGUAGES,
 ) -> DataFrame:
-    """Per row: ``key``, ``language``, its ``confidence``, ``text_language``, ``host``, ``declared``.
+    """Per row: ``key``, ``language``, ``confidence``, ``text_language``, ``host``, ``declared``.
 
     ``text_language`` is what the text alone suggests: ``und`` if it resembles none of the model's
     languages, and null if it has no letters, as when it is null or empty. The other evidence then
@@ -141,7 +141,7 @@ def _evidence(
     host: Expression,
     declared: Expression,
 ) -> DataFrame:
-    """Per row its text's ``likelihoods``, its ``own`` share in each language, and its ``context``."""
+    """Per row: ``likelihoods``, its text's ``own`` share in each language, and its ``context``."""
 
     def part(value: Expression, pattern: str) -> Column:
         lowered = F.lower(F.trim(as_column(value).cast("string")))

@@ -168,8 +168,8 @@ def _best_pairs(rows: pa.Table | pa.RecordBatch, bounds: np.ndarray, most: int)
         closest = np.argpartition(-cosines, min(most, size) - 1, axis=2)[:, :, :most]
         cosines = np.take_along_axis(cosines, closest, axis=2)
         better = cosines > floor[own]
-        partners = members[:, :1, None] + closest
-        found.append((np.broadcast_to(own, better.shape)[better], partners[better], cosines[better]))
+        pairs = np.broadcast_arrays(own, members[:, :1, None] + closest, cosines)
+        found.append([each[better] for each in pairs])
     own, other, cosines = map(np.concatenate, zip(*found))
     return pa.record_batch(
         {"id": ids[own], "neighbour": ids[other], "cosine": cosines, "capacity": capacity[own]}

@@ -58,7 +58,7 @@ def hardest_first(pieces: Sequence[Piece], capacity: int, per_source: int) -> li
     its quota, and would open bins that nothing fills.
     """
     sources, clusters = (Counter(filter(None, bits)) for bits in list(zip(*pieces))[1:])
-    spreads = [max(sources[source] / per_source, clusters[cluster]) for _, source, cluster in pieces]
+    spreads = [max(sources[source] / per_source, clusters[kin]) for _, source, kin in pieces]
     bins = max(sum(length for length, _, _ in pieces) / capacity, *spreads, 1)
     return sorted(range(len(pieces)), key=lambda n: -pieces[n][0] / capacity - spreads[n] / bins)
 

@@ -60,7 +60,7 @@ def repeated_windows(
 
 
 def _has_twin(interval: np.ndarray, head: np.ndarray, tail: np.ndarray) -> np.ndarray:
-    """Which rows equal another in all three. Intervals are sorted only if neighbours leave doubt."""
+    """Which rows equal another in all three. Only intervals in doubt are sorted."""
     twin = _equals_neighbour(interval, head, tail)
     doubtful = np.flatnonzero(np.bincount(interval, ~twin)[interval])
     doubtful = doubtful[np.lexsort((tail[doubtful], head[doubtful], interval[doubtful]))]

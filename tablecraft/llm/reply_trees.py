@@ -18,7 +18,7 @@ def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """A row per turn of each conversation's best ``branches``, or of all for None.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
-    The result has ``conv_id``, ``branch`` from 1, ``score``, ``turn`` from 0, ``role`` and ``text``.
+    The result has ``conv_id``, ``branch`` from 1, ``score``, ``turn`` from 0, ``role``, ``text``.
 
     A branch's score is the mean of its messages' scores that are neither null nor NaN; without any
     it ranks last. Ties go to the longer branch, then to the least leaf id. A message whose parent

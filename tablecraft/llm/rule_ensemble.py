@@ -76,17 +76,18 @@ class RuleEnsemble:
             covered = _covers(rule, examples)
             by_rows.setdefault(np.packbits(covered ^ covered[0]).tobytes(), rule)
         rules = list(by_rows.values())
-        design = np.column_stack([np.ones(len(labels), bool), *(_covers(r, examples) for r in rules)])
+        coverage = (_covers(rule, examples) for rule in rules)
+        design = np.column_stack([np.ones(len(labels), bool), *coverage])
         intercept, *weights = _lasso(design, labels, intercept, sparsity / math.sqrt(len(labels)))
         return cls(intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
 
     def probability(self) -> Column:
         """The probability of label 1, from columns that are named after the statistics."""
-        terms = (
-            F.when(all_of(each.holds(column(each.statistic)) for each in rule), weight).otherwise(0.0)
-            for rule, weight in self.weights.items()
-        )
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        log_odds = F.lit(self.intercept)
+        for rule, weight in self.weights.items():
+            applies = all_of(each.holds(column(each.statistic)) for each in rule)
+            log_odds += F.when(applies, weight).otherwise(0.0)
+        return 1 / (1 + F.exp(-log_odds))
 
     def __str__(self) -> str:
         strongest = sorted(self.weights.items(), key=lambda item: -abs(item[1]))

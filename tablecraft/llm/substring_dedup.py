@@ -29,7 +29,13 @@ from tablecraft.llm.repeated_windows import repeated_windows
 from tablecraft.operators.joins import lookup
 from tablecraft.session import Steps, cut_lineage, shared_folder
 
-_MARKS = {"offset": "int", "length": "int", "anchor": "bigint", "minimizers": "int", "phases": "int"}
+_MARKS = {
+    "offset": "int",
+    "length": "int",
+    "anchor": "bigint",
+    "minimizers": "int",
+    "phases": "int",
+}
 
 
 def remove_repeated_passages(

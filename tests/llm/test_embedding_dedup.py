@@ -15,7 +15,7 @@ EMBEDDINGS = "vec_id bigint, embedding array<double>, label int, id string"
 def test_links_and_groups_equal_brute_force_on_odd_rows(frame):
     random = np.random.default_rng(0)
     centres = random.standard_normal((150, 16))
-    crowds = [centres[n] + spread * random.standard_normal((70, 16)) for n, spread in [(0, 0.05), (1, 0.22)]]
+    crowds = [random.normal(centres[n], spread, (70, 16)) for n, spread in enumerate([0.05, 0.22])]
     vectors = np.concatenate([centres, *crowds, centres[2:9], 3 * centres[5:20]])
     labels = [1 if n != 7 else 2 for n in range(len(vectors))]
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -57,7 +57,7 @@ def test_held_out_documents_are_identified(spark, data_root):
 
 def test_pages_give_their_text_declaration_and_host(frame):
     rows = [
-        ("https://me@A.example:8/x", "<html xml:lang='fr-CA'><script>'</p>'</script>&eacute;t&#233;"),
+        ("http://me@A.example:8", "<html xml:lang='fr-CA'><script>'</p>'</script>&eacute;t&#233;"),
         ("//b.example?q", '<meta content="de" http-equiv="Content-Language"><nav>x</nav>a < b<!--'),
         ("no address", f"<p lang=es>c&#{'9' * 5000};<style>never closed"),
         (None, None),

@@ -33,7 +33,8 @@ def test_every_source_is_cut_at_its_exact_budget(documents):
     planned, taken, mixed = plan.collect(), Counter(), Counter()
     assert len(planned) == len(rows)
     for row in planned:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())

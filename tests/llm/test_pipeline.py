@@ -8,8 +8,8 @@ from tests.llm.texts import prose, words_of
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, documents):
-    long = prose(0, 30_000)
-    clean = [(n, prose(n, 50 + n, lang), lang, f"s{n % 4}") for n, lang in enumerate(["en", "de"] * 20)]
+    long, languages = prose(0, 30_000), ["en", "de"] * 20
+    clean = [(n, prose(n, 50 + n, lang), lang, f"s{n % 4}") for n, lang in enumerate(languages)]
     odd = [(100, None), (101, ""), (102, "это другой язык"), (None, prose(-1, 77, "de"))]
     copies = [(103, *clean[5][1:]), clean[6], (104, long, None, None), (105, f"{long} more")]
     docs = given = documents(*clean, *odd, *copies)
@@ -32,7 +32,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, documents):
 
 
 @pytest.mark.parametrize(
-    ("stage", "rows"), zip(dict(corpus_pipeline.STAGES).values(), [3, 2, 2, 5, 2], strict=True)
+    ("stage", "rows"), list(zip(dict(corpus_pipeline.STAGES).values(), [3, 2, 2, 5, 2]))
 )
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, documents, stage, rows):
     odd = documents((None, None), (1, ""), *[(2, "a b", "en")] * 2, (None, "a b"))
