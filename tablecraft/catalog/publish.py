@@ -94,6 +94,8 @@ def staged(target: Target, rows: DataFrame) -> Iterator[DataFrame]:
     relations.declare_table(target.spark, name, Definition(types))
     try:
         rows.write.insertInto(name)
+        # A micro-batch is written by a session of its own, and this one may have listed no files.
+        target.spark.catalog.refreshTable(name)
         yield target.spark.table(name)
     except Exception:
         target.spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -188,8 +190,9 @@ def append_rows(
     elif notes:
         with _recovering(target):
             work = _filled_work_table(target, placed, new)
+            claiming = replace(new, notes={**new.notes, _APPENDED: work})
             with target.monitor("publish"):
-                relations.redescribe(spark, stored, replace(new, notes=new.notes | {_APPENDED: work}))
+                relations.redescribe(spark, stored, claiming)
         with tidying(target), target.monitor("cleanup"), _recovering(target):
             _move_files_in(target, work)
             relations.drop(spark, work)
@@ -255,9 +258,10 @@ def _publish_edition(
     target: Target, old: Edition, new: Definition, rows: DataFrame, replaced: Collection[Partition]
 ) -> None:
     spark, edition = target.spark, replace(old, definition=new, number=old.number + 1)
+    placed = partitions.with_partition_values(rows, target.partition_by)
     with _recovering(target):
         with target.monitor("build"):
-            editions.write(spark, edition, partitions.with_partition_values(rows, target.partition_by))
+            editions.write(spark, edition, placed)
         with target.monitor("publish"):
             relations.redescribe(spark, replace(old, name=old.storage), replace(new, notes={}))
             query = editions.query_of(replace(edition, replaced=replaced))

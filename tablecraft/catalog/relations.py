@@ -66,9 +66,9 @@ class Relation:
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> Relation:
         """A relation as it was recorded beside the tables."""
-        buckets = record["definition"]["buckets"]
-        definition = Definition(**record["definition"] | {"buckets": buckets and Buckets(**buckets)})
-        return cls(**record | {"definition": definition})
+        stated = record["definition"]
+        buckets = stated["buckets"] and Buckets(**stated["buckets"])
+        return cls(**record | {"definition": Definition(**stated | {"buckets": buckets})})
 
     @property
     def kind(self) -> str:
@@ -91,11 +91,12 @@ def describe(spark: SparkSession, name: str) -> Relation | None:
     details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
     is_view = details["type"] == "VIEW"
     blank = {column["name"]: "" for column in details["columns"]}
+    types = blank if is_view else declared_types(spark.table(name))
     return Relation(
         name,
         is_view,
         is_managed=details["type"] == "MANAGED",
-        definition=_definition_from(details, blank if is_view else declared_types(spark.table(name))),
+        definition=_definition_from(details, types),
         owner=details.get("owner"),
         created_at=details.get("created_time"),
         location=details.get("location"),
@@ -170,7 +171,8 @@ def redescribe(spark: SparkSession, table: Relation, wanted: Definition) -> None
     """Give a table the comments and notes of ``wanted``, where it does not have them yet."""
     stored = table.definition
     if wanted.comment != stored.comment:
-        _change(spark, table.name, f"COMMENT ON TABLE {table.name} IS {sql_literal(wanted.comment)}")
+        statement = f"COMMENT ON TABLE {table.name} IS {sql_literal(wanted.comment)}"
+        _change(spark, table.name, statement)
     for column in stored.types:
         comment = _column_comment(wanted, column)
         if comment and comment != _column_comment(stored, column):

@@ -136,7 +136,7 @@ def refresh_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hold_prices_to_widths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the price list's texts as wide as they are, and hold the new edition to those widths."""
+    """Store the price list's texts as wide as they are, and hold the new edition to that."""
     house = Warehouse(spark, data_dir)
     prices, names = house.target("prices"), list(PRICE_TYPES)
     types = dict.fromkeys(names, "string") | dict.fromkeys(_FITTED_PRICE_FIELDS, FITTED_TEXT)

@@ -92,7 +92,9 @@ def _climb(state: DataFrame) -> DataFrame:
 def _extend(paths: DataFrame, hops: DataFrame) -> DataFrame:
     # A node may have very many readers, so the hops are the side whose hot keys are spread.
     extended = lookup(hops, paths, ["node"], "inner")
-    return _shortest(extended.selectExpr("origin", "successor AS node", "distance + length AS distance"))
+    return _shortest(
+        extended.selectExpr("origin", "successor AS node", "distance + length AS distance")
+    )
 
 
 def _shortest(paths: DataFrame) -> DataFrame:

@@ -53,9 +53,10 @@ class LateExtract:
         pieces = judged.select(*stored, F.explode(F.array_compact(stretches)).alias("_stretch"))
         remaining = as_versions(pieces, self._key, F.col("_stretch")[0], F.col("_stretch")[1])
 
-        alike = nearby.groupBy(*keys).agg(F.min(F.struct(start, end)).alias("_alike"))
-        unseen = lookup(late, alike, keys).where(F.coalesce(F.col("_alike")[VALID_FROM] > now, F.lit(True)))
-        until = F.when(F.col("_alike").isNull(), following).otherwise(F.col("_alike")[VALID_TO])
+        earliest = nearby.groupBy(*keys).agg(F.min(F.struct(start, end)).alias("_alike"))
+        alike = F.col("_alike")
+        unseen = lookup(late, earliest, keys).where(alike.isNull() | (alike[VALID_FROM] > now))
+        until = F.when(alike.isNull(), following).otherwise(alike[VALID_TO])
         opened = as_versions(unseen, self._key, now, until)
         return append_by_name(append_by_name(versions.where(~self._nearby), remaining), opened)
 

@@ -222,7 +222,10 @@ class DeleteInsert:
             survivors = lookup(with_key(target, self.key), keys, names, "left_anti")
             return append_by_name(survivors.drop(*names), source)
 
-        return Change(apply, lambda t: _partitions_with(with_key(t, self.key), keys, partitioned_by))
+        def touched(target: DataFrame) -> DataFrame:
+            return _partitions_with(with_key(target, self.key), keys, partitioned_by)
+
+        return Change(apply, touched)
 
 
 @dataclass(frozen=True)

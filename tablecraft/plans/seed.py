@@ -105,6 +105,6 @@ def _infer_definition(lines: DataFrame, names: Sequence[str], declared: ColumnTy
 def _field_types(definition: Definition, names: Sequence[str]) -> dict[str, str]:
     """The type that each field must have to fit the table, in the files' order."""
     require_columns(names, definition.types, "Without a full refresh, the table")
-    stricter = definition.notes.get(_FIELD_TYPES, {})
-    still_apt = {n: kind for n, kind in stricter.items() if stored_type(kind) == definition.types.get(n)}
-    return overridden(dict.fromkeys(names), {**definition.types, **still_apt})
+    types, stricter = definition.types, definition.notes.get(_FIELD_TYPES, {})
+    apt = {name: kind for name, kind in stricter.items() if stored_type(kind) == types.get(name)}
+    return overridden(dict.fromkeys(names), {**types, **apt})

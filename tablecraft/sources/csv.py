@@ -74,7 +74,8 @@ class CsvFiles:
             .agg(F.min("place").alias("top"), F.min_by("fields", "place").alias("header"))
             .withColumn("header", field_names(F.col("header")))
         )
-        if not (names := list(self.columns or headers.agg(F.min_by("header", "file")).first()[0] or ())):
+        names = list(self.columns or headers.agg(F.min_by("header", "file")).first()[0] or ())
+        if not names:
             raise SchemaMismatchError(f"No readable header in {self.path}")
 
         own_places = [F.array_position("header", name).cast("int") - 1 for name in names]
@@ -103,7 +104,7 @@ class CsvFiles:
             texts = texts.withColumn("line", F.explode(records))
         returns = line.endswith(f"\r{end}") & F.lit(not self.keep_carriage_returns)
         surplus = F.when(returns, len(end) + 1).when(line.endswith("\n"), 1)
-        return texts.withColumn("line", F.coalesce(F.left(line, -surplus + F.length(line)), line))
+        return texts.withColumn("line", F.coalesce(F.left(line, F.length(line) - surplus), line))
 
 
 def split_fields(line: Column) -> Column:
@@ -116,7 +117,9 @@ def split_fields(line: Column) -> Column:
 
 def field_names(header: Column) -> Column:
     """A header's fields, with ``column_<n>`` for any that is empty."""
-    return F.transform(header, lambda name, n: F.coalesce(name, F.format_string("column_%d", n + 1)))
+    return F.transform(
+        header, lambda name, index: F.coalesce(name, F.format_string("column_%d", index + 1))
+    )
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -142,7 +145,8 @@ class CheckedLines:
         self._complete = f"array_size(fields) <=> {len(types)}"
         self._fits = [f"(_text_{n} IS NULL OR _value_{n} IS NOT NULL)" for n in places]
         sound = F.expr(" AND ".join([self._complete, *self._fits]))
-        self._checked = _computed_once(lines.withColumns(texts).withColumns(values), "_sound", sound)
+        parsed = lines.withColumns(texts).withColumns(values)
+        self._checked = _computed_once(parsed, "_sound", sound)
 
     def sound(self, *context: Column) -> DataFrame:
         """The typed values of each line without a fault, after any ``context`` from its row."""

@@ -101,7 +101,8 @@ def _not_landed(lines: DataFrame, path: str) -> DataFrame:
     if not files.exists(folder):
         return lines
     landed = CsvFiles(lines.sparkSession, path).texts()
-    return lacking_keys(lines, landed.withColumn(_FOLDER_KEY, _folder_of(F.col("file"))), [_FOLDER_KEY])
+    folders = landed.select(_folder_of(F.col("file")).alias(_FOLDER_KEY))
+    return lacking_keys(lines, folders, [_FOLDER_KEY])
 
 
 def _land(lines: DataFrame, path: str) -> None:

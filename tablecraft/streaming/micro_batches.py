@@ -36,9 +36,10 @@ class Sink:
         It is refused if the target lacks a batch that the checkpoint has finished, since Spark
         would never offer that batch again.
         """
-        if (finished := self._last_finished(checkpoint)) and not finished.held_by(recover(self.target)):
+        finished = self._last_finished(checkpoint)
+        if finished and not finished.held_by(recover(self.target)):
             raise RelationError(
-                f"{self.target.name} lacks batch {finished.position} of the checkpoint {checkpoint};"
+                f"{self.target.name} lacks batch {finished.position} of {checkpoint};"
                 " restore the table or start with a new checkpoint"
             )
         context = self.stream.sparkSession.sparkContext

@@ -94,7 +94,8 @@ def load_files(files: CsvFiles, target: Target, types: Mapping[str, str], *conte
     """
     files = replace(files, columns=list(types))
     stream = files.arriving_texts(BYTES_PER_MICRO_BATCH)
-    ensure_load_table(target, declared_types(CheckedLines(with_fields(stream), types).sound(*context)))
+    typed = CheckedLines(with_fields(stream), types).sound(*context)
+    ensure_load_table(target, declared_types(typed))
 
     def load(texts: DataFrame, mark: LoadMark) -> None:
         with Steps() as steps:

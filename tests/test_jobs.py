@@ -1,17 +1,47 @@
 """Every warehouse job, on tables with extra trouble, against SQL or a brute-force answer."""
 
+import csv
 import importlib
+import io
+import subprocess
+import sys
+import tomllib
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from tablecraft.cli import available_jobs
 from tablecraft.functions.times import run_time
-from tablecraft.jobs import derived_columns, learned, mirror, mirror_sql, quality
+from tablecraft.jobs import derived_columns, learned, mirror, mirror_sql, quality, seeds
 from tablecraft.jobs.warehouse import WORKSPACE_SETTING
+from tablecraft.session import shared_folder
+from tests import earlier_process
 from tests.odd_warehouse import add_trouble, load_tables, save_tables
 
+HERE = Path(__file__).parent
+COLUMNS = tomllib.loads((HERE / "job_columns.toml").read_text())
+
+# Jobs that go on from an earlier run, each with its feed and the part of it that arrives first.
+FIRST_ARRIVALS = {
+    "increments.merge_nightly_batches": ("ledger_feed", "batch_no <= 3"),
+    "snapshots.track_departures": ("account_extracts", "extracted_at < '2024-03-04'"),
+    "streams.land_journal": ("ledger_feed", "hash(rowid) % 2 = 0"),
+    "streams.follow_postings": ("ledger_feed", "hash(rowid) % 2 = 0"),
+    "streams.follow_documents": ("ledger_feed", "hash(rowid) % 2 = 0"),
+    "streams.follow_posting_history": ("ledger_feed", "hash(rowid) % 2 = 0"),
+    "streams.watch_incomplete_entries": ("ledger_feed", "hash(rowid) % 2 = 0"),
+    "streams.land_new_prices": ("csv_lines", "file_id > 100"),
+}
+
+
+def result_of(job, spark, data_dir):
+    """A job's result, once its columns and their types have been checked."""
+    result, module = job(spark, data_dir), job.__module__.rpartition(".")[2]
+    assert ", ".join(map(" ".join, result.dtypes)).split() == COLUMNS[module][job.__name__].split()
+    return result
+
 
 def sql_of(job):
     module, name = job.split(".")
@@ -39,7 +69,7 @@ def data_dir(duck, tmp_path_factory):
 
 
 def assert_equals_sql(spark, duck, data_dir, job):
-    result = available_jobs()[job](spark, data_dir)
+    result = result_of(available_jobs()[job], spark, data_dir)
     answer = duck.execute(sql_of(job))
     assert result.columns == [column[0] for column in answer.description]
     actual, expected = list(map(tuple, result.collect())), answer.fetchall()
@@ -55,27 +85,43 @@ def test_job_equals_its_sql(spark, duck, data_dir, job):
     assert_equals_sql(spark, duck, data_dir, job)
 
 
-@pytest.mark.parametrize(
-    ("job", "table", "arrived_first"),
-    [
-        ("increments.merge_nightly_batches", "ledger_feed", "batch_no <= 3"),
-        ("snapshots.track_departures", "account_extracts", "extracted_at < '2024-03-04'"),
-        ("streams.follow_postings", "ledger_feed", "hash(rowid) % 2 = 0"),
-        ("streams.follow_posting_history", "ledger_feed", "hash(rowid) % 2 = 0"),
-        ("streams.land_new_prices", "csv_lines", "file_id > 100"),
-    ],
-)
-def test_job_goes_on_in_a_named_workspace(
-    spark, duck, workspace, settings, tmp_path, job, table, arrived_first
-):
-    settings({WORKSPACE_SETTING: workspace.schema})
-    duck.execute(f"COPY ledger TO '{tmp_path}/ledger.parquet'")
-    landing = tmp_path / f"{table}.parquet"
-    landing.mkdir()
-    duck.execute(f"COPY (FROM {table} WHERE {arrived_first}) TO '{landing}/1.parquet'")
-    available_jobs()[job](spark, str(tmp_path))
-    duck.execute(f"COPY (FROM {table} WHERE NOT ({arrived_first})) TO '{landing}/2.parquet'")
-    assert_equals_sql(spark, duck, str(tmp_path), job)
+@pytest.fixture(scope="module")
+def data_after_a_kill(spark, duck, data_dir, tmp_path_factory):
+    """Each job's data folder, once another process has worked on the first arrivals and died."""
+    folders = {job: str(tmp_path_factory.mktemp("arrivals")) for job in FIRST_ARRIVALS}
+
+    def land(first):
+        for job, (table, arrived) in FIRST_ARRIVALS.items():
+            (landing := Path(folders[job], f"{table}.parquet")).mkdir(exist_ok=True)
+            rows = f"FROM {table} WHERE ({arrived}) = {first}"
+            duck.execute(f"COPY ({rows}) TO '{landing}/{first}.parquet'")
+
+    for folder in folders.values():
+        duck.execute(f"COPY ledger TO '{folder}/ledger.parquet'")
+    land(first=True)
+    command = [sys.executable, "-m", earlier_process.__name__, shared_folder(spark), data_dir]
+    command += [part for pair in folders.items() for part in pair]
+    earlier = subprocess.run(command, cwd=HERE.parent, timeout=900)
+    assert earlier.returncode == earlier_process.KILLED
+    land(first=False)
+    return folders | {"project.build_warehouse": data_dir}
+
+
+@pytest.mark.parametrize("job", [*FIRST_ARRIVALS, "project.build_warehouse"])
+def test_job_finishes_what_another_process_began(spark, duck, settings, data_after_a_kill, job):
+    settings({WORKSPACE_SETTING: earlier_process.workspace_of(job)})
+    assert_equals_sql(spark, duck, data_after_a_kill[job], job)
+
+
+def test_notes_that_a_csv_writer_wrote_are_loaded_as_they_were(spark, duck, data_dir, tmp_path):
+    notes = result_of(seeds.load_account_notes, spark, data_dir).drop("file_id").collect()
+    assert sum("\n" in (note.body or "") + (note.address or "") for note in notes) > len(notes) / 3
+    text = io.StringIO()
+    csv.writer(text).writerows(row[::-1] for row in [list(seeds.NOTE_TYPES), *notes])
+    rewritten = "SELECT 1::BIGINT AS file_id, ? AS content"
+    duck.execute(f"COPY ({rewritten}) TO '{tmp_path}/csv_files.parquet'", [text.getvalue()])
+    again = seeds.load_account_notes(spark, str(tmp_path)).drop("file_id")
+    assert Counter(again.collect()) == Counter(notes)
 
 
 def test_only_jobs_that_sql_cannot_state_lack_it():
@@ -91,7 +137,7 @@ def test_only_jobs_that_sql_cannot_state_lack_it():
 
 def test_each_run_leaves_one_stamp(spark, duck, data_dir):
     started = run_time(spark)
-    report = derived_columns.stamp_runs(spark, data_dir).collect()
+    report = result_of(derived_columns.stamp_runs, spark, data_dir).collect()
     assert len(report) == 4
     for row in report:
         [(count,)] = duck.execute(f"SELECT count(*) FROM {row.table_name}").fetchall()
@@ -103,7 +149,7 @@ def test_each_run_leaves_one_stamp(spark, duck, data_dir):
 
 
 def test_key_profile_is_near_the_exact_counts(spark, duck, data_dir):
-    report = quality.profile_ledger_keys(spark, data_dir).collect()
+    report = result_of(quality.profile_ledger_keys, spark, data_dir).collect()
     assert len(report) == 11
     for row in report:
         values = duck.execute(f"SELECT {row.column_name} FROM ledger").fetchall()
@@ -116,7 +162,7 @@ def test_key_profile_is_near_the_exact_counts(spark, duck, data_dir):
 def test_amount_bounds_are_values_of_nearly_the_right_rank(spark, duck, data_dir):
     query = "SELECT currency, list(amount ORDER BY amount) FROM ledger WHERE amount IS NOT NULL"
     amounts = dict(duck.execute(f"{query} GROUP BY currency").fetchall())
-    report = quality.suggest_amount_bounds(spark, data_dir).collect()
+    report = result_of(quality.suggest_amount_bounds, spark, data_dir).collect()
     assert {row.currency: row.amounts for row in report} == {k: len(v) for k, v in amounts.items()}
     for row in report:
         ordered, slack = amounts[row.currency], 0.002 * row.amounts + 1
@@ -130,7 +176,7 @@ def test_drift_estimate_is_exact_on_small_tables(spark, duck, data_dir):
         f"""SELECT row_count_difference, num_mismatched FROM ({mirror_sql.SUMMARISE_DRIFT})
             WHERE diff_mode = 'distinct' AND column_set = 'all'"""
     ).fetchall()
-    [row] = mirror.estimate_drift(spark, data_dir).collect()
+    [row] = result_of(mirror.estimate_drift, spark, data_dir).collect()
     assert row.rows_a - row.rows_b == row.row_count_difference == difference
     assert row.mismatched_estimate == mismatched
 
@@ -148,7 +194,7 @@ def test_implied_types_beat_a_lookup_of_whole_names_on_held_out_columns(spark, d
         counts = votes.get(name.strip(" ").upper(), votes[None])
         return min(counts, key=lambda kind: (-counts[kind], kind))
 
-    report = learned.implied_mart_types(spark, str(data_root / scale)).collect()
+    report = result_of(learned.implied_mart_types, spark, str(data_root / scale)).collect()
     assert len(report) == sum(row.table_schema == "MARTS" for row in columns)
     right = sum(row.predicted_type == row.actual_type for row in report)
     assert right > sum(lookup(row.column_name) == row.actual_type for row in report)

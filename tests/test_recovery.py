@@ -54,7 +54,12 @@ def as_view(target, _):
 @pytest.mark.parametrize("partition_by", LAYOUTS)
 @pytest.mark.parametrize(
     ("run", "new"),
-    [(build_table, INCREMENT), (merge, MERGED), (append, OLD + INCREMENT), (as_view, [(9, "view")])],
+    [
+        (build_table, INCREMENT),
+        (merge, MERGED),
+        (append, OLD + INCREMENT),
+        (as_view, [(9, "view")]),
+    ],
 )
 def test_a_kill_before_any_statement_loses_nothing(spark, workspace, frame, partition_by, run, new):
     whole_states = (sorted(OLD, key=repr), sorted(new, key=repr))
@@ -148,7 +153,7 @@ def test_a_drill_interrupts_the_write_itself(spark, workspace):
 
 def test_a_drill_passes_on_real_errors(spark, workspace, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "cancelJobsWithTag", lambda tag: None)
-    slow = spark.range(10**8, numPartitions=2).where("assert_true(id < 4e7, 'broken model') IS NULL")
+    slow = spark.range(0, 10**8, 1, 2).where("assert_true(id < 4e7, 'broken model') IS NULL")
     with pytest.raises(Exception, match="broken model"):
         stop_run(workspace.target("t"), "build", lambda to: build_table(to, slow.groupBy().count()))
 

@@ -1,6 +1,8 @@
 """The plans that matter on large, skewed tables."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +12,10 @@ from tablecraft.errors import SettingError
 from tablecraft.operators.feeds import newest_per_key
 from tablecraft.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from tablecraft.operators.joins import lookup
+from tablecraft.operators.quality import repeated_keys_by_scope
 from tablecraft.operators.strategies import DeleteInsert, Merge
 from tablecraft.operators.timeline import Timeline
-from tablecraft.session import cut_lineage, shared_folder
+from tablecraft.session import Steps, cut_lineage, shared_folder
 from tests.helpers import assert_rows, final_plan
 
 ROWS = 120_000
@@ -113,6 +116,54 @@ def test_a_hot_timeline_is_scanned_by_many_tasks(spark, settings):
     assert share(500) < 0.06
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_is_salted_although_the_sides_differ_in_type(spark, settings):
+    settings({HOT_KEY_ROWS_SETTING: "500", "spark.sql.adaptive.skewJoin.enabled": "false"})
+    rows = skewed(spark).withColumn("k", F.format_string("%06d", "k"))
+    joined = lookup(rows, spark.range(ROWS).selectExpr("int(id) AS k"), ["k"], "inner")
+    assert joined.count() == ROWS
+    assert largest_task_share(joined) < 0.06
+
+
+def test_a_merge_never_opens_partitions_that_its_predicates_rule_out(workspace, frame, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    target = workspace.target("t", partition_by={"month": "month"})
+    create_table(target, frame("id int, v int, month int", (1, 0, 1), (2, 0, 2), (3, None, 2)))
+    [closed] = (Path(urlparse(uri).path) for uri in target.read().inputFiles() if "month=1" in uri)
+    intact = closed.read_bytes()
+    # Deliberately corrupted for this test, so that any read of it fails.
+    closed.write_bytes(bytes(len(intact)))
+    loader = Incremental(key="id", predicates=["target.month >= 2", "target.v = 0"])
+    loader.load(target, frame("id int, v int, month int", (1, 9, 1), (2, 9, 2), (3, 9, 2)))
+    closed.write_bytes(intact)
+    assert_rows(target.read(), [(1, 0, 1), (1, 9, 1), (2, 9, 2), (3, None, 2), (3, 9, 2)])
+
+
+def test_a_large_increment_with_few_keys_does_not_shuffle_the_target(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    with Steps() as steps:
+        change = DeleteInsert("k DIV 1000").change(skewed(spark).where("k < 6000"), (), steps)
+        plan = final_plan(change.apply(skewed(spark)))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_all_scopes_of_a_uniqueness_test_share_one_scan_and_one_key_shuffle(frame):
+    rows = cut_lineage(frame("k int, v int", (1, 1), (1, 2), (None, 1), (None, 1), (2, None)))
+    verdicts = repeated_keys_by_scope(rows, ["k"], {"all": "", "low": "v < 2", "high": "v > 2"})
+    plan = final_plan(verdicts)
+    assert (plan.count("FileScan"), plan.count("hashpartitioning")) == (1, 1)
+    assert_rows(verdicts, [("all", 5, 1), ("low", 3, 0), ("high", 0, 0)])
+
+
+def test_steps_are_removed_when_they_are_superseded_or_done(spark):
+    with Steps() as steps:
+        first, second = (steps.store(spark.range(1)) for _ in range(2))
+        paths = [Path(urlparse(each.inputFiles()[0]).path) for each in (first, second)]
+        steps.release(first, spark.range(1))
+        assert [path.exists() for path in paths] == [False, True]
+    assert not paths[1].parent.exists()
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()

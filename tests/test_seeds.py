@@ -208,7 +208,8 @@ def test_multiline_records_are_neither_split_nor_lost_nor_invented(workspace, fr
         "",
     ]
     uploads = frame("file_id bigint, content string", *enumerate(contents))
-    given, target = unpack_whole(uploads, workspace.folder("csv"), ["n", "v"]), workspace.target("t")
+    given = unpack_whole(uploads, workspace.folder("csv"), ["n", "v"])
+    target = workspace.target("t")
     load_seed(target, given, {"n": "int"}, context=[upload_id(F.col("file")).alias("file_id")])
     first = [(0, 1, "first\n7,middle\r\nn,v\n"), (0, 2, 'say "hi"'), (0, 3, "last\r")]
     assert_rows(target.read(), [*first, (1, 5, "NULL"), (1, 7, None), (2, 8, "kept")])

@@ -4,7 +4,13 @@ import pytest
 
 from tablecraft import SnapshotRule, build_table, publish_view, quarantine_of, take_snapshot
 from tablecraft.catalog.publish import leftovers
-from tablecraft.errors import DuplicateKeyError, RelationError, SchemaMismatchError, SettingError
+from tablecraft.errors import (
+    DuplicateKeyError,
+    LateLoadError,
+    RelationError,
+    SchemaMismatchError,
+    SettingError,
+)
 from tablecraft.operators.history import integrity_faults
 from tablecraft.operators.snapshot import (
     HISTORY_COLUMNS,
@@ -14,7 +20,12 @@ from tablecraft.operators.snapshot import (
     history_from_extracts,
 )
 from tablecraft.plans.drills import STAGES, stop_run
-from tablecraft.plans.snapshot import BY_CLOSING_DAY, apply_changes
+from tablecraft.plans.snapshot import (
+    BY_CLOSING_DAY,
+    apply_changes,
+    insert_late_extract,
+    repair_history,
+)
 from tests.helpers import assert_rows, day
 
 SCHEMA = "id int, v string"
@@ -67,6 +78,28 @@ def test_history_equals_one_kept_by_hand(workspace, frame, close_missing, partit
     assert leftovers(target) == []
 
 
+def test_late_extracts_are_refused_or_put_in_their_place(workspace, frame):
+    extracts, rule = random_extracts(45, 50, 45, 50, 40), SnapshotRule("id", close_missing=True)
+    target = workspace.target("h", partition_by=BY_CLOSING_DAY)
+    for number in (2, 5, 4, 3, 1, 3):
+        source = frame(SCHEMA, *extracts[number - 1].items(), (None, "x"))
+        if number == 4:
+            with pytest.raises(LateLoadError):
+                take_snapshot(target, source, rule, run_at=day(number))
+        insert_late_extract(target, source, rule, run_at=day(number))
+    assert_rows(versions(target), history_by_hand(extracts, close_missing=True))
+    assert quarantine_of(target).read().count() == len(extracts)
+
+
+def test_a_retried_repair_stores_its_rejects_once(workspace, frame):
+    target, source = workspace.target("h"), frame(SCHEMA, (1, "a"), (1, "b"))
+    build_table(target, as_open_versions(source, SnapshotRule("id"), day(1)))
+    stop_run(target, "publish", lambda history: repair_history(history, ["id"], ["v"]))
+    for _ in ("retry", "later repair"):
+        repair_history(target, ["id"], ["v"])
+        assert (target.read().count(), quarantine_of(target).read().count()) == (1, 1)
+
+
 def test_a_history_takes_on_partitioning_with_its_next_run(workspace, frame):
     for number, partition_by in enumerate([{}, BY_CLOSING_DAY, BY_CLOSING_DAY], start=1):
         target = workspace.target("h", partition_by=partition_by)

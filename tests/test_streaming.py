@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tablecraft import CsvFiles, create_table, quarantine_of
+from tablecraft import CsvFiles, build_table, create_table, quarantine_of
+from tablecraft.errors import RelationError
 from tablecraft.streaming import sinks
 from tablecraft.streaming.micro_batches import catch_up
 from tests.helpers import assert_rows
@@ -111,3 +112,14 @@ def test_each_file_is_loaded_once(spark, workspace, follow, tmp_path):
     )
     assert_rows(target.read().select("n"), [(0,), (1,), (2,)] * 2)
     assert quarantine_of(target).read().count() == 3
+
+
+def test_a_checkpoint_without_its_target_is_refused(spark, workspace, frame):
+    target, landing = workspace.target("t"), workspace.folder("landing")
+    frame(SCHEMA, *ENTRIES).coalesce(1).write.parquet(landing)
+    stream = spark.readStream.schema(SCHEMA).parquet(landing)
+    sink = sinks.merge_newest(stream, target, ["id"], "no")
+    catch_up(sink, workspace.folder("checkpoint"))
+    build_table(target, frame(SCHEMA))
+    with pytest.raises(RelationError, match="lacks batch 0"):
+        catch_up(sink, workspace.folder("checkpoint"))
