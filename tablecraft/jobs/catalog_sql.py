@@ -99,7 +99,7 @@ _GONE = """
 """
 
 FIND_BROKEN_VIEWS = f"""
-    SELECT view_schema, view_name, count(*) OVER each_view AS missing_relations,
+    SELECT view_schema, view_name,
            table_schema AS missing_schema, table_name AS missing_name, distance
     FROM ({_readers_of(_GONE)})
     WINDOW each_view AS (PARTITION BY view_schema, view_name)

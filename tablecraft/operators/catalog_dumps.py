@@ -146,23 +146,15 @@ def broken_views(info_tables: DataFrame, view_deps: DataFrame) -> DataFrame:
     """The views that read a relation which is gone, directly or through other views.
 
     A relation is gone if it is neither in ``info_tables`` nor a view in ``view_deps``. Each view
-    comes with its number of ``missing_relations``, and the nearest of them with its ``distance``.
+    comes with the nearest such relation and its ``distance``.
     """
     present = info_tables.select(_relation("table")).union(view_deps.select(_relation("view")))
     read = view_deps.select(_relation("object").alias("origin")).distinct()
     gone = lacking_keys(read, present.toDF("origin"), ["origin"])
     return (
-        _readers_of(gone, view_deps)
-        .groupBy("node")
-        .agg(F.count("*").alias("missing"), F.min(F.struct("distance", "origin")).alias("nearest"))
-        .selectExpr(
-            "node.schema AS view_schema",
-            "node.name AS view_name",
-            "missing AS missing_relations",
-            "nearest.origin.schema AS missing_schema",
-            "nearest.origin.name AS missing_name",
-            "nearest.distance",
-        )
+        _readers_of(gone, view_deps, nearest_only=True)
+        .select("node.*", "origin.*", "distance")
+        .toDF("view_schema", "view_name", "missing_schema", "missing_name", "distance")
     )
 
 
@@ -170,9 +162,9 @@ def _relation(role: str) -> Column:
     return F.expr(f"struct({role}_schema AS schema, {role}_name AS name)")
 
 
-def _readers_of(origins: DataFrame, view_deps: DataFrame) -> DataFrame:
+def _readers_of(origins: DataFrame, view_deps: DataFrame, nearest_only: bool = False) -> DataFrame:
     edges = view_deps.select(_relation("object"), _relation("view")).toDF("node", "successor")
-    return reachable(origins, edges)
+    return reachable(origins, edges, nearest_only)
 
 
 def _is_table() -> Column:

@@ -16,6 +16,7 @@ from tablecraft.operators.joins import lookup
 from tablecraft.session import Steps, cut_lineage
 
 _PASSES_WITHOUT_SHORTCUTS = 6
+_RANK = "struct(distance, origin)"
 
 
 def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -49,21 +50,24 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     )
 
 
-def reachable(origins: DataFrame, edges: DataFrame) -> DataFrame:
+def reachable(origins: DataFrame, edges: DataFrame, nearest_only: bool = False) -> DataFrame:
     """Each ``origin`` with every other ``node`` that it reaches, and the least ``distance``.
 
     ``origins`` has the column ``origin``; ``edges`` lead from ``node`` to ``successor``. Each pass
     extends by two hops the paths that the one before found or shortened, and writes only those:
     settled paths are never written again. Once the graph proves deep, the search also adds
     shortcuts of twice the last length. These only save passes and change no result.
+
+    With ``nearest_only``, a node keeps its nearest origin, the least of several, at every step.
     """
+    ends = ["node"] if nearest_only else ["origin", "node"]
     hops = longest = edges.select("node", "successor", F.lit(1).cast("bigint").alias("length"))
     with Steps() as steps:
         known = frontier = origins.selectExpr("origin", "origin AS node", "0L AS distance")
         for passes in itertools.count(1):
-            nearer = _extend(frontier, hops)
-            offers = steps.store(_shortest(nearer.unionByName(_extend(nearer, hops))))
-            frontier = steps.store(_improvements(offers, known))
+            nearer = _shortest(_extend(frontier, hops), ends)
+            offers = steps.store(_shortest(nearer.unionByName(_extend(nearer, hops)), ends))
+            frontier = steps.store(_improvements(offers, known, ends))
             steps.release(offers)
             if frontier.isEmpty():
                 break
@@ -71,7 +75,7 @@ def reachable(origins: DataFrame, edges: DataFrame) -> DataFrame:
             if passes >= _PASSES_WITHOUT_SHORTCUTS and not longest.isEmpty():
                 longest = steps.store(_doubled(longest))
                 hops = hops.unionByName(longest)
-        paths = cut_lineage(_shortest(known.where("distance > 0")))
+        paths = cut_lineage(_shortest(known.where("distance > 0"), ends))
     return paths.withColumn("distance", F.col("distance").cast("int"))
 
 
@@ -92,20 +96,20 @@ def _climb(state: DataFrame) -> DataFrame:
 def _extend(paths: DataFrame, hops: DataFrame) -> DataFrame:
     # A node may have very many readers, so the hops are the side whose hot keys are spread.
     extended = lookup(hops, paths, ["node"], "inner")
-    return _shortest(
-        extended.selectExpr("origin", "successor AS node", "distance + length AS distance")
-    )
+    return extended.selectExpr("origin", "successor AS node", "distance + length AS distance")
 
 
-def _shortest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("origin", "node").agg(F.min("distance").alias("distance"))
+def _shortest(paths: DataFrame, ends: list[str]) -> DataFrame:
+    if "origin" in ends:
+        return paths.groupBy(*ends).agg(F.min("distance").alias("distance"))
+    return paths.groupBy(*ends).agg(F.expr(f"min({_RANK}) AS best")).select(*ends, "best.*")
 
 
-def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+def _improvements(offers: DataFrame, known: DataFrame, ends: list[str]) -> DataFrame:
     """The offers that beat every known path. A few offers filter those without a shuffle."""
-    ends = ["origin", "node"]
-    rivals = _shortest(known.join(offers, ends, "left_semi")).withColumnRenamed("distance", "best")
-    return offers.join(rivals, ends, "left").where("best IS NULL OR distance < best").drop("best")
+    rivals = _shortest(known.join(offers, ends, "left_semi"), ends)
+    compared = offers.join(rivals.selectExpr(*ends, f"{_RANK} AS best"), ends, "left")
+    return compared.where(f"best IS NULL OR {_RANK} < best").drop("best")
 
 
 def _doubled(hops: DataFrame) -> DataFrame:

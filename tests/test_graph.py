@@ -3,6 +3,7 @@ import random
 import pytest
 
 from tablecraft.operators import graph
+from tablecraft.session import Steps
 from tests.helpers import assert_rows
 
 
@@ -27,14 +28,15 @@ def search(edges, origin):
 
 @pytest.fixture
 def checkpoint_sizes(monkeypatch):
-    sizes, real = [], graph.cut_lineage
+    """The number of rows in each table that a search writes."""
+    real, sizes = Steps.store, []
 
-    def counting(rows):
-        stored = real(rows)
+    def counted(steps, rows):
+        stored = real(steps, rows)
         sizes.append(stored.count())
         return stored
 
-    monkeypatch.setattr(graph, "cut_lineage", counting)
+    monkeypatch.setattr(Steps, "store", counted)
     return sizes
 
 
@@ -69,7 +71,8 @@ def test_reach_equals_breadth_first_search(frame, checkpoint_sizes, edges):
     origins = frame("origin int", (0,), (1,), (2,))
     found = graph.reachable(origins, frame("node int, successor int", *edges))
     assert_rows(found, [row for origin in range(3) for row in search(edges, origin)])
-    assert len(checkpoint_sizes) <= 22
+    # At most 14 passes write offers and a frontier each, some of them shortcuts, then the result.
+    assert len(checkpoint_sizes) <= 2 * 14 + 8 + 1
 
 
 def test_a_hub_does_not_pair_its_inputs_with_its_readers(frame, checkpoint_sizes):

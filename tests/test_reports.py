@@ -85,7 +85,7 @@ def test_a_view_is_broken_through_other_views(frame):
     found = broken_views(frame(SCHEMAS["info_tables"], ("S", "T", None, None)), dependencies)
     assert_rows(
         found.drop("view_schema", "missing_schema"),
-        [("A", 1, "GONE", 1), ("B", 2, "LOST", 1), ("C", 2, "LOST", 2)],
+        [("A", "GONE", 1), ("B", "LOST", 1), ("C", "LOST", 2)],
     )
 
 
