@@ -114,10 +114,11 @@ def keep_languages(
     docs: DataFrame,
     model: TextModel,
     wanted: Sequence[str] | None = None,
-    min_confidence: float = 0.5,
+    min_confidence: float = 0.0,
 ) -> DataFrame:
-    """The rows that are in a ``wanted`` language, by default any that the model knows.
+    """The rows whose likeliest language is ``wanted``, by default any that the model knows.
 
+    ``min_confidence`` also drops texts that are too short to tell one such language from another.
     A document's ``source`` stands for its host. A text without letters is in no language, so null
     and empty ones go. Repeated rows go or stay together.
     """

@@ -22,8 +22,9 @@ _MOST_LANGUAGES = 256
 _BYTES_AT_ONCE = 2**16
 # Any language borrows this share of its trigrams from no language, as names, codes and quotations.
 _FOREIGN_SHARE = 0.1
-# Each byte lies in three trigrams, which naive Bayes would count as independent evidence.
-_OVERLAP = 3
+# Trigrams overlap and whole passages may be borrowed, so they are far from independent. The n
+# trigrams of a text count as this many independent ones times the root of n.
+_INDEPENDENCE = 0.5
 _LETTERS_ONLY = bytes(b if b >= 0x80 or bytes([b]).isalpha() else 0x20 for b in range(256))
 _THREE_SPACES = 0x202020
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
@@ -81,10 +82,13 @@ class TextModel:
             table = shared.value
             sums = np.zeros((len(texts), table.shape[1]))
             for row, letters in zip(sums, _letters(texts)):
+                seen = 0
                 for buckets in _trigrams(letters):
                     row += np.ones(len(buckets), np.float32) @ table.take(buckets, axis=0)
+                    seen += len(buckets)
+                row *= _INDEPENDENCE / max(seen, 1) ** 0.5
             offsets = np.arange(len(texts) + 1, dtype=np.int32) * table.shape[1]
-            return pa.ListArray.from_arrays(offsets, sums.ravel() / _OVERLAP)
+            return pa.ListArray.from_arrays(offsets, sums.ravel())
 
         return likelihoods(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 

@@ -59,7 +59,7 @@ def fit_quality_rules(
 ) -> RuleEnsemble:
     """Learn rules from the documents to which ``labels`` gives a ``label`` of 0 or 1.
 
-    At most ``max_examples`` of them, chosen by a hash of the id, reach the driver as statistics.
+    At most ``max_examples`` of them, chosen by a hash of the id, are collected, as statistics.
     Null ids and other labels are ignored. An id with both labels counts as 0, and repeated rows
     count once. Without examples, every text will score one half.
     """

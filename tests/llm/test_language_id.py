@@ -30,7 +30,8 @@ def test_each_kind_of_evidence_decides_where_the_text_cannot(frame, model):
         ("fr", None, "a.shop.example", "en"),
         ("en", None, None, None),
         ("en", prose(1, 20), "a.shop.example", "fr"),
-        ("und", "это совсем другой язык", "a.shop.example", "fr"),
+        ("de", f"{prose(1, 5, 'de')} {prose(2, 7)}", "b.shop.example", "de"),
+        ("und", "это совсем другой язык " * 8, "a.shop.example", "fr"),
         ("de", f"{prose(1, 12_000)} {prose(2, 50_000, 'de')}", None, None),
     ]
     rows += [(n, *case[1:]) for n, case in enumerate(cases, start=1)]
