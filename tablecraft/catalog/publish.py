@@ -260,6 +260,8 @@ def _publish_edition(
     spark, edition = target.spark, replace(old, definition=new, number=old.number + 1)
     placed = partitions.with_partition_values(rows, target.partition_by)
     with _recovering(target):
+        # The next edition hides only what it replaces itself.
+        editions.drop_hidden(spark, old)
         with target.monitor("build"):
             editions.write(spark, edition, placed)
         with target.monitor("publish"):

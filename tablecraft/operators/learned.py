@@ -22,14 +22,17 @@ def fit_sizes(rows: DataFrame, group: str, amount: str, min_rows: int = 30) -> D
     row, marked ``pooled``, covers all sizes. A rollup fits both levels in one scan.
     """
     size = _size(amount)
-    qualifies = (F.count("*") >= min_rows) & (F.min(size) < F.max(size))
+    varied = F.min(size) < F.max(size)
+    qualifies = (F.count("*") >= min_rows) & varied
+    # Merging the tasks' sums can leave equal sizes a rounding error's worth of deviation.
+    spread = F.stddev_samp(size) * varied.cast("int")
     return (
         rows.where(filled([amount]))
         .rollup(column(group))
         .agg(
             (F.grouping(column(group)) == 1).alias("pooled"),
             F.avg(size).alias("expected"),
-            F.stddev_samp(size).alias("spread"),
+            spread.alias("spread"),
             qualifies.alias("_qualifies"),
         )
         .where(F.col("pooled") | (F.col("_qualifies") & filled([group])))
