@@ -68,7 +68,8 @@ def _columns(spark: SparkSession, relation: Relation) -> Iterator[tuple]:
     notes = relation.definition.notes
     columns = spark.sql(f"DESCRIBE TABLE {name}").collect()
     if not relation.is_view:
-        columns = columns[: len(relation.definition.types)]
+        shown = relation.definition.types
+        columns = [each for each in columns if each.col_name in shown][: len(shown)]
     for index, (column, data_type, comment) in enumerate(columns, start=1):
         yield (
             *relation.name.split("."),

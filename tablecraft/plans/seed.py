@@ -50,9 +50,9 @@ def load_seed(
     quarantined, in place of those of the load before. A failed load leaves the old table and
     its rejects.
 
-    A column may be declared as ``FITTED_TEXT``, or with a list of types. It is then inferred, but
-    kept as text if the inferred type is not on the list. ``context`` are further columns, computed
-    from a record's ``file``.
+    A column declared as ``FITTED_TEXT`` gets the width of its values. One declared with a list of
+    types is inferred, but kept as text if the inferred type is not on the list. ``context`` are
+    further columns, computed from a record's ``file``.
     """
     with running(target) as stored, Steps() as steps:
         if stored and stored.is_view:

@@ -125,6 +125,15 @@ def test_loads_keep_stored_descriptions_and_add_new_ones(spark, workspace, loade
     assert target.describe().definition.properties == {"team": "finance"}
 
 
+def test_a_partitioned_table_is_reported_as_readers_see_it(spark, workspace):
+    docs = Docs(Description("long"), {"a": Description("first")})
+    build_table(workspace.target("t", partition_by={"odd": "a % 2"}, docs=docs), "SELECT 1 AS a")
+    report = live_catalog_report(spark, [workspace.schema]).select(
+        "table_name", "table_type", "table_comment", "column_name", "column_comment"
+    )
+    assert_rows(report, [("t", "table", "long", "a", "first"), ("t", "table", "long", "odd", None)])
+
+
 def test_insert_by_position(workspace):
     target = workspace.target("t")
     create_table(target, "SELECT 1 AS a, 2 AS b")
