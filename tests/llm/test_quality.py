@@ -41,7 +41,7 @@ def test_odd_rows_are_scored_by_their_whole_text_alone(documents, frame):
     # The shouting is made up as an example of junk.
     junk = {n: prose(n, 50).upper().replace(" ", "!! ") for n in range(40)}
     rows = [*junk.items(), *((n, prose(n, 50)) for n in range(40, 120))]
-    labels = [(n, int(n not in junk)) for n in range(120)] + [(None, 1), (3, None), (5, 0), (999, 7)]
+    labels = [(n, int(n not in junk)) for n in range(120)] + [(None, 1), (3, None), (5, 0), (50, 7)]
     spoilt = f"{prose(1, 2000)} {' '.join([*junk.values()] * 30)}"
     odd = [(200, None), (201, ""), (None, junk[0]), (0, junk[0]), (202, spoilt)]
     docs = documents(*rows, *odd)
