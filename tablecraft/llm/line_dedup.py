@@ -113,9 +113,10 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     with Steps() as steps:
         occurrences = steps.store(_hashed_lines(texts))
         place = F.struct(id_order(F.col("doc")).alias("doc"), "number")
-        lines = steps.store(
-            occurrences.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("seen"))
-        )
+        # Sorts compare a leading number far faster than a struct.
+        occurrences = occurrences.withColumn("hash", F.col("line.hash"))
+        copies = occurrences.groupBy("hash", "line")
+        lines = steps.store(copies.agg(F.min(place).alias("first"), F.count("*").alias("seen")))
         members = connected_components(_links(texts, lines, rule, steps), steps)
         members = members.withColumnRenamed("node", "line")
         groups = members.join(lines, "line").groupBy("component")
@@ -123,10 +124,10 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
         keepers = steps.store(
             lines.join(lookup(members, leaders, ["component"]), "line", "left")
             .where("seen > 1 OR leader IS NOT NULL")
-            .selectExpr("line", "coalesce(leader, first) AS keeper")
+            .selectExpr("hash", "line", "coalesce(leader, first) AS keeper")
         )
         return cut_lineage(
-            lookup(occurrences, keepers, ["line"], "inner")
+            lookup(occurrences, keepers, ["hash", "line"], "inner")
             .where(place != F.col("keeper"))
             .groupBy("doc")
             .agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))

@@ -31,13 +31,11 @@ def normal_words(line: Column) -> Column:
 def with_simhash(rows: DataFrame) -> DataFrame:
     """``rows`` with a ``simhash`` for their ``words``, in which each distinct word has a vote.
 
-    Rows without words are left out. A row's words never leave its task, which counts their bits in
-    generated code, two to a sum.
+    The other columns identify a row. Repeated rows give one, and rows without words none. A row's
+    words never leave its task, which counts their bits in generated code, two to a sum.
     """
     others = [name for name in rows.columns if name != "words"]
-    hashed = rows.withColumn("serial", F.monotonically_increasing_id()).select(
-        *others, "serial", F.explode(F.array_distinct("words")).alias("word")
-    )
+    hashed = rows.select(*others, F.explode(F.array_distinct("words")).alias("word"))
     half = BITS // 2
     tallies = (
         F.expr(f"sum(shiftright(bits, {bit}) & {1 | 1 << half}L) AS tally_{bit}")
@@ -51,7 +49,7 @@ def with_simhash(rows: DataFrame) -> DataFrame:
     )
     return (
         hashed.withColumn("bits", F.xxhash64("word"))
-        .groupBy("serial", *others)
+        .groupBy(*others)
         .agg(F.count("*").alias("voters"), *tallies)
         .withColumn("bias", F.expr(bias))
         .select(*others, F.expr(" | ".join(majorities)).alias("simhash"))
@@ -84,15 +82,15 @@ def _aligned_length(a: Column, b: Column) -> Column:
     """The length, with a space each, of some words that both lists have in the same order."""
 
     def step(state: Column, word: Column) -> Column:
-        def matched(ahead: Column) -> Column:
-            place, length = state["place"] + ahead, state["length"] + F.length(word) + 1
-            moved = F.struct(place.alias("place"), length.alias("length"))
-            return F.when(ahead > 0, moved).otherwise(state)
-
-        coming = F.slice(b, state["place"], _LOOKAHEAD)
-        return bind(F.array_position(coming, word).cast("int"), matched)
-
-    return F.aggregate(a, F.expr("struct(1 AS place, 0 AS length)"), step)["length"]
+        length = (state["length"] + F.length(word) + 1).alias("length")
+        places = (state["place"] + ahead for ahead in range(_LOOKAHEAD))
+        matches = (
+            F.when(F.get(b, place) == word, F.struct((place + 1).alias("place"), length))
+            for place in places
+        )
+        return F.coalesce(*matches, state)
+
+    return F.aggregate(a, F.expr("struct(0 AS place, 0 AS length)"), step)["length"]
 
 
 def _middles_within(a: Column, b: Column, budget: Column) -> Column:

@@ -30,9 +30,10 @@ def similar(a, b):
 
 def test_simhash_counts_every_bit_at_any_length(frame):
     lines = [" ".join(f"W{n} w0" for n in range(size)) for size in (0, 1, 2, 2, 255, 256, 70_000)]
-    rows = frame("l string", *zip(lines)).select(normal_words(F.col("l")).alias("words"))
-    found = sorted(value % 2**64 for (value,) in with_simhash(rows).collect())
-    assert found == sorted(simhash(normal(line)) for line in lines[1:])
+    rows = frame("n int, l string", *enumerate(lines), (2, lines[2]))
+    found = with_simhash(rows.select("n", normal_words(F.col("l")).alias("words"))).collect()
+    expected = [simhash(normal(line)) for line in lines[1:]]
+    assert [value % 2**64 for _, value in sorted(found)] == expected
 
 
 def test_the_shortcuts_do_not_change_edit_similarity(frame):
