@@ -7,8 +7,8 @@ way that equal windows always meet (``anchors``). Each task indexes the collecti
 
 Hashes only route segments and rule out those that nothing can match. Every byte that is removed was
 matched, byte for byte, in an index. Copies of a segment are counted before they are shuffled. An
-anchor with very many different segments, such as a common line in ever new surroundings, is split
-by cutting those again with a longer anchor, at last the whole window.
+anchor with more different segments than a task's share, such as a common line in ever new
+surroundings, is split by cutting those again with a longer anchor, at last the whole window.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from tablecraft.llm.repeated_windows import repeated_windows
 from tablecraft.operators.joins import lookup
 from tablecraft.session import Steps, cut_lineage, shared_folder
 
+_FEW_SEGMENTS = 256
 _MARKS = {
     "offset": "int",
     "length": "int",
@@ -84,12 +85,13 @@ def repeated_spans(
     content = whole_text().cast("binary").alias("bytes")
     texts = docs.select(identity(), F.lit(0).alias("start"), content)
 
-    found = []
+    found, tasks = [], int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     with Steps() as steps:
         for anchor_bytes in (window // 3, window * 4 // 5, window):
             segments = _shared_segments(texts, window, anchor_bytes, steps)
             variants = segments.select("anchor", "digest").distinct().groupBy("anchor").count()
-            crowded = steps.store(variants.where(F.col("count") > task_segments))
+            limit = min(task_segments, max(_FEW_SEGMENTS, segments.count() // tasks))
+            crowded = steps.store(variants.where(F.col("count") > limit))
             last = anchor_bytes == window or crowded.isEmpty()
             indexed = segments if last else lookup(segments, crowded, ["anchor"], "left_anti")
             found.append(_indexed_spans(indexed, window, folder, steps))
