@@ -21,12 +21,14 @@ from tablecraft.catalog import partitions, relations
 from tablecraft.catalog.partitions import Partition
 from tablecraft.catalog.relations import Relation
 from tablecraft.functions.columns import column, missing_names, quote
+from tablecraft.session import changed_setting
 
 EDITION = "table_edition"
 
 # The storage table's note of the last edition that a run began to write.
 _BEGUN = "begun"
 _STATE = re.compile(r"SELECT /\* edition:([0-9a-f]+) \*/")
+_LEAST_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -86,7 +88,9 @@ def write(spark: SparkSession, edition: Edition, rows: DataFrame) -> None:
         stored = replace(shown, types=types, partition_columns=layout, notes={})
         relations.declare_table(spark, edition.storage, stored)
     placed = partitions.arrange_for_writing(rows, shown).withColumn(EDITION, F.lit(edition.number))
-    relations.insert_into(spark, edition.storage, placed.select(*map(column, order)))
+    # A file takes time however few rows it has, so small partitions are not left to one task.
+    with changed_setting(rows.sparkSession, _LEAST_TASK_BYTES, "1k"):
+        relations.insert_into(spark, edition.storage, placed.select(*map(column, order)))
 
 
 def query_of(edition: Edition) -> str:

@@ -19,6 +19,33 @@ _SALT = "_lookup_salt"
 _BYTES_NOT_WORTH_SAMPLING = 2**19
 
 
+class Lookup:
+    """``rows``, in which keys may be hot, made ready to join ``entries``, in which they are not.
+
+    Spark broadcasts the entries if they are within its size limit. Otherwise ``rows`` are sampled
+    at once, for all joins to come, and any hot keys are salted. The joins also keep a shape in
+    which adaptive execution can split whatever skew remains.
+    """
+
+    def __init__(self, rows: DataFrame, entries: DataFrame, keys: Sequence[str]):
+        entries, on = entries.where(filled(keys)), list(keys)
+        if hot := _hot_keys(rows, entries, keys):
+            rows, entries = _salted(rows, entries, hot)
+            on.append(_SALT)
+        self._renamed = {key: f"_entry_key_{index}" for index, key in enumerate(on)}
+        self._rows, self._entries = rows, entries.withColumnsRenamed(self._renamed)
+
+    def join(self, how: str = "left", condition: Column | None = None) -> DataFrame:
+        """Null keys match nothing, and the result has the key columns of ``rows`` only."""
+        # greatest(k, k) is k, but stops Spark from reusing the partitioning of an aggregate that
+        # produced the entries. A join fused with that aggregate could not be split.
+        equalities = (f"{quote(k)} = greatest({e}, {e})" for k, e in self._renamed.items())
+        match = F.expr(" AND ".join(equalities))
+        if condition is not None:
+            match &= condition
+        return self._rows.join(self._entries, match, how).drop(_SALT, *self._renamed.values())
+
+
 def lookup(
     rows: DataFrame,
     entries: DataFrame,
@@ -26,26 +53,8 @@ def lookup(
     how: str = "left",
     condition: Column | None = None,
 ) -> DataFrame:
-    """Join ``rows``, in which keys may be hot, to ``entries``, in which they are not.
-
-    Null keys match nothing, and the result has the key columns of ``rows`` only. Spark broadcasts
-    the entries if they are within its size limit. Otherwise ``rows`` are sampled at once, and any
-    hot keys are salted. The join also keeps a shape in which adaptive execution can split
-    whatever skew remains.
-    """
-    entries, on = entries.where(filled(keys)), list(keys)
-    if hot := _hot_keys(rows, entries, keys):
-        rows, entries = _salted(rows, entries, hot)
-        on.append(_SALT)
-
-    renamed = {key: f"_entry_key_{index}" for index, key in enumerate(on)}
-    # greatest(k, k) is k, but stops Spark from reusing the partitioning of an aggregate that
-    # produced the entries. A join fused with that aggregate could not be split.
-    match = F.expr(" AND ".join(f"{quote(k)} = greatest({e}, {e})" for k, e in renamed.items()))
-    if condition is not None:
-        match &= condition
-    joined = rows.join(entries.withColumnsRenamed(renamed), match, how)
-    return joined.drop(_SALT, *renamed.values())
+    """Join ``rows``, in which keys may be hot, to ``entries`` once; see :class:`Lookup`."""
+    return Lookup(rows, entries, keys).join(how, condition)
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -30,6 +30,7 @@ from tablecraft.functions.keys import Key, key_names, with_key
 from tablecraft.functions.types import declared_types
 from tablecraft.operators.evolve import conform
 from tablecraft.operators.joins import (
+    Lookup,
     distinct_keys,
     having_keys,
     lacking_keys,
@@ -131,12 +132,17 @@ class Merge:
             return f"IF(_updates, {quote(name, 'source')}, {kept}) AS {quote(name)}"
 
         updates = ["_source_row IS NOT NULL", "true" if self.update_if is None else self.update_if]
+        pairing, matching = self._pairing(old, candidates), all_of(self.predicates)
         existing = (
-            self._pairs(old, candidates, "left")
+            pairing.join("left", matching)
             .withColumn("_updates", all_of(updates))
             .selectExpr(*map(merged, target.columns))
         )
-        return append_by_name(existing, self._unmatched(old, new, candidates))
+        if self.predicates:
+            unmatched = lacking_keys(new, pairing.join("inner", matching), ["_source_row"])
+        else:
+            unmatched = not_yet_stored(new, old, self._keys)
+        return append_by_name(existing, unmatched)
 
     @property
     def _keys(self) -> list[str]:
@@ -149,14 +155,8 @@ class Merge:
         require_columns(self.update_columns, source.columns, "The source")
         return self.update_columns
 
-    def _pairs(self, old: DataFrame, new: DataFrame, how: str) -> DataFrame:
-        condition = all_of(self.predicates)
-        return lookup(old.alias("target"), new.alias("source"), self._keys, how, condition)
-
-    def _unmatched(self, old: DataFrame, new: DataFrame, candidates: DataFrame) -> DataFrame:
-        if not self.predicates:
-            return not_yet_stored(new, old, self._keys)
-        return lacking_keys(new, self._pairs(old, candidates, "inner"), ["_source_row"])
+    def _pairing(self, old: DataFrame, new: DataFrame) -> Lookup:
+        return Lookup(old.alias("target"), new.alias("source"), self._keys)
 
     def _refuse_conflicts(self, contested: DataFrame, candidates: DataFrame) -> None:
         """Raise if a ``contested`` target row, whose key repeats in the source, matches twice."""
@@ -175,7 +175,8 @@ class Merge:
         )
         old, new = identified.dropDuplicates(["_target_row"]), copies.select("_row.*", "_copies")
         return (
-            self._pairs(old, new, "inner")
+            self._pairing(old, new)
+            .join("inner", all_of(self.predicates))
             .groupBy("_target_row", *self._keys)
             .agg(F.sum("_copies").alias("_matches"))
             .where("_matches > 1")

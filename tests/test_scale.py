@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tablecraft import Buckets, Incremental, create_table
 from tablecraft.errors import SettingError
 from tablecraft.operators.feeds import newest_per_key
-from tablecraft.operators.hot_keys import HOT_KEY_ROWS_SETTING
+from tablecraft.operators.hot_keys import HOT_KEY_ROWS_SETTING, HotKeys
 from tablecraft.operators.joins import lookup
 from tablecraft.operators.quality import repeated_keys_by_scope
 from tablecraft.operators.strategies import DeleteInsert, Merge
@@ -125,6 +126,24 @@ def test_a_hot_key_is_salted_although_the_sides_differ_in_type(spark, settings):
     assert largest_task_share(joined) < 0.06
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("predicates", [[], ["source.v > target.v"]])
+def test_a_merge_samples_each_side_once(spark, predicates):
+    source = spark.range(ROWS).selectExpr("id AS k", "id AS v", "0 AS only_in_source")
+    with patch("tablecraft.operators.joins.HotKeys", wraps=HotKeys) as sampling:
+        Merge("k", predicates).apply(skewed(spark), source)
+    sampled = [call.args[0] for call in sampling.call_args_list]
+    assert ["only_in_source" in rows.columns for rows in sampled] == [False, True]
+
+
+def test_many_small_partitions_are_written_by_several_tasks(spark, workspace, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionNum": "4"})
+    target = workspace.target("t", partition_by={"day": "id % 24"})
+    files = create_table(target, spark.range(24_000)).inputFiles()
+    assert len(files) == 24
+    assert len({Path(uri).name.split("-")[1] for uri in files}) > 1
+
+
 def test_a_merge_never_opens_partitions_that_its_predicates_rule_out(workspace, frame, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     target = workspace.target("t", partition_by={"month": "month"})
