@@ -22,11 +22,17 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
+    # Noting the Python line behind each column expression takes several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Without this, shuffles of over 2,000 partitions report averages, which hide skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every batch runs the same plans. These two let it reuse the code compiled for the last one,
+    # also in a stream, which works in a session of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
