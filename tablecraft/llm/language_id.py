@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import Expression, as_column
 from tablecraft.llm.corpus import bind, identity, whole_row
-from tablecraft.llm.language_model import TextModel
+from tablecraft.llm.language_model import UNDETERMINED, TextModel
 from tablecraft.operators.joins import lookup
 from tablecraft.session import Steps, cut_lineage
 
@@ -120,8 +120,11 @@ def keep_languages(
 
     ``min_confidence`` also drops texts that are too short to tell one such language from another.
     A document's ``source`` stands for its host. A text without letters is in no language, so null
-    and empty ones go. Repeated rows go or stay together.
+    and empty ones go. Repeated rows go or stay together. A model that was fitted without labels has
+    no ground to reject any other text, so by default all those stay.
     """
+    if wanted is None and model.languages == (UNDETERMINED,):
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     placed = F.struct(identity(), "source").alias("key")
     languages = list(model.languages[:-1] if wanted is None else wanted)
     accepted = (
@@ -131,7 +134,8 @@ def keep_languages(
     )
     verdicts = identify_languages(docs, model, key=placed, host="source")
     rejected = cut_lineage(verdicts.where(~accepted).select("key").distinct())
-    return docs.select(placed, whole_row(docs)).join(rejected, "key", "left_anti").select("row.*")
+    keyed = docs.select(placed, whole_row(docs))
+    return lookup(keyed, rejected, ["key"], "left_anti").select("row.*")
 
 
 def _evidence(

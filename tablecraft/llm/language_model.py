@@ -45,7 +45,8 @@ class TextModel:
     def fit(cls, labelled: DataFrame, texts_per_language: int = 5000) -> TextModel:
         """Count the trigrams of ``text`` by ``lang``, on Spark.
 
-        About ``texts_per_language`` whole texts of each language are chosen by a hash. Rows
+        Up to about ``texts_per_language`` whole texts of each language are chosen by a hash.
+        Copies count once, so that one much-copied text cannot stand for its language. Rows
         without a language or a text teach nothing; with no others, every text is ``und``.
         """
         labelled = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
@@ -62,6 +63,7 @@ class TextModel:
             counted = (
                 labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**52)) < share * 2**52)
                 .select(number.alias("language"), "text")
+                .distinct()
                 .mapInArrow(_count_trigrams, "language bigint, bucket bigint, seen bigint")
                 .groupBy("bucket", "language")
                 .agg(F.sum("seen").alias("seen"))

@@ -75,3 +75,16 @@ def test_without_labels_every_text_is_undetermined(documents):
     model = TextModel.fit(documents())
     assert identify_languages(documents(), model).isEmpty()
     assert identify_languages(documents((1, "text")), model).first().language == "und"
+
+
+def test_a_corpus_without_labels_keeps_its_texts(documents):
+    kept = [(1, prose(1, 30)), (None, "другой язык")]
+    docs = documents(*kept, (2, None), (3, "1 + 1"))
+    assert_rows(keep_languages(docs, TextModel.fit(docs)), documents(*kept).collect())
+
+
+def test_copies_of_a_labelled_text_teach_no_more_than_one(documents):
+    labelled = [(n, prose(n, 50, lang), lang) for n, lang in enumerate([*SYLLABLES] * 2)]
+    copies = [(n, *labelled[0][1:]) for n in range(10, 500)]
+    plain, crowded = (TextModel.fit(documents(*labelled, *extra)) for extra in ([], copies))
+    assert (plain.log_ratios == crowded.log_ratios).all()
