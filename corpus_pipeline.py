@@ -23,6 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop what is in none of the languages that the corpus has labels for, or has no letters.
 
     A row's own ``lang`` only helps to train the model; where it is null, the row is judged alike.
+    If it is null throughout, only the texts without letters go.
     """
     return keep_languages(docs, TextModel.fit(docs))
 
