@@ -51,6 +51,22 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def unfolded(rows: DataFrame, count: Column, at_once: int) -> DataFrame:
+    """Each row of a ``doc``, as often as its positive ``count``, with its ``number`` from zero.
+
+    A count above ``at_once`` is first spread over tasks in blocks. No other row is shuffled.
+    """
+    zero, first = F.lit(0).cast("bigint"), F.col("first")
+    blocks = (
+        rows.where(count > at_once)
+        .withColumn("first", F.explode(F.sequence(zero, count - 1, F.lit(at_once))))
+        .repartition("doc", "first")
+        .union(rows.where(count <= at_once).withColumn("first", zero))
+    )
+    numbers = F.sequence(first, F.least(first + at_once, count) - 1)
+    return blocks.withColumn("number", F.explode(numbers)).drop("first")
+
+
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """``doc`` and ``row``, once per document. Of repeats, the least in the other columns stays."""
     others = [column(name) for name in docs.columns if name.lower() != "text"]

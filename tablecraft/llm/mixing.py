@@ -4,6 +4,7 @@ Each source's documents are put in the order of a hash. The hashes are uniform,
 them sort even a very large source over many tasks without sampling. The totals of the ranges and
 a running sum inside each give every document its prefix sum. A source is then taken whole for as
 many epochs as its budget holds, and once more up to the word at which the budget runs out.
+Repeats of a row share their hash, so they pass the sort as one row with a count.
 """
 
 from __future__ import annotations
@@ -12,7 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.errors import SettingError
-from tablecraft.llm.corpus import distinct_documents, identity, whole_text, word_count, word_runs
+from tablecraft.llm.corpus import (
+    distinct_documents,
+    identity,
+    unfolded,
+    whole_text,
+    word_count,
+    word_runs,
+)
 from tablecraft.operators.joins import lookup
 from tablecraft.session import Steps, cut_lineage
 
@@ -42,9 +50,13 @@ def plan_mix(
     with Steps() as steps:
         # In a struct, a null source joins like any other.
         origin = F.struct("source").alias("origin")
-        sized = steps.store(docs.select(identity(), origin, word_count(whole_text()).alias("size")))
+        sized = steps.store(
+            docs.select(identity(), origin, word_count(whole_text()).alias("size"))
+            .groupBy("doc", "origin", "size")
+            .agg(F.count("*").alias("copies"), F.sum("size").alias("words"))
+        )
         sources = sized.groupBy("origin").agg(
-            F.sum("size").alias("source_size"), F.ceil(F.count("*") / range_rows).alias("ranges")
+            F.sum("words").alias("source_size"), F.ceil(F.count("*") / range_rows).alias("ranges")
         )
         weighed = weights.groupBy(origin).agg(F.sum("weight").cast("double").alias("weight"))
         targets = steps.store(_targets(sources.join(weighed, "origin", "left"), volume, max_epochs))
@@ -56,10 +68,10 @@ def plan_mix(
             .withColumn("range", F.floor(F.col("key") * F.col("ranges")))
         )
         return cut_lineage(
-            _with_words_before(ranged)
+            unfolded(_with_words_before(ranged), F.col("copies"), range_rows)
             .withColumn("budget", F.round("target").cast("bigint"))
             .withColumn("epochs", F.expr("budget DIV greatest(source_size, 1)"))
-            .withColumn("left", F.expr("budget - epochs * source_size - words_before"))
+            .withColumn("left", F.expr("budget - epochs * source_size - words_before - number * size"))
             .selectExpr(
                 "doc",
                 "doc.doc_id",
@@ -72,19 +84,19 @@ def plan_mix(
         )
 
 
-def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, plan: DataFrame, block_copies: int = 4096) -> DataFrame:
     """The rows that a :func:`plan_mix` takes, once for each epoch in which it takes them.
 
     The one copy at which a source's budget ends has its text cut after the last word taken.
-    Repeated rows pool what the plan takes of them. Texts are shuffled once, before they are copied.
+    Repeated rows pool what the plan takes of them. Texts are shuffled once, before they are copied,
+    unless one is taken over ``block_copies`` times: then several tasks each write a block of it.
     """
     shares = plan.where("taken > 0").groupBy("doc", "size").agg(F.sum("taken").alias("taken"))
-    words = F.expr("least(size, taken - epoch * size)")
+    words = F.expr("least(size, taken - number * size)")
     shortened = F.col("row").withField("text", word_runs(F.col("row.text"), words)[0])
+    chosen = distinct_documents(docs).join(shares, "doc")
     return (
-        distinct_documents(docs)
-        .join(shares, "doc")
-        .withColumn("epoch", F.expr("explode(sequence(0, (taken - 1) DIV size))"))
+        unfolded(chosen, F.expr("(taken - 1) DIV size + 1"), block_copies)
         .select(F.when(words < F.col("size"), shortened).otherwise(F.col("row")).alias("row"))
         .select("row.*")
     )
@@ -121,11 +133,11 @@ def _with_words_before(ranged: DataFrame) -> DataFrame:
     earlier_ranges = F.sum("words").over(Window.partitionBy("origin").orderBy("range"))
     offsets = (
         ranged.groupBy("origin", "range")
-        .agg(F.sum("size").alias("words"))
+        .agg(F.sum("words").alias("words"))
         .select("origin", "range", (earlier_ranges - F.col("words")).alias("offset"))
     )
     in_range = Window.partitionBy("origin", "range").orderBy("key", "doc")
-    so_far = F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = F.sum("words").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
     return lookup(ranged, offsets, ["origin", "range"]).withColumn(
-        "words_before", F.col("offset") + so_far - F.col("size")
+        "words_before", F.col("offset") + so_far - F.col("words")
     )

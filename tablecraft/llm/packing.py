@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.errors import SettingError
 from tablecraft.functions.columns import Expression, as_column
-from tablecraft.llm.corpus import identity, whole_text, word_count, word_runs
+from tablecraft.llm.corpus import identity, unfolded, whole_text, word_count, word_runs
 from tablecraft.session import Steps, cut_lineage
 
 # A length, the bit of a source and the bit of a duplicate cluster. Zero is no bit.
@@ -165,13 +165,9 @@ def packed_sequences(docs: DataFrame, placements: DataFrame, capacity: int = 204
 
 
 def _pieces(counted: DataFrame, capacity: int, at_once: int) -> DataFrame:
-    """A row per piece of each copy. Very many copies are spread in blocks before they unfold."""
-    blocks = counted.withColumn(
-        "first", F.expr(f"explode(sequence(0, copies * cuts - 1, {at_once}))")
-    ).repartition("doc", "first")
-    last = f"least(first + {at_once}, copies * cuts) - 1"
+    """A row per piece of each copy."""
     return (
-        blocks.withColumn("number", F.expr(f"explode(sequence(first, {last}))"))
+        unfolded(counted, F.col("copies") * F.col("cuts"), at_once)
         .withColumn("start", F.expr(f"number % cuts * {capacity}"))
         .selectExpr(
             "doc",

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecraft.llm.mixing import cyclic_weights, mixed_documents, plan_mix
 from tests.helpers import assert_rows
@@ -53,5 +54,17 @@ def test_a_source_without_weight_gives_nothing_even_if_words_are_short(documents
     assert_rows(plan.select("doc_id", "target", "taken"), [(1, 5, 5), (2, 0, 0), (3, 0, 0)])
 
 
+def test_a_much_repeated_row_is_cut_exactly_and_written_by_many_tasks(documents, frame, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = documents(*[(None, "a b c", None, "x")] * 501)
+    plan = plan_mix(docs, frame("source string, weight int", ("x", 1)), 1.5, 2, range_rows=16)
+    assert_rows(plan.groupBy("taken").count(), [(6, 250), (5, 1), (3, 250)])
+
+    mixed = mixed_documents(docs, plan, block_copies=16)
+    texts, tasks = zip(*mixed.select("text", F.spark_partition_id()).collect())
+    assert Counter(text.strip() for text in texts) == {"a b c": 751, "a b": 1}
+    assert max(Counter(tasks).values()) < 0.6 * len(tasks)
+
+
 def test_an_empty_table_gives_an_empty_plan(documents):
     assert plan_mix(documents(), cyclic_weights(documents(), (1,))).isEmpty()
