@@ -7,6 +7,7 @@ from tablecraft.catalog.target import Hooks, Target, Workspace
 from tablecraft.errors import TablecraftError
 from tablecraft.operators.quality import DataTest
 from tablecraft.operators.snapshot import SnapshotRule
+from tablecraft.plans.compaction import compact_partitions
 from tablecraft.plans.data_tests import run_tests
 from tablecraft.plans.incremental import Incremental
 from tablecraft.plans.loads import quarantine_of
@@ -45,6 +46,7 @@ __all__ = [
     "alter_column_types",
     "build_session",
     "build_table",
+    "compact_partitions",
     "create_table",
     "insert_by_position",
     "insert_late_extract",

@@ -27,6 +27,7 @@ from tablecraft.operators.feeds import after_high_water_mark, batches, late_over
 from tablecraft.operators.joins import having_keys
 from tablecraft.operators.merge_effects import signed_changes
 from tablecraft.operators.quality import flags
+from tablecraft.plans.compaction import compact_partitions
 from tablecraft.plans.drills import stop_run
 from tablecraft.plans.incremental import Incremental, add_to_totals
 from tablecraft.plans.run import LoadMark
@@ -182,6 +183,16 @@ def merge_tested_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_rows(spark, report, _GATE_REPORT)
 
 
+def append_and_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the journal to the monthly ledger batch by batch, then merge the small files left."""
+    house = Warehouse(spark, data_dir)
+    postings = house.monthly_ledger()
+    for batch_no, entries in batches(house.read("ledger_feed"), "batch_no"):
+        Incremental().load(postings, entries, mark=LoadMark("journal", batch_no))
+    compact_partitions(postings)
+    return contents(postings)
+
+
 def postings_overwritten_by_late_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where :func:`merge_nightly_batches` ends up with other values than a full refresh."""
     feed = Warehouse(spark, data_dir).read("ledger_feed")

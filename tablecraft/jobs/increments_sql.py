@@ -78,6 +78,8 @@ MERGE_TESTED_BATCHES = f"""
     FROM tested
 """
 
+APPEND_AND_COMPACT = f"SELECT {POSTING} FROM ledger UNION ALL SELECT {POSTING} FROM ledger_feed"
+
 _IF_DIFFERENT = "CASE WHEN merged.{0} IS DISTINCT FROM fresh.{0} THEN '{0}' END"
 
 POSTINGS_OVERWRITTEN_BY_LATE_ENTRIES = f"""
