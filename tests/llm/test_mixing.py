@@ -1,10 +1,12 @@
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.llm.mixing import cyclic_weights, mixed_documents, plan_mix
-from tests.helpers import assert_rows
+from tablecraft.session import cut_lineage
+from tests.helpers import assert_rows, final_plan
 from tests.llm.texts import prose, words_of
 
 
@@ -66,5 +68,13 @@ def test_a_much_repeated_row_is_cut_exactly_and_written_by_many_tasks(documents,
     assert max(Counter(tasks).values()) < 0.6 * len(tasks)
 
 
+def test_ordinary_texts_are_shuffled_once(documents):
+    docs = cut_lineage(documents(*[(n, prose(n, 20), None, "x") for n in range(50)]))
+    plan = final_plan(mixed_documents(docs, plan_mix(docs, cyclic_weights(docs, (1,)), 1.5, 2)))
+    # The branch for much-repeated rows is pruned as empty, and the other reads the same shuffle.
+    assert re.search(r"ReusedExchange \[doc#\d+, valueWithExtremumOrdering", plan)
+    assert "REPARTITION_BY_COL" not in plan
+
+
 def test_an_empty_table_gives_an_empty_plan(documents):
     assert plan_mix(documents(), cyclic_weights(documents(), (1,))).isEmpty()
