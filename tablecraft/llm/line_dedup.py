@@ -2,8 +2,10 @@
 
 Lines with the same normal form are first reduced to one. Its SimHash is cut into blocks, and by the
 pigeonhole principle two fingerprints that differ in few bits agree in all but that many blocks. So
-each such choice of blocks is a bucket, and lines that share a bucket are candidates for the test
-of edit similarity.
+each such choice of blocks is a bucket. Those find lines with nearly the same words; the keys of
+``line_keys`` give further buckets for lines whose fingerprints lie far apart. Lines that share a
+bucket are candidates, and edit similarity alone decides whether they link. A similar pair can still
+share no bucket if its edits are so dense that few words and few runs of characters survive.
 
 A bucket is not paired in full. Its lines are first compared with one pivot. Those that link to it
 are connected already, so only the others need comparing with the rest of the bucket. A template
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from tablecraft.errors import SettingError
 from tablecraft.llm.components import connected_components
 from tablecraft.llm.corpus import distinct_documents, id_order, identity, whole_text
+from tablecraft.llm.line_keys import character_keys
 from tablecraft.llm.line_similarity import (
     BITS,
     bit_pattern,
@@ -41,10 +44,10 @@ _LINES_PER_KEY = 8
 
 @dataclass(frozen=True)
 class LineRule:
-    """When two lines link.
+    """Two lines link if their normal forms have the edit ``similarity``.
 
-    Their fingerprints differ in at most ``distance`` of the ``blocks``, as all within ``distance``
-    bits do, and in at most ``far_bits`` bits. And their normal forms have the edit ``similarity``.
+    They are compared if they share a character key, or if their fingerprints differ in at most
+    ``distance`` of the ``blocks``, as all within ``distance`` bits do, and in at most ``far_bits``.
     More blocks give more and smaller buckets, which suits a larger corpus.
     """
 
@@ -78,10 +81,9 @@ class LineRule:
         return [sum(chosen) for chosen in combinations(blocks, count)]
 
     def may_link(self, a: Column, b: Column) -> Column:
-        """What fingerprints and lengths can tell about two lines of one bucket."""
-        near = F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= self.far_bits
+        """Whether two lines of one bucket differ, and have lengths that allow a link."""
         budget = edit_budget(a["length"], b["length"], self.similarity)
-        return near & (F.abs(a["length"] - b["length"]) <= budget) & (a != b)
+        return (F.abs(a["length"] - b["length"]) <= budget) & (a != b)
 
 
 def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -134,16 +136,20 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
         )
 
 
-def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """``doc``, ``number`` and ``line``: 128 bits of hashes and the length of the normal form."""
-    lines = (
+def _normal_lines(texts: DataFrame) -> DataFrame:
+    """Each line's ``number``, ``words`` and ``normal`` form, with its ``hash`` and ``length``."""
+    return (
         texts.select("doc.*", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
         .withColumn("words", normal_words(F.col("raw")))
         .withColumn("normal", F.concat_ws(" ", "words"))
         .withColumns({"hash": F.xxhash64("normal"), "length": F.length("normal")})
-        .drop("raw", "normal")
+        .drop("raw")
     )
-    return with_simhash(lines).selectExpr(
+
+
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """``doc``, ``number`` and ``line``: 128 bits of hashes and the length of the normal form."""
+    return with_simhash(_normal_lines(texts).drop("normal")).selectExpr(
         "struct(doc_id, text_hash) AS doc", "number", "struct(simhash, hash, length) AS line"
     )
 
@@ -152,6 +158,7 @@ def _links(texts: DataFrame, lines: DataFrame, rule: LineRule, steps: Steps) ->
     """Enough verified links between ``a`` and ``b`` to connect all that the rule connects."""
     suspects = steps.store(_with_partners(lines, rule))
     members = suspects.select(F.col("line").alias("a"), _keys(rule.masks).alias("bucket"))
+    members = members.union(_sharing_characters(texts, lines, rule, steps))
     pivots = steps.store(
         members.groupBy("bucket")
         .agg(F.min_by("a", F.xxhash64("a.hash")).alias("b"), F.count("*").alias("members"))
@@ -169,8 +176,22 @@ def _links(texts: DataFrame, lines: DataFrame, rule: LineRule, steps: Steps) ->
     return to_pivots.unionByName(_verified(remaining, texts, lines, rule, steps))
 
 
+def _sharing_characters(
+    texts: DataFrame, lines: DataFrame, rule: LineRule, steps: Steps
+) -> DataFrame:
+    """Store each line ``a`` with every ``bucket`` of characters that holds another line too."""
+    with Steps() as own:
+        normal = own.store(_normal_lines(texts).select("hash", "length", "normal"))
+        keys = own.store(character_keys(normal.where("length > 0"), rule.similarity))
+        own.release(normal)
+        several = (F.min("hash") != F.max("hash")).alias("several")
+        shared = own.store(keys.groupBy("bucket").agg(several).where("several").drop("several"))
+        members = own.store(lookup(keys, shared, ["bucket"], "left_semi").distinct())
+        return steps.store(members.join(lines, "hash").selectExpr("line AS a", "bucket"))
+
+
 def _with_partners(lines: DataFrame, rule: LineRule) -> DataFrame:
-    """The lines that may link to any other. The search for a line's partner stops at the first.
+    """The lines with a close fingerprint. The search for a line's partner stops at the first.
 
     Lines under a hot key pass without that search, which one task would have to make.
     """
@@ -180,7 +201,8 @@ def _with_partners(lines: DataFrame, rule: LineRule) -> DataFrame:
     a, b = (F.struct(f"{side}.simhash", f"{side}.hash", f"{side}.length") for side in "ab")
     differing = a["simhash"].bitwiseXOR(b["simhash"])
     shares_bucket = reduce(or_, (differing.bitwiseAND(bit_pattern(m)) == 0 for m in rule.masks))
-    matching = F.expr("a.key = b.key") & rule.may_link(a, b) & shares_bucket
+    near = F.bit_count(differing) <= rule.far_bits
+    matching = F.expr("a.key = b.key") & near & rule.may_link(a, b) & shares_bucket
     searched = entries.where(~passing)
     found = searched.alias("a").join(searched.alias("b"), matching, "left_semi")
     return found.union(entries.where(passing)).alias("a").select(a.alias("line")).distinct()

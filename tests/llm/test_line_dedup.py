@@ -21,6 +21,8 @@ def simhash(line):
 
 
 def similar(a, b):
+    if 5 * abs(len(a) - len(b)) > max(len(a), len(b)):
+        return False
     row = steps = np.arange(len(b) + 1)
     for done, letter in enumerate(a, start=1):
         row = np.append(done, np.minimum(row[1:] + 1, row[:-1] + (np.array(list(b)) != letter)))
@@ -51,7 +53,7 @@ def test_the_shortcuts_do_not_change_edit_similarity(frame):
 
 
 def test_the_first_of_each_connected_group_stays(documents):
-    draw, template, rule = random.Random(1), prose(0, 45).split(), LineRule()
+    draw, template = random.Random(1), prose(0, 45).split()
 
     def variant(words):
         edited = list(words)
@@ -65,14 +67,8 @@ def test_the_first_of_each_connected_group_stays(documents):
     rows += [(4, f"{prose(4, 30_000)}\n{prose(4, 30_000)}.")]
     ordered = sorted(rows, key=lambda row: (row[0] is None, row[0]))
     split = [(doc_id, (text or "").split("\n")) for doc_id, text in ordered]
-    hashes = {normal(line): simhash(normal(line)) for _, lines in split for line in lines}
-
-    def linked(a, b):
-        differing = hashes[a] ^ hashes[b]
-        shares_bucket = any(not differing & mask for mask in rule.masks)
-        return a < b and shares_bucket and differing.bit_count() <= rule.far_bits and similar(a, b)
-
-    groups, seen, expected = groups_of(filter(None, hashes), linked), set(), []
+    forms = sorted({normal(line) for _, lines in split for line in lines} - {""})
+    groups, seen, expected = groups_of(forms, lambda a, b: a < b and similar(a, b)), set(), []
     assert sum(len(group) > 5 for group in map(frozenset, groups.values())) > 25
     for doc_id, lines in split:
         removed = []
@@ -87,6 +83,25 @@ def test_the_first_of_each_connected_group_stays(documents):
     assert not any(node in final_plan(result) for node in ("Python", "Arrow"))
 
 
+def test_edit_similarity_alone_decides_which_lines_go(documents):
+    # Made up for the test: prose, and copies of it with replaced words or mistyped letters.
+    draw, lines = random.Random(2), ["note", "notes", "contact us", "kontakt us", "con tact"]
+    for seed, size in enumerate([1, 2, 3, 4, 6, 8, 10, 14, 20, 30] * 2):
+        words = prose(seed, size, ["en", "de", "fr"][seed % 3]).split()
+        lines.append(" ".join(words))
+        letters = list(lines[-1])
+        for place in draw.sample(range(len(letters)), 1 + len(letters) // 40):
+            letters[place] = "z"
+        for place in draw.sample(range(size), 1 + size // 12):
+            words[place] = str(draw.randrange(1000))
+        lines += ["".join(letters), " ".join(words)]
+    groups = groups_of(range(len(lines)), lambda a, b: a < b and similar(lines[a], lines[b]))
+    expected = [(n, "" if n > min(groups[n]) else line) for n, line in enumerate(lines)]
+    assert sum(not text for _, text in expected) > 30
+    result = drop_repeated_lines(documents(*enumerate(lines)))
+    assert_rows(result.select("doc_id", "text"), expected)
+
+
 def test_close_fingerprints_always_share_a_bucket():
     draw, rule = random.Random(0), LineRule()
     for _ in range(1000):
