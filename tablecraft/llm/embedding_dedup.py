@@ -21,6 +21,7 @@ from tablecraft.errors import SettingError
 from tablecraft.llm.batches import map_groups
 from tablecraft.llm.components import connected_components
 from tablecraft.llm.corpus import bind
+from tablecraft.llm.crowds import join_crowds
 from tablecraft.llm.nn_descent import Descent, threshold_links
 from tablecraft.llm.vectors import unit_rows
 from tablecraft.operators.joins import lookup
@@ -54,6 +55,7 @@ def near_duplicate_vectors(
         nodes = _nodes(rows, steps)
         members = connected_components(threshold_links(nodes, threshold, search, steps), steps)
         members = members.withColumnRenamed("node", "id")
+        members = join_crowds(nodes, members, threshold, search.neighbours, tile_rows, steps)
         grouped = steps.store(nodes.join(members, "id"))
         leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
         verdicts = (

@@ -5,6 +5,9 @@ then joins neighbours of neighbours: the vectors around each node are compared w
 each keeps the best that it has met. A list that holds nothing but links is saturated and may hide
 more, so it doubles. An audit against brute force decides when to stop, and while it fails although
 the graph has settled, all lists double and new orders are drawn.
+
+No list can vouch for a vector with more links than it holds. The audit leaves such vectors out, and
+``crowds.join_crowds`` completes their groups exactly.
 """
 
 from __future__ import annotations
@@ -44,8 +47,8 @@ class Descent:
 
     Lists start with ``neighbours`` entries from ``orders`` random orders. The audit compares
     ``audit_rows`` vectors, chosen by a hash, with all others. The search ends once it has found
-    the share ``recall`` of their links and a round has linked few further vectors. After
-    ``max_rounds`` it fails rather than return less.
+    the share ``recall`` of the links of those that never filled a list, and a round has linked few
+    further vectors. After ``max_rounds`` it fails rather than return less.
     """
 
     neighbours: int = 8
@@ -57,14 +60,14 @@ class Descent:
 
 
 def threshold_links(nodes: DataFrame, threshold: float, search: Descent, steps: Steps) -> DataFrame:
-    """All pairs ``a``, ``b`` that the search meets whose cosine is at least ``threshold``.
+    """Links ``a``, ``b`` that connect all pairs met whose cosine is at least ``threshold``.
 
     ``nodes`` has a unique ``id``, a ``vector``, and a number ``part`` that compared rows share.
     """
     with Steps() as own:
         truth = own.store(_audited_link_counts(nodes, threshold, search))
         capacity = longest = search.neighbours
-        graph, proposals = None, _seed_proposals(nodes, search, capacity, 0)
+        graph, proposals = None, _seed_proposals(nodes, threshold, search, capacity, 0)
         links, linked_before = [], None
         for number in range(search.max_rounds + 1):
             offered = own.store(
@@ -78,7 +81,7 @@ def threshold_links(nodes: DataFrame, threshold: float, search: Descent, steps:
             own.release(superseded, offered)
             lists = own.store(_lists(graph, threshold))
 
-            recall = _audited_recall(lists, truth)
+            recall = _audited_recall(lists, truth, search.neighbours)
             linked, fresh, longest = lists.selectExpr(
                 "count_if(links > 0)", "coalesce(avg(fresh), 0)", "coalesce(max(capacity), 1)"
             ).first()
@@ -90,12 +93,15 @@ def threshold_links(nodes: DataFrame, threshold: float, search: Descent, steps:
             proposals = _local_join(nodes, graph, lists, threshold, search.neighbours, number)
             if slowed and fresh <= 10 * _SETTLED_SHARE:
                 capacity, longest = 2 * capacity, max(longest, 2 * capacity)
-                proposals = proposals.union(_seed_proposals(nodes, search, capacity, number + 1))
+                seeds = _seed_proposals(nodes, threshold, search, capacity, number + 1)
+                proposals = proposals.union(seeds)
             linked_before = linked
     raise RecallError(f"Recall is {recall:.3f} after {search.max_rounds} rounds")
 
 
-def _seed_proposals(nodes: DataFrame, search: Descent, capacity: int, draw: int) -> DataFrame:
+def _seed_proposals(
+    nodes: DataFrame, threshold: float, search: Descent, capacity: int, draw: int
+) -> DataFrame:
     """Sort by the sides of random hyperplanes, and compare within blocks of adjacent rows."""
 
     @F.arrow_udf("array<bigint>")
@@ -114,7 +120,7 @@ def _seed_proposals(nodes: DataFrame, search: Descent, capacity: int, draw: int)
                 np.linspace(start, end, -((start - end) // _BLOCK_ROWS), endpoint=False, dtype=int)
                 for start, end in pairwise([0, *changes, len(batch)])
             )
-            yield _best_pairs(batch, np.concatenate([*blocks, [len(batch)]]), capacity)
+            yield _best_pairs(batch, np.concatenate([*blocks, [len(batch)]]), capacity, threshold)
 
     order = ["part", "order", "place", F.xxhash64("id", "order", F.lit(draw))]
     return (
@@ -151,11 +157,17 @@ def _local_join(
     described = nodes.select("id", "vector").join(lists.select("id", floor, "capacity"), "id")
     members = lookup(around, described, ["id"], "inner")
     members = members.withColumn("fresh", F.col("fresh") | (F.col("capacity") > size))
-    return map_groups(members, ["pivot"], partial(_best_pairs, most=2 * size), _PROPOSALS)
+    compare = partial(_best_pairs, most=2 * size, threshold=threshold)
+    return map_groups(members, ["pivot"], compare, _PROPOSALS)
+
 
+def _best_pairs(
+    rows: pa.Table | pa.RecordBatch, bounds: np.ndarray, most: int, threshold: float
+) -> pa.RecordBatch:
+    """Within each group, each row's closest others that beat its floor and that it has not met.
 
-def _best_pairs(rows: pa.Table | pa.RecordBatch, bounds: np.ndarray, most: int) -> pa.RecordBatch:
-    """Within each group, each row's closest others that beat its floor and that it has not met."""
+    Where a row has over ``most`` links, pairs that span all the links of its group are added.
+    """
     ids, fresh, floor, capacity = (
         rows[name].to_numpy(zero_copy_only=False) for name in ("id", "fresh", "floor", "capacity")
     )
@@ -165,6 +177,10 @@ def _best_pairs(rows: pa.Table | pa.RecordBatch, bounds: np.ndarray, most: int)
         own, other = members[:, :, None], members[:, None, :]
         cosines = vectors[members] @ vectors[members].transpose(0, 2, 1)
         cosines[(ids[own] == ids[other]) | ~(fresh[own] | fresh[other])] = -np.inf
+        linked = cosines >= threshold
+        for group in np.flatnonzero(linked.sum(axis=2).max(axis=1) > most):
+            a, b = _spanning_pairs(linked[group])
+            found.append([members[group, a], members[group, b], cosines[group, a, b]])
         closest = np.argpartition(-cosines, min(most, size) - 1, axis=2)[:, :, :most]
         cosines = np.take_along_axis(cosines, closest, axis=2)
         better = cosines > floor[own]
@@ -176,6 +192,20 @@ def _best_pairs(rows: pa.Table | pa.RecordBatch, bounds: np.ndarray, most: int)
     )
 
 
+def _spanning_pairs(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a spanning forest of a matrix of links, found breadth first."""
+    parents, waiting = np.full(len(linked), -1), linked.any(axis=1)
+    while waiting.any():
+        frontier = waiting.argmax(keepdims=True)
+        while len(frontier):
+            waiting[frontier] = False
+            reached = np.flatnonzero(waiting & linked[frontier].any(axis=0))
+            parents[reached] = frontier[linked[frontier].argmax(axis=0)[reached]]
+            frontier = reached
+    children = np.flatnonzero(parents >= 0)
+    return parents[children], children
+
+
 def _updated(graph: DataFrame | None, offered: DataFrame, least: int, longest: int) -> DataFrame:
     """Each node's closest neighbours, as many as its list holds. Those just taken are ``fresh``."""
     edges = offered.withColumn("fresh", F.lit(True))
@@ -209,7 +239,6 @@ def _lists(graph: DataFrame, threshold: float) -> DataFrame:
         "id",
         "links",
         "fresh",
-        "links >= room AS saturated",
         "if(links >= room, 2 * room, room) AS capacity",
         "if(links < room AND held >= room, worst, -2) AS floor",
     )
@@ -239,7 +268,7 @@ def _audited_link_counts(nodes: DataFrame, threshold: float, search: Descent) ->
     return counted.groupBy("id").agg(F.sum("wanted").alias("wanted"))
 
 
-def _audited_recall(lists: DataFrame, truth: DataFrame) -> float:
-    """The mean share of an audited node's links that its list holds, or can hold."""
-    share = "if(saturated, 1, least(coalesce(links, 0) / wanted, 1))"
-    return truth.join(lists, "id", "left").selectExpr(f"coalesce(avg({share}), 1)").first()[0]
+def _audited_recall(lists: DataFrame, truth: DataFrame, size: int) -> float:
+    """The mean share of its links that an audited node has, of the nodes with under ``size``."""
+    audited = truth.join(lists, "id", "left").fillna(0, ["links"]).where(F.col("links") < size)
+    return audited.selectExpr("coalesce(avg(least(links / wanted, 1)), 1)").first()[0]

@@ -50,5 +50,31 @@ def test_descent_finds_the_pairs_that_its_start_missed(frame):
     assert len(found) >= 0.97 * len(truth)
 
 
+def crowds_at(angles, size):
+    """Tight crowds of distinct vectors, at these angles in one plane."""
+    centres = np.zeros((len(angles), 16))
+    centres[:, 0], centres[:, 1] = np.cos(angles), np.sin(angles)
+    return np.random.default_rng(2).normal(centres.repeat(size, axis=0), 1e-4)
+
+
+def test_links_that_a_block_computes_connect_its_crowds(frame):
+    vectors = crowds_at([0, math.acos(0.95)], 100)
+    rows = ((n, 0, vector) for n, vector in enumerate(vectors.tolist()))
+    nodes = frame("id bigint, part bigint, vector array<double>", *rows)
+    with Steps() as steps:
+        links = set(map(frozenset, threshold_links(nodes, 0.93, Descent(), steps).collect()))
+    assert len(groups_of(range(200), lambda a, b: {a, b} in links)[0]) == 200
+
+
+def test_crowds_that_share_no_block_are_joined(frame):
+    # Each crowd fills a block. The first three form a chain, and the last is just out of reach.
+    vectors = crowds_at(np.cumsum(np.arccos([1, 0.95, 0.95, 0.929])), 256)
+    rows = ((n, vector, 1, "extra") for n, vector in enumerate(vectors.tolist()))
+    links = [511, 767, 511, 255]
+    expected = [(n, links[n // 256], n // 768 * 768, n % 768 == 0) for n in range(1024)]
+    found = near_duplicate_vectors(frame(EMBEDDINGS, *rows), 0.93, Descent(orders=1), tile_rows=100)
+    assert_rows(found, expected)
+
+
 def test_an_empty_table_has_no_groups(frame):
     assert near_duplicate_vectors(frame(EMBEDDINGS), 0.93).isEmpty()
