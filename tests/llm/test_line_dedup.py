@@ -1,12 +1,23 @@
 import random
+from itertools import product
+from unittest.mock import patch
 
 import numpy as np
+import pytest
 import regex
 import xxhash
 from pyspark.sql import functions as F
 
 from tablecraft.llm.line_dedup import LineRule, drop_repeated_lines
-from tablecraft.llm.line_similarity import edit_similar, normal_words, with_simhash
+from tablecraft.llm.line_similarity import (
+    edit_budget,
+    edit_similar,
+    head_of,
+    heads_allow_link,
+    normal_words,
+    with_simhash,
+)
+from tablecraft.session import Steps
 from tests.helpers import assert_rows, final_plan
 from tests.llm.texts import groups_of, prose
 
@@ -102,6 +113,49 @@ def test_edit_similarity_alone_decides_which_lines_go(documents):
     assert_rows(result.select("doc_id", "text"), expected)
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.95])
+def test_neither_end_rules_out_a_similar_pair(frame, similarity):
+    # Made up for the test: letters, with about a whole budget of edits spent on their two ends.
+    draw, pairs = random.Random(3), []
+    for size, share, extra in product([1, 4, 20, 61, 200], [0, 0.3, 0.5, 1], [0, 1, 2]):
+        text = "".join(draw.choices("abcdé語𝔸", k=size))
+        edits = int(size * (1 - similarity)) + extra
+        front = int(edits * share)
+        back = edits - front
+        for middle in (text, text[front:], text[: size - back], text[front : size - back]):
+            edited = (x + middle + z for x, z in product(["", "x" * front], ["", "z" * back]))
+            pairs += [(text, other) for other in edited if other]
+    a, b = F.col("a"), F.col("b")
+    heads = (
+        F.struct(F.length(text).alias("length"), head_of(text, similarity).alias("head"))
+        for text in (a, b)
+    )
+    truth = F.levenshtein(a, b) <= edit_budget(F.length(a), F.length(b), similarity)
+    verdicts = frame("a string, b string", *pairs).select(
+        truth, edit_similar(a, b, similarity), heads_allow_link(*heads, similarity)
+    )
+    found = set(map(tuple, verdicts.collect()))
+    assert found == {(True, True, True), (False, False, True), (False, False, False)}
+
+
+def test_lines_that_only_share_a_passage_are_not_stored_in_pairs(documents):
+    # Made up for the test: random letters before one notice, and copies with a word in front.
+    draw, notice = random.Random(4), "all rights are reserved by the owners of this web site"
+    lines = [f"{''.join(draw.choices('abcdefghijklmnop', k=40))} {notice}" for _ in range(600)]
+    copies = [f"see {line}" for line in lines[::20]]
+    store, sizes = Steps.store, []
+
+    def counting(*arguments):
+        stored = store(*arguments)
+        sizes.append(stored.count())
+        return stored
+
+    with patch.object(Steps, "store", counting):
+        result = drop_repeated_lines(documents(*enumerate(lines + copies)))
+    assert_rows(result.select("doc_id", "text"), enumerate(lines + [""] * len(copies)))
+    assert max(sizes) < 50 * len(lines)
+
+
 def test_close_fingerprints_always_share_a_bucket():
     draw, rule = random.Random(0), LineRule()
     for _ in range(1000):
