@@ -24,7 +24,7 @@ from tablecraft.jobs.warehouse import (
     total,
 )
 from tablecraft.operators.feeds import after_high_water_mark, batches, late_overwrites
-from tablecraft.operators.joins import having_keys
+from tablecraft.operators.joins import having_keys, key_tasks
 from tablecraft.operators.merge_effects import signed_changes
 from tablecraft.operators.quality import flags
 from tablecraft.plans.compaction import compact_partitions
@@ -114,7 +114,8 @@ def merge_into_months(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = house.monthly_ledger()
     stored, entries = postings.read(), house.newest_postings().select(*POSTING_COLUMNS)
 
-    left = having_keys(stored, house.read("ledger_feed"), ["posting_id"]).select("booked_month")
+    matched = having_keys(stored, house.read("ledger_feed"), ["posting_id"], key_tasks(stored))
+    left = matched.select("booked_month")
     touched = left.union(entries.selectExpr(BOOKED_MONTH)).withColumn("_touched", F.lit(True))
     before = cut_lineage(
         stored.select("booked_month", F.lit(False).alias("_touched"))

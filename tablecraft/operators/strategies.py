@@ -33,6 +33,7 @@ from tablecraft.operators.joins import (
     Lookup,
     distinct_keys,
     having_keys,
+    key_tasks,
     lacking_keys,
     lookup,
     not_yet_stored,
@@ -272,6 +273,6 @@ def strategy_named(name: str, **options) -> Strategy:
 
 
 def _partitions_with(rows: DataFrame, keys: DataFrame, partitioned_by: Sequence[str]) -> DataFrame:
-    """The partition values of the rows that have one of the ``keys``. Hot keys are folded first."""
-    placed = rows.select(*keys.columns, *map(column, partitioned_by)).distinct()
-    return placed.join(keys, keys.columns, "left_semi")
+    """The partition values of the rows that have one of the ``keys``."""
+    placed = rows.select(*keys.columns, *map(column, partitioned_by)).where(filled(keys.columns))
+    return Lookup(placed, keys, keys.columns, key_tasks(rows)).join("left_semi")

@@ -166,6 +166,20 @@ def test_a_large_increment_with_few_keys_does_not_shuffle_the_target(spark, sett
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize("strategy", [Merge("k"), DeleteInsert("k")], ids=["merge", "replace"])
+def test_a_larger_table_is_searched_for_keys_by_more_tasks(spark, settings, strategy):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"})
+
+    def largest_task(size):
+        target = spark.range(size).selectExpr("id AS k", "id % 3 AS month", "string(id) AS memo")
+        with Steps() as steps:
+            touched = strategy.change(target.where("k % 50 = 0"), ["month"], steps).touched(target)
+            assert touched.count() == size / 50
+            return largest_task_share(touched) * size
+
+    assert largest_task(2_000_000) < 1.5 * largest_task(500_000)
+
+
 def test_all_scopes_of_a_uniqueness_test_share_one_scan_and_one_key_shuffle(frame):
     rows = cut_lineage(frame("k int, v int", (1, 1), (1, 2), (None, 1), (None, 1), (2, None)))
     verdicts = repeated_keys_by_scope(rows, ["k"], {"all": "", "low": "v < 2", "high": "v > 2"})
