@@ -39,6 +39,7 @@ from tablecraft.operators.joins import (
     not_yet_stored,
     shared_keys,
 )
+from tablecraft.operators.key_filter import KeyFilter
 from tablecraft.session import Steps
 
 
@@ -84,24 +85,40 @@ class Merge:
         return not self._keys
 
     def change(self, source: DataFrame, partitioned_by: Sequence[str], steps: Steps) -> Change:
-        """The merge of ``source``. Touched partitions are found from the key columns alone."""
+        """The merge of ``source``. Touched partitions are found from the key columns alone.
+
+        Stored rows that a filter of the source's keys rules out stay out of every join.
+        """
+        key_filter = KeyFilter(with_key(source, self.key), self._keys, steps)
+
+        def merged(target: DataFrame) -> DataFrame:
+            parts = key_filter.split(with_key(target, self.key))
+            possible, unmatched = (part.drop(*self._keys) for part in parts)
+            return self._merged(possible, source).unionByName(unmatched)
 
         def touched(target: DataFrame) -> DataFrame:
             eligible = target.alias("target").where(all_of(self._scope(target, source)))
             keys = distinct_keys(with_key(source, self.key), self._keys)
-            return _partitions_with(with_key(eligible, self.key), keys, partitioned_by)
+            possible, _ = key_filter.split(with_key(eligible, self.key))
+            return _partitions_with(possible, keys, partitioned_by)
 
-        return Change(partial(self.apply, source=source), touched)
+        return Change(partial(self._within_scope, source=source, merge=merged), touched)
 
     def apply(self, target: DataFrame, source: DataFrame) -> DataFrame:
         """The merged rows. Raises at once if several source rows match one target row."""
+        return self._within_scope(target, source, partial(self._merged, source=source))
+
+    def _within_scope(
+        self, target: DataFrame, source: DataFrame, merge: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """``merge`` of the target rows that the predicates admit, and the others as they are."""
         if self.only_inserts:
             return append_by_name(target, source)
         if not (scope := self._scope(target, source)):
-            return self._merged(target, source)
+            return merge(target)
         eligible, named = all_of(scope), target.alias("target")
         bypassing = named.where(~F.coalesce(eligible, F.lit(False)))
-        return bypassing.unionByName(self._merged(named.where(eligible), source))
+        return bypassing.unionByName(merge(named.where(eligible)))
 
     def _scope(self, target: DataFrame, source: DataFrame) -> list[Expression]:
         """The predicates that read nothing but the target's columns."""

@@ -62,6 +62,17 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def shuffled_rows(plan):
+    """How many rows a physical plan that has run wrote to its shuffles."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(index)) for index in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("hot", ["0", "NULL"])
 @pytest.mark.parametrize(
@@ -180,6 +191,39 @@ def test_a_larger_table_is_searched_for_keys_by_more_tasks(spark, settings, stra
     assert largest_task(2_000_000) < 1.5 * largest_task(500_000)
 
 
+def test_a_merge_too_large_to_broadcast_shuffles_few_unmatched_rows(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    target = spark.range(ROWS).selectExpr("id AS k", "0 AS v")
+    source = spark.range(0, ROWS + 1000, 100).selectExpr("id AS k", "1 AS v")
+    with Steps() as steps:
+        counts = Merge("k").change(source, (), steps).apply(target).groupBy("v").count()
+        assert_rows(counts, [(0, ROWS - 1200), (1, 1210)])
+    assert 0 < shuffled_rows(counts._jdf.queryExecution().executedPlan()) < ROWS / 4
+
+
+@pytest.mark.parametrize(
+    ("merge", "stored_key", "sent_key"),
+    [
+        (Merge("k"), "lpad(string(n), 6, '0')", "int(n)"),
+        (Merge("k"), "concat('A', n) COLLATE UTF8_LCASE", "concat('a', n) COLLATE UTF8_LCASE"),
+        (Merge(["k", "month + 1"], update_if="source.v < 900"), "-double(n)", "-n"),
+        (Merge("k", ["target.month > 0", "source.v < target.v"]), "CAST(n AS DECIMAL(9,2))", "n"),
+    ],
+    ids=["other type", "collated", "composite", "predicates"],
+)
+def test_filtering_by_key_changes_no_merged_row(spark, settings, merge, stored_key, sent_key):
+    def table(ids, number, key):
+        numbered = ids.selectExpr(f"nullif({number}, 70) AS n", "id")
+        return numbered.selectExpr(f"{key} AS k", "n % 3 AS month", "id AS v")
+
+    target = table(spark.range(60_000), "id DIV 2", stored_key)
+    source = table(spark.range(0, 40_000, 7), "id", sent_key)
+    expected = merge.apply(target, source).collect()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    with Steps() as steps:
+        assert_rows(merge.change(source, (), steps).apply(target), expected)
+
+
 def test_all_scopes_of_a_uniqueness_test_share_one_scan_and_one_key_shuffle(frame):
     rows = cut_lineage(frame("k int, v int", (1, 1), (1, 2), (None, 1), (None, 1), (2, None)))
     verdicts = repeated_keys_by_scope(rows, ["k"], {"all": "", "low": "v < 2", "high": "v > 2"})
