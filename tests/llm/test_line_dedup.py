@@ -8,6 +8,7 @@ import regex
 import xxhash
 from pyspark.sql import functions as F
 
+from tablecraft.llm.line_bounds import LEAST_LENGTH, packed_blocks, run_filters, within_reach
 from tablecraft.llm.line_dedup import LineRule, drop_repeated_lines
 from tablecraft.llm.line_similarity import (
     edit_budget,
@@ -156,6 +157,51 @@ def test_lines_that_only_share_a_passage_are_not_stored_in_pairs(documents):
     assert max(sizes) < 50 * len(lines)
 
 
+def test_missing_runs_never_exceed_the_edit_distance(frame):
+    # Made up for the test: letters, with edits that are spread out or shift the whole line.
+    draw, pairs = random.Random(5), []
+    for size, step in product([LEAST_LENGTH, 61, 200, 1500], [2, 3, 4, 5, 12, 13, 2000]):
+        text = "".join(draw.choices("abcdefghijklmnopqrstuvw é語𝔸", k=size))
+        parts = [text[start : start + step] for start in range(0, size, step)]
+        shift = draw.randint(1, size // 5)
+        edited = [text, "z" * shift + text, text + "z" * shift, text[shift:] + "z" * shift]
+        edited += [z.join(part[cut:] for part in parts) for z, cut in [("z", 0), ("z", 1), ("", 1)]]
+        pairs += [(text, other) for other in edited if len(other) >= LEAST_LENGTH]
+    pairs += [("ab" * 50, "ab" * 51), ("a" * 60, "a" * 60)]
+    pairs += [pair[::-1] for pair in pairs]
+    rows = frame("id int, a string, b string", *((n, *pair) for n, pair in enumerate(pairs)))
+    sizes = "length(a) AS length", "length(b) AS other_length", "levenshtein(a, b) AS budget"
+    known = (
+        rows.selectExpr("id", *sizes)
+        .join(packed_blocks(rows.selectExpr("id", "a AS normal")), "id")
+        .join(run_filters(rows.selectExpr("id", "b AS normal")), "id")
+    )
+    assert_rows(within_reach(known), [(n,) for n in range(len(pairs))])
+
+
+def test_a_crowd_around_a_passage_is_not_compared_letter_by_letter(documents):
+    # Made up for the test: random letters around one notice, and copies with many of them mistyped.
+    draw, notice = random.Random(6), prose(6, 40)[:120].strip()
+    ends = [["".join(draw.choices("abcdefghijklmnop", k=120)) for _ in "ab"] for _ in range(300)]
+    lines = [f" {notice} ".join(both) for both in ends]
+    mistyped = ([regex.sub(r"(..).(...)", r"\1z\2", end) for end in both] for both in ends[::10])
+    copies = [f" {notice} ".join(both) for both in mistyped]
+    store, sizes = Steps.store, []
+
+    def counting(*arguments):
+        stored = store(*arguments)
+        if stored.columns == ["a", "b"]:
+            sizes.append(stored.count())
+        return stored
+
+    # Without the comparison of their heads, every pair that gets as far as that is stored.
+    unchecked = patch("tablecraft.llm.line_dedup.heads_allow_link", return_value=F.lit(True))
+    with unchecked, patch.object(Steps, "store", counting):
+        result = drop_repeated_lines(documents(*enumerate(lines + copies)))
+    assert_rows(result.select("doc_id", "text"), enumerate(lines + [""] * len(copies)))
+    assert max(sizes) < 10 * len(lines)
+
+
 def test_close_fingerprints_always_share_a_bucket():
     draw, rule = random.Random(0), LineRule()
     for _ in range(1000):
