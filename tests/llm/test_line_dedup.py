@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tablecraft.llm.line_bounds import LEAST_LENGTH, packed_blocks, run_filters, within_reach
 from tablecraft.llm.line_dedup import LineRule, drop_repeated_lines
+from tablecraft.llm.line_keys import character_keys
 from tablecraft.llm.line_similarity import (
     edit_budget,
     edit_similar,
     head_of,
     heads_allow_link,
+    normal_form,
     normal_words,
     with_simhash,
 )
@@ -64,6 +66,43 @@ def test_the_shortcuts_do_not_change_edit_similarity(frame):
     assert_rows(found, [(a, b, similar(a, b)) for a, b in pairs])
 
 
+def test_long_lines_a_few_edits_apart_need_no_quadratic_comparison(frame):
+    # Made up for the test: prose, and a copy with two insertions too long for a greedy alignment.
+    words, extra = normal(prose(7, 3000)).split(), [str(number) for number in range(10)]
+    edited = words[:5] + extra + words[5:-5] + extra + words[-5:]
+    refusal = F.raise_error("compared in full").cast("int")
+    with patch.object(F, "levenshtein", return_value=refusal):
+        verdict = edit_similar(F.col("a"), F.col("b"), 0.8)
+    pair = frame("a string, b string", (" ".join(words), " ".join(edited)))
+    assert_rows(pair.select(verdict), [(True,)])
+
+
+def test_the_normal_form_has_single_spaces_between_words(frame):
+    # Made up for the test: letters and signs of several scripts, with runs of spaces.
+    draw, signs = random.Random(8), [*map(chr, range(256)), *"\u0301語𝔸—", *" " * 100]
+    lines = ["".join(draw.choices(signs, k=size % 12)) for size in range(3000)]
+    lines += ["語 " * 50_000, "é" * 100_000 + " " * 100_000]
+    found = frame("line string", *zip(lines)).select("line", normal_form(F.col("line")))
+    assert_rows(found, [(line, normal(line)) for line in lines])
+
+
+def test_every_word_has_one_vote_however_many_are_left_over(frame):
+    lines = [[f"w{n}" for n in range(size)] for size in range(1, 40)]
+    found = with_simhash(frame("n int, words array<string>", *enumerate(lines))).collect()
+    assert [value % 2**64 for _, value in sorted(found)] == [simhash(" ".join(w)) for w in lines]
+
+
+def test_every_run_of_characters_competes_for_a_key(frame):
+    lines, expected = [normal(prose(9, 30, "fr"))[:size] for size in range(32, 51)], []
+    for number, line in enumerate(lines):
+        padded = f"  {line}  ".encode()
+        digests = (xxhash.xxh64_digest(padded[at : at + 10], 42) for at in range(len(padded) - 9))
+        runs = sorted((int.from_bytes(each, signed=True) for each in digests), reverse=True)
+        expected += [(number, least) for least in {run % 16: run for run in runs}.values()]
+    rows = frame("hash long, normal string", *enumerate(lines))
+    assert_rows(character_keys(rows.withColumn("length", F.length("normal")), 0.8), expected)
+
+
 def test_the_first_of_each_connected_group_stays(documents):
     draw, template = random.Random(1), prose(0, 45).split()
 
