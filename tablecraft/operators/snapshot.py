@@ -29,7 +29,9 @@ from tablecraft.functions.times import moment
 from tablecraft.functions.types import declared_types
 from tablecraft.operators.evolve import conform, evolve_types
 from tablecraft.operators.joins import lookup, not_yet_stored
+from tablecraft.operators.key_filter import KeyFilter
 from tablecraft.operators.strategies import append_by_name
+from tablecraft.session import Steps
 
 VERSION_ID = "scd_id"
 UPDATED_AT = "scd_updated_at"
@@ -124,14 +126,22 @@ class SnapshotRun:
     """One comparison of a ``history`` with a ``source`` that has one usable row per key.
 
     The history may be damaged: it may have null keys, several open versions of a key, and ids
-    shared by different versions. Each open version is judged on its own.
+    shared by different versions. Each open version is judged on its own. ``earlier_runs`` are
+    the times before ``run_at`` at which runs are known to have been recorded in this history.
 
     Attributes:
         types: The history's columns after the run: widened, and with the source's new ones
             added ahead of the four history columns.
     """
 
-    def __init__(self, history: DataFrame, source: DataFrame, rule: SnapshotRule, run_at: datetime):
+    def __init__(
+        self,
+        history: DataFrame,
+        source: DataFrame,
+        rule: SnapshotRule,
+        run_at: datetime,
+        earlier_runs: Sequence[datetime] = (),
+    ):
         stored, offered = declared_types(history), declared_types(source)
         self.types = evolve_types(stored, offered, "append_new_columns")
         if added := missing_names(offered, stored):
@@ -142,6 +152,7 @@ class SnapshotRun:
         self._rule = rule
         self._keys = key_names(rule.key)
         self._run_at = moment(run_at)
+        self._earlier_runs = earlier_runs
         self._checked = rule.checked_among(source.columns)
         self._all_changed = rule.check_columns == "all" and bool(added)
 
@@ -149,7 +160,8 @@ class SnapshotRun:
         """One row per key that needs work: its new version, or only the key if it has left.
 
         A key's open versions are first reduced to their least and greatest watched value. If any
-        version is outdated then one of those two is, so the join is one to one.
+        version is outdated then one of those two is, so the join is one to one. ``_closes`` marks
+        the keys with a version to close; the others need not meet the history again.
         """
         keys = self._keys
         current = (
@@ -165,6 +177,7 @@ class SnapshotRun:
         return (
             offered.join(current, keys, "full" if self._rule.close_missing else "left")
             .where(arrived | left | changed)
+            .withColumn("_closes", left | ~arrived)
             .drop("_least", "_greatest")
         )
 
@@ -185,26 +198,59 @@ class SnapshotRun:
         inserts = pending.where(filled([VALID_FROM])).withColumn(CHANGE_TYPE, F.lit("insert"))
         return append_by_name(endings, inserts)
 
-    def affected(self, versions: DataFrame, pending: DataFrame) -> DataFrame:
-        """The ``versions`` that the ``pending`` changes close."""
+    def affected(
+        self, versions: DataFrame, pending: DataFrame, open_together: bool = False
+    ) -> DataFrame:
+        """The ``versions`` that the ``pending`` changes close.
+
+        With ``open_together``, the open versions share a partition. Closing any of them then
+        affects them all, and no join has to tell which.
+        """
+        if open_together and not pending.where("_closes").isEmpty():
+            return versions.where(IS_OPEN)
         closing = self._meet(versions, pending).where("_closed_at IS NOT NULL")
         return closing.select(*(column(name, "old") for name in versions.columns))
 
-    def apply(self, versions: DataFrame, pending: DataFrame) -> DataFrame:
+    def apply(
+        self, versions: DataFrame, pending: DataFrame, steps: Steps | None = None
+    ) -> DataFrame:
         """``versions``, all or part of the history, with the ``pending`` changes recorded.
 
-        Closed versions pass through without a shuffle. A new version whose id the history
-        already has is skipped, so a repeated run adds nothing.
+        Closed versions pass through without a shuffle. So do most of those that stay open, given
+        ``steps`` to hold a filter of the closing keys. A new version whose id the history already
+        has is skipped, so a repeated run adds nothing.
         """
-        judged = self._meet(versions, pending).select(
-            *(
-                F.col("_closed_at").alias(name) if name.lower() == VALID_TO else column(name, "old")
-                for name in versions.columns
-            )
-        )
-        opened = not_yet_stored(pending.where(filled([VALID_FROM])), self._history, [VERSION_ID])
+        possible = with_key(versions.where(IS_OPEN), self._rule.key)
+        unmatched = possible.limit(0)
+        if steps:
+            key_filter = KeyFilter(pending.where("_closes"), self._keys, steps)
+            possible, unmatched = key_filter.split(possible)
+        unmatched = unmatched.withColumn("_closed_at", F.when(self._ends_keyless(), self._run_at))
+        ended = [
+            F.col("_closed_at").alias(name) if name.lower() == VALID_TO else column(name, "old")
+            for name in versions.columns
+        ]
+        judged = self._meet(possible, pending).select(ended)
+        judged = judged.unionByName(unmatched.alias("old").select(ended))
+        opened = not_yet_stored(pending.where(filled([VALID_FROM])), self._rivals(), [VERSION_ID])
         return append_by_name(versions.where(IS_CLOSED).unionByName(judged), opened)
 
+    def _rivals(self) -> DataFrame:
+        """The stored versions that may have the id of a new one.
+
+        An id hashes its version's start. Where that is the run's time, the versions that earlier
+        runs opened are ruled out, which leaves none unless some came from elsewhere.
+        """
+        if self._rule.updated_at is not None or not self._earlier_runs:
+            return self._history
+        opened_earlier = column(VALID_FROM).isin(*map(moment, self._earlier_runs))
+        rivals = self._history.where(~opened_earlier.eqNullSafe(True))
+        # Spark would find that there are none only after it has shuffled the new versions.
+        return rivals.limit(0) if rivals.isEmpty() else rivals
+
+    def _ends_keyless(self) -> Column:
+        return ~filled(self._keys) & F.lit(self._rule.close_missing)
+
     def _watched(self, relation: str | None = None) -> Column:
         if self._rule.strategy == "timestamp":
             return column(VALID_FROM, relation)
@@ -218,8 +264,8 @@ class SnapshotRun:
     def _meet(self, versions: DataFrame, pending: DataFrame) -> DataFrame:
         """Each open version (``old``), its key's change (``new``), and when it closes, if so."""
         old = with_key(versions.where(IS_OPEN), self._rule.key).alias("old")
-        new = pending.withColumn("_left", F.col(VALID_FROM).isNull()).alias("new")
-        gone = F.col("_left") | (~filled(self._keys) & F.lit(self._rule.close_missing))
+        new = pending.where("_closes").withColumn("_left", F.col(VALID_FROM).isNull()).alias("new")
+        gone = F.col("_left") | self._ends_keyless()
         outdated = self._outdated(self._watched("old"), self._watched("new"))
         closed_at = F.when(gone, self._run_at).when(outdated, column(VALID_FROM, "new"))
         return lookup(old, new, self._keys).withColumn("_closed_at", closed_at)

@@ -35,7 +35,7 @@ from tablecraft.operators.snapshot import (
 )
 from tablecraft.plans.loads import quarantine
 from tablecraft.plans.run import LoadMark, Model, rows_of, running
-from tablecraft.session import in_background
+from tablecraft.session import Steps, in_background
 
 # Partitionings for histories: a run rewrites only the open versions, and adds those it closes.
 BY_CLOSING_DAY = {"scd_closed_on": f"CAST({VALID_TO} AS DATE)"}
@@ -83,14 +83,15 @@ def take_snapshot(
             return
 
         with in_background(target.spark, reject) as rejection:
-            run = SnapshotRun(target.read(), source, rule, run_at)
-            with staged(target, run.pending_changes()) as pending:
+            run = SnapshotRun(target.read(), source, rule, run_at, _recorded_runs(stored, mark))
+            open_together = target.partition_by in (BY_CLOSING_DAY, BY_CLOSING_MONTH)
+            with staged(target, run.pending_changes()) as pending, Steps() as steps:
                 rejection.result()
                 change_table(
                     target,
                     stored,
-                    lambda versions: run.apply(versions, pending),
-                    lambda versions: run.affected(versions, pending),
+                    lambda versions: run.apply(versions, pending, steps),
+                    lambda versions: run.affected(versions, pending, open_together),
                     types=run.types,
                     notes=mark.notes_for(stored),
                 )
@@ -164,6 +165,10 @@ def _mark_of(run_at: datetime) -> LoadMark:
     return LoadMark("snapshot", microseconds_of(run_at))
 
 
+def _recorded_runs(stored: Relation, mark: LoadMark) -> list[datetime]:
+    return [time_after(position) for runs in mark.applied_to(stored) for position in runs]
+
+
 def _next_run(stored: Relation | None, mark: LoadMark) -> datetime | None:
     """The time of the first recorded run after the marked one, if any."""
     later = [runs.start for runs in mark.applied_to(stored) if runs.start > mark.position]

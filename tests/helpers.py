@@ -1,4 +1,6 @@
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -23,3 +25,20 @@ def final_plan(rows):
     """The physical plan as it was actually run."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def rows_moved(spark):
+    """Counts the rows that the body's Spark jobs have ``read`` and ``shuffled``, once it ends."""
+    context, tag, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = core.statusStore().lastStageAttempt(number)
+        moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())

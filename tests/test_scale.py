@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tablecraft import Buckets, Incremental, create_table
+from tablecraft import Buckets, Incremental, SnapshotRule, create_table, take_snapshot
 from tablecraft.errors import SettingError
 from tablecraft.operators.feeds import newest_per_key
 from tablecraft.operators.hot_keys import HOT_KEY_ROWS_SETTING, HotKeys
@@ -16,8 +16,9 @@ from tablecraft.operators.joins import lookup
 from tablecraft.operators.quality import repeated_keys_by_scope
 from tablecraft.operators.strategies import DeleteInsert, Merge
 from tablecraft.operators.timeline import Timeline
+from tablecraft.plans.snapshot import BY_CLOSING_DAY
 from tablecraft.session import Steps, cut_lineage, shared_folder
-from tests.helpers import assert_rows, final_plan
+from tests.helpers import assert_rows, day, final_plan, rows_moved
 
 ROWS = 120_000
 
@@ -224,6 +225,20 @@ def test_filtering_by_key_changes_no_merged_row(spark, settings, merge, stored_k
         assert_rows(merge.change(source, (), steps).apply(target), expected)
 
 
+def test_a_snapshot_shuffles_its_history_only_to_compare_and_to_write(spark, workspace, settings):
+    def source(start, end, value):
+        return spark.range(start, end).selectExpr("id DIV 4 AS a", "id % 4 AS b", f"{value} AS v")
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    target, rule = workspace.target("h", partition_by=BY_CLOSING_DAY), SnapshotRule("a || '-' || b")
+    take_snapshot(target, source(0, ROWS, 0), rule, run_at=day(1))
+    with rows_moved(spark) as moved:
+        take_snapshot(target, source(ROWS - 1000, ROWS + 1000, 1), rule, run_at=day(2))
+    counts = target.read().groupBy("v", "scd_valid_to").count()
+    assert_rows(counts, [(0, None, ROWS - 1000), (0, day(2), 1000), (1, None, 2000)])
+    assert 0 < moved["shuffled"] < 2.5 * ROWS
+
+
 def test_all_scopes_of_a_uniqueness_test_share_one_scan_and_one_key_shuffle(frame):
     rows = cut_lineage(frame("k int, v int", (1, 1), (1, 2), (None, 1), (None, 1), (2, None)))
     verdicts = repeated_keys_by_scope(rows, ["k"], {"all": "", "low": "v < 2", "high": "v > 2"})

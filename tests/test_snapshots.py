@@ -1,4 +1,5 @@
 import random
+from unittest.mock import patch
 
 import pytest
 
@@ -117,6 +118,42 @@ def test_versions_closed_on_earlier_days_are_not_rewritten(workspace, frame):
     assert files[1] and files[1] == files[2]
 
 
+def test_a_run_that_closes_nothing_rewrites_nothing(workspace, frame):
+    target, rule = workspace.target("h", partition_by=BY_CLOSING_DAY), SnapshotRule("id")
+    take_snapshot(target, frame(SCHEMA, (1, "a")), rule, run_at=day(1))
+    files = set(target.read().inputFiles())
+    take_snapshot(target, frame(SCHEMA), rule, run_at=day(2))
+    take_snapshot(target, frame(SCHEMA, (1, "a"), (2, "b")), rule, run_at=day(3))
+    assert files < set(target.read().inputFiles())
+    assert_rows(versions(target), [(1, "a", day(1), None), (2, "b", day(3), None)])
+
+
+@pytest.mark.parametrize("partition_by", [BY_CLOSING_DAY, {"part": "id % 2"}])
+@pytest.mark.parametrize("close_missing", [False, True])
+@patch("tablecraft.operators.joins._BYTES_NOT_WORTH_SAMPLING", 0)
+def test_a_damaged_history_is_continued_with_changes_too_large_to_broadcast(
+    workspace, frame, settings, close_missing, partition_by
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    target = workspace.target("h", partition_by=partition_by)
+    rule = SnapshotRule("id", check_columns=["v"], close_missing=close_missing)
+    # Damage made up for this test: a null key, several open versions that share an id, and a
+    # version that has the id which key 5 is due to get on day 3.
+    rows = frame(SCHEMA, (None, "x"), (1, "a"), (1, "b"), (1, "b"), (2, None), (3, "c"))
+    due = as_open_versions(frame(SCHEMA, (5, "e")), rule, day(3)).select("scd_id")
+    misnamed = as_open_versions(frame(SCHEMA, (4, "d")), rule, day(1)).drop("scd_id").join(due)
+    build_table(target, as_open_versions(rows, rule, day(1)).unionByName(misnamed))
+
+    steady = [(1, "a"), (4, "d"), (None, "y")]
+    take_snapshot(target, frame(SCHEMA, *steady, (2, None), (6, "f")), rule, run_at=day(2))
+    take_snapshot(target, frame(SCHEMA, *steady, (2, ""), (5, "e"), (6, None)), rule, run_at=day(3))
+    missed = 2 if close_missing else None
+    expected = [(None, "x", 1, missed), (1, "a", 1, None), (1, "b", 1, 2), (1, "b", 1, 2)]
+    expected += [(2, None, 1, 3), (2, "", 3, None), (3, "c", 1, missed), (4, "d", 1, None)]
+    expected += [(1, "a", 2, None), (6, "f", 2, 3), (6, None, 3, None)]
+    assert_rows(versions(target), [(*row, day(start), day(end)) for *row, start, end in expected])
+
+
 @pytest.mark.parametrize("stage", STAGES)
 def test_a_restarted_backlog_neither_loses_nor_doubles(workspace, frame, stage):
     def catch_up(history, values):
